@@ -1,0 +1,64 @@
+"""Connected components of a large graph.
+
+This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), which needs a polylogarithmic number of passes however long the chains are. Both
+steps are an aggregation and a join, so a node with very many edges is never gathered in one task. Before each
+pass, every task also contracts the edges that it holds, which settles most small components at once.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shelfwright.operators.relational import aggregate, lookup
+from shelfwright.sources.workspace import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each node to the lowest id in its component, as rows of (``node``, ``root``).
+
+    ``edges`` has two bigint columns. The lowest node of each component is left out.
+    """
+    pairs = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while True:
+        pairs = materialize(pairs.distinct().mapInArrow(_contract, "node bigint, root bigint"))
+        if _are_stars(pairs):
+            return pairs
+        pairs = _small_star(_large_star(pairs))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Connect each node's higher neighbors to the lowest node that it knows."""
+    lowest = aggregate(pairs, ["node"], lowest="min(root)").withColumnRenamed("node", "root")
+    return lookup(pairs, lowest, "root").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Connect each node and its lower neighbors to the lowest of them."""
+    lowest = aggregate(pairs, ["node"], lowest="min(root)")
+    return lookup(pairs, lowest, "node", "inner").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+
+
+def _are_stars(pairs: DataFrame) -> bool:
+    """True once no node has two roots, and no root has a root."""
+    ends = pairs.selectExpr("stack(2, node, true, root, false) AS (id, is_member)")
+    degrees = aggregate(ends, ["id"], degree="count(*)", is_member="bool_or(is_member)")
+    return degrees.where("is_member AND degree > 1").isEmpty()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one partition's edges with stars that connect the same nodes."""
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not parts:
+        return
+    ids, ends = np.unique(np.hstack(parts), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = np.arange(len(ids))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    is_member = root != np.arange(len(ids))
+    yield pa.record_batch({"node": ids[is_member], "root": ids[root[is_member]]})

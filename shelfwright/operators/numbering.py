@@ -1,0 +1,42 @@
+"""Numbering rows without bringing them into one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from shelfwright.operators.relational import aggregate, assign
+from shelfwright.sources.workspace import materialize
+
+_ID_LANES = 65536
+
+
+def with_new_ids(rows: DataFrame, column: str, key: Sequence[str], last_id: int) -> DataFrame:
+    """Give each row an id above ``last_id``. ``key`` must identify the row.
+
+    Keys are hashed into lanes, and each lane hands out its own residue class in key order. Ids have gaps,
+    but they depend only on the set of keys: a retried task or a rerun job assigns the same ones.
+    """
+    keys = ", ".join(key)
+    in_lanes = rows.selectExpr("*", f"pmod(xxhash64({keys}), {_ID_LANES}) AS _lane")
+    turn = f"(row_number() OVER (PARTITION BY _lane ORDER BY {keys}) - 1L)"
+    return assign(in_lanes, **{column: f"{last_id}L + 1 + _lane + {turn} * {_ID_LANES}"}).drop("_lane")
+
+
+def with_positions(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``: each row's place, from 0, in ascending ``order``.
+
+    Rows are sorted into ranges and numbered within them. Each range is then shifted by the sizes of those
+    before it. Only these sizes are collected, one per Spark partition.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(
+        ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+    )
+    sizes = sorted(aggregate(numbered, ["_range"], n_rows="count(*)", first_serial="min(_serial)").collect())
+    shifts = [0] * (sizes[-1]["_range"] + 1 if sizes else 1)
+    rows_before = 0
+    for range_no, n_rows, first_serial in sizes:
+        shifts[range_no] = rows_before - first_serial
+        rows_before += n_rows
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
+    return numbered.selectExpr(*rows.columns, f"_serial + {shift} AS position")

@@ -1,0 +1,56 @@
+"""General building blocks that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def assign(rows: DataFrame, /, **values: str | Column) -> DataFrame:
+    """Add or replace columns, given as SQL or as ``Column``. All of them see the row as it was."""
+    columns = {name: F.expr(value) if isinstance(value, str) else value for name, value in values.items()}
+    return rows.withColumns(columns) if columns else rows
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Group by ``keys`` and compute named SQL aggregates."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
+
+    Spark broadcasts the table if it is below the broadcast threshold. Otherwise adaptive execution splits
+    the partitions of frequent keys, but only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. Joining on ``greatest(key, key)`` gives the join a partitioning of its
+    own, so both conditions hold even next to an aggregation by the same key.
+    """
+    first, *others = [key] if isinstance(key, str) else key
+    renamed = {name: f"_{name}_key" for name in (first, *others)}
+    equal = [f"greatest({first}, {first}) = greatest({renamed[first]}, {renamed[first]})"]
+    equal += [f"{name} = {renamed[name]}" for name in others]
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how).drop(*renamed.values())
+
+
+def first_by(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the row that comes first by the ``order`` columns, nulls first.
+
+    Unlike a ranking window this combines on the map side, so a frequent key sends one row per task.
+    """
+    return _pick("min", rows, keys, order)
+
+
+def last_by(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the row that comes last by the ``order`` columns."""
+    return _pick("max", rows, keys, order)
+
+
+def _pick(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    picked = aggregate(rows, keys, _row=f"{extreme}(struct({', '.join([*order, *others])}))")
+    return picked.selectExpr(*keys, "_row.*")
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer recognizes as empty."""
+    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).selectExpr("row.*").limit(0)

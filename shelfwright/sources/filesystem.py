@@ -1,0 +1,51 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on the Hadoop file system that its scheme selects."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def child_names(self) -> list[str]:
+        """Names in this folder; none if there is no such folder."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in statuses]
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new file. Fails if it exists."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, path: str) -> None:
+        """Rename this file. Fails if the target exists."""
+        target = Location(self._spark, path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(path)
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that is removed when the application ends. Fails if it exists."""
+        if self.exists() or not self._fs.mkdirs(self._path):
+            raise FileExistsError(self.qualified())
+        self._fs.deleteOnExit(self._path)

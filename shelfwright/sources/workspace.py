@@ -1,0 +1,74 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
+
+from shelfwright.sources.filesystem import Location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwright-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(parent: str, purpose: str) -> str:
+    """A path below ``parent`` that nothing else uses."""
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@functools.cache
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    folder = new_folder(parent, "scratch")
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
+
+def schema_text(fields: list[StructField]) -> str:
+    """Columns as a DDL string."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder. Nothing reads it before the write returns, so it needs no marker file."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it, optionally in another session.
+
+    This cuts the lineage, gives the optimizer an exact size, and lets each reader prune columns.
+    """
+    spark = spark or rows.sparkSession
+    path = new_folder(_scratch_folder(spark, shared_folder(spark)), "table")
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that the last tasks of one don't idle the cluster."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(_inheriting(spark, action)) for action in actions]
+        return [future.result() for future in running]
+
+
+def _inheriting(spark: SparkSession, action: Callable[[], Any]) -> Callable[[], Any]:
+    """Let an action keep the caller's job group and scheduler pool in another thread."""
+    decorate = inheritable_thread_target(spark)
+    return decorate(action) if callable(decorate) else action
