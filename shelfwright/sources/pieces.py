@@ -6,9 +6,9 @@ Paths hold only numbers, so pieces with equal or unusual names cannot clash.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.sheets import csv_line
+from shelfwright.operators.relational import empty_table
 
 _PIECE_KEY = ("file_id", "piece_no")
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint, piece_no bigint"
 
 
 def write_pieces(records: DataFrame, folder: str) -> None:
@@ -24,4 +24,7 @@ def write_pieces(records: DataFrame, folder: str) -> None:
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The written pieces as (``file_id``, ``piece_no``, ``content``)."""
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder).selectExpr(*_PIECE_KEY, "content")
+    files = spark.read.format("binaryFile").load(folder)
+    if "piece_no" not in files.columns:
+        return empty_table(spark, "file_id bigint, piece_no bigint, content binary")
+    return files.selectExpr(*(f"bigint({key}) AS {key}" for key in _PIECE_KEY), "content")
