@@ -14,14 +14,14 @@ from shelfwright.sources.workspace import materialize
 def shop_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every distinct search in the log by phrase, category and facets."""
     catalog = Catalog.open(spark, data_dir)
-    return _results(catalog, distinct_searches(catalog["shop_requests"]))
+    return _results(catalog, distinct_searches(catalog["shop_requests"]), "name", "list_price")
 
 
 def shop_first_page(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Give each search request its number of results and its first page, cheapest first."""
     catalog = Catalog.open(spark, data_dir)
     searches = distinct_searches(catalog["shop_requests"])
-    results = materialize(_results(catalog, searches).drop("name"))
+    results = materialize(_results(catalog, searches, "list_price"))
     return first_pages(catalog["shop_requests"], searches, results, page_size)
 
 
@@ -49,8 +49,5 @@ def category_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_reach(catalog["shop_requests"], catalog["products"], category_ancestors(catalog["shop_categories"]))
 
 
-def _results(catalog: Catalog, searches: DataFrame) -> DataFrame:
-    products = catalog["products"]
-    found = answer_searches(searches, products, catalog["product_options"], catalog["shop_categories"])
-    described = lookup(found, products.selectExpr("product_id", "name", "list_price"), "product_id", "inner")
-    return described.selectExpr("search_id", "product_id", "name", "list_price")
+def _results(catalog: Catalog, searches: DataFrame, *keep: str) -> DataFrame:
+    return answer_searches(searches, catalog["products"], catalog["product_options"], catalog["shop_categories"], keep)

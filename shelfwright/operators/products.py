@@ -59,15 +59,20 @@ def matchable_products(products: DataFrame) -> DataFrame:
     return first_by(products.where("product_code <> ''"), ["product_code"], "product_id")
 
 
-def match_entries(entries: DataFrame, products: DataFrame) -> DataFrame:
-    """Each entry, as the struct ``entry``, beside the columns of its product, which are null if it has none."""
-    packed = entries.selectExpr("product_code", "struct(* EXCEPT (product_code)) AS entry")
-    return packed.join(matchable_products(products), "product_code", "left")
+def matchable_ids(products: DataFrame) -> DataFrame:
+    """The catalog numbers and ids of ``matchable_products``."""
+    return aggregate(products.where("product_code <> ''"), ["product_code"], product_id="min(product_id)")
+
+
+def match_entries(entries: DataFrame, products: DataFrame, fields: Fields = FIELDS) -> DataFrame:
+    """Each entry, as the struct ``entry``, beside the stored values of its product, if it has one."""
+    stored = products.selectExpr("product_id", "active", "is_published", *(f.name for f in fields))
+    return _packed(entries).join(matchable_products(stored), "product_code", "left")
 
 
 def classify_entries(entries: DataFrame, products: DataFrame, fields: Fields = FIELDS) -> DataFrame:
     """What an import would do with each entry: 'new', 'rejected', 'changed' or 'unchanged'."""
-    return _compared(entries, products, fields).selectExpr(
+    return match_entries(entries, products, fields).selectExpr(
         "product_code",
         "product_id",
         "entry.file_id",
@@ -87,7 +92,7 @@ def field_changes(entries: DataFrame, products: DataFrame, fields: Fields = FIEL
             '{name}' AS field, string({old_text}) AS old_text, string({new_text}) AS new_text,
             double({old_price}) AS old_price, double({new_price}) AS new_price)"""
         changes.append(f"if({_differs(name)}, {change}, NULL)")
-    matched = _compared(entries, products, fields).where("product_id IS NOT NULL")
+    matched = match_entries(entries, products, fields).where("product_id IS NOT NULL")
     return matched.selectExpr("product_id", f"inline(array_compact(array({', '.join(changes)})))")
 
 
@@ -110,53 +115,39 @@ def outcomes_by_batch(tallies: DataFrame, classified: DataFrame, batch_rows: int
     )
 
 
-def update_products(products: DataFrame, entries: DataFrame, rules: ProductRules = ProductRules()) -> DataFrame:
-    """Overwrite matched products with the fields that their entries have, and publish them again.
-
-    A new image URL queues the download and clears an earlier failure. ``_outcome`` is 'changed', 'unchanged'
-    or 'unlisted', and ``_image_changed`` marks a new URL.
-    """
-    missing = {f.name: f"CAST(NULL AS {f.type.sql_type})" for f in rules.fields if f.name not in products.columns}
-    matched = _with_product_ids(entries, products).where("product_id IS NOT NULL").drop("product_code")
-    is_listed = "entry IS NOT NULL"
-    updated = assign(
-        assign(products, **missing).join(matched, "product_id", "left"),
-        **{name: f"coalesce(entry.{name}, {name})" for name in [*value_names(rules.fields), "file_id"]},
-        active=f"{is_listed} OR {flag('active')}",
-        is_published=f"{is_listed} OR {flag('is_published')}",
-        image_updated=f"{_IMAGE_CHANGED} OR {flag('image_updated')}",
-        image_failed=f"NOT {_IMAGE_CHANGED} AND {flag('image_failed')}",
-        to_remove=flag("to_remove"),
-        _outcome=f"if({is_listed}, {_matched_outcome(rules.fields)}, 'unlisted')",
-        _image_changed=_IMAGE_CHANGED,
-    ).drop("entry")
-    return _assign_where(updated, "_outcome <> 'unlisted'", rules.on_update)
-
-
-def new_products(
+def merge_products(
     products: DataFrame, entries: DataFrame, last_id: int, rules: ProductRules = ProductRules()
 ) -> DataFrame:
-    """A product for each entry that matches none. Without a name its ``_outcome`` is 'rejected', not 'new'."""
+    """Apply entries to the product table.
+
+    A matched product takes the fields that its entry has and is published again. A new image URL queues the
+    download and clears an earlier failure. An unmatched entry becomes a product with the importer's defaults,
+    unless it has no name.
+
+    ``_outcome`` is 'new', 'changed', 'unchanged', 'unlisted' or, for a row that is no product, 'rejected'.
+    ``_image_changed`` marks a new URL.
+    """
+    # Ids are settled on the catalog numbers alone, so that the wide entries are computed and joined only once.
+    known = matchable_ids(products)
+    unknown = entries.selectExpr("product_code").join(known, "product_code", "left_anti")
+    ids = known.unionByName(with_new_ids(unknown, "product_id", ["product_code"], last_id))
+    merged = _apply_entries(products, _packed(entries).join(ids, "product_code"), "full", rules)
     settings = {"invoice_policy": rules.invoice_policy, "purchase_method": rules.purchase_method}
     defaults = NEW_PRODUCT_DEFAULTS | {name: literal(value) for name, value in settings.items() if value}
-    unmatched = _with_product_ids(entries, products).where("product_id IS NULL")
-    created = with_new_ids(unmatched, "product_id", ["product_code"], last_id).selectExpr(
-        "if(entry.name IS NULL, NULL, product_id) AS product_id",
-        "product_code",
-        *(f"entry.{name}" for name in [*value_names(rules.fields), "file_id"] if name not in defaults),
-        *(f"{value} AS {name}" for name, value in defaults.items()),
-        *(f"false AS {name}" for name in ("to_remove", "image_failed", "has_image", "_image_changed")),
-        f"{_UNMATCHED_OUTCOME} AS _outcome",
-    )
-    return assign(created, **rules.on_create)
+    return _assign_where(_assign_where(merged, "_outcome = 'new'", defaults), "_outcome = 'new'", rules.on_create)
 
 
-def merge_products(
+def update_products(products: DataFrame, entries: DataFrame, rules: ProductRules = ProductRules()) -> DataFrame:
+    """Like ``merge_products``, but ignore the entries that match no product."""
+    return _apply_entries(products, _packed(entries).join(matchable_ids(products), "product_code"), "left", rules)
+
+
+def new_products(
     products: DataFrame, entries: DataFrame, last_id: int, rules: ProductRules = ProductRules()
 ) -> DataFrame:
-    """All stored products after ``update_products``, together with ``new_products``."""
-    created = new_products(products, entries, last_id, rules)
-    return update_products(products, entries, rules).unionByName(created, allowMissingColumns=True)
+    """Only the rows that ``merge_products`` would add."""
+    unmatched = entries.join(matchable_ids(products), "product_code", "left_anti")
+    return merge_products(products.limit(0), unmatched, last_id, rules)
 
 
 def split_rejected(merged: DataFrame, fields: Fields = FIELDS) -> tuple[DataFrame, DataFrame]:
@@ -172,8 +163,8 @@ def enable_dropshipping(products: DataFrame) -> DataFrame:
 
 def with_shadowing(products: DataFrame) -> DataFrame:
     """Add ``matched_id``, the product that a feed matches for this one's catalog number, if it has one."""
-    first = matchable_products(products.selectExpr("product_code", "product_id"))
-    return lookup(products, first.withColumnRenamed("product_id", "matched_id"), "product_code")
+    matched = matchable_ids(products).withColumnRenamed("product_id", "matched_id")
+    return lookup(products, matched, "product_code")
 
 
 def set_aside_products(products: DataFrame) -> DataFrame:
@@ -182,13 +173,31 @@ def set_aside_products(products: DataFrame) -> DataFrame:
     return unmatchable.selectExpr("*", f"if({is_blank('product_code')}, 'no_code', 'shadowed') AS reason")
 
 
-def _with_product_ids(entries: DataFrame, products: DataFrame) -> DataFrame:
-    return match_entries(entries, products.selectExpr("product_code", "product_id"))
+def _packed(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("product_code", "struct(*) AS entry")
 
 
-def _compared(entries: DataFrame, products: DataFrame, fields: Fields) -> DataFrame:
-    columns = ["product_id", "active", "is_published", *(f.name for f in fields)]
-    return match_entries(entries, products.selectExpr(*columns))
+def _apply_entries(products: DataFrame, identified: DataFrame, how: str, rules: ProductRules) -> DataFrame:
+    """Join products to entries by ``product_id``, and let each entry overwrite its product."""
+    missing = {f.name: f"CAST(NULL AS {f.type.sql_type})" for f in rules.fields if f.name not in products.columns}
+    joined = assign(products, **missing).join(identified.drop("product_code"), "product_id", how)
+    is_listed = "entry.product_code IS NOT NULL"
+    image_changed = f"(product_code IS NOT NULL AND {_IMAGE_CHANGED})"
+    applied = assign(
+        joined,
+        **{name: f"coalesce(entry.{name}, {name})" for name in ["file_id", *(f.name for f in rules.fields)]},
+        active=f"{is_listed} OR {flag('active')}",
+        is_published=f"{is_listed} OR {flag('is_published')}",
+        image_updated=f"{image_changed} OR {flag('image_updated')}",
+        image_failed=f"NOT {image_changed} AND {flag('image_failed')}",
+        has_image=flag("has_image"),
+        to_remove=flag("to_remove"),
+        _outcome=f"""CASE WHEN NOT {is_listed} THEN 'unlisted'
+                          WHEN product_code IS NULL THEN {_UNMATCHED_OUTCOME}
+                          ELSE {_matched_outcome(rules.fields)} END""",
+        _image_changed=image_changed,
+    )
+    return _assign_where(applied.drop("entry"), "_outcome IN ('changed', 'unchanged')", rules.on_update)
 
 
 def _differs(name: str) -> str:
@@ -202,8 +211,12 @@ def _matched_outcome(fields: Fields) -> str:
 
 
 def _assign_where(rows: DataFrame, condition: str, values: Mapping[str, str | Column]) -> DataFrame:
+    """Set columns in the rows that meet a condition. A column that is new is null in the others."""
     chosen = {}
     for name, value in values.items():
-        new_value = F.when(F.expr(condition), F.expr(value) if isinstance(value, str) else value)
-        chosen[name] = new_value.otherwise(F.col(name)) if name in rows.columns else new_value
+        old_value = name if name in rows.columns else "NULL"
+        if isinstance(value, str):
+            chosen[name] = f"if({condition}, {value}, {old_value})"
+        else:
+            chosen[name] = F.when(F.expr(condition), value).otherwise(F.expr(old_value))
     return assign(rows, **chosen)

@@ -40,29 +40,19 @@ def distinct_searches(requests: DataFrame) -> DataFrame:
 
 
 def answer_searches(
-    searches: DataFrame, products: DataFrame, options: DataFrame, categories: DataFrame
+    searches: DataFrame, products: DataFrame, options: DataFrame, categories: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows of (``search_id``, ``product_id``) for the saleable products that each search finds."""
-    terms = _search_terms(searches)
-    postings = materialize(_product_terms(terms, products.where(IS_SALEABLE), options, categories))
+    """One row per search and saleable product that it finds, with the product's ``keep`` columns.
 
-    term_sizes = aggregate(postings, _TERM_KEY, n_products="count(*)")
-    conditions = aggregate(
-        lookup(terms, term_sizes, _TERM_KEY), ["search_id", "condition_no"], n_products="coalesce(sum(n_products), 0)"
-    )
-    narrowest = aggregate(
-        conditions,
-        ["search_id"],
-        condition_no="min(struct(n_products, condition_no)).condition_no",
-        n_conditions="count(*)",
-    )
-    leading_terms = terms.join(narrowest, ["search_id", "condition_no"])
-    candidates = lookup(postings, leading_terms, _TERM_KEY, "inner").selectExpr("search_id", "product_id", "n_conditions")
-
-    to_check = lookup(candidates, terms, "search_id", "inner")
-    met = lookup(to_check, postings, ["product_id", *_TERM_KEY], "left_semi")
-    judged = aggregate(met, ["search_id", "product_id", "n_conditions"], n_met="count(DISTINCT condition_no)")
-    return judged.where("n_met = n_conditions").selectExpr("search_id", "product_id")
+    Searches of a single term find the most. Their results come from one join and are not shuffled again.
+    """
+    terms = _search_terms(searches)
+    saleable = products.where(IS_SALEABLE)
+    held = _product_terms(terms, saleable, options, categories)
+    postings = materialize(lookup(held, saleable.selectExpr("product_id", *keep), "product_id", "inner"))
+    result = ["search_id", "product_id", *keep]
+    simple = lookup(postings, terms.where("n_terms = 1"), _TERM_KEY, "inner")
+    return simple.selectExpr(*result).union(_intersect(terms.where("n_terms > 1"), postings, result))
 
 
 def find_products(
@@ -98,6 +88,23 @@ def first_pages(
     )
 
 
+def _intersect(terms: DataFrame, postings: DataFrame, result: list[str]) -> DataFrame:
+    """The products that meet all conditions of a search, starting from the one that the fewest meet."""
+    sized = lookup(terms, aggregate(postings, _TERM_KEY, n_products="count(*)"), _TERM_KEY)
+    conditions = aggregate(sized, ["search_id", "condition_no"], n_products="coalesce(sum(n_products), 0)")
+    narrowest = aggregate(
+        conditions,
+        ["search_id"],
+        condition_no="min(struct(n_products, condition_no)).condition_no",
+        n_conditions="count(*)",
+    )
+    candidates = lookup(postings, terms.join(narrowest, ["search_id", "condition_no"]), _TERM_KEY, "inner")
+    to_check = lookup(candidates.selectExpr(*result, "n_conditions"), terms, "search_id", "inner")
+    met = lookup(to_check, postings, ["product_id", *_TERM_KEY], "left_semi")
+    judged = aggregate(met, [*result, "n_conditions"], n_met="count(DISTINCT condition_no)")
+    return judged.where("n_met = n_conditions").selectExpr(*result)
+
+
 def _term(condition_no: str, kind: str, scope: str, value: str) -> str:
     return f"struct({condition_no} AS condition_no, '{kind}' AS kind, {scope} AS scope, {value} AS value)"
 
@@ -118,21 +125,23 @@ def _search_terms(searches: DataFrame) -> DataFrame:
         transform(facets, (facet, i) -> {facet}))"""
     everything = _term("0", "saleable", "''", "''")
     return searches.selectExpr("search_id", f"{terms} AS terms").selectExpr(
-        "search_id", f"inline(if(size(terms) = 0, array({everything}), array_distinct(terms)))"
+        "search_id",
+        "greatest(size(terms), 1) AS n_terms",
+        f"inline(if(size(terms) = 0, array({everything}), array_distinct(terms)))",
     )
 
 
 def _product_terms(terms: DataFrame, products: DataFrame, options: DataFrame, categories: DataFrame) -> DataFrame:
-    """Rows of (``product_id``, term) for the terms that some search asks for."""
+    """Distinct rows of (``product_id``, term) for the terms that some search asks for."""
     phrases = terms.where("kind = 'phrase'").selectExpr("value AS phrase").distinct()
     hits, ancestors = in_parallel(
         products.sparkSession, lambda: phrase_hits(phrases, products), lambda: category_ancestors(categories)
     )
-    offered = lookup(options, products.selectExpr("product_id"), "product_id", "left_semi")
     sources = [
         products.selectExpr("product_id", "'saleable' AS kind", "'' AS scope", "'' AS value"),
         hits.selectExpr("product_id", "'phrase'", "explode(if(in_name, array('name', 'any'), array('any')))", "phrase"),
         category_routes(products, ancestors).selectExpr("product_id", "'category'", "''", "category_id"),
-        offered.selectExpr("product_id", "'option'", "attribute_name", "value_name"),
+        options.selectExpr("product_id", "'option'", "attribute_name", "value_name"),
     ]
-    return lookup(reduce(DataFrame.union, sources), terms.selectExpr(*_TERM_KEY).distinct(), _TERM_KEY, "left_semi")
+    asked = terms.selectExpr(*_TERM_KEY).distinct()
+    return lookup(reduce(DataFrame.union, sources), asked, _TERM_KEY, "left_semi").distinct()

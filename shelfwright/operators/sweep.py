@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import flag, flags
-from shelfwright.operators.products import matchable_products
+from shelfwright.operators.products import matchable_ids
 from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.operators.variants import count_variants
 
@@ -41,8 +41,8 @@ def compare_policies(records: DataFrame, current_files: DataFrame, keep: list[st
 
 def retirement_by_vendor(products: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
     """Per vendor: the share of its active products that importing ``entries`` from ``files`` would retire."""
-    matchable = matchable_products(products.selectExpr("product_code", "product_id"))
-    listed = matchable.join(entries, "product_code", "left_semi").selectExpr("product_id", "true AS listed")
+    matched = matchable_ids(products).join(entries, "product_code", "left_semi")
+    listed = matched.selectExpr("product_id", "true AS listed")
     live = products.where("active").selectExpr("product_id", "file_id", "coalesce(vendor_name, '') AS vendor_name")
     judged = _with_staleness(live, files).join(listed, "product_id", "left")
     counts = aggregate(judged, ["vendor_name"], n_active="count(*)", n_retired="count_if(stale AND listed IS NULL)")

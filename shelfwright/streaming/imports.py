@@ -57,5 +57,7 @@ def _merge_rows(catalog: Catalog, rows: DataFrame, cell_table: str, **side_table
         lambda: catalog.write(**{cell_table: Upsert(cells, ["product_code"])}, **side_tables),
         lambda: catalog.last_ids("product_id"),
     )
-    merged = merge_products(staged.get("products"), entries_of(staged.written[cell_table]), last_ids["product_id"])
+    entries = entries_of(staged.written[cell_table])
+    affected = lookup(staged.get("products"), entries.selectExpr("product_code"), "product_code", "left_semi")
+    merged = merge_products(affected, entries, last_ids["product_id"])
     return staged.write(products=Upsert(merged.where("_outcome NOT IN ('unlisted', 'rejected')"), ["product_id"]))
