@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.fields import code_and
-from shelfwright.operators.feeds import good_rows, quarantined_rows, rejected_cells
+from shelfwright.operators.feeds import good_rows, quarantined_rows, rejected_cells, rows_between
 from shelfwright.operators.history import entries_by_run, rows_by_run
 from shelfwright.operators.ledger import BATCH_ROWS, batch_tallies, file_ledger, run_verdicts
 from shelfwright.operators.quality import column_profiles, price_quantiles, vendor_scores
@@ -40,6 +40,13 @@ def batch_assign(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROW
     )
 
 
+def feed_slice(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Show what a stopped import has not read yet: each inbox file's raw rows from its cursor on."""
+    inbox = Catalog.open(spark, data_dir).inbox()
+    cursors = inbox.files.selectExpr("file_id", f"coalesce(batches_done, 0) * {batch_rows} AS start")
+    return rows_between(lookup(inbox.scanned_rows, cursors, "file_id", "inner"), "start").drop("start")
+
+
 def failure_isolation(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Find each file's first failing batch, the rows that stand before it, and the sheet rows to look at."""
     catalog = Catalog.open(spark, data_dir)

@@ -20,6 +20,10 @@ SELECT file_id, batch_no, min(row_no) AS first_row_no, max(row_no) AS last_row_n
     count(*) FILTER (NOT good) AS n_bad, batch_no < coalesce(min(batches_done), 0) AS committed
 FROM checked JOIN feed_files f USING (file_id) WHERE f.folder = 'inbox' GROUP BY file_id, batch_no"""
 
+FEED_SLICE_SQL = """
+SELECT feed_rows.* FROM feed_rows JOIN feed_files USING (file_id)
+WHERE folder = 'inbox' AND row_no >= 1000 * coalesce(batches_done, 0)"""
+
 _FILE_STATUS = f"""{CHECKED}, {FAILURES},
 file_status AS (
     SELECT file_id, f.folder, f.run_date, failed_batch, count(row_no) AS n_rows,

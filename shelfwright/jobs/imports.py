@@ -93,7 +93,7 @@ def catalog_first_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Build a catalog from the inbox alone. Reports the vendor, variant count and lowest price of each
     product that can be ordered."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    loaded = first_load(catalog, catalog.inbox(), ImportOptions(quarantine=True))
+    loaded = first_load(catalog, catalog.inbox(), ImportOptions(quarantine=True, partial=True))
     orderable = loaded["products"].join(count_variants(loaded["product_variants"]), "product_id")
     return orderable.selectExpr("product_code", "vendor_name", "n_variants", "list_price")
 

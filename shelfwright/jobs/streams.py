@@ -11,7 +11,7 @@ from shelfwright.operators.images import ImageSource
 from shelfwright.operators.relational import aggregate
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
-from shelfwright.streaming.feeds import moved_prices, track_arriving_quotes, validate_arriving_rows
+from shelfwright.streaming.feeds import track_arriving_quotes, validate_arriving_rows
 from shelfwright.streaming.imports import import_arriving_files, import_arriving_rows
 from shelfwright.streaming.requests import count_hidden_carts, fetch_requested_images
 from shelfwright.streaming.runner import arriving
@@ -72,7 +72,7 @@ def stream_price_changes(
 ) -> DataFrame:
     """Follow the quotes in arriving feed rows, and report the SKUs whose latest one moved the list price."""
     catalog = Catalog.resume(spark, data_dir, output_dir)
-    return moved_prices(track_arriving_quotes(catalog, arriving(catalog, "feed_rows", files_per_batch))["latest_quotes"])
+    return track_arriving_quotes(catalog, arriving(catalog, "feed_rows", files_per_batch))["price_changes"]
 
 
 def stream_hidden_cart_hourly(

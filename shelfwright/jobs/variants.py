@@ -6,21 +6,14 @@ from shelfwright.fields import code_and
 from shelfwright.functions.basics import flags
 from shelfwright.operators.costs import upsert_costs
 from shelfwright.operators.entries import form_entries
-from shelfwright.operators.options import (
-    LINE_KEY,
-    OPTION_KEY,
-    extend_sizes,
-    missing_options,
-    refresh_options,
-    upsert_lines,
-)
+from shelfwright.operators.options import LINE_KEY, OPTION_KEY, extend_sizes, missing_options, upsert_lines
 from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.operators.slots import colliding_slots, distinct_slots, winning_slots
-from shelfwright.operators.variants import IS_REFRESHED, combination_keys, link_refreshed_variants, upsert_variants
+from shelfwright.operators.variants import IS_REFRESHED, combination_keys
 from shelfwright.plans.variant_refresh import refresh_variants
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append
-from shelfwright.sources.workspace import in_parallel, materialize
+from shelfwright.sources.workspace import in_parallel
 
 # Reports name a variant by the id that it had before the job, so new variants have none.
 _KNOWN_VARIANT_ID = "if(_action = 'inserted', NULL, variant_id) AS variant_id"
@@ -88,18 +81,15 @@ def product_option_insert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def variant_option_relink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Link the variant of every slot to the option for its current size, and report the links dropped."""
+    """Refresh all variants, and report the size option that each is now linked to and the links it lost."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    products, last_ids = catalog["products"], catalog.last_ids("variant_id", "option_id")
-    options = refresh_options(catalog["product_options"], products, last_ids["option_id"])
-    staged, variants = in_parallel(
-        spark,
-        lambda: catalog.write(product_options=options),
-        lambda: materialize(upsert_variants(catalog["product_variants"], products, last_ids["variant_id"])),
-    )
-    linked = staged.publish(product_variants=link_refreshed_variants(variants, staged["product_options"]))
-    return linked.written["product_variants"].where(IS_REFRESHED).selectExpr(
-        _KNOWN_VARIANT_ID, "default_code", "product_id", "_size_option AS size_option", "_dropped_sizes AS dropped_sizes"
+    variants = refresh_variants(catalog, catalog["products"]).written["product_variants"]
+    return variants.where(IS_REFRESHED).selectExpr(
+        _KNOWN_VARIANT_ID,
+        "default_code",
+        "product_id",
+        "_size_option AS size_option",
+        "_dropped_sizes AS dropped_sizes",
     )
 
 

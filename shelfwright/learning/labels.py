@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfwright.learning.features import DESCRIBING_TEXTS, IS_HELD_OUT, words_and_pairs
 from shelfwright.operators.relational import aggregate, lookup
+from shelfwright.sources.workspace import materialize
 
 # Smaller shares are noise and get no weight. This also leaves a feature with at most 20 labels.
 _MIN_SHARE = 0.05
@@ -27,7 +28,7 @@ def with_label(products: DataFrame, label: str) -> DataFrame:
 def train_label_model(examples: DataFrame) -> DataFrame:
     """Learn the model from products with a ``label``."""
     seen = examples.selectExpr("label", f"explode({words_and_pairs(DESCRIBING_TEXTS)}) AS feature")
-    counts = aggregate(seen, ["feature", "label"], n="count(*)")
+    counts = materialize(aggregate(seen, ["feature", "label"], n="count(*)"))
     # The extra 1 keeps a feature that was seen once from being certain.
     totals = aggregate(counts, ["feature"], total="sum(n) + 1")
     votes = lookup(counts, totals, "feature", "inner").where(f"n / total >= {_MIN_SHARE}")

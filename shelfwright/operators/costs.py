@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from shelfwright.functions.basics import bigint
+from shelfwright.functions.basics import bigint, flag
 from shelfwright.operators.numbering import with_new_ids
 from shelfwright.operators.relational import aggregate, assign, lookup
 
 
-def costs_for(costs: DataFrame, company_id: int | None) -> DataFrame:
-    """One company's cost per variant. Should a variant have several, the newest row counts."""
-    return aggregate(_of_company(costs, company_id), ["variant_id"], cost="max_by(cost, cost_id)")
+def with_costs(variants: DataFrame, costs: DataFrame, company_id: int | None) -> DataFrame:
+    """Add one company's ``cost``, and ``has_cost`` to tell a null cost from none. Of several, the newest counts."""
+    newest = aggregate(_of_company(costs, company_id), ["variant_id"], cost="max_by(cost, cost_id)", has_cost="true")
+    return assign(variants.join(newest, "variant_id", "left"), has_cost=flag("has_cost"))
 
 
 def upsert_costs(costs: DataFrame, quoted: DataFrame, company_id: int | None, last_id: int) -> DataFrame:

@@ -23,19 +23,21 @@ class Feed:
 
     ``files`` has ``file_id``, the cursor ``batches_done``, and ``problem``, which says why a file cannot be
     imported at all. ``rows`` has ``file_id``, ``row_no`` and one text column per field, in which null means
-    that the file lacks the column and '' is an empty cell.
+    that the file lacks the column and '' is an empty cell. ``scanned_rows`` may hold rows of other files as
+    well, and saves a join for readers that join to the files anyway.
     """
 
     files: DataFrame
     rows: DataFrame
+    scanned_rows: DataFrame
 
     @classmethod
     def select(cls, files: DataFrame, all_rows: DataFrame) -> Self:
         """The given stored files, with their share of ``all_rows``."""
         # File ids rise over time, so this bound lets the scan skip the row groups of all earlier runs.
-        recent = all_rows.where(F.expr("file_id") >= files.selectExpr("min(file_id)").scalar())
-        rows = lookup(recent, files.selectExpr("file_id"), "file_id", "left_semi")
-        return cls(files.selectExpr("file_id", "batches_done", "CAST(NULL AS string) AS problem"), rows)
+        scanned = all_rows.where(F.expr("file_id") >= files.selectExpr("min(file_id)").scalar())
+        cursors = files.selectExpr("file_id", "batches_done", "CAST(NULL AS string) AS problem")
+        return cls(cursors, lookup(scanned, cursors, "file_id", "left_semi"), scanned)
 
 
 def require_fields(rows: DataFrame, fields: Fields) -> None:
@@ -101,8 +103,8 @@ def rejected_cells(rows: DataFrame, files: DataFrame, fields: Fields = FIELDS) -
     )
 
 
-def rows_between(rows: DataFrame, start: int = 0, end: int | None = None) -> DataFrame:
-    """Each file's data rows from ``start`` up to but excluding ``end``."""
+def rows_between(rows: DataFrame, start: int | str = 0, end: int | str | None = None) -> DataFrame:
+    """Each file's data rows from ``start`` up to but excluding ``end``. Either may be a number or SQL."""
     from_start = rows.where(f"row_no >= {start}")
     return from_start if end is None else from_start.where(f"row_no < {end}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfwright.fields import FIELDS, Fields
 from shelfwright.functions.basics import batch_of
-from shelfwright.operators.feeds import SHEET_ROW_OFFSET, Feed, is_good_row
+from shelfwright.operators.feeds import SHEET_ROW_OFFSET, Feed, is_good_row, rows_between
 from shelfwright.operators.relational import aggregate, assign, lookup
 
 BATCH_ROWS = 1000
@@ -83,11 +83,12 @@ def file_ledger(
     )
 
 
-def accepted_rows(rows: DataFrame, ledger: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
+def accepted_rows(feed: Feed, ledger: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The rows of the batches that the ledger lets through."""
     spans = ledger.where("rows_imported > 0").selectExpr("file_id", "first_batch", "batches_done")
-    in_span = f"row_no >= first_batch * {batch_rows} AND row_no < batches_done * {batch_rows}"
-    return lookup(rows, spans, "file_id", "inner").where(in_span).drop("first_batch", "batches_done")
+    rows = lookup(feed.scanned_rows, spans, "file_id", "inner")
+    accepted = rows_between(rows, f"first_batch * {batch_rows}", f"batches_done * {batch_rows}")
+    return accepted.drop("first_batch", "batches_done")
 
 
 def advance_files(files: DataFrame, ledger: DataFrame, file_away: bool) -> DataFrame:

@@ -21,15 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
     Spark broadcasts the table if it is below the broadcast threshold. Otherwise adaptive execution splits
-    the partitions of frequent keys, but only if both sides come straight from a shuffle and no later step
-    relies on the join's partitioning. Joining on ``greatest(key, key)`` gives the join a partitioning of its
-    own, so both conditions hold even next to an aggregation by the same key.
+    the partitions of frequent keys, but not if the join shares its partitioning with a neighboring
+    aggregation or join. Joining on an opaque copy of the key, ``greatest(key, key)``, rules that out.
     """
     first, *others = [key] if isinstance(key, str) else key
     renamed = {name: f"_{name}_key" for name in (first, *others)}
-    equal = [f"greatest({first}, {first}) = greatest({renamed[first]}, {renamed[first]})"]
+    equal = [f"_lookup_key = greatest({renamed[first]}, {renamed[first]})"]
     equal += [f"{name} = {renamed[name]}" for name in others]
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how).drop(*renamed.values())
+    keyed = rows.selectExpr("*", f"greatest({first}, {first}) AS _lookup_key")
+    joined = keyed.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
+    return joined.drop("_lookup_key", *renamed.values())
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:

@@ -49,10 +49,11 @@ def answer_searches(
     terms = _search_terms(searches)
     saleable = products.where(IS_SALEABLE)
     held = _product_terms(terms, saleable, options, categories)
-    postings = materialize(lookup(held, saleable.selectExpr("product_id", *keep), "product_id", "inner"))
-    result = ["search_id", "product_id", *keep]
+    shown = saleable.selectExpr("product_id", *keep)
+    postings = materialize(lookup(held, shown, "product_id", "inner"))
     simple = lookup(postings, terms.where("n_terms = 1"), _TERM_KEY, "inner")
-    return simple.selectExpr(*result).union(_intersect(terms.where("n_terms > 1"), postings, result))
+    combined = lookup(_intersect(terms.where("n_terms > 1"), postings), shown, "product_id", "inner")
+    return simple.selectExpr("search_id", "product_id", *keep).unionByName(combined)
 
 
 def find_products(
@@ -88,21 +89,24 @@ def first_pages(
     )
 
 
-def _intersect(terms: DataFrame, postings: DataFrame, result: list[str]) -> DataFrame:
+def _intersect(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """The products that meet all conditions of a search, starting from the one that the fewest meet."""
     sized = lookup(terms, aggregate(postings, _TERM_KEY, n_products="count(*)"), _TERM_KEY)
     conditions = aggregate(sized, ["search_id", "condition_no"], n_products="coalesce(sum(n_products), 0)")
     narrowest = aggregate(
         conditions,
         ["search_id"],
-        condition_no="min(struct(n_products, condition_no)).condition_no",
+        leading_no="min(struct(n_products, condition_no)).condition_no",
         n_conditions="count(*)",
     )
-    candidates = lookup(postings, terms.join(narrowest, ["search_id", "condition_no"]), _TERM_KEY, "inner")
-    to_check = lookup(candidates.selectExpr(*result, "n_conditions"), terms, "search_id", "inner")
+    ranked = materialize(terms.join(narrowest, "search_id"))
+    candidates = lookup(postings, ranked.where("condition_no = leading_no"), _TERM_KEY, "inner")
+    # A lone condition is checked against itself, so that its candidates are not lost in the join.
+    checks = ranked.where("condition_no <> leading_no OR n_conditions = 1")
+    to_check = lookup(candidates.selectExpr("search_id", "product_id"), checks, "search_id", "inner")
     met = lookup(to_check, postings, ["product_id", *_TERM_KEY], "left_semi")
-    judged = aggregate(met, [*result, "n_conditions"], n_met="count(DISTINCT condition_no)")
-    return judged.where("n_met = n_conditions").selectExpr(*result)
+    judged = aggregate(met, ["search_id", "product_id", "n_conditions"], n_met="count(DISTINCT condition_no)")
+    return judged.where("n_met >= n_conditions - 1").selectExpr("search_id", "product_id")
 
 
 def _term(condition_no: str, kind: str, scope: str, value: str) -> str:

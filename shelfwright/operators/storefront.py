@@ -16,8 +16,11 @@ DETAILS = ("mfr_name", "mfr_num", "vendor_name", "product_code")
 
 
 def with_cart(requests: DataFrame, companies: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``can_buy`` to requests, and show an unset cart quantity as 0."""
-    known = lookup(requests, companies.selectExpr("company_id", "hide_cart_public"), "company_id", how)
+    """Add ``can_buy`` to requests, and show an unset cart quantity as 0.
+
+    The companies that share a catalog are a fixed handful, so they are always broadcast.
+    """
+    known = requests.join(companies.selectExpr("company_id", "hide_cart_public").hint("broadcast"), "company_id", how)
     return assign(known, can_buy=CAN_BUY, cart_quantity="coalesce(cart_quantity, 0)").drop("hide_cart_public")
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import bigint, flag, literal
-from shelfwright.operators.costs import costs_for
 from shelfwright.operators.numbering import with_new_ids
 from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.operators.variants import count_variants
@@ -48,7 +47,6 @@ def rebuild_supplier_prices(
     prices: DataFrame,
     products: DataFrame,
     variants: DataFrame,
-    costs: DataFrame,
     partners: DataFrame,
     company_id: int | None,
     currency: str | None,
@@ -57,7 +55,8 @@ def rebuild_supplier_prices(
     """Replace all supplier prices of ``products`` with their vendor's current ones.
 
     A product with a single offer gets one price for the whole product, its first slot's cost. Any other gets
-    one per variant that has a cost for the company. ``_origin`` is 'product', 'variant' or 'kept'.
+    one per variant that has a cost; ``variants`` must come ``with_costs`` of the company. ``_origin`` is
+    'product', 'variant' or 'kept'.
     """
     terms = with_sourcing(products, variants, partners).selectExpr(
         "product_id",
@@ -68,11 +67,8 @@ def rebuild_supplier_prices(
         "mfr_name",
         "mfr_num",
     )
-    offers = (
-        lookup(variants.selectExpr("product_id", "variant_id"), terms, "product_id", "inner")
-        .join(costs_for(costs, company_id).selectExpr("*", "true AS has_cost"), "variant_id", "left")
-        .where("is_single OR has_cost")
-    )
+    costed = variants.selectExpr("product_id", "variant_id", "cost", "has_cost")
+    offers = lookup(costed, terms, "product_id", "inner").where("is_single OR has_cost")
     rebuilt = assign(
         with_new_ids(offers, "price_id", ["variant_id"], last_id),
         variant_id="if(is_single, NULL, variant_id)",

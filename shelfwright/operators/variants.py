@@ -14,6 +14,8 @@ from shelfwright.operators.slots import winning_slots
 # Over upserted variants: those that a slot has just updated or created.
 IS_REFRESHED = "_action <> 'kept'"
 
+_COMBINATION_KEY = "array_join(CAST(option_ids AS array<string>), ',')"
+
 
 def upsert_variants(variants: DataFrame, products: DataFrame, last_id: int) -> DataFrame:
     """Apply the winning slots of ``products`` to the variant table, by SKU.
@@ -69,39 +71,43 @@ def follow_products(variants: DataFrame, merged: DataFrame) -> DataFrame:
     ).selectExpr(*variants.columns, f"{flag('owner.touched')} AS _owner_touched")
 
 
-def relink_sizes(variants: DataFrame, options: DataFrame) -> DataFrame:
-    """Replace the size links of ``variants`` with one to their current size, if their product offers it.
-
-    ``_size_option`` is that size, and ``_dropped_sizes`` lists those that are no longer linked.
-    """
-    offered = options.where(f"attribute_name = {SIZE}").selectExpr("product_id", "value_name AS size").distinct()
-    sized = lookup(variants, offered.selectExpr("*", "size AS _size_option"), ["product_id", "size"])
-    other_links = f"filter(coalesce(linked_options, array()), link -> NOT link.attribute_name <=> {SIZE})"
-    size_link = f"struct({SIZE} AS attribute_name, _size_option AS value_name)"
-    return assign(
-        sized,
-        linked_options=f"concat({other_links}, if(_size_option IS NULL, array(), array({size_link})))",
-        _dropped_sizes=f"sort_array(array_except({LINKED_SIZES}, array(_size_option)))",
-    )
-
-
 def combination_keys(variants: DataFrame, options: DataFrame) -> DataFrame:
     """For each variant that is linked to options: their ids, ascending and joined by commas."""
-    resolved = lookup(variant_links(variants), options.selectExpr(*OPTION_KEY, "option_id"), OPTION_KEY, "inner")
-    return aggregate(resolved, ["variant_id"], option_ids="sort_array(collect_list(option_id))").selectExpr(
-        "variant_id",
-        "bigint(size(option_ids)) AS n_options",
-        "array_join(CAST(option_ids AS array<string>), ',') AS combination_indices",
+    return _resolve_links(variants, options).selectExpr(
+        "variant_id", "bigint(size(option_ids)) AS n_options", f"{_COMBINATION_KEY} AS combination_indices"
     )
 
 
 def link_refreshed_variants(variants: DataFrame, options: DataFrame) -> DataFrame:
-    """Give the refreshed among upserted ``variants`` their current size link and combination key."""
-    relinked = relink_sizes(variants.where(IS_REFRESHED).drop("combination_indices"), options)
-    keyed = relinked.join(combination_keys(relinked, options).drop("n_options"), "variant_id", "left")
-    return variants.where(f"NOT {IS_REFRESHED}").unionByName(keyed, allowMissingColumns=True)
+    """Link the refreshed among upserted ``variants`` to their current size, and renew their combination key.
+
+    The link replaces all earlier size links, and is made only if the variant's product offers that size.
+    ``_size_option`` is the linked size, and ``_dropped_sizes`` lists those that no longer are.
+    """
+    refreshed = variants.where(IS_REFRESHED)
+    without_size = f"filter(coalesce(linked_options, array()), link -> NOT link.attribute_name <=> {SIZE})"
+    with_size = f"concat({without_size}, array(struct({SIZE} AS attribute_name, size AS value_name)))"
+    resolved = _resolve_links(assign(refreshed, linked_options=with_size), options)
+    linked = assign(
+        refreshed.join(resolved, "variant_id", "left"),
+        linked_options=f"if(_size_option IS NULL, {without_size}, {with_size})",
+        combination_indices=_COMBINATION_KEY,
+        _dropped_sizes=f"sort_array(array_except({LINKED_SIZES}, array(_size_option)))",
+    )
+    return variants.where(f"NOT {IS_REFRESHED}").unionByName(linked.drop("option_ids"), allowMissingColumns=True)
 
 
 def count_variants(variants: DataFrame) -> DataFrame:
     """Per product that has variants: how many there are, and how many are active."""
     return aggregate(variants, ["product_id"], n_variants="count(*)", n_active_variants="count_if(active)")
+
+
+def _resolve_links(variants: DataFrame, options: DataFrame) -> DataFrame:
+    """Per variant, the options of its own product that its links name, and the size among them."""
+    found = lookup(variant_links(variants), options.selectExpr(*OPTION_KEY, "option_id"), OPTION_KEY, "inner")
+    return aggregate(
+        found,
+        ["variant_id"],
+        option_ids="sort_array(collect_list(option_id))",
+        _size_option=f"max(if(attribute_name = {SIZE}, value_name, NULL))",
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shelfwright.operators.costs import with_costs
 from shelfwright.operators.suppliers import missing_vendors, rebuild_supplier_prices
 from shelfwright.sources.catalog import Catalog, Company
 from shelfwright.sources.snapshot import Append
@@ -17,8 +18,7 @@ def refresh_supplier_prices(catalog: Catalog, products: DataFrame, company: Comp
     prices = rebuild_supplier_prices(
         staged.get("supplier_prices"),
         products,
-        staged["product_variants"],
-        staged["variant_costs"],
+        with_costs(staged["product_variants"], staged["variant_costs"], company.company_id),
         staged["partners"],
         company.company_id,
         company.currency,

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -27,12 +28,18 @@ _ARROW_BLOCK = pa.schema(
 )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Decode rows of (``file_id``, ``mimetype``, ``content``) into blocks. Works on streams too.
+def decode_files(files: DataFrame, max_csv_bytes: float = math.inf) -> DataFrame:
+    """Decode rows of (``file_id``, ``mimetype``, ``content``) into blocks, each file in one task.
 
-    ``problem`` is 'unsupported_type' or 'unreadable' for a file that gives nothing.
+    A file that gives nothing has the ``problem`` 'unsupported_type' or 'unreadable'. A CSV file above
+    ``max_csv_bytes`` is left to the caller as 'too_large'.
     """
-    return files.selectExpr("file_id", f"{FILE_FORMAT} AS format", "content").mapInArrow(_decode, BLOCK_SCHEMA)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        return _in_batches(block for file in stored for block in _file_blocks(*file, max_csv_bytes))
+
+    return files.selectExpr("file_id", f"{FILE_FORMAT} AS format", "content").mapInArrow(decode, BLOCK_SCHEMA)
 
 
 def csv_records(content: bytes, encoding: str = "utf-8-sig") -> Iterator[list[str]]:
@@ -41,20 +48,21 @@ def csv_records(content: bytes, encoding: str = "utf-8-sig") -> Iterator[list[st
     return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, newline="")))
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_batches(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, pending_bytes = [], 0
-    for batch in batches:
-        for file_id, file_format, content in zip(*batch.columns):
-            for block in _file_blocks(file_id.as_py(), file_format.as_py(), content.as_py()):
-                pending.append(block)
-                pending_bytes += block.nbytes
-                if pending_bytes >= _BATCH_BYTES:
-                    yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
-                    pending, pending_bytes = [], 0
-    yield from pa.Table.from_batches(pending, _ARROW_BLOCK).combine_chunks().to_batches()
-
-
-def _file_blocks(file_id: int, file_format: str | None, content: bytes | None) -> list[pa.RecordBatch]:
+    for block in blocks:
+        pending.append(block)
+        pending_bytes += block.nbytes
+        if pending_bytes >= _BATCH_BYTES:
+            yield pa.concat_batches(pending)
+            pending, pending_bytes = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _file_blocks(
+    file_id: int, file_format: str | None, content: bytes | None, max_csv_bytes: float
+) -> list[pa.RecordBatch]:
     """All blocks of one file. They are held back until its end, because damage anywhere voids the file."""
 
     def block(problem=None, headers=(), first_row_no=0, rows=()):
@@ -64,6 +72,8 @@ def _file_blocks(file_id: int, file_format: str | None, content: bytes | None) -
         return [block("unsupported_type")]
     if content is None:
         return [block("unreadable")]
+    if file_format == "csv" and len(content) > max_csv_bytes:
+        return [block("too_large")]
     try:
         records = csv_records(content) if file_format == "csv" else workbook_records(content)
         headers, blocks = next(records, []), []

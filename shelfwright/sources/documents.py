@@ -10,9 +10,14 @@ from shelfwright.functions.sheets import field_named_by
 from shelfwright.operators.feeds import Feed, is_good_row
 from shelfwright.operators.relational import aggregate
 from shelfwright.sources.decoding import decode_files
-from shelfwright.sources.folders import LARGE_CSV_BYTES, decode_folder
+from shelfwright.sources.folders import decode_folder
+from shelfwright.sources.large_csv import chunk_contents, decode_chunks
 from shelfwright.sources.workspace import materialize
 
+# A CSV file above this size is parsed by many tasks. A workbook cannot be split, but has at most 2^20 rows.
+LARGE_CSV_BYTES = 32 << 20
+_MIN_CHUNKS = 32
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -25,9 +30,14 @@ class Documents:
     blocks: DataFrame
 
     @classmethod
-    def from_bytes(cls, files: DataFrame) -> Self:
+    def from_bytes(cls, files: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
         """Decode rows of (``file_id``, ``mimetype``, ``content``)."""
-        return cls(materialize(decode_files(files)))
+        blocks = materialize(decode_files(files, large_csv_bytes))
+        postponed = blocks.where("problem = 'too_large'")
+        if postponed.isEmpty():
+            return cls(blocks)
+        chunks = chunk_contents(files.join(postponed, "file_id", "left_semi"), large_csv_bytes // _MIN_CHUNKS)
+        return cls(blocks.where("NOT problem <=> 'too_large'").union(materialize(decode_chunks(chunks))))
 
     @classmethod
     def from_folder(cls, files: DataFrame, folder: str, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
@@ -78,7 +88,7 @@ class Documents:
                 for index, field in enumerate(fields)
             ),
         )
-        return Feed(files, rows)
+        return Feed(files, rows, scanned_rows=rows)
 
     def verdicts(self, fields: Fields = FIELDS) -> DataFrame:
         """Per file: 'ok' or the first thing that is wrong with it, with its counts of rows and bad rows."""

@@ -6,15 +6,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
+from shelfwright.operators.relational import lookup
 from shelfwright.sources.decoding import decode_files
-from shelfwright.sources.large_csv import decode_lines
+from shelfwright.sources.large_csv import chunk_lines, decode_chunks
 from shelfwright.sources.workspace import materialize
 
-# CSV files above this size are read by many tasks. A workbook cannot be split, but has at most 2^20 rows.
-LARGE_CSV_BYTES = 128 << 20
+_MIMETYPE = f"""CASE WHEN file_name ILIKE '%.csv' THEN '{CSV_MIMETYPE}'
+                     WHEN file_name ILIKE '%.xlsx' THEN '{XLSX_MIMETYPE}' END"""
 
-_MIMETYPE = f"""CASE WHEN lower(file_name) LIKE '%.csv' THEN '{CSV_MIMETYPE}'
-                     WHEN lower(file_name) LIKE '%.xlsx' THEN '{XLSX_MIMETYPE}' END"""
+# Scans report names as they stand in a URI.
+_SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def list_folder(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame:
@@ -29,29 +30,24 @@ def list_folder(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame
     return materialize(listing.selectExpr("*", f"{_MIMETYPE} AS mimetype"))
 
 
-def decode_folder(files: DataFrame, folder: str, large_csv_bytes: int = LARGE_CSV_BYTES) -> DataFrame:
-    """Decode the listed ``files`` of a folder into blocks."""
+def decode_folder(files: DataFrame, folder: str, large_csv_bytes: int) -> DataFrame:
+    """Decode the listed ``files`` of a folder into blocks. Large CSV files are read in splits.
+
+    The conditions are on ``_metadata``, so Spark applies them to its listing and opens no other files.
+    """
     spark = files.sparkSession
-    stored = spark.read.format("binaryFile").load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "*")
-    is_large_csv = f"length > {large_csv_bytes} AND lower(file_name) LIKE '%.csv'"
-    large = files.join(stored.where(is_large_csv), "file_name", "left_semi")
-    # Only plain conditions on the length and the name keep a file from being opened at all.
-    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
-    whole = stored.where(f"length <= {large_csv_bytes}").drop("file_name").union(workbooks.where(f"length > {large_csv_bytes}"))
-    contents = whole.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-    small = files.join(large, "file_id", "left_anti").join(contents, "file_name", "left")
-    blocks = decode_files(small.selectExpr("file_id", "mimetype", "coalesce(content, X'') AS content"))
+    is_csv, is_large = "_metadata.file_name ILIKE '%.csv'", f"_metadata.file_size > {large_csv_bytes}"
+    stored = spark.read.format("binaryFile").load(folder)
+    large = files.join(stored.where(f"{is_csv} AND {is_large}").selectExpr(_SCANNED_NAME), "file_name")
+    whole = stored.where(f"({is_csv} AND NOT {is_large}) OR _metadata.file_name ILIKE '%.xlsx'")
+    contents = whole.selectExpr(_SCANNED_NAME, "content")
+    others = files.join(large, "file_id", "left_anti").join(contents, "file_name", "left")
+    blocks = decode_files(others.selectExpr("file_id", "mimetype", "coalesce(content, X'') AS content"))
     if large.isEmpty():
         return blocks
-    lines = spark.read.text(folder, lineSep="\n").where(
-        f"_metadata.file_size > {large_csv_bytes} AND lower(_metadata.file_name) LIKE '%.csv'"
-    )
-    located = lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "binary(value) AS line",
-    )
-    return blocks.union(decode_lines(located, large))
+    lines = spark.read.text(folder, lineSep="\n").where(f"{is_csv} AND {is_large}")
+    chunks = chunk_lines(lines.selectExpr(_SCANNED_NAME, "_metadata.file_block_start", "binary(value) AS line"))
+    return blocks.union(decode_chunks(lookup(chunks, files, "file_name", "inner")))
 
 
 def _natural_order(name: str) -> tuple[list, str]:

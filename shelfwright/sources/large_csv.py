@@ -1,17 +1,18 @@
-"""Reading one CSV file with many tasks, although quoted cells may span lines.
+"""Parsing one CSV file with many tasks, although quoted cells may span lines.
 
-Spark's text reader splits the file at line ends. A line starts either outside or inside a quoted cell, and
-which of the two is not known locally. So each chunk of lines is scanned for both cases, and a running total
-over these few flags per chunk settles the true one. Chunks are then recut at record ends and parsed in
-parallel.
+The file is cut into chunks at line ends. A chunk starts either outside or inside a quoted cell, and which of
+the two is not known locally. So each chunk is scanned for both cases, and a running total over these few
+flags settles the true one. Chunks are then recut at record ends and parsed in parallel.
 """
 
+import codecs
 import re
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.sources.decoding import csv_records
@@ -22,104 +23,127 @@ _CELL = rb'(?:"%b|(?!"))[^,\r\n]*+' % _UP_TO_CLOSING_QUOTE
 _WHOLE_CELLS = re.compile(rb"(?:%b[,\r\n])*+" % _CELL)
 _REST_OF_RECORD = re.compile(rb"%b[^,\r\n]*+(?:,%b)*+[\r\n]" % (_UP_TO_CLOSING_QUOTE, _CELL))
 
-_CHUNK_KEY = ["file_name", "split_start", "chunk_no"]
-_CHUNK_SCHEMA = """
-    file_name string, split_start bigint, chunk_no bigint, data binary,
-    opens_quote boolean, keeps_quote_open boolean, rest_of_record bigint"""
-_SEGMENT_SCHEMA = "file_name string, segment_no bigint, n_records bigint, records array<array<string>>"
+_CHUNK_KEY = ["file_id", "split_start", "chunk_no"]
+_CHUNK_COLUMNS = "split_start bigint, chunk_no bigint, data binary"
+_QUOTING_COLUMNS = "opens_quote boolean, keeps_quote_open boolean, rest_of_record int"
 
 
-def decode_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Decode CSV files into the same blocks as ``decode_files``.
+def chunk_lines(lines: DataFrame) -> DataFrame:
+    """Pack rows of (``file_name``, ``split_start``, ``line``), straight from a file scan, into chunks."""
 
-    ``lines`` comes straight from a file scan, as (``file_name``, ``split_start``, ``line``). ``files`` gives
-    each name its ``file_id``.
-    """
-    chunks = materialize(lines.mapInArrow(_scan_chunks, _CHUNK_SCHEMA))
-    segments = materialize(_whole_records(chunks).mapInArrow(_parse_segments, _SEGMENT_SCHEMA))
-    before = "PARTITION BY file_name ORDER BY segment_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = segments.selectExpr("file_name", "segment_no", f"coalesce(sum(n_records) OVER ({before}), 0) AS n_before")
-    sheets = aggregate(
-        segments,
-        ["file_name"],
-        headers="min_by(get(records, 0), if(n_records > 0, segment_no, NULL))",
-        unreadable="bool_or(n_records IS NULL)",
-        has_rows="coalesce(sum(n_records) > 1, false)",
-    ).join(files.selectExpr("file_name", "file_id"), "file_name")
-    placed = lookup(segments.join(offsets, ["file_name", "segment_no"]), sheets.where("NOT unreadable"), "file_name", "inner")
-    filled = placed.selectExpr(
-        "file_id",
-        "CAST(NULL AS string) AS problem",
-        "headers",
-        "greatest(n_before - 1, 0) AS first_row_no",
-        "if(n_before = 0, slice(records, 2, size(records)), records) AS rows",
-    )
-    unfilled = sheets.where("unreadable OR NOT has_rows").selectExpr(
-        "file_id", "if(unreadable, 'unreadable', NULL)", "if(unreadable, array(), coalesce(headers, array()))", "0", "array()"
-    )
-    return filled.where("size(rows) > 0").union(unfilled)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk_no, batch in enumerate(batches):
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            for (file_name, split_start), group in groupby(rows, key=lambda row: row[:2]):
+                data = b"".join(line + b"\n" for _, _, line in group)
+                yield _one_row(file_name=file_name, split_start=split_start, chunk_no=chunk_no, data=data)
+
+    return lines.mapInArrow(pack, f"file_name string, {_CHUNK_COLUMNS}")
+
+
+def chunk_contents(files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Cut the stored ``content`` of files into chunks, and spread these over the cluster."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_id, stored in (row for batch in batches for row in zip(*batch.columns)):
+            content = stored.as_py()
+            start = len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0
+            while start <= len(content):
+                line_end = content.find(b"\n", start + chunk_bytes, len(content) - 1)
+                end = len(content) if line_end < 0 else line_end
+                data = content[start : end + 1].removesuffix(b"\n") + b"\n"
+                yield _one_row(file_id=file_id.as_py(), split_start=start, chunk_no=0, data=data)
+                start = end + 1
+
+    chunks = files.selectExpr("file_id", "content").mapInArrow(cut, f"file_id bigint, {_CHUNK_COLUMNS}")
+    return chunks.repartition(*_CHUNK_KEY)
+
+
+def decode_chunks(chunks: DataFrame) -> DataFrame:
+    """Decode the chunks of CSV files into the same blocks that ``decode_files`` gives."""
+    quoting = F.arrow_udf(_scan_quoting, _QUOTING_COLUMNS)("data")
+    scanned = materialize(chunks.withColumn("quoting", quoting).selectExpr(*_CHUNK_KEY, "data", "quoting.*"))
+    records = F.arrow_udf(_parse_segments, "array<array<string>>")("data")
+    parsed = _whole_records(scanned).withColumn("records", records).drop("data")
+    return _as_blocks(materialize(parsed.selectExpr("*", "array_size(records) AS n_records")))
 
 
 def _whole_records(chunks: DataFrame) -> DataFrame:
     """Recut chunks into segments that start and end between records.
 
     A chunk keeps the quote state, flips it or sets it outright. The state after it is thus the last one that
-    was set, flipped once for every flip since.
+    was set, flipped once for every flip since. The windows see only these flags, not the data.
     """
-    order = "PARTITION BY file_name ORDER BY split_start, chunk_no"
-    flips = f"count_if(opens_quote AND NOT keeps_quote_open) OVER ({order}) % 2 = 1"
-    last_set = f"last(if(opens_quote = keeps_quote_open, opens_quote <> flipped, NULL), true) OVER ({order})"
-    starts_inside = f"lag(ends_inside, 1, false) OVER ({order})"
+    in_file = "OVER (PARTITION BY file_id ORDER BY split_start, chunk_no)"
+    last_set = f"last(if(opens_quote = keeps_quote_open, opens_quote <> flipped, NULL), true) {in_file}"
     cuts = (
         chunks.drop("data")
-        .selectExpr("*", f"{flips} AS flipped")
+        .selectExpr("*", f"count_if(opens_quote AND NOT keeps_quote_open) {in_file} % 2 = 1 AS flipped")
         .selectExpr("*", f"coalesce({last_set}, false) <> flipped AS ends_inside")
-        .selectExpr(*_CHUNK_KEY, f"if({starts_inside}, int(rest_of_record), 0) AS cut")
-        .selectExpr("*", f"count(cut) OVER ({order}) AS n_cuts")
+        .selectExpr(*_CHUNK_KEY, f"if(lag(ends_inside, 1, false) {in_file}, rest_of_record, 0) AS cut")
+        .selectExpr("*", f"count(cut) {in_file} AS n_cuts")
     )
+    head, tail = "substring(data, 1, cut)", "substring(data, coalesce(cut, 0) + 1)"
     parts = chunks.join(cuts, _CHUNK_KEY).selectExpr(
-        *_CHUNK_KEY,
-        "stack(2, n_cuts - 1, substring(data, 1, cut), n_cuts, substring(data, coalesce(cut, 0) + 1)) AS (segment_no, part)",
+        *_CHUNK_KEY, f"stack(2, n_cuts - 1, {head}, n_cuts, {tail}) AS (segment_no, part)"
     )
     in_order = "sort_array(collect_list(struct(split_start, chunk_no, part))).part"
     return aggregate(
         parts.where("length(part) > 0"),
-        ["file_name", "segment_no"],
+        ["file_id", "segment_no"],
         data=f"aggregate({in_order}, X'', (so_far, next) -> concat(so_far, next))",
     )
 
 
-def _scan_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk_no, batch in enumerate(batches):
-        lines = zip(*(column.to_pylist() for column in batch.columns))
-        for (file_name, split_start), group in groupby(lines, key=lambda line: line[:2]):
-            data = b"".join(line + b"\n" for _, _, line in group)
-            rest = _REST_OF_RECORD.match(data)
-            yield pa.record_batch(
-                {
-                    "file_name": [file_name],
-                    "split_start": [split_start],
-                    "chunk_no": [chunk_no],
-                    "data": [data],
-                    "opens_quote": [not _WHOLE_CELLS.fullmatch(data)],
-                    "keeps_quote_open": [not (rest and _WHOLE_CELLS.fullmatch(data, rest.end()))],
-                    "rest_of_record": pa.array([rest and rest.end()], pa.int64()),
-                }
-            )
-
-
-def _parse_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_name, segment_no, data in zip(*batch.columns):
-            try:
-                records = list(csv_records(data.as_py(), "utf-8"))
-            except UnicodeDecodeError:
-                records = None
-            yield pa.record_batch(
-                {
-                    "file_name": [file_name.as_py()],
-                    "segment_no": [segment_no.as_py()],
-                    "n_records": pa.array([None if records is None else len(records)], pa.int64()),
-                    "records": pa.array([records], pa.list_(pa.list_(pa.string()))),
-                }
-            )
+def _as_blocks(segments: DataFrame) -> DataFrame:
+    """Number the rows across segments, and give each segment its file's header."""
+    before = "OVER (PARTITION BY file_id ORDER BY segment_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    offsets = segments.selectExpr("file_id", "segment_no", f"coalesce(sum(n_records) {before}, 0) AS n_before")
+    files = aggregate(
+        segments,
+        ["file_id"],
+        problem="if(bool_or(n_records IS NULL), 'unreadable', NULL)",
+        headers="min_by(get(records, 0), if(n_records > 0, segment_no, NULL))",
+        has_rows="bool_and(n_records IS NOT NULL) AND sum(n_records) > 1",
+    )
+    placed = lookup(segments.join(offsets, ["file_id", "segment_no"]), files.where("has_rows"), "file_id", "inner")
+    filled = placed.selectExpr(
+        "file_id",
+        "problem",
+        "headers",
+        "greatest(n_before - 1, 0) AS first_row_no",
+        "if(n_before = 0, slice(records, 2, n_records), records) AS rows",
+    )
+    unfilled = files.where("NOT has_rows").selectExpr(
+        "file_id", "problem", "if(problem IS NULL, coalesce(headers, array()), array())", "0", "array()"
+    )
+    return filled.where("size(rows) > 0").union(unfilled)
+
+
+def _scan_quoting(chunks: pa.Array) -> pa.Array:
+    """For each chunk: whether it ends inside quotes if it starts outside them, and if it starts inside them,
+    and in that case how far the record in progress reaches."""
+    scans = []
+    for data in chunks.to_pylist():
+        rest = _REST_OF_RECORD.match(data)
+        closes_quote = rest and _WHOLE_CELLS.fullmatch(data, rest.end())
+        scans.append((not _WHOLE_CELLS.fullmatch(data), not closes_quote, rest and rest.end()))
+    kinds = {"opens_quote": pa.bool_(), "keeps_quote_open": pa.bool_(), "rest_of_record": pa.int32()}
+    return pa.array(scans, pa.struct(kinds))
+
+
+def _parse_segments(segments: pa.Array) -> pa.Array:
+    """Each segment's records, or null if it is not UTF-8."""
+
+    def parse(data: bytes) -> list[list[str]] | None:
+        try:
+            return list(csv_records(data, "utf-8"))
+        except UnicodeDecodeError:
+            return None
+
+    kind = pa.list_(pa.list_(pa.string()))
+    return pa.concat_arrays([pa.array([parse(segment.as_py())], kind) for segment in segments])
+
+
+def _one_row(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])

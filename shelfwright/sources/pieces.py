@@ -18,7 +18,9 @@ def write_pieces(records: DataFrame, folder: str) -> None:
     """
     header = f"if(row_in_piece = 0, {csv_line('headers')}, NULL)"
     lines = records.selectExpr(*_PIECE_KEY, "row_in_piece", f"concat_ws('\\n', {header}, {csv_line('cells')}) AS line")
-    in_order = lines.repartition(*_PIECE_KEY).sortWithinPartitions(*_PIECE_KEY, "row_in_piece")
+    # Creating a file takes time however small it is, so adaptive execution must not merge these tasks.
+    n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = lines.repartition(n_tasks, *_PIECE_KEY).sortWithinPartitions(*_PIECE_KEY, "row_in_piece")
     in_order.drop("row_in_piece").write.partitionBy(*_PIECE_KEY).text(folder)
 
 

@@ -42,7 +42,7 @@ def validate_arriving_rows(catalog: Catalog, rows: DataFrame) -> Catalog:
 
 
 def track_arriving_quotes(catalog: Catalog, rows: DataFrame) -> Catalog:
-    """Keep each SKU's last two quotes in feed order, latest first, in the table ``latest_quotes``.
+    """Keep each SKU's last two quotes by feed order in ``latest_quotes``, and any difference in ``price_changes``.
 
     Spark applies the rank limit in every map task, so a SKU that is quoted very often sends two rows per task.
     """
@@ -57,14 +57,15 @@ def track_arriving_quotes(catalog: Catalog, rows: DataFrame) -> Catalog:
             ["sku"],
             quotes="sort_array(collect_list(struct(file_id, row_no, list_price)), false)",
         )
-        return current.write(latest_quotes=Upsert(latest, ["sku"]))
+        staged = current.write(latest_quotes=Upsert(latest, ["sku"]))
+        return staged.write(price_changes=_moved_prices(staged["latest_quotes"]))
 
     slots = unpivot_slots(good_rows(rows, code_and(slots=True)), ["file_id", "row_no"], is_quote)
     quotes = slots.selectExpr("sku", "file_id", "row_no", "list_price")
     return drain(catalog, "price_changes", quotes, apply_batch, ["latest_quotes"])
 
 
-def moved_prices(latest_quotes: DataFrame) -> DataFrame:
+def _moved_prices(latest_quotes: DataFrame) -> DataFrame:
     """The SKUs whose last two quotes differ in list price."""
     pairs = latest_quotes.selectExpr(
         "sku",

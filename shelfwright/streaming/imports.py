@@ -13,7 +13,6 @@ from shelfwright.operators.products import merge_products
 from shelfwright.operators.relational import lookup
 from shelfwright.operators.sweep import require_policy, sweep
 from shelfwright.sources.catalog import Catalog
-from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.sources.workspace import in_parallel
@@ -39,12 +38,12 @@ def import_arriving_rows(catalog: Catalog, rows: DataFrame, stale_policy: str =
 def import_arriving_files(catalog: Catalog, files: DataFrame) -> Catalog:
     """Merge a stream of CSV and XLSX files, recording each in ``document_ledger``. Nothing is retired."""
 
-    def apply_batch(current: Catalog, blocks: DataFrame) -> Catalog:
-        feed = Documents(blocks).feed()
+    def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
+        feed = Documents.from_bytes(batch).feed()
         staged = current.write(document_ledger=Append(file_ledger(feed)))
-        return _merge_rows(staged, accepted_rows(feed.rows, staged.written["document_ledger"]), "document_cells")
+        return _merge_rows(staged, accepted_rows(feed, staged.written["document_ledger"]), "document_cells")
 
-    return drain(catalog, "document_import", decode_files(files), apply_batch, ["document_cells", "document_ledger"])
+    return drain(catalog, "document_import", files, apply_batch, ["document_cells", "document_ledger"])
 
 
 def _merge_rows(catalog: Catalog, rows: DataFrame, cell_table: str, **side_tables: Append) -> Catalog:

@@ -301,7 +301,10 @@ def test_large_csv_files_read_in_splits_equal_whole_ones(spark, tmp_path):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
 
     files = list_folder(session, str(tmp_path))
-    whole, split = (Documents.from_folder(files, str(tmp_path), limit) for limit in (1 << 20, 100))
-    assert split.blocks.count() > 10 * whole.blocks.count()
-    for view in (Documents.records, Documents.columns, Documents.verdicts):
-        assert_same_rows(rows_of(view(split)), rows_of(view(whole)))
+    whole = Documents.from_folder(files, str(tmp_path))
+    stored = [vendor_file(**file, content=(tmp_path / file["file_name"]).read_bytes()) for file in rows_of(files)]
+    from_bytes = Documents.from_bytes(frame(spark, "feed_files", stored), large_csv_bytes=800)
+    for split in (Documents.from_folder(files, str(tmp_path), large_csv_bytes=800), from_bytes):
+        assert split.blocks.count() > 10 * whole.blocks.count()
+        for view in (Documents.records, Documents.columns, Documents.verdicts):
+            assert_same_rows(rows_of(view(split)), rows_of(view(whole)))
