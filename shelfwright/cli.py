@@ -24,7 +24,9 @@ from shelfwright.jobs import (
 )
 from shelfwright.session import build_session
 
-_AREAS = (imports, documents, feeds, products, variants, prices, retirement, history, images, shop, search, streams, models)
+_AREAS = (
+    imports, documents, feeds, products, variants, prices, retirement, history, images, shop, search, streams, models
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

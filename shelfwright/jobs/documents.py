@@ -1,4 +1,8 @@
-"""Jobs on CSV and XLSX files. They read the catalog's uploads or, where they take one, a ``folder``."""
+"""Jobs on CSV and XLSX files.
+
+They read the catalog's uploads or, where they take one, a ``folder``. The catalog does not know the files of a
+folder, so reports on them have a ``file_name`` column as well.
+"""
 
 import datetime
 from collections.abc import Mapping
@@ -15,7 +19,6 @@ from shelfwright.plans.product_import import import_products
 from shelfwright.plans.receiving import receive_files
 from shelfwright.plans.splitting import split_uploads
 from shelfwright.sources.catalog import Catalog
-from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.folders import list_folder
 
@@ -38,12 +41,14 @@ def xlsx_feed_scan(
 
 def header_mapping(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show which field each column of each file fills, and which columns an import ignores."""
-    return _documents(Catalog.open(spark, data_dir), folder).columns()
+    documents = _documents(Catalog.open(spark, data_dir), folder)
+    return _report(documents.columns(), documents, folder)
 
 
 def upload_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Judge every file before it is imported: 'ok', or the first thing that is wrong with it."""
-    return _documents(Catalog.open(spark, data_dir), folder).verdicts()
+    """Give every file a verdict before it is imported: 'ok', or the first thing that is wrong with it."""
+    documents = _documents(Catalog.open(spark, data_dir), folder)
+    return _report(documents.verdicts(), documents, folder)
 
 
 def feed_folder_scan(
@@ -54,9 +59,11 @@ def feed_folder_scan(
     The files that gave no rows are listed in ``skipped_files``.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
-    feed = _documents(catalog, folder).feed()
-    skipped = feed.files.where("problem IS NOT NULL").selectExpr("file_id", "problem")
-    return catalog.publish(staged_feed_rows=feed.rows, skipped_files=skipped)["staged_feed_rows"]
+    documents = _documents(catalog, folder)
+    feed = documents.feed()
+    skipped = feed.files.where("problem IS NOT NULL").drop("batches_done")
+    staged = catalog.publish(staged_feed_rows=feed.rows, skipped_files=skipped)
+    return _report(staged["staged_feed_rows"], documents, folder)
 
 
 def inbox_receive(
@@ -74,7 +81,7 @@ def document_split(
     """Convert the uploads into CSV pieces, and report every row as it reads back from them."""
     catalog = Catalog.open(spark, data_dir, output_dir)
     split = split_uploads(catalog, catalog.files_in("upload"), piece_rows)
-    records = Documents(decode_files(split.written["feed_files"].where("folder = 'upload'"))).records()
+    records = Documents.from_bytes(split.written["feed_files"].where("folder = 'upload'")).records()
     in_pieces = records.selectExpr("file_id AS piece_file_id", "row_no AS row_in_piece", "headers", "cells")
     return lookup(in_pieces, split["piece_manifest"], "piece_file_id", "inner").selectExpr(
         "file_id", "piece_no", "row_in_piece", "piece_name", "headers", "cells"
@@ -94,8 +101,16 @@ def document_import(
     else:
         outcomes = assign(imported.get("products"), _outcome="'unlisted'")
     return outcomes.where("_outcome <> 'unlisted'").selectExpr(
-        "product_code", "product_id", "file_id", "_outcome AS outcome", "name", "vendor_name", "mfr_name", "upc_code", "list_1"
-    ).transform(assign, product_id="if(outcome = 'new', NULL, product_id)")
+        "product_code",
+        "if(_outcome = 'new', NULL, product_id) AS product_id",
+        "file_id",
+        "_outcome AS outcome",
+        "name",
+        "vendor_name",
+        "mfr_name",
+        "upc_code",
+        "list_1",
+    )
 
 
 def custom_field_import(
@@ -133,4 +148,8 @@ def _documents(catalog: Catalog, folder: str | None, condition: str = "true") ->
 def _scan(catalog: Catalog, folder: str | None, file_format: str) -> DataFrame:
     documents = _documents(catalog, folder, f"{FILE_FORMAT} = '{file_format}'")
     catalog.publish(unreadable_files=documents.unreadable())
-    return documents.records()
+    return _report(documents.records(), documents, folder)
+
+
+def _report(rows: DataFrame, documents: Documents, folder: str | None) -> DataFrame:
+    return rows if folder is None else documents.with_names(rows)

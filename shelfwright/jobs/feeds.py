@@ -78,7 +78,9 @@ def last_row_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.open(spark, data_dir)
     shown = ("name", "vendor_name", "cost_1", "list_1")
     entries = entries_by_run(
-        catalog["feed_rows"], catalog["feed_files"], code_and(*shown), n_rows="count(*)", n_files="count(DISTINCT file_id)"
+        catalog["feed_rows"], catalog[
+            "feed_files"
+        ], code_and(*shown), n_rows="count(*)", n_files="count(DISTINCT file_id)"
     )
     return entries.selectExpr("run_date", "product_code", "n_rows", "n_files", "file_id", "row_no", *shown)
 

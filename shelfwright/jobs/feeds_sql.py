@@ -5,7 +5,8 @@ from shelfwright.jobs.shared_sql import CHECKED, FAILURES, PRICE, PRICES, RUN_EN
 FEED_ROW_CLEAN_SQL = f"WITH {CHECKED} SELECT file_id, row_no, {each('{0}')} FROM checked WHERE good"
 
 FEED_REJECTS_SQL = f"""
-WITH price_cells AS ({each("SELECT file_id, row_no, '{0}' AS field, {0} AS cell FROM feed_rows", PRICES, " UNION ALL ")}),
+WITH price_cells AS (
+    {each("SELECT file_id, row_no, '{0}' AS field, {0} AS cell FROM feed_rows", PRICES, " UNION ALL ")}),
 faults AS (
     SELECT *, 'bad_number' AS reason FROM price_cells WHERE cell IS NOT NULL AND {PRICE.format("cell")} IS NULL
     UNION ALL

@@ -4,7 +4,8 @@ from shelfwright.jobs.shared_sql import NAMES, RUN_ENTRIES, RUNS, VALUES, each,
 
 SNAPSHOT_DIFF_SQL = f"""
 WITH {RUN_ENTRIES}, {RUNS},
-earlier AS (SELECT e.* REPLACE (next_run AS run_date) FROM entries e JOIN runs USING (run_date) WHERE next_run IS NOT NULL),
+earlier AS (
+    SELECT e.* REPLACE (next_run AS run_date) FROM entries e JOIN runs USING (run_date) WHERE next_run IS NOT NULL),
 later AS (SELECT e.* FROM entries e JOIN runs USING (run_date) WHERE run_no > 1),
 compared AS (
     SELECT run_date, product_code,

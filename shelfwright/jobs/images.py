@@ -66,7 +66,10 @@ def image_import_selected(
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
     products = catalog["products"]
-    chosen = products.where(selection) if isinstance(selection, str) else products.join(selection, "product_id", "left_semi")
+    if isinstance(selection, str):
+        chosen = products.where(selection)
+    else:
+        chosen = products.join(selection.selectExpr("product_id").distinct(), "product_id", "left_semi")
     return download_images(catalog, chosen, _or_stored(source, catalog)).written["products"].selectExpr(
         "product_id", "_image.image_md5", "image_failed AS is_fallback", "image_updated", "image_failed"
     )

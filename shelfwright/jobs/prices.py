@@ -69,7 +69,9 @@ def cheapest_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vendor from whom the main company gets each live variant cheapest."""
     catalog = Catalog.open(spark, data_dir)
     company = catalog.main_company()
-    return cheapest_sources(catalog["supplier_prices"], catalog["product_variants"], company.company_id, company.currency)
+    return cheapest_sources(
+        catalog["supplier_prices"], catalog["product_variants"], company.company_id, company.currency
+    )
 
 
 def list_price_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +79,8 @@ def list_price_refresh(spark: SparkSession, data_dir: str, output_dir: str | Non
     catalog = Catalog.open(spark, data_dir, output_dir)
     products = catalog["products"].selectExpr("*", "list_price AS _old_list_price")
     variants = sync_shown_prices(catalog["product_variants"], products.where(_IS_IMPORTED))
-    written = catalog.publish(product_variants=variants, products=set_list_prices(products, variants, _IS_IMPORTED)).written
+    repriced = set_list_prices(products, variants, _IS_IMPORTED)
+    written = catalog.publish(product_variants=variants, products=repriced).written
     synced = aggregate(written["product_variants"].where("_synced"), ["product_id"], n_synced="count(*)")
     return written["products"].join(synced, "product_id", "left").selectExpr(
         "product_id", "_old_list_price AS old_list_price", "list_price", "coalesce(n_synced, 0) AS n_synced"

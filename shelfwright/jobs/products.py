@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.fields import FIELDS
+from shelfwright.functions.basics import flags
 from shelfwright.operators.audit import audit_catalog
 from shelfwright.operators.entries import form_entries
 from shelfwright.operators.ledger import BATCH_ROWS, batch_tallies
@@ -91,20 +92,23 @@ def catalog_adopt(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The picks go to ``adopted_products``, and all other products to ``set_aside_products``.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
-    products = catalog["products"]
-    adopted = catalog.publish(adopted_products=matchable_products(products), set_aside_products=set_aside_products(products))
-    shadowed = aggregate(
-        adopted["set_aside_products"].where("reason = 'shadowed'"), ["product_code"], ids="sort_array(collect_list(product_id))"
+    adopted = catalog.publish(
+        adopted_products=matchable_products(catalog["products"]),
+        set_aside_products=set_aside_products(catalog["products"]),
     )
-    return adopted["adopted_products"].join(shadowed, "product_code", "left").selectExpr(
-        "product_code", "product_id", "name", "coalesce(active, false) AS active", "coalesce(ids, array()) AS shadowed_ids"
+    shadowed = adopted["set_aside_products"].where("reason = 'shadowed'")
+    listed = aggregate(shadowed, ["product_code"], ids="sort_array(collect_list(product_id))")
+    return adopted["adopted_products"].join(listed, "product_code", "left").selectExpr(
+        "product_code", "product_id", "name", *flags("active"), "coalesce(ids, array()) AS shadowed_ids"
     )
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the broken keys and links in the stored catalog."""
     catalog = Catalog.open(spark, data_dir)
-    return audit_catalog(catalog["products"], catalog["product_variants"], catalog["variant_costs"], catalog["partners"])
+    return audit_catalog(
+        catalog["products"], catalog["product_variants"], catalog["variant_costs"], catalog["partners"]
+    )
 
 
 def same_goods_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.functions.shop import IS_SALEABLE
 from shelfwright.operators.categories import category_ancestors, count_facets, products_by_category, visitor_reach
 from shelfwright.operators.phrases import count_hits
-from shelfwright.operators.relational import lookup
 from shelfwright.operators.search import PAGE_SIZE, answer_searches, distinct_searches, first_pages
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.workspace import materialize

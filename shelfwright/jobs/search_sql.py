@@ -36,8 +36,10 @@ faceted AS (
 results AS (
     SELECT s.search_id, p.product_id, name, list_price FROM searches s, products p
     WHERE {SALEABLE} AND (phrase = '' OR {_IN_NAME} OR (in_description AND {_IN_DESCRIPTIONS}))
-        AND (s.category_id = '' OR EXISTS (FROM under u WHERE u.category_id = s.category_id AND u.product_id = p.product_id))
-        AND (len(facets) = 0 OR EXISTS (FROM faceted f WHERE f.search_id = s.search_id AND f.product_id = p.product_id)))"""
+        AND (s.category_id = ''
+            OR EXISTS (FROM under u WHERE u.category_id = s.category_id AND u.product_id = p.product_id))
+        AND (len(facets) = 0
+            OR EXISTS (FROM faceted f WHERE f.search_id = s.search_id AND f.product_id = p.product_id)))"""
 
 SHOP_SEARCH_SQL = f"WITH RECURSIVE {_RESULTS} SELECT * FROM results"
 

@@ -25,7 +25,8 @@ SELECT visitor_id, kind, r.variant_id, name, description_sale, coalesce(offer_pr
     if(kind = 'compare' AND price < lst_price, lst_price, NULL) AS struck_price, can_buy
 FROM requests r JOIN product_variants v USING (variant_id) JOIN products p ON p.product_id = v.product_id
 WHERE kind IN ('wishlist', 'compare') AND visitor_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY visitor_id, kind, r.variant_id ORDER BY requested_at DESC, request_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY visitor_id, kind, r.variant_id ORDER BY requested_at DESC, request_id DESC) = 1"""
 
 PRICE_LOOKUP_SQL = f"""
 WITH {REQUESTS},

@@ -28,10 +28,10 @@ def inbox_stream_import(
 
     Reports every product. Those that ``data_dir`` does not have are shown without an id.
     """
-    catalog = Catalog.resume(spark, data_dir, output_dir)
-    before = Catalog.open(spark, data_dir).get("products")
-    imported = import_arriving_rows(catalog, arriving(catalog, "feed_rows", files_per_batch), stale_policy)
-    return _with_newness(imported["products"], before).selectExpr(
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    rows = arriving(inputs, "feed_rows", files_per_batch)
+    imported = import_arriving_rows(catalog, rows, inputs.files_in("inbox"), stale_policy)
+    return _with_newness(imported["products"], inputs.get("products")).selectExpr(
         "if(is_new, NULL, product_id) AS product_id",
         "product_code",
         "name",
@@ -47,13 +47,11 @@ def document_stream_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Import each uploaded CSV or XLSX file once, as it arrives. Reports its status and its products."""
-    catalog = Catalog.resume(spark, data_dir, output_dir)
-    before = Catalog.open(spark, data_dir).get("products")
-    uploads = arriving(catalog, "feed_files", files_per_batch).where("folder = 'upload'")
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    uploads = arriving(inputs, "feed_files", files_per_batch).where("folder = 'upload'")
     imported = import_arriving_files(catalog, uploads)
-    carried = aggregate(
-        _with_newness(imported["products"], before), ["file_id"], n_products="count(*)", n_new="count_if(is_new)"
-    )
+    products = _with_newness(imported["products"], inputs.get("products"))
+    carried = aggregate(products, ["file_id"], n_products="count(*)", n_new="count_if(is_new)")
     return imported["document_ledger"].join(carried, "file_id", "left").selectExpr(
         "file_id", "status", "rows_imported", "coalesce(n_products, 0) AS n_products", "coalesce(n_new, 0) AS n_new"
     )
@@ -63,24 +61,24 @@ def stream_feed_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Sort arriving feed rows into good and bad, and report how much of each file could be imported."""
-    catalog = Catalog.resume(spark, data_dir, output_dir)
-    return validate_arriving_rows(catalog, arriving(catalog, "feed_rows", files_per_batch))["validation_ledger"]
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    return validate_arriving_rows(catalog, arriving(inputs, "feed_rows", files_per_batch))["validation_ledger"]
 
 
 def stream_price_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the quotes in arriving feed rows, and report the SKUs whose latest one moved the list price."""
-    catalog = Catalog.resume(spark, data_dir, output_dir)
-    return track_arriving_quotes(catalog, arriving(catalog, "feed_rows", files_per_batch))["price_changes"]
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    return track_arriving_quotes(catalog, arriving(inputs, "feed_rows", files_per_batch))["price_changes"]
 
 
 def stream_hidden_cart_hourly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Monitor per company and hour how much of the shop's traffic is shown no way to buy."""
-    catalog = Catalog.resume(spark, data_dir, output_dir)
-    return count_hidden_carts(catalog, arriving(catalog, "shop_requests", files_per_batch))["hidden_cart_hourly"]
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    return count_hidden_carts(catalog, arriving(inputs, "shop_requests", files_per_batch))["hidden_cart_hourly"]
 
 
 def stream_image_requests(
@@ -91,12 +89,18 @@ def stream_image_requests(
     source: ImageSource | None = None,
 ) -> DataFrame:
     """Fetch missing images as shoppers ask for them, and report the demand and the result for each URL."""
-    catalog = Catalog.resume(spark, data_dir, output_dir)
-    requests = arriving(catalog, "shop_requests", files_per_batch)
-    fetched = fetch_requested_images(catalog, requests, source or table_source(catalog["image_sources"]))
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    requests = arriving(inputs, "shop_requests", files_per_batch)
+    fetched = fetch_requested_images(catalog, requests, source or table_source(inputs["image_sources"]))
     return fetched["image_demand"].join(fetched["image_cache"].selectExpr("url", "image_md5"), "url")
 
 
+def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Catalog, Catalog]:
+    """The catalog where input arrives, and the one to continue from: the latest in ``output_dir``, if any."""
+    inputs = Catalog.open(spark, data_dir, output_dir)
+    return inputs, Catalog.open(spark, output_dir, output_dir) if inputs.version else inputs
+
+
 def _with_newness(products: DataFrame, before: DataFrame) -> DataFrame:
     """Add ``is_new``. New products have ids above all earlier ones."""
     marked = products.withColumn("last_id", before.selectExpr("max(product_id)").scalar())

@@ -104,7 +104,8 @@ def variant_cost_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     catalog = Catalog.open(spark, data_dir, output_dir)
     company, last_ids = in_parallel(spark, catalog.main_company, lambda: catalog.last_ids("cost_id"))
     slots = winning_slots(form_entries(catalog.inbox().rows, code_and(slots=True)))
-    quoted = lookup(catalog["product_variants"], slots.selectExpr("sku AS default_code", "cost"), "default_code", "inner")
+    quotes = slots.selectExpr("sku AS default_code", "cost")
+    quoted = lookup(catalog["product_variants"], quotes, "default_code", "inner")
     costs = upsert_costs(
         catalog["variant_costs"], quoted.selectExpr("variant_id", "cost"), company.company_id, last_ids["cost_id"]
     )

@@ -40,7 +40,8 @@ SELECT size, is_known IS NULL AS is_new, coalesce(n, 0) AS n_entries FROM known
 
 ATTRIBUTE_LINE_UPSERT_SQL = f"""
 WITH {slots("products")}, {_WANTED_SIZES},
-stored AS (SELECT product_id, attribute_name, bool_or(line_active IS TRUE) AS was_active FROM product_options GROUP BY ALL),
+stored AS (
+    SELECT product_id, attribute_name, bool_or(line_active IS TRUE) AS was_active FROM product_options GROUP BY ALL),
 qualifying AS (SELECT DISTINCT product_id, attribute_name, true AS qualifies FROM wanted),
 valued AS (
     SELECT product_id, attribute_name, array_agg(value_name ORDER BY value_name) AS value_names
@@ -49,7 +50,8 @@ valued AS (
 SELECT product_id, attribute_name, coalesce(qualifies, was_active) AS active, value_names,
     CASE WHEN was_active IS NULL THEN 'inserted' WHEN qualifies AND NOT was_active THEN 'reactivated' ELSE 'kept' END
         AS action
-FROM valued LEFT JOIN stored USING (product_id, attribute_name) LEFT JOIN qualifying USING (product_id, attribute_name)"""
+FROM valued LEFT JOIN stored USING (product_id, attribute_name)
+    LEFT JOIN qualifying USING (product_id, attribute_name)"""
 
 PRODUCT_OPTION_INSERT_SQL = f"""
 WITH {slots("products")}, {_WANTED_SIZES}
@@ -81,7 +83,8 @@ FROM links JOIN product_options USING (product_id, attribute_name, value_name) G
 
 VARIANT_COST_UPSERT_SQL = f"""
 WITH {INBOX_ENTRIES}, {winners("entries", owner="product_code")}, {MAIN_COMPANY},
-quoted AS (SELECT variant_id, company_id, cost, sku FROM product_variants JOIN winners ON sku = default_code, main_company)
+quoted AS (
+    SELECT variant_id, company_id, cost, sku FROM product_variants JOIN winners ON sku = default_code, main_company)
 SELECT variant_id, company_id, if(sku IS NULL, c.cost, q.cost) AS cost, c.cost AS old_cost,
     CASE WHEN sku IS NULL THEN 'kept' WHEN cost_id IS NULL THEN 'inserted' ELSE 'updated' END AS action
 FROM variant_costs c FULL JOIN quoted q USING (variant_id, company_id)"""

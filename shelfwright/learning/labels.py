@@ -39,12 +39,15 @@ def train_label_model(examples: DataFrame) -> DataFrame:
 
 def predict_labels(products: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted`` label and, as ``confidence``, its share of all votes."""
-    features = products.selectExpr("product_id", f"explode(array_append({words_and_pairs(DESCRIBING_TEXTS)}, '')) AS feature")
+    with_fallback = f"array_append({words_and_pairs(DESCRIBING_TEXTS)}, '')"
+    features = products.selectExpr("product_id", f"explode({with_fallback}) AS feature")
     # Decimal sums do not depend on the order of addition, so ties fall the same way in every run.
     scores = aggregate(
         lookup(features, model, "feature", "inner"), ["product_id", "label"], score="sum(CAST(weight AS decimal(8, 7)))"
     )
     best = aggregate(
-        scores, ["product_id"], predicted="min(struct(-score, label)).label", share="double(max(score)) / double(sum(score))"
+        scores, [
+            "product_id"
+        ], predicted="min(struct(-score, label)).label", share="double(max(score)) / double(sum(score))"
     )
     return products.join(best, "product_id", "left").selectExpr("*", "coalesce(share, 0) AS confidence").drop("share")

@@ -34,7 +34,11 @@ def estimate_prices(products: DataFrame) -> DataFrame:
     n_training = training.count()
     if n_training:
         regression = LinearRegression(
-            solver="l-bfgs", standardization=False, regParam=_PRIOR_EXAMPLES / n_training, maxIter=_MAX_ITERATIONS, tol=1e-4
+            solver="l-bfgs",
+            standardization=False,
+            regParam=_PRIOR_EXAMPLES / n_training,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-4,
         )
         scored = regression.fit(training).transform(examples)
     else:

@@ -3,7 +3,7 @@
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which needs a polylogarithmic number of passes however long the chains are. Both
 steps are an aggregation and a join, so a node with very many edges is never gathered in one task. Before each
-pass, every task also contracts the edges that it holds, which settles most small components at once.
+pass, every task also collapses the edges that it holds, which settles most small components at once.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        pairs = materialize(pairs.distinct().mapInArrow(_contract, "node bigint, root bigint"))
+        pairs = materialize(pairs.distinct().mapInArrow(_collapse, "node bigint, root bigint"))
         if _are_stars(pairs):
             return pairs
         pairs = _small_star(_large_star(pairs))
@@ -48,7 +48,7 @@ def _are_stars(pairs: DataFrame) -> bool:
     return degrees.where("is_member AND degree > 1").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one partition's edges with stars that connect the same nodes."""
     parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not parts:

@@ -1,14 +1,14 @@
 """Selecting, validating and cleaning the raw rows of vendor files."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.fields import CODE, FIELDS, Fields
+from shelfwright.fields import CODE, FIELDS, Field, Fields
 from shelfwright.functions.basics import is_blank
 from shelfwright.functions.cells import CellType
 from shelfwright.operators.relational import lookup
@@ -21,10 +21,10 @@ SHEET_ROW_OFFSET = 2
 class Feed:
     """Vendor files and their rows.
 
-    ``files`` has ``file_id``, the cursor ``batches_done``, and ``problem``, which says why a file cannot be
-    imported at all. ``rows`` has ``file_id``, ``row_no`` and one text column per field, in which null means
-    that the file lacks the column and '' is an empty cell. ``scanned_rows`` may hold rows of other files as
-    well, and saves a join for readers that join to the files anyway.
+    ``files`` has ``file_id``, ``file_name``, the cursor ``batches_done``, and ``problem``, which says why a file
+    cannot be imported at all. ``rows`` has ``file_id``, ``row_no`` and one text column per field, in which null
+    means that the file lacks the column and '' is an empty cell. ``scanned_rows`` may hold rows of other files
+    as well, and saves a join for readers that join to the files anyway.
     """
 
     files: DataFrame
@@ -36,7 +36,7 @@ class Feed:
         """The given stored files, with their share of ``all_rows``."""
         # File ids rise over time, so this bound lets the scan skip the row groups of all earlier runs.
         scanned = all_rows.where(F.expr("file_id") >= files.selectExpr("min(file_id)").scalar())
-        cursors = files.selectExpr("file_id", "batches_done", "CAST(NULL AS string) AS problem")
+        cursors = files.selectExpr("file_id", "file_name", "batches_done", "CAST(NULL AS string) AS problem")
         return cls(cursors, lookup(scanned, cursors, "file_id", "left_semi"), scanned)
 
 
@@ -113,7 +113,7 @@ def _is_acceptable(cell: str, cell_type: CellType) -> str:
     return f"({is_blank(cell)} OR {cell_type.is_valid(cell)})"
 
 
-def _names_by_type(fields) -> dict[CellType, list[str]]:
+def _names_by_type(fields: Iterable[Field]) -> dict[CellType, list[str]]:
     names = defaultdict(list)
     for field in fields:
         names[field.type].append(field.name)

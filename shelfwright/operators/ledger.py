@@ -60,15 +60,16 @@ def file_ledger(
     a lack of rows fail a file.
     """
     cursor = "coalesce(batches_done, 0)" if resume else "0L"
-    files = feed.files.selectExpr("file_id", "problem", f"{cursor} AS first_batch")
+    files = feed.files.selectExpr("file_id", "file_name", "problem", f"{cursor} AS first_batch")
     tallies = batch_tallies(feed.rows, fields, batch_rows)
     if resume:
-        tallies = lookup(tallies, files.drop("problem"), "file_id", "inner")
+        tallies = lookup(tallies, files, "file_id", "inner")
     totals = file_totals(tallies, "first_batch" if resume else "0", "false" if quarantine else "n_bad > 0")
     row_error = "CASE WHEN n_rows IS NULL THEN 'no_rows' WHEN failed_batch IS NOT NULL THEN 'bad_rows' END"
     error = "problem" if quarantine else f"coalesce(problem, {row_error})"
     return files.join(totals, "file_id", "left").selectExpr(
         "file_id",
+        "file_name",
         f"if({error} IS NULL, 'imported', 'failed') AS status",
         f"{error} AS error",
         "coalesce(n_rows, 0) AS n_rows",

@@ -102,7 +102,9 @@ def saved_lists(requests: DataFrame, products: DataFrame, variants: DataFrame, c
 def requested_prices(requests: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """Per price request: the variant's shown price, and its selling price in the unit asked for."""
     asked = requests.where("kind = 'price'").selectExpr("request_id", "variant_id", "uom AS asked_uom").distinct()
-    priced = _with_variant_and_product(asked, variants, ["lst_price", "base_list_price"], products, ["list_price", "uom"])
+    priced = _with_variant_and_product(
+        asked, variants, ["lst_price", "base_list_price"], products, ["list_price", "uom"]
+    )
     return priced.selectExpr(
         "request_id", "variant_id", "lst_price", f"{price_in_unit(effective_price(), 'uom', 'asked_uom')} AS uom_price"
     )
@@ -116,7 +118,11 @@ def surcharge_badges(options: DataFrame, companies: DataFrame) -> DataFrame:
     rates = companies.selectExpr("collect_list(struct(company_id, currency, coalesce(currency_rate, 1) AS rate))")
     surcharged = assign(options.where("active AND price_extra <> 0"), rates=rates.scalar())
     return surcharged.selectExpr("option_id", "price_extra", "inline(rates)").selectExpr(
-        "option_id", "company_id", "if(price_extra > 0, '+', '-') AS sign", "abs(price_extra) * rate AS amount", "currency"
+        "option_id",
+        "company_id",
+        "if(price_extra > 0, '+', '-') AS sign",
+        "abs(price_extra) * rate AS amount",
+        "currency",
     )
 
 
@@ -141,5 +147,5 @@ def _with_variant_and_product(
     rows: DataFrame, variants: DataFrame, variant_columns: list[str], products: DataFrame, product_columns: list[str]
 ) -> DataFrame:
     """Keep the rows whose variant and its product are stored, and add columns of both."""
-    with_variant = lookup(rows, variants.selectExpr("variant_id", "product_id", *variant_columns), "variant_id", "inner")
-    return lookup(with_variant, products.selectExpr("product_id", *product_columns), "product_id", "inner")
+    owned = lookup(rows, variants.selectExpr("variant_id", "product_id", *variant_columns), "variant_id", "inner")
+    return lookup(owned, products.selectExpr("product_id", *product_columns), "product_id", "inner")

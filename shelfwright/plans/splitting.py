@@ -29,7 +29,8 @@ def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIE
     )
     present = ", ".join(f"count({field.name}) > 0" for field in FIELDS)
     shapes = aggregate(ordered, ["file_id"], n_rows="count(*)", start="min(position)", present=f"array({present})")
-    chosen = materialize(files.selectExpr("file_id", "file_name", "mimetype").join(shapes, "file_id").where(needs_split(piece_rows)))
+    described = files.selectExpr("file_id", "file_name", "mimetype").join(shapes, "file_id")
+    chosen = materialize(described.where(needs_split(piece_rows)))
     rows = _in_pieces(lookup(ordered, chosen, "file_id", "inner"), "position - start", piece_rows).selectExpr(
         "*", f"{last_ids['file_id']} + 1 + position - row_in_piece AS piece_file_id"
     )
@@ -91,7 +92,9 @@ def split_uploads(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_RO
 
 def _in_pieces(rows: DataFrame, place_in_file: str, piece_rows: int) -> DataFrame:
     return rows.selectExpr(
-        "*", f"{batch_of(place_in_file, piece_rows)} + 1 AS piece_no", f"pmod({place_in_file}, {piece_rows}) AS row_in_piece"
+        "*",
+        f"{batch_of(place_in_file, piece_rows)} + 1 AS piece_no",
+        f"pmod({place_in_file}, {piece_rows}) AS row_in_piece",
     )
 
 

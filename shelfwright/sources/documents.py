@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shelfwright.fields import CODE, FIELDS, Fields
 from shelfwright.functions.sheets import field_named_by
 from shelfwright.operators.feeds import Feed, is_good_row
-from shelfwright.operators.relational import aggregate
+from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.folders import decode_folder
 from shelfwright.sources.large_csv import chunk_contents, decode_chunks
@@ -21,32 +21,38 @@ _MIN_CHUNKS = 32
 
 @dataclass(frozen=True)
 class Documents:
-    """Vendor files as blocks of text rows.
+    """Vendor files as ``blocks`` of text rows, and their ``names``.
 
     Files are decoded once, into a table that Spark can split, so the rows of a large file spread over many
     tasks. Each block carries its file's header, so placing cells needs neither a join nor per-row matching.
     """
 
     blocks: DataFrame
+    names: DataFrame
 
     @classmethod
     def from_bytes(cls, files: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
-        """Decode rows of (``file_id``, ``mimetype``, ``content``)."""
+        """Decode rows of (``file_id``, ``file_name``, ``mimetype``, ``content``)."""
+        names = files.selectExpr("file_id", "file_name")
         blocks = materialize(decode_files(files, large_csv_bytes))
         postponed = blocks.where("problem = 'too_large'")
         if postponed.isEmpty():
-            return cls(blocks)
+            return cls(blocks, names)
         chunks = chunk_contents(files.join(postponed, "file_id", "left_semi"), large_csv_bytes // _MIN_CHUNKS)
-        return cls(blocks.where("NOT problem <=> 'too_large'").union(materialize(decode_chunks(chunks))))
+        return cls(blocks.where("NOT problem <=> 'too_large'").union(materialize(decode_chunks(chunks))), names)
 
     @classmethod
     def from_folder(cls, files: DataFrame, folder: str, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
         """Decode some or all of the files that ``list_folder`` gave."""
-        return cls(materialize(decode_folder(files, folder, large_csv_bytes)))
+        return cls(materialize(decode_folder(files, folder, large_csv_bytes)), files.selectExpr("file_id", "file_name"))
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Add ``file_name`` to rows about these files."""
+        return lookup(rows, self.names, "file_id")
 
     def unreadable(self) -> DataFrame:
         """The files that could not be decoded, and why."""
-        return self.blocks.where("problem IS NOT NULL").selectExpr("file_id", "problem")
+        return self.with_names(self.blocks.where("problem IS NOT NULL").selectExpr("file_id", "problem"))
 
     def row_counts(self) -> DataFrame:
         """The number of data rows of each readable file."""
@@ -88,7 +94,7 @@ class Documents:
                 for index, field in enumerate(fields)
             ),
         )
-        return Feed(files, rows, scanned_rows=rows)
+        return Feed(self.with_names(files), rows, scanned_rows=rows)
 
     def verdicts(self, fields: Fields = FIELDS) -> DataFrame:
         """Per file: 'ok' or the first thing that is wrong with it, with its counts of rows and bad rows."""
@@ -96,7 +102,11 @@ class Documents:
         marked = feed.rows.selectExpr("file_id", f"if({is_good_row(fields)}, NULL, row_no) AS bad_row_no")
         faults = aggregate(marked, ["file_id"], n_bad_rows="count(bad_row_no)", first_bad_row="min(bad_row_no)")
         return feed.files.join(self.row_counts(), "file_id", "left").join(faults, "file_id", "left").selectExpr(
-            "file_id", "coalesce(problem, if(n_bad_rows > 0, 'bad_rows', 'ok')) AS verdict", "n_rows", "n_bad_rows", "first_bad_row"
+            "file_id",
+            "coalesce(problem, if(n_bad_rows > 0, 'bad_rows', 'ok')) AS verdict",
+            "n_rows",
+            "n_bad_rows",
+            "first_bad_row",
         )
 
     def _named(self, fields: Fields) -> DataFrame:

@@ -86,7 +86,8 @@ class WebSource:
         allowed_hosts = {}
         for batch in batches:
             for url in batch["url"].to_pylist():
-                yield pa.record_batch([[value] for value in (url, *self.download(url, allowed_hosts))], schema=_ARROW_ANSWER)
+                status, content_type, content = self.download(url, allowed_hosts)
+                yield pa.record_batch([[url], [status], [content_type], [content]], schema=_ARROW_ANSWER)
 
     def _is_allowed(self, url: str, allowed_hosts: dict[str, bool]) -> bool:
         host = urlsplit(url).hostname if url.startswith(("http://", "https://")) else None

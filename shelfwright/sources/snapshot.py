@@ -12,6 +12,7 @@ from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from shelfwright.operators.relational import empty_table, last_by
 from shelfwright.schemas import SCHEMAS
@@ -81,12 +82,6 @@ class Snapshot:
         tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
         return cls(spark, manifest["base_dir"], target, target_version, tables, manifest["notes"])
 
-    @classmethod
-    def resume(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Self:
-        """Like ``open``, but continue from the latest commit in ``output_dir`` if it has one."""
-        fresh = cls.open(spark, data_dir, output_dir)
-        return cls.open(spark, output_dir, output_dir) if fresh.version else fresh
-
     def __contains__(self, name: str) -> bool:
         return name in self.tables or Location(self.spark, self._table(name).folders[0]).exists()
 
@@ -97,6 +92,10 @@ class Snapshot:
         """A declared table, empty if it does not exist yet."""
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
 
+    def folders(self, name: str) -> Sequence[str]:
+        """Where a table's original and appended rows lie. Upserts are not among them."""
+        return self._table(name).folders
+
     def emptied(self, *names: str) -> Self:
         """This view with the named tables empty."""
         return replace(self, tables={**self.tables, **{name: _Table(SCHEMAS[name]) for name in names}})
@@ -162,7 +161,7 @@ class Snapshot:
             table = self._extended(name, folder, columns, change.key if isinstance(change, Upsert) else ())
         return table, self._scan(schema_text(rows.schema.fields), folder)
 
-    def _extended(self, name: str, folder: str, columns: list, key: Sequence[str]) -> _Table:
+    def _extended(self, name: str, folder: str, columns: list[StructField], key: Sequence[str]) -> _Table:
         old = self._table(name)
         old_columns = self._scan(old.schema, *old.folders[:1]).schema.fields
         schema = schema_text(list({column.name: column for column in old_columns + columns}.values()))

@@ -19,13 +19,13 @@ from shelfwright.sources.workspace import in_parallel
 from shelfwright.streaming.runner import drain
 
 
-def import_arriving_rows(catalog: Catalog, rows: DataFrame, stale_policy: str = "archive") -> Catalog:
-    """Merge a stream of feed rows, as far as they belong to inbox files, and then sweep.
+def import_arriving_rows(catalog: Catalog, rows: DataFrame, files: DataFrame, stale_policy: str = "archive") -> Catalog:
+    """Merge a stream of feed rows, as far as they belong to ``files``, and then sweep.
 
     The sweep waits for the end. Within a micro-batch it would retire the products of rows yet to come.
     """
     require_policy(stale_policy)
-    inbox = catalog.files_in("inbox").selectExpr("file_id")
+    inbox = files.selectExpr("file_id")
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
         return _merge_rows(current, batch, "inbox_cells", feed_quarantine=Append(quarantined_rows(batch)))

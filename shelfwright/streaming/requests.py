@@ -39,19 +39,23 @@ def fetch_requested_images(catalog: Catalog, requests: DataFrame, source: ImageS
 
     The cache also records failures, so no URL is asked for twice, whatever the number of restarts.
     """
-    due = catalog["products"].where(f"{IS_DUE_ON_REQUEST} AND image_url <> ''").selectExpr("product_id", "image_url AS url")
+    missing = catalog["products"].where(f"{IS_DUE_ON_REQUEST} AND image_url <> ''")
+    due = missing.selectExpr("product_id", "image_url AS url")
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
         counted = lookup(requested_products(batch, current["product_variants"]), due, "product_id", "inner")
         demand = aggregate(counted, ["url"], first_requested_at="min(requested_at)", n_requests="count(*)")
         if "image_demand" in current:
             both = current["image_demand"].join(demand, "url", "left_semi").unionByName(demand)
-            demand = aggregate(both, ["url"], first_requested_at="min(first_requested_at)", n_requests="sum(n_requests)")
+            demand = aggregate(
+                both, ["url"], first_requested_at="min(first_requested_at)", n_requests="sum(n_requests)"
+            )
         staged = current.write(image_demand=Upsert(demand, ["url"]))
         urls = staged.written["image_demand"].selectExpr("url")
         if "image_cache" in staged:
             urls = urls.join(staged["image_cache"], "url", "left_anti")
         return staged.write(image_cache=Append(fetch_images(urls, source)))
 
-    asked = requests.where("kind = 'image'").selectExpr("request_id", "requested_at", "kind", "product_id", "variant_id")
-    return drain(catalog, "image_requests", asked.dropDuplicates(["request_id"]), apply_batch, ["image_demand"])
+    narrowed = requests.selectExpr("request_id", "requested_at", "kind", "product_id", "variant_id")
+    asked = narrowed.where("kind = 'image'").dropDuplicates(["request_id"])
+    return drain(catalog, "image_requests", asked, apply_batch, ["image_demand"])

@@ -1,5 +1,6 @@
 """Running a stream into a catalog so that every micro-batch takes effect exactly once."""
 
+import os
 import re
 from collections.abc import Callable, Sequence
 
@@ -16,9 +17,7 @@ def arriving(catalog: Catalog, table: str, files_per_batch: int | None = None) -
     reader = catalog.spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern. As a pattern, the table may also be a single file.
-    folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", catalog.base_dir)
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(_pattern_for(catalog.folders(table)))
 
 
 def drain(
@@ -55,3 +54,10 @@ def drain(
     if checkpoint not in catalog.notes:
         catalog = apply_batch(catalog, empty_table(catalog.spark, schema_text(stream.schema.fields))).commit()
     return catalog
+
+
+def _pattern_for(paths: Sequence[str]) -> str:
+    """One glob for several files or folders, since a file stream takes only a single folder or pattern."""
+    escaped = [re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) for path in paths]
+    parent = os.path.commonprefix(escaped).rpartition("/")[0]
+    return parent + "/{" + ",".join(path.removeprefix(parent + "/") for path in escaped) + "}"

@@ -66,7 +66,9 @@ def write_tables(folder: str | Path, **tables: list[dict]) -> str:
 
 
 def read_tables(folder: str | Path) -> dict[str, list[dict]]:
-    return {name: pq.read_table(Path(folder, f"{name}.parquet")).to_pylist() for name in SCHEMAS.keys() - _DERIVED_TABLES}
+    return {
+        name: pq.read_table(Path(folder, f"{name}.parquet")).to_pylist() for name in SCHEMAS.keys() - _DERIVED_TABLES
+    }
 
 
 def rows_of(dataframe, *columns: str) -> list:
@@ -104,15 +106,21 @@ def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
     """A workbook with the given XML as its first sheet, which is stored after a decoy."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{i}" Type="{_LINK_NAMESPACE}/{kind}" Target="{part}"/>' for i, (kind, part) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{i}" Type="{_LINK_NAMESPACE}/{kind}" Target="{part}"/>'
+            for i, (kind, part) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_LINK_NAMESPACE}"><sheets>
-            <sheet name="Range" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets></workbook>""",
+            <sheet name="Range" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>
+            </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "strings.xml")
+            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), (
+                "sharedStrings", "strings.xml"
+            )
         ),
         "xl/worksheets/sheet1.xml": "<worksheet><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{rows}</sheetData></worksheet>',

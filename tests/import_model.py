@@ -58,7 +58,9 @@ def entries_of(rows: list[dict], fields=FIELDS) -> dict[str, dict]:
 
 
 def slots_of(product: dict) -> list[dict]:
-    slots = [{part: product[f"{part}_{n}"] for part in ("size", "unit", "unitqty", "cost", "list")} for n in SLOT_NUMBERS]
+    slots = [
+        {part: product[f"{part}_{n}"] for part in ("size", "unit", "unitqty", "cost", "list")} for n in SLOT_NUMBERS
+    ]
     code = product["product_code"] or ""
     return [slot | {"sku": code + (slot["unit"] or "") + slot["unitqty"]} for slot in slots if slot["unitqty"]]
 
@@ -103,8 +105,10 @@ class CatalogModel:
         matches = self.find("products", product_code=code)
         if not matches:
             self.outcomes[code] = "new" if "name" in values else "rejected"
+            if "name" not in values:
+                return None
             defaults = {"uom": "unit", "routes": ["dropship"], "sale_ok": True, "image_updated": True}
-            return self.add("products", product_id=f"product {code}", **values, **defaults) if "name" in values else None
+            return self.add("products", product_id=f"product {code}", **values, **defaults)
         product = min(matches, key=lambda match: match["product_id"])
         changed = any(product[name] != value for name, value in values.items() if name != "file_id")
         self.outcomes[code] = "changed" if changed else "unchanged"
@@ -114,7 +118,9 @@ class CatalogModel:
         if changed:
             return product
         for slot in slots_of(product):
-            for variant in self.find("product_variants", product_id=product["product_id"], default_code=slot["sku"], active=True):
+            for variant in self.find(
+                "product_variants", product_id=product["product_id"], default_code=slot["sku"], active=True
+            ):
                 variant["file_id"] = product["file_id"]
         return None
 
@@ -131,12 +137,24 @@ class CatalogModel:
         sku = slot["sku"]
         if not self.find("product_variants", default_code=sku):
             packaging = {"unit": slot["unit"], "unitqty": slot["unitqty"]}
-            self.add("product_variants", variant_id=f"variant {sku}", product_id=product["product_id"], default_code=sku, **packaging)
+            self.add(
+                "product_variants",
+                variant_id=f"variant {sku}",
+                product_id=product["product_id"],
+                default_code=sku,
+                **packaging,
+            )
         for variant in self.find("product_variants", default_code=sku):
             links = [old for old in variant["linked_options"] or [] if not old or old["attribute_name"] != "Size"]
             if self.find("product_options", product_id=variant["product_id"], **link("Size", slot["size"])):
                 links.append(link("Size", slot["size"]))
-            variant.update(size=slot["size"], base_list_price=slot["list"], file_id=product["file_id"], active=True, linked_options=links)
+            variant.update(
+                size=slot["size"],
+                base_list_price=slot["list"],
+                file_id=product["file_id"],
+                active=True,
+                linked_options=links,
+            )
             key = {"variant_id": variant["variant_id"], "company_id": self.company["company_id"]}
             for cost in self.find("variant_costs", **key) or [self.add("variant_costs", **key)]:
                 cost["cost"] = slot["cost"]
@@ -160,12 +178,23 @@ class CatalogModel:
     def _add_supplier_prices(self, product: dict, variant_ids: list) -> None:
         name, company_id = product["vendor_name"], self.company["company_id"]
         vendors = self.find("partners", name=name) or [
-            self.add("partners", partner_id=f"partner {name}", name=name, display_name=name, partner_type="contact", active=True)
+            self.add(
+                "partners",
+                partner_id=f"partner {name}",
+                name=name,
+                display_name=name,
+                partner_type="contact",
+                active=True,
+            )
         ]
         if len(variant_ids) * len(vendors) == 1:
             offers = [(None, product["cost_1"])]
         else:
-            costs = [cost for variant_id in variant_ids for cost in self.find("variant_costs", variant_id=variant_id, company_id=company_id)]
+            costs = [
+                cost
+                for variant_id in variant_ids
+                for cost in self.find("variant_costs", variant_id=variant_id, company_id=company_id)
+            ]
             offers = [(cost["variant_id"], cost["cost"]) for cost in costs]
         for variant_id, price in offers:
             self.add(
@@ -194,7 +223,11 @@ def readable_tables(catalog, before: dict[str, list[dict]]) -> dict[str, list[di
         assert len({row[id_column] for row in rows} - {None}) == len(rows), f"ids of {name} are not unique"
         known = {row[id_column] for row in before.get(name, [])}
         kind = id_column.removesuffix("_id")
-        renamed = {row[id_column]: f"{kind} {row[naming[name]]}" if name in naming else None for row in rows if row[id_column] not in known}
+        renamed = {
+            row[id_column]: f"{kind} {row[naming[name]]}" if name in naming else None
+            for row in rows
+            if row[id_column] not in known
+        }
         for row in (row for other in tables.values() for row in other if id_column in row):
             row[id_column] = renamed.get(row[id_column], row[id_column])
     return tables

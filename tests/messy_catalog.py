@@ -8,13 +8,15 @@ import datetime
 import itertools
 import random
 
-from shelfwright.fields import FIELDS, SLOT_NUMBERS
+from shelfwright.fields import FIELDS
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
 from tests.builders import NOON, link, vendor_file
 from tests.import_model import clean_row, entries_of, slots_of
 
 CODES = ["A", "A1", "a", "7", "007", " +7 ", "-0", " ", "é", "😀", "ﬁ", "0" + "9" * 25, *(f"P{n}" for n in range(60))]
-URLS = [None, "", "see website", " https://a.example/1", "http://b.example", *(f"https://a.example/{n}" for n in range(8))]
+URLS = [
+    None, "", "see website", " https://a.example/1", "http://b.example", *(f"https://a.example/{n}" for n in range(8))
+]
 SIZES = [None, "", "S", "s", "M", "08", "8", "1/2\""]
 TEXTS = [
     "",
@@ -78,11 +80,7 @@ def messy_tables(seed: int, valid_feed: bool = False) -> dict[str, list[dict]]:
         "image_sources": _image_sources(),
         "shop_requests": _requests(rng, product_ids, variant_ids, category_ids),
         "shop_categories": categories,
-        "companies": [
-            {"company_id": n, "name": "Shop", "stale_policy": "archive", "hide_cart_public": hides, "currency": currency,
-             "currency_rate": rate, "logo": None if valid_feed else b"logo"}
-            for n, hides, currency, rate in [(2, True, "USD", None), (3, None, "EUR", 0.9), (4, False, "CAD", 1.25)]
-        ],
+        "companies": _companies(logo=None if valid_feed else b"logo"),
     }
     for table in tables.values():
         rng.shuffle(table)
@@ -109,7 +107,9 @@ def _feed(rng, valid):
         mimetype = rng.choice([CSV_MIMETYPE, CSV_MIMETYPE, XLSX_MIMETYPE, None])
         cursor = rng.choice([None, 0, 1, 2, 9])
         if folder != "missing":
-            files.append(vendor_file(file_id, folder, run_date=day, file_name=name, mimetype=mimetype, batches_done=cursor))
+            files.append(
+                vendor_file(file_id, folder, run_date=day, file_name=name, mimetype=mimetype, batches_done=cursor)
+            )
         for row_no in rng.sample(range(3500), 25):
             columns = layouts[file_id % 4]
             cells = random_cells(rng, columns, 0 if valid else 0.08) if rng.random() < 0.3 else usual[rng.choice(CODES)]
@@ -193,7 +193,12 @@ def _options(rng, product_ids):
 def _costs(rng, variant_ids):
     keys = [key for key in itertools.product(variant_ids, [2, 3, None]) if rng.random() < 0.6]
     return [
-        {"cost_id": n, "variant_id": variant_id, "company_id": company_id, "cost": rng.choice([None, 0.0, 2.0, 5.0, 8.0])}
+        {
+            "cost_id": n,
+            "variant_id": variant_id,
+            "company_id": company_id,
+            "cost": rng.choice([None, 0.0, 2.0, 5.0, 8.0]),
+        }
         for n, (variant_id, company_id) in enumerate(keys)
     ]
 
@@ -225,7 +230,10 @@ def _image_sources():
         (404, "image/png", b"gone"),
         (None, None, None),
     ]
-    return [dict(zip(("url", "http_status", "content_type", "content"), (url, *answer))) for url, answer in zip(URLS[5:], answers)]
+    return [
+        dict(zip(("url", "http_status", "content_type", "content"), (url, *answer)))
+        for url, answer in zip(URLS[5:], answers)
+    ]
 
 
 def _requests(rng, product_ids, variant_ids, category_ids):
@@ -252,7 +260,15 @@ def _requests(rng, product_ids, variant_ids, category_ids):
     return requests + rng.choices(requests, k=150)
 
 
+def _companies(logo):
+    columns = ("company_id", "hide_cart_public", "currency", "currency_rate")
+    settings = [(2, True, "USD", None), (3, None, "EUR", 0.9), (4, False, "CAD", 1.25)]
+    return [dict(zip(columns, values), name="Shop", stale_policy="archive", logo=logo) for values in settings]
+
+
 def _categories():
-    parents = {"root": None, "a": "root", "b": "root", "aa": "a", "self": "self", "x": "y", "y": "x", "z": "x", "lost": "gone"}
+    parents = {
+        "root": None, "a": "root", "b": "root", "aa": "a", "self": "self", "x": "y", "y": "x", "z": "x", "lost": "gone"
+    }
     parents |= {f"deep{level}": f"deep{level - 1}" if level else "aa" for level in range(40)}
     return [{"category_id": child, "parent_id": parent, "name": "Category"} for child, parent in parents.items()]

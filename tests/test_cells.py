@@ -12,7 +12,7 @@ from shelfwright.operators.feeds import good_rows, quarantined_rows, require_fie
 from tests.builders import frame, rows_of
 from tests.import_model import clean_row, clean_text
 
-NUMBER_LIKE = st.text("0123456789" + "00_+-.eEfd \t\n\x0b\x0c ٣", max_size=7)
+NUMBER_LIKE = st.text("0123456789" + "00_+-.eEfd \t\n\x0b\x0c\u2028٣", max_size=7)
 
 
 def sheet(spark, column, cells):
@@ -27,8 +27,10 @@ def cleaned(spark, column, cells):
 
 
 def test_integers_in_text_become_canonical(spark):
-    expected = {"00123": "123", " 12 ": "12", "+5": "5", "-007": "-7", "-0": "0", "1_000": "1000", "0" + "9" * 40: "9" * 40}
-    untouched = ["12.50", "A007", "", None, " ", "1__0", "_1", "1 2", "12 ", "--1"]
+    expected = {
+        "00123": "123", " 12 ": "12", "+5": "5", "-007": "-7", "-0": "0", "1_000": "1000", "0" + "9" * 40: "9" * 40
+    }
+    untouched = ["12.50", "A007", "", None, " ", "1__0", "_1", "1 2", "12\u2028", "--1"]
     assert cleaned(spark, "name", [*expected, *untouched]) == [*expected.values(), *untouched]
 
 

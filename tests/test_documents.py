@@ -60,7 +60,9 @@ def sheets() -> dict[int, list[list[str]]]:
 
 @pytest.fixture(scope="module")
 def tables(sheets) -> dict[str, list[dict]]:
-    uploads = [vendor_file(file_id, "upload", mimetype=kind, content=content) for file_id, kind, content, _ in BROKEN_FILES]
+    uploads = [
+        vendor_file(file_id, "upload", mimetype=kind, content=content) for file_id, kind, content, _ in BROKEN_FILES
+    ]
     for file_id, grid in sheets.items():
         stored = (XLSX_MIMETYPE, workbook_bytes(grid)) if file_id % 2 else (CSV_MIMETYPE, csv_bytes(grid))
         name = "list_Split_1.v2.dat" if file_id in (100, 101, 106) else "list.v2.dat"
@@ -89,10 +91,15 @@ def feed_rows(sheets, fields=FIELDS):
 
 def decoded(spark, content):
     files = frame(spark, "feed_files", [vendor_file(1, content=content)])
-    return [(headers, cells) for _, headers, cells in rows_of(Documents.from_bytes(files).records(), "row_no", "headers", "cells")]
+    return [
+        (headers, cells)
+        for _, headers, cells in rows_of(Documents.from_bytes(files).records(), "row_no", "headers", "cells")
+    ]
 
 
-@pytest.mark.parametrize(("job", "parity", "failed"), [(documents.csv_feed_scan, 0, [200, 201]), (documents.xlsx_feed_scan, 1, [202, 203])])
+@pytest.mark.parametrize(
+    ("job", "parity", "failed"), [(documents.csv_feed_scan, 0, [200, 201]), (documents.xlsx_feed_scan, 1, [202, 203])]
+)
 def test_scans_return_every_cell_and_report_the_rest(spark, data_dir, sheets, tmp_path, job, parity, failed):
     expected = [
         {"file_id": file_id, "row_no": row_no, "headers": grid[0], "cells": cells}
@@ -105,7 +112,7 @@ def test_scans_return_every_cell_and_report_the_rest(spark, data_dir, sheets, tm
 
 
 def test_csv_dialect(spark):
-    content = '﻿\n a,"b"\r\n"x""\r\ny", 3/4" \\\n\n1\n1,2,3\n""\n \n'.encode()
+    content = '\ufeff\n a,"b"\r\n"x""\r\ny", 3/4" \\\n\n1\n1,2,3\n""\n \n'.encode()
     cells = [['x"\r\ny', ' 3/4" \\'], ["1", ""], ["1", "2"], ["", ""], [" ", ""]]
     assert decoded(spark, content) == [([" a", "b"], row) for row in cells]
 
@@ -148,7 +155,13 @@ def test_header_mapping(spark, data_dir, sheets):
     for file_id, grid in sheets.items():
         named = [field_of(header) for header in grid[0]] if grid else []
         expected += [
-            {"file_id": file_id, "column_no": n, "header": grid[0][n], "field": name, "is_used": bool(name) and name not in named[n + 1 :]}
+            {
+                "file_id": file_id,
+                "column_no": n,
+                "header": grid[0][n],
+                "field": name,
+                "is_used": bool(name) and name not in named[n + 1 :],
+            }
             for n, name in enumerate(named)
         ]
     assert_same_rows(rows_of(documents.header_mapping(spark, data_dir)), expected)
@@ -156,16 +169,22 @@ def test_header_mapping(spark, data_dir, sheets):
 
 def test_feed_folder_scan(spark, data_dir, sheets, tmp_path):
     assert_same_rows(rows_of(documents.feed_folder_scan(spark, data_dir, tmp_path)), feed_rows(sheets))
-    skipped = [(110, "no_rows"), (111, "no_rows"), (112, "no_code_column"), *((file[0], file[3]) for file in BROKEN_FILES)]
+    skipped = [
+        (110, "no_rows"), (111, "no_rows"), (112, "no_code_column"), *((file[0], file[3]) for file in BROKEN_FILES)
+    ]
     assert rows_of(Catalog.open(spark, tmp_path)["skipped_files"], "file_id", "problem") == skipped
 
 
 def test_upload_validation(spark, data_dir, sheets):
-    expected = [(110, "no_rows", 0, None, None), (111, "no_rows", 0, None, None), (112, "no_code_column", 1, None, None)]
+    expected = [
+        (110, "no_rows", 0, None, None), (111, "no_rows", 0, None, None), (112, "no_code_column", 1, None, None)
+    ]
     expected += [(file_id, problem, None, None, None) for file_id, _, _, problem in BROKEN_FILES]
     for file_id in sheets.keys() - {110, 111, 112}:
         bad = [row["row_no"] for row in feed_rows({file_id: sheets[file_id]}) if not clean_row(row)]
-        expected.append((file_id, "bad_rows" if bad else "ok", len(sheets[file_id]) - 1, len(bad), min(bad, default=None)))
+        expected.append(
+            (file_id, "bad_rows" if bad else "ok", len(sheets[file_id]) - 1, len(bad), min(bad, default=None))
+        )
     assert rows_of(documents.upload_validation(spark, data_dir), "*") == sorted(expected)
 
 
@@ -196,9 +215,14 @@ def test_document_import(spark, data_dir, tables, sheets, tmp_path):
     expected = []
     for code, entry in entries_of(rows).items():
         product = min(model.find("products", product_code=code), key=lambda p: p["product_id"], default=entry)
-        shown = {name: product[name] for name in ("product_code", "file_id", "name", "vendor_name", "mfr_name", "upc_code", "list_1")}
+        shown = {
+            name: product[name]
+            for name in ("product_code", "file_id", "name", "vendor_name", "mfr_name", "upc_code", "list_1")
+        }
         outcome = model.outcomes[code]
-        expected.append(shown | {"outcome": outcome, "product_id": product["product_id"] if "changed" in outcome else None})
+        expected.append(
+            shown | {"outcome": outcome, "product_id": product["product_id"] if "changed" in outcome else None}
+        )
     assert_same_rows(rows_of(documents.document_import(spark, data_dir, tmp_path)), expected)
     written = readable_tables(Catalog.open(spark, tmp_path), tables)
     for name in TABLES:
@@ -211,7 +235,9 @@ def test_custom_field_import(spark, data_dir, tables, sheets, tmp_path):
         product_id = min((p["product_id"] for p in tables["products"] if p["product_code"] == code), default=None)
         if product_id is not None or entry["name"] is not None:
             extras = {name: entry[name] for name in ("product_code", "hazard_class", "weight")}
-            expected.append(extras | {"product_id": product_id, "review_state": "to_review" if product_id is None else "refreshed"})
+            expected.append(
+                extras | {"product_id": product_id, "review_state": "to_review" if product_id is None else "refreshed"}
+            )
     assert_same_rows(rows_of(documents.custom_field_import(spark, data_dir, tmp_path)), expected)
     unlisted = Catalog.open(spark, tmp_path)["products"].where("review_state IS NULL")
     assert set(rows_of(unlisted, "hazard_class", "weight")) == {(None, None)}
@@ -232,7 +258,9 @@ def test_files_that_arrive_out_of_order_import_as_if_at_once(spark, tables, shee
     for file_id in (file["file_id"] for file in uploads):
         carried = model.find("products", file_id=file_id)
         status = "imported" if 0 < imported[file_id] == len(sheets[file_id]) - 1 else "failed"
-        expected.append((file_id, status, imported[file_id], len(carried), sum(isinstance(p["product_id"], str) for p in carried)))
+        expected.append(
+            (file_id, status, imported[file_id], len(carried), sum(isinstance(p["product_id"], str) for p in carried))
+        )
     assert rows_of(report, "*") == sorted(expected)
 
 
@@ -240,7 +268,9 @@ def test_feed_split_writes_ordered_pieces_that_replace_their_files(spark, tmp_pa
     names = [' a "b" ', "line\nbreak", "", "é,\\", None]
     rows = [{"file_id": 1, "row_no": n * n, "product_code": f"P{n}", "name": name} for n, name in enumerate(names)]
     rows += [{"file_id": file_id, "row_no": 0, "product_code": "P0", "list_1": str(file_id)} for file_id in (2, 0)]
-    files = [vendor_file(n, file_name=name) for n, name in enumerate(["x_Split_1.csv", "a.1.xlsx", "a.2.csv", "empty.csv"])]
+    files = [
+        vendor_file(n, file_name=name) for n, name in enumerate(["x_Split_1.csv", "a.1.xlsx", "a.2.csv", "empty.csv"])
+    ]
     data_dir = write_tables(tmp_path, feed_files=files, feed_rows=rows[::-1])
 
     assert rows_of(feeds.feed_split(spark, data_dir, data_dir, piece_rows=3), "*") == [
@@ -259,26 +289,36 @@ def test_feed_split_writes_ordered_pieces_that_replace_their_files(spark, tmp_pa
     assert pieces == [[header, *cells[:3]], [header, *cells[3:]], [["CATNO", "LIST1"], ["P0", "2"]]]
     assert rows_of(catalog.files_in("done"), "file_id") == [(1,), (2,)]
     after = entries_of(rows_of(catalog.inbox().rows))
-    assert [{**entry, "file_id": 0} for entry in after.values()] == [{**entry, "file_id": 0} for entry in entries_of(rows).values()]
+    assert [{**entry, "file_id": 0} for entry in after.values()] == [
+        {**entry, "file_id": 0} for entry in entries_of(rows).values()
+    ]
 
 
 def test_a_folder_reaches_the_catalog_through_the_inbox(spark, tmp_path):
     folder = tmp_path / "vendor files"
     folder.mkdir()
     (folder / "a b+é_Split_10.csv").write_bytes(csv_bytes([["LIST1", "CATNO"], ["10", "P1"]]))
-    (folder / "a b+é_Split_2.XLSX").write_bytes(workbook_bytes([["CATNO", "name", "UNITQTY_1", "LIST1"], ["P1", "Flask", "1", "2"]]))
+    (folder / "a b+é_Split_2.XLSX").write_bytes(
+        workbook_bytes([["CATNO", "name", "UNITQTY_1", "LIST1"], ["P1", "Flask", "1", "2"]])
+    )
     (folder / "empty.csv").write_bytes(b"")
     (folder / "notes.txt").write_bytes(b"CATNO\nP2")
     data_dir = write_tables(tmp_path / "catalog", products=[{"product_id": 1, "name": "Hand-made", "active": True}])
 
-    assert rows_of(documents.inbox_receive(spark, data_dir, str(folder), data_dir), "file_id", "file_name", "problem") == [
+    received = documents.inbox_receive(spark, data_dir, str(folder), data_dir)
+    assert rows_of(received, "file_id", "file_name", "problem") == [
         (1, "a b+é_Split_2.XLSX", None),
         (2, "a b+é_Split_10.csv", None),
         (3, "empty.csv", "no_rows"),
         (4, "notes.txt", "unsupported_type"),
     ]
+    verdicts = documents.upload_validation(spark, data_dir, str(folder)).where("verdict <> 'ok'")
+    assert rows_of(verdicts, "file_name", "verdict") == [("empty.csv", "no_rows"), ("notes.txt", "unsupported_type")]
+
     imports.catalog_import(spark, data_dir, data_dir)
-    products = Catalog.open(spark, data_dir)["products"]
+    catalog = Catalog.open(spark, data_dir)
+    assert rows_of(catalog["import_ledger"].where("status = 'failed'"), "file_name") == [("empty.csv",), ("notes.txt",)]
+    products = catalog["products"]
     assert rows_of(products, "name", "list_price", "active") == [("Flask", 10, True), ("Hand-made", None, True)]
 
 
@@ -287,7 +327,9 @@ def test_large_csv_files_read_in_splits_equal_whole_ones(spark, tmp_path):
     tokens = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "é", " ", "long cell " * 3]
     # Random quoting and the invalid byte are made up to be as awkward as possible.
     for n in range(6):
-        (tmp_path / f"random {n}+%.csv").write_bytes(("﻿" * (n % 2) + "".join(rng.choices(tokens, k=1500)) + "\n").encode())
+        (tmp_path / f"random {n}+%.csv").write_bytes(
+            ("\ufeff" * (n % 2) + "".join(rng.choices(tokens, k=1500)) + "\n").encode()
+        )
     (tmp_path / "one cell.csv").write_bytes(b"\n" * 900 + b'a,b\n"' + b"many lines\n" * 400 + b'",end')
     (tmp_path / "header only.csv").write_bytes(b"a,b" + b"\n" * 900)
     (tmp_path / "blank.csv").write_bytes(b"\n" * 900)

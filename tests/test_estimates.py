@@ -15,7 +15,9 @@ pytestmark = pytest.mark.parametrize("data", ["messy", "large", "empty"])
 
 def paired(estimates, exact, *key):
     """Rows of both results side by side, after checking that they agree on the ``key`` columns."""
-    left, right = ({tuple(row[name] for name in key): row for row in rows} for rows in (rows_of(estimates), exact.to_pylist()))
+    left, right = (
+        {tuple(row[name] for name in key): row for row in rows} for rows in (rows_of(estimates), exact.to_pylist())
+    )
     assert left.keys() == right.keys()
     return [(left[values], right[values]) for values in left]
 
@@ -25,23 +27,28 @@ def close_to(count):
 
 
 def test_feed_profile(spark, data_dirs, data):
-    estimates, exact = feeds.feed_profile_approx(spark, data_dirs[data]), run_sql(data_dirs[data], EXACT_FEED_PROFILE_SQL)
+    estimates = feeds.feed_profile_approx(spark, data_dirs[data])
+    exact = run_sql(data_dirs[data], EXACT_FEED_PROFILE_SQL)
     for estimate, truth in paired(estimates, exact, "run_date", "field", "n_rows", "n_absent", "n_empty"):
         assert estimate["approx_distinct"] == close_to(truth["n_distinct"])
 
 
 def test_category_reach(spark, data_dirs, data):
-    estimates, exact = search.category_reach_approx(spark, data_dirs[data]), run_sql(data_dirs[data], EXACT_CATEGORY_REACH_SQL)
+    estimates = search.category_reach_approx(spark, data_dirs[data])
+    exact = run_sql(data_dirs[data], EXACT_CATEGORY_REACH_SQL)
     for estimate, truth in paired(estimates, exact, "category_id", "n_requests"):
         assert estimate["approx_visitors"] == close_to(truth["n_visitors"])
 
 
 def test_price_quantiles(spark, data_dirs, data):
-    estimates, exact = feeds.price_quantiles_approx(spark, data_dirs[data]), run_sql(data_dirs[data], SORTED_LIST_PRICES_SQL)
+    estimates = feeds.price_quantiles_approx(spark, data_dirs[data])
+    exact = run_sql(data_dirs[data], SORTED_LIST_PRICES_SQL)
     for estimate, truth in paired(estimates, exact, "run_date", "categ_one"):
         prices = truth["prices"]
         assert estimate["n_prices"] == len(prices)
         assert estimate["p05"] <= estimate["p50"] <= estimate["p95"]
         for name, share in [("p05", 0.05), ("p50", 0.5), ("p95", 0.95)]:
-            ranks = range(bisect.bisect_left(prices, estimate[name]) + 1, bisect.bisect_right(prices, estimate[name]) + 1)
+            ranks = range(
+                bisect.bisect_left(prices, estimate[name]) + 1, bisect.bisect_right(prices, estimate[name]) + 1
+            )
             assert any(abs(rank - share * len(prices)) <= 0.01 * len(prices) + 1 for rank in ranks)

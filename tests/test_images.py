@@ -61,7 +61,9 @@ def test_download(path, answer):
     assert WEB.download(f"https://a.example/{path}", {}) == answer
 
 
-@pytest.mark.parametrize("url", ["file://a.example/ok", "see website", "https://", "https://[bad", "http://intranet/ok"])
+@pytest.mark.parametrize(
+    "url", ["file://a.example/ok", "see website", "https://", "https://[bad", "http://intranet/ok"]
+)
 def test_unsafe_and_malformed_urls_get_no_answer(url):
     assert WEB.download(url, {}) == NO_ANSWER
 
@@ -81,7 +83,9 @@ def test_a_slow_host_runs_out_of_time():
 
 
 def test_a_host_is_served_by_few_tasks(spark):
-    urls = spark.range(2000).selectExpr("concat('https://', if(id % 2 = 0, 'Big', 'user@big'), '.example:443/', id) AS url")
+    urls = spark.range(2000).selectExpr(
+        "concat('https://', if(id % 2 = 0, 'Big', 'user@big'), '.example:443/', id) AS url"
+    )
     tasks = WebSource(connections_per_host=2).in_lanes(urls).selectExpr("spark_partition_id()").distinct()
     assert tasks.count() <= 2
 
@@ -91,7 +95,9 @@ def test_live_download_stores_images_and_falls_back_to_the_logo(spark, tmp_path)
     products = [{"product_id": n, "name": "", "image_url": url, "image_updated": True} for n, url in enumerate(urls)]
     data_dir = write_tables(tmp_path, products=products, companies=[{"company_id": 1, "logo": b"logo"}])
     report = images.image_download_live(spark, data_dir, data_dir, WEB)
-    assert rows_of(report, "product_id", "n_bytes", "is_fallback") == [(0, 7, False), (1, 7, False), (2, 4, True), (3, 4, True)]
+    assert rows_of(report, "product_id", "n_bytes", "is_fallback") == [
+        (0, 7, False), (1, 7, False), (2, 4, True), (3, 4, True)
+    ]
     catalog = Catalog.open(spark, data_dir)
     assert rows_of(stored_images(catalog), "product_id", "content") == list(enumerate([b"picture"] * 2 + [b"logo"] * 2))
     assert catalog["image_contents"].count() == 2
@@ -115,10 +121,14 @@ def test_a_stopped_image_job_continues_with_what_is_pending(spark, data_dirs, tm
 
     catalog = Catalog.open(spark, tmp_path)
     flags = catalog["products"].selectExpr("product_id", "image_updated", "image_failed")
-    assert_same_rows(rows_of(catalog["product_images"].join(flags, "product_id")), run_sql(data_dirs["messy"], IMAGE_IMPORT_SQL))
+    assert_same_rows(
+        rows_of(catalog["product_images"].join(flags, "product_id")), run_sql(data_dirs["messy"], IMAGE_IMPORT_SQL)
+    )
     assert images.image_import(spark, tmp_path).isEmpty()
 
 
 def test_a_selection_can_be_a_table_of_ids(spark, data_dirs):
     chosen = spark.createDataFrame([(0,), (0,), (3,), (1,)], "product_id bigint")
-    assert rows_of(images.image_import_selected(spark, data_dirs["messy"], selection=chosen), "product_id") == [(0,), (3,)]
+    assert rows_of(images.image_import_selected(spark, data_dirs["messy"], selection=chosen), "product_id") == [
+        (0,), (3,)
+    ]

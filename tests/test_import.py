@@ -80,12 +80,17 @@ def test_replay_matches_importing_each_run_in_turn(spark, data_dirs, tmp_path):
         (cost,) = model.find("variant_costs", variant_id=variant["variant_id"])
         prices = model.find("supplier_prices", product_id=variant["product_id"])
         expected.append(
-            {name: variant[name] for name in ("default_code", "size", "base_list_price", "lst_price", "file_id", "active")}
+            {
+                name: variant[name]
+                for name in ("default_code", "size", "base_list_price", "lst_price", "file_id", "active")
+            }
             | {name: product[name] for name in ("product_code", "vendor_name", "list_price")}
             | {
                 "size_option": next((option["value_name"] for option in variant["linked_options"]), None),
                 "cost": cost["cost"],
-                "supplier_price": next((p["price"] for p in prices if p["variant_id"] in (None, variant["variant_id"])), None),
+                "supplier_price": next(
+                    (p["price"] for p in prices if p["variant_id"] in (None, variant["variant_id"])), None
+                ),
             }
         )
     assert_same_rows(rows_of(report), expected)
@@ -147,7 +152,9 @@ def test_contested_skus_and_supplier_price_levels(spark, tmp_path):
         feed_row(1, 3, "TWIN", vendor_name="Twice", unitqty_1="1", cost_1="3"),
     ]
     partners = [{"partner_id": n, "name": name} for n, name in [(1, "Once"), (3, "Twice"), (8, "Twice")]]
-    data_dir = write_tables(tmp_path, feed_files=[vendor_file(1)], feed_rows=rows, partners=partners, companies=[COMPANY])
+    data_dir = write_tables(
+        tmp_path, feed_files=[vendor_file(1)], feed_rows=rows, partners=partners, companies=[COMPANY]
+    )
 
     assert rows_of(imports.catalog_import_supplier_prices(spark, data_dir, data_dir), "*") == [
         ("LATE", "product", None, "Once", 1, 0),
@@ -157,8 +164,12 @@ def test_contested_skus_and_supplier_price_levels(spark, tmp_path):
     options = dict(rows_of(catalog["product_options"], "value_name", "option_id"))
     assert options.keys() == {"S", ""}
     contested = catalog["product_variants"].where("default_code = 'A1B2'")
-    assert rows_of(contested, "lst_price", "linked_options", "combination_indices") == [(5, [link("Size", "S")], str(options["S"]))]
-    assert rows_of(catalog["sku_collisions"], "product_code", "slot_no", "is_winner") == [("A", 1, True), ("A", 2, False), ("A1", 1, False)]
+    assert rows_of(contested, "lst_price", "linked_options", "combination_indices") == [
+        (5, [link("Size", "S")], str(options["S"]))
+    ]
+    assert rows_of(catalog["sku_collisions"], "product_code", "slot_no", "is_winner") == [
+        ("A", 1, True), ("A", 2, False), ("A1", 1, False)
+    ]
 
 
 def test_an_empty_inbox_changes_nothing(spark, tmp_path):
@@ -174,7 +185,9 @@ def test_inserted_products_get_fresh_ids_and_configured_policies(spark, tmp_path
     products.product_insert(spark, data_dir, data_dir, invoice_policy="delivery")
     assert products.product_insert(spark, data_dir, data_dir).isEmpty()
     catalog = Catalog.open(spark, data_dir)
-    assert rows_of(catalog["products"], "product_id > 1e9", "invoice_policy", "purchase_method") == [(True, "delivery", "receive")]
+    assert rows_of(catalog["products"], "product_id > 1e9", "invoice_policy", "purchase_method") == [
+        (True, "delivery", "receive")
+    ]
     assert rows_of(catalog["rejected_entries"], "product_code") == [("NAMELESS",)]
 
 

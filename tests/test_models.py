@@ -22,7 +22,9 @@ def product(product_id, name, category=None, price=None):
     [(models.shop_category_suggest, "category_ids[1]", "suggested"), (models.unspsc_fill, "unspsc", "predicted")],
 )
 def test_labels_beat_the_commonest_one_of_the_vendor_category(spark, data_dirs, job, label, column):
-    labeled = f"SELECT product_id % 5 = 0 AS held_out, coalesce(categ_two, '') AS kind, {label} AS label FROM products WHERE label <> ''"
+    labeled = f"""
+        SELECT product_id % 5 = 0 AS held_out, coalesce(categ_two, '') AS kind, {label} AS label
+        FROM products WHERE label <> ''"""
     rows = run_sql(data_dirs["large"], labeled).to_pylist()
     seen = defaultdict(Counter)
     for row in rows:

@@ -77,5 +77,7 @@ def test_a_phrase_full_of_wildcards_does_not_backtrack(spark):
     saleable = {"active": True, "is_published": True, "sale_ok": True}
     texts = ["b " + "a" * 20_000, "a" * 20_000 + " b"]
     products = frame(spark, "products", [{"product_id": n, "name": text, **saleable} for n, text in enumerate(texts)])
-    found = find_products(products, frame(spark, "product_options", []), frame(spark, "shop_categories", []), "a%" * 30 + "b")
+    found = find_products(
+        products, frame(spark, "product_options", []), frame(spark, "shop_categories", []), "a%" * 30 + "b"
+    )
     assert rows_of(found, "product_id") == [(1,)]

@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwright.jobs import streams, streams_sql
+from shelfwright.jobs import documents, streams, streams_sql
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
-from tests.builders import add_rows, rows_of, write_tables
+from tests.builders import add_rows, csv_bytes, rows_of, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.messy_catalog import messy_tables
 
@@ -48,7 +48,9 @@ def test_validation_routes_every_row_to_one_table(spark, data_dirs, tmp_path):
     for _ in range(2):
         streams.stream_feed_validation(spark, data_dirs["messy"], tmp_path)
     catalog = Catalog.open(spark, tmp_path)
-    routed = [key for table in ("clean_feed_rows", "feed_quarantine") for key in rows_of(catalog[table], "file_id", "row_no")]
+    routed = [
+        key for table in ("clean_feed_rows", "feed_quarantine") for key in rows_of(catalog[table], "file_id", "row_no")
+    ]
     assert Counter(routed) == Counter(rows_of(catalog["feed_rows"], "file_id", "row_no"))
 
 
@@ -66,3 +68,13 @@ def test_a_url_is_fetched_once_across_restarts(spark, tmp_path):
     add_rows(data_dir, "shop_requests", requests[1::2])
     report = streams.stream_image_requests(spark, data_dir, data_dir, source=recording_source)
     assert sorted(asked) == sorted(rows_of(report, "url"))
+
+
+def test_a_stream_follows_files_that_are_received_into_the_inbox(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "catalog")
+    for code in ("P1", "P2"):
+        (tmp_path / code).mkdir()
+        (tmp_path / code / "list.csv").write_bytes(csv_bytes([["CATNO", "name"], [code, "Flask"]]))
+        documents.inbox_receive(spark, data_dir, str(tmp_path / code), data_dir)
+        report = streams.inbox_stream_import(spark, data_dir, tmp_path / "out")
+    assert rows_of(report, "product_code", "active") == [("P1", True), ("P2", True)]
