@@ -16,8 +16,8 @@ from shelfwright.sources.snapshot import Upsert
 def feed_row_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type all feed rows into ``clean_feed_rows``, and set the bad ones aside in ``feed_quarantine``."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    rows = catalog["feed_rows"]
-    return catalog.publish(clean_feed_rows=good_rows(rows), feed_quarantine=quarantined_rows(rows))["clean_feed_rows"]
+    good, bad = good_rows(catalog.feed_rows()), quarantined_rows(catalog["feed_rows"])
+    return catalog.publish(clean_feed_rows=good, feed_quarantine=bad)["clean_feed_rows"]
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,11 +77,8 @@ def last_row_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the catalog numbers that repeat within a run to one record each, and count their rows."""
     catalog = Catalog.open(spark, data_dir)
     shown = ("name", "vendor_name", "cost_1", "list_1")
-    entries = entries_by_run(
-        catalog["feed_rows"], catalog[
-            "feed_files"
-        ], code_and(*shown), n_rows="count(*)", n_files="count(DISTINCT file_id)"
-    )
+    counts = {"n_rows": "count(*)", "n_files": "count(DISTINCT file_id)"}
+    entries = entries_by_run(catalog.feed_rows(), catalog["feed_files"], code_and(*shown), **counts)
     return entries.selectExpr("run_date", "product_code", "n_rows", "n_files", "file_id", "row_no", *shown)
 
 
@@ -111,4 +108,4 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rows_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.open(spark, data_dir)
-    return rows_by_run(catalog["feed_rows"], catalog["feed_files"])
+    return rows_by_run(catalog.feed_rows(), catalog["feed_files"])

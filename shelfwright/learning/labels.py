@@ -46,8 +46,9 @@ def predict_labels(products: DataFrame, model: DataFrame) -> DataFrame:
         lookup(features, model, "feature", "inner"), ["product_id", "label"], score="sum(CAST(weight AS decimal(8, 7)))"
     )
     best = aggregate(
-        scores, [
-            "product_id"
-        ], predicted="min(struct(-score, label)).label", share="double(max(score)) / double(sum(score))"
+        scores,
+        ["product_id"],
+        predicted="min(struct(-score, label)).label",
+        share="double(max(score)) / double(sum(score))",
     )
     return products.join(best, "product_id", "left").selectExpr("*", "coalesce(share, 0) AS confidence").drop("share")

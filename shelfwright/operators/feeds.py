@@ -13,6 +13,8 @@ from shelfwright.functions.basics import is_blank
 from shelfwright.functions.cells import CellType
 from shelfwright.operators.relational import lookup
 
+ROW_KEY = ("file_id", "row_no")
+
 # Data rows count from 0, sheet rows from 1, and the header takes the first.
 SHEET_ROW_OFFSET = 2
 
@@ -60,7 +62,7 @@ def is_good_row(fields: Fields = FIELDS) -> str:
 def good_rows(rows: DataFrame, fields: Fields = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """The good rows, with ``fields`` cleaned. A bad cell spoils its row even if its field is not wanted."""
     checked = {field.name: field for field in (*FIELDS, *fields)}
-    return clean_cells(rows.where(is_good_row(list(checked.values()))), fields, ["file_id", "row_no", *keep])
+    return clean_cells(rows.where(is_good_row(list(checked.values()))), fields, [*ROW_KEY, *keep])
 
 
 def clean_cells(rows: DataFrame, fields: Fields, keep: Sequence[str]) -> DataFrame:

@@ -15,7 +15,9 @@ _QUANTILE_ACCURACY = 2000
 
 def approx_distinct(value: str) -> str:
     """A SQL aggregate for a distinct count with a standard error of 0.8%, from a sketch of at most 16 kB."""
-    return f"hll_sketch_estimate(hll_sketch_agg({value}, 14))"
+    sketch = f"hll_sketch_agg({value}, 14)"
+    # The estimate of a sketch that was never merged depends on the order of its values. After a union it does not.
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
 
 def vendor_scores(rows: DataFrame) -> DataFrame:

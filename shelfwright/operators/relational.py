@@ -52,6 +52,16 @@ def _pick(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return picked.selectExpr(*keys, "_row.*")
 
 
+def spread(scan: DataFrame, keys: Sequence[str], share_used: float = 1) -> DataFrame:
+    """Repartition a plain file scan if the share of it that is used would leave over half the cores idle.
+
+    This pays before costly per-row work. A large table has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    busy_cores = scan.selectExpr(*keys).rdd.getNumPartitions() * share_used
+    return scan.repartition(cores, *keys) if 2 * busy_cores < cores else scan
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer recognizes as empty."""
     return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).selectExpr("row.*").limit(0)

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` threads, or wherever ``spark-submit`` points."""
@@ -28,5 +30,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen["spark.sql.files.openCostInBytes"] = "1m"
         # Every sort and broadcast takes at least one memory page, and a large heap makes these 64 MB.
         chosen["spark.buffer.pageSize"] = "2m"
+    else:
+        chosen["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_STATE_STORE
     chosen.update(settings or {})
     return SparkSession.builder.appName("shelfwright").config(map=chosen).getOrCreate()

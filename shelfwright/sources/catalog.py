@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.feeds import Feed
-from shelfwright.operators.relational import aggregate
+from shelfwright.operators.feeds import ROW_KEY, Feed
+from shelfwright.operators.relational import aggregate, spread
 from shelfwright.schemas import ID_HOLDERS
 from shelfwright.sources.snapshot import Snapshot
 
+# A run's rows lie together, typically in a table that holds a year of quarterly runs.
+_SHARE_OF_ONE_RUN = 0.25
+
 
 @dataclass(frozen=True)
 class Company:
@@ -34,9 +37,13 @@ class Catalog(Snapshot):
         done = self.files_in("done")
         return done.where(F.col("run_date") == done.selectExpr("max(run_date)").scalar())
 
+    def feed_rows(self) -> DataFrame:
+        """The rows of all stored vendor files."""
+        return spread(self["feed_rows"], ROW_KEY)
+
     def feed(self, files: DataFrame) -> Feed:
         """Some of the stored vendor files, with their rows."""
-        return Feed.select(files, self["feed_rows"])
+        return Feed.select(files, spread(self["feed_rows"], ROW_KEY, _SHARE_OF_ONE_RUN))
 
     def inbox(self) -> Feed:
         """The files of the import in progress, with their rows."""

@@ -34,17 +34,19 @@ class Documents:
     def from_bytes(cls, files: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
         """Decode rows of (``file_id``, ``file_name``, ``mimetype``, ``content``)."""
         names = files.selectExpr("file_id", "file_name")
-        blocks = materialize(decode_files(files, large_csv_bytes))
+        blocks = materialize(decode_files(files, large_csv_bytes), bulky=True)
         postponed = blocks.where("problem = 'too_large'")
         if postponed.isEmpty():
             return cls(blocks, names)
         chunks = chunk_contents(files.join(postponed, "file_id", "left_semi"), large_csv_bytes // _MIN_CHUNKS)
-        return cls(blocks.where("NOT problem <=> 'too_large'").union(materialize(decode_chunks(chunks))), names)
+        large = materialize(decode_chunks(chunks), bulky=True)
+        return cls(blocks.where("NOT problem <=> 'too_large'").union(large), names)
 
     @classmethod
     def from_folder(cls, files: DataFrame, folder: str, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
         """Decode some or all of the files that ``list_folder`` gave."""
-        return cls(materialize(decode_folder(files, folder, large_csv_bytes)), files.selectExpr("file_id", "file_name"))
+        blocks = materialize(decode_folder(files, folder, large_csv_bytes), bulky=True)
+        return cls(blocks, files.selectExpr("file_id", "file_name"))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add ``file_name`` to rows about these files."""

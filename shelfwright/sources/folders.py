@@ -3,6 +3,7 @@
 import re
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
@@ -26,7 +27,8 @@ def list_folder(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame
     """
     paths = spark.read.format("binaryFile").load(folder).inputFiles()
     names = sorted((unquote(path.rpartition("/")[2]) for path in paths), key=_natural_order)
-    listing = spark.createDataFrame(list(enumerate(names, last_id + 1)), "file_id bigint, file_name string")
+    ids = pa.array(range(last_id + 1, last_id + 1 + len(names)), pa.int64())
+    listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": pa.array(names, pa.string())}))
     return materialize(listing.selectExpr("*", f"{_MIMETYPE} AS mimetype"))
 
 

@@ -62,10 +62,11 @@ def chunk_contents(files: DataFrame, chunk_bytes: int) -> DataFrame:
 def decode_chunks(chunks: DataFrame) -> DataFrame:
     """Decode the chunks of CSV files into the same blocks that ``decode_files`` gives."""
     quoting = F.arrow_udf(_scan_quoting, _QUOTING_COLUMNS)("data")
-    scanned = materialize(chunks.withColumn("quoting", quoting).selectExpr(*_CHUNK_KEY, "data", "quoting.*"))
+    scanned = chunks.withColumn("quoting", quoting).selectExpr(*_CHUNK_KEY, "data", "quoting.*")
     records = F.arrow_udf(_parse_segments, "array<array<string>>")("data")
-    parsed = _whole_records(scanned).withColumn("records", records).drop("data")
-    return _as_blocks(materialize(parsed.selectExpr("*", "array_size(records) AS n_records")))
+    parsed = _whole_records(materialize(scanned, bulky=True)).withColumn("records", records).drop("data")
+    segments = parsed.selectExpr("*", "array_size(records) AS n_records", "get(records, 0) AS first_record")
+    return _as_blocks(materialize(segments, bulky=True))
 
 
 def _whole_records(chunks: DataFrame) -> DataFrame:
@@ -103,11 +104,11 @@ def _as_blocks(segments: DataFrame) -> DataFrame:
         segments,
         ["file_id"],
         problem="if(bool_or(n_records IS NULL), 'unreadable', NULL)",
-        headers="min_by(get(records, 0), if(n_records > 0, segment_no, NULL))",
+        headers="min_by(first_record, if(n_records > 0, segment_no, NULL))",
         has_rows="bool_and(n_records IS NOT NULL) AND sum(n_records) > 1",
     )
-    placed = lookup(segments.join(offsets, ["file_id", "segment_no"]), files.where("has_rows"), "file_id", "inner")
-    filled = placed.selectExpr(
+    places = materialize(lookup(offsets, files.where("has_rows"), "file_id", "inner"))
+    filled = segments.join(places, ["file_id", "segment_no"]).selectExpr(
         "file_id",
         "problem",
         "headers",

@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,6 +13,16 @@ from pyspark.sql.types import StructField
 
 from shelfwright.sources.filesystem import Location
 
+_PARQUET_OPTIONS = {
+    # Nothing reads a folder before its write has returned, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # By default a hundred rows are buffered before their size is first checked, even if each is a whole file.
+    "parquet.page.size.row.check.min": "1",
+}
+
+# A reader decodes thousands of rows at a time, but never more than one row group.
+_BULKY_PARQUET_OPTIONS = {**_PARQUET_OPTIONS, "parquet.block.row.count.limit": "16"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -43,19 +53,20 @@ def schema_text(fields: list[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write a new Parquet folder. Nothing reads it before the write returns, so it needs no marker file."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] = _PARQUET_OPTIONS) -> None:
+    """Write a new Parquet folder."""
+    rows.write.options(**options).parquet(path)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, optionally in another session.
 
-    This cuts the lineage, gives the optimizer an exact size, and lets each reader prune columns.
+    This cuts the lineage, gives the optimizer an exact size, and lets each reader prune columns. Say ``bulky``
+    if a single row may run to megabytes.
     """
     spark = spark or rows.sparkSession
     path = new_folder(_scratch_folder(spark, shared_folder(spark)), "table")
-    write_parquet(rows, path)
+    write_parquet(rows, path, _BULKY_PARQUET_OPTIONS if bulky else _PARQUET_OPTIONS)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from shelfwright.fields import code_and
 from shelfwright.functions.slots import is_quote
-from shelfwright.operators.feeds import good_rows, quarantined_rows
+from shelfwright.operators.feeds import ROW_KEY, good_rows, quarantined_rows
 from shelfwright.operators.ledger import batch_tallies, file_totals
-from shelfwright.operators.relational import aggregate, lookup
+from shelfwright.operators.relational import aggregate, lookup, spread
 from shelfwright.operators.slots import unpivot_slots
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append, Upsert
@@ -22,7 +22,7 @@ def validate_arriving_rows(catalog: Catalog, rows: DataFrame) -> Catalog:
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
         staged = current.write(
-            clean_feed_rows=Append(good_rows(batch)),
+            clean_feed_rows=Append(good_rows(spread(batch, ROW_KEY))),
             feed_quarantine=Append(quarantined_rows(batch)),
             batch_tallies=Append(batch_tallies(batch)),
         )

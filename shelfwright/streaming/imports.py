@@ -7,10 +7,10 @@ field, with its position. A micro-batch is merged into that table first, and the
 from pyspark.sql import DataFrame
 
 from shelfwright.operators.entries import entries_of, latest_cells, merge_cells
-from shelfwright.operators.feeds import quarantined_rows
+from shelfwright.operators.feeds import ROW_KEY, quarantined_rows
 from shelfwright.operators.ledger import accepted_rows, file_ledger
 from shelfwright.operators.products import merge_products
-from shelfwright.operators.relational import lookup
+from shelfwright.operators.relational import lookup, spread
 from shelfwright.operators.sweep import require_policy, sweep
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
@@ -28,7 +28,8 @@ def import_arriving_rows(catalog: Catalog, rows: DataFrame, files: DataFrame, st
     inbox = files.selectExpr("file_id")
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
-        return _merge_rows(current, batch, "inbox_cells", feed_quarantine=Append(quarantined_rows(batch)))
+        bad = Append(quarantined_rows(batch))
+        return _merge_rows(current, spread(batch, ROW_KEY), "inbox_cells", feed_quarantine=bad)
 
     in_inbox = lookup(rows, inbox, "file_id", "left_semi")
     drained = drain(catalog, "inbox_import", in_inbox, apply_batch, ["inbox_cells", "feed_quarantine"])

@@ -1,9 +1,13 @@
 """Following the shop's request log as it arrives.
 
 A request counts once however often or late it is delivered. Its id is therefore kept in Spark's state store
-without a watermark; on a large log, use the RocksDB provider.
+without a watermark. On a large log that calls for the RocksDB provider, which ``build_session`` selects
+on a cluster.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.shop import IS_SAVE_REQUEST
@@ -21,7 +25,7 @@ def count_hidden_carts(catalog: Catalog, requests: DataFrame) -> Catalog:
         "request_id", "company_id", "kind", "can_buy", "window(requested_at, '1 hour').start AS hour_start"
     )
     hourly = aggregate(
-        judged.dropDuplicates(["request_id"]),
+        _first_deliveries(judged),
         ["company_id", "hour_start"],
         n_requests="count(*)",
         n_hidden="count_if(NOT can_buy)",
@@ -57,5 +61,20 @@ def fetch_requested_images(catalog: Catalog, requests: DataFrame, source: ImageS
         return staged.write(image_cache=Append(fetch_images(urls, source)))
 
     narrowed = requests.selectExpr("request_id", "requested_at", "kind", "product_id", "variant_id")
-    asked = narrowed.where("kind = 'image'").dropDuplicates(["request_id"])
+    asked = _first_deliveries(narrowed.where("kind = 'image'"))
     return drain(catalog, "image_requests", asked, apply_batch, ["image_demand"])
+
+
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request of a stream once.
+
+    Streaming deduplication has no map-side step, so a client stuck in a retry loop would flood one task.
+    Copies within a task are therefore dropped before the shuffle.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return requests.mapInArrow(drop_copies, requests.schema).dropDuplicates(["request_id"])

@@ -118,9 +118,9 @@ def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
             <sheet name="Range" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>
             </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), (
-                "sharedStrings", "strings.xml"
-            )
+            ("worksheet", "worksheets/sheet1.xml"),
+            ("worksheet", "/xl/worksheets/sheet2.xml"),
+            ("sharedStrings", "strings.xml"),
         ),
         "xl/worksheets/sheet1.xml": "<worksheet><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{rows}</sheetData></worksheet>',

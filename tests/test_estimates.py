@@ -7,10 +7,11 @@ import pytest
 from shelfwright.jobs import feeds, search
 from shelfwright.jobs.feeds_sql import EXACT_FEED_PROFILE_SQL, SORTED_LIST_PRICES_SQL
 from shelfwright.jobs.search_sql import EXACT_CATEGORY_REACH_SQL
+from shelfwright.operators.quality import approx_distinct
 from tests.builders import rows_of
 from tests.comparison import run_sql
 
-pytestmark = pytest.mark.parametrize("data", ["messy", "large", "empty"])
+on_each_catalog = pytest.mark.parametrize("data", ["messy", "large", "empty"])
 
 
 def paired(estimates, exact, *key):
@@ -26,6 +27,7 @@ def close_to(count):
     return pytest.approx(count, rel=0.05, abs=min(count, 2))
 
 
+@on_each_catalog
 def test_feed_profile(spark, data_dirs, data):
     estimates = feeds.feed_profile_approx(spark, data_dirs[data])
     exact = run_sql(data_dirs[data], EXACT_FEED_PROFILE_SQL)
@@ -33,6 +35,7 @@ def test_feed_profile(spark, data_dirs, data):
         assert estimate["approx_distinct"] == close_to(truth["n_distinct"])
 
 
+@on_each_catalog
 def test_category_reach(spark, data_dirs, data):
     estimates = search.category_reach_approx(spark, data_dirs[data])
     exact = run_sql(data_dirs[data], EXACT_CATEGORY_REACH_SQL)
@@ -40,6 +43,7 @@ def test_category_reach(spark, data_dirs, data):
         assert estimate["approx_visitors"] == close_to(truth["n_visitors"])
 
 
+@on_each_catalog
 def test_price_quantiles(spark, data_dirs, data):
     estimates = feeds.price_quantiles_approx(spark, data_dirs[data])
     exact = run_sql(data_dirs[data], SORTED_LIST_PRICES_SQL)
@@ -52,3 +56,9 @@ def test_price_quantiles(spark, data_dirs, data):
                 bisect.bisect_left(prices, estimate[name]) + 1, bisect.bisect_right(prices, estimate[name]) + 1
             )
             assert any(abs(rank - share * len(prices)) <= 0.01 * len(prices) + 1 for rank in ranks)
+
+
+def test_distinct_estimates_ignore_order_repeats_and_partitioning(spark):
+    in_one_task = spark.range(0, 50_000, numPartitions=1)
+    arrangements = [in_one_task, spark.range(49_999, -1, -1, 1), in_one_task.union(in_one_task).repartition(5)]
+    assert len({rows.selectExpr(approx_distinct("id")).first()[0] for rows in arrangements}) == 1
