@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -35,10 +36,22 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
 }
 
+_PARAMETER_HELP = {
+    "data_dir": "the catalog to read",
+    "output_dir": "where to publish changes; give data_dir to update in place (default: a new folder)",
+    "folder": "a folder of CSV and XLSX files",
+    "run_date": "YYYY-MM-DD (default: today)",
+    "file_ids": "ids separated by commas",
+    "stale_policy": "archive, flag or none (default: %(default)s)",
+    "files_per_batch": "Parquet files per micro-batch (default: all that have arrived)",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print or store its report."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("shelfwright").setLevel(logging.INFO)
     job, report_dir, shown_rows = (arguments.pop(name) for name in ("job", "report_dir", "show"))
     report = JOBS[job](build_session(arguments.pop("local_cores")), **arguments)
     if report_dir:
@@ -65,8 +78,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     """Offer a job's parameter as an argument if it can be text or a number. The others need Python."""
     accepted = typing.get_args(parameter.annotation) or (parameter.annotation,)
     kind = next((kind for kind in (str, int) if kind in accepted), None)
+    description = _PARAMETER_HELP.get(parameter.name, "default: %(default)s")
     if kind and parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=kind)
+        command.add_argument(parameter.name, type=kind, help=description)
     elif kind:
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(option, type=kind, default=parameter.default, help=description)

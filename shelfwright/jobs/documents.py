@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfwright.fields import FIELDS, Field, Fields
 from shelfwright.functions.cells import DECIMAL
 from shelfwright.functions.sheets import FILE_FORMAT
+from shelfwright.operators.ledger import withdraw_files
 from shelfwright.operators.products import ProductRules
 from shelfwright.operators.relational import assign, lookup
 from shelfwright.plans.catalog_import import ImportOptions, run_import
@@ -21,6 +22,7 @@ from shelfwright.plans.splitting import split_uploads
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.folders import list_folder
+from shelfwright.sources.snapshot import Upsert
 
 SHIPPING_FIELDS = (Field("hazard_class", "HAZARD CLASS"), Field("weight", "WEIGHT", DECIMAL))
 
@@ -75,6 +77,18 @@ def inbox_receive(
     return received.written["feed_files"].selectExpr("file_id", "file_name", "run_date", "_problem AS problem")
 
 
+def inbox_dismiss(spark: SparkSession, data_dir: str, file_ids: str, output_dir: str | None = None) -> DataFrame:
+    """Take broken files out of the inbox and their run, so that the import can finish.
+
+    Receive their replacements first, or the sweep will retire the products that only they listed.
+    """
+    catalog = Catalog.open(spark, data_dir, output_dir)
+    inbox = catalog.files_in("inbox")
+    chosen = inbox.where(inbox.file_id.isin([int(file_id) for file_id in file_ids.split(",")]))
+    dismissed = catalog.publish(feed_files=Upsert(withdraw_files(chosen), ["file_id"]))
+    return dismissed.written["feed_files"].selectExpr("file_id", "file_name", "folder")
+
+
 def document_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, piece_rows: int = 100
 ) -> DataFrame:

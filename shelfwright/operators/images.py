@@ -75,7 +75,7 @@ def backlog(products: DataFrame, batch_images: int = BATCH_IMAGES) -> DataFrame:
         n_without_url=f"count_if({IS_PENDING} AND {is_blank('image_url')})",
         n_failed="count_if(image_failed)",
     )
-    n_batches = f"(n_pending + {batch_images - 1}) DIV {batch_images} AS n_batches"
+    n_batches = f"{batch_of('n_pending - 1', batch_images)} + 1 AS n_batches"
     return counts.selectExpr("n_pending", n_batches, "n_urls", "n_without_url", "n_failed")
 
 

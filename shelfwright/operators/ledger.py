@@ -99,6 +99,11 @@ def advance_files(files: DataFrame, ledger: DataFrame, file_away: bool) -> DataF
     return moved.drop("_cursor")
 
 
+def withdraw_files(files: DataFrame) -> DataFrame:
+    """Move files to 'done' and out of their run, so that their rows are neither imported nor reported."""
+    return assign(files, folder="'done'", run_date="CAST(NULL AS date)")
+
+
 def run_verdicts(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Per run: whether all its files went through, and so whether it may sweep and be filed away."""
     totals = aggregate(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shelfwright.fields import FIELDS
 from shelfwright.functions.basics import batch_of, literal
 from shelfwright.functions.sheets import CSV_MIMETYPE, needs_split, piece_name
+from shelfwright.operators.ledger import withdraw_files
 from shelfwright.operators.numbering import with_positions
 from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.sources.catalog import Catalog
@@ -115,5 +116,4 @@ def _replace_originals(files: DataFrame, pieces: DataFrame) -> Upsert:
         mimetype=literal(CSV_MIMETYPE),
         batches_done="0L",
     ).selectExpr(*files.columns)
-    filed_away = assign(originals, folder="'done'", run_date="CAST(NULL AS date)")
-    return Upsert(filed_away.unionByName(successors), ["file_id"])
+    return Upsert(withdraw_files(originals).unionByName(successors), ["file_id"])

@@ -51,7 +51,7 @@ class Catalog(Snapshot):
 
     def main_company(self) -> Company:
         """The company with the lowest id."""
-        settings = self["companies"].selectExpr("company_id", "currency", "stale_policy", "logo")
+        settings = self.get("companies").selectExpr("company_id", "currency", "stale_policy", "logo")
         first = settings.orderBy("company_id").first()
         return Company(*first) if first else Company()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shelfwright.functions.sheets import FILE_FORMAT
 from shelfwright.sources.workbook import workbook_records
 
-# Every file has exactly one block with first_row_no 0, even if it has no rows or cannot be read.
+# Rows have one cell per header. Every file has exactly one block with first_row_no 0, even if it gave no rows.
 BLOCK_SCHEMA = "file_id bigint, problem string, headers array<string>, first_row_no bigint, rows array<array<string>>"
 
 _BLOCK_ROWS = 1000
@@ -77,7 +77,8 @@ def _file_blocks(
     try:
         records = csv_records(content) if file_format == "csv" else workbook_records(content)
         headers, blocks = next(records, []), []
-        while rows := list(islice(records, _BLOCK_ROWS)):
+        fitted = (cells[: len(headers)] + [""] * (len(headers) - len(cells)) for cells in records)
+        while rows := list(islice(fitted, _BLOCK_ROWS)):
             blocks.append(block(None, headers, len(blocks) * _BLOCK_ROWS, rows))
         return blocks or [block(None, headers)]
     except MemoryError:

@@ -62,10 +62,8 @@ class Documents:
 
     def records(self) -> DataFrame:
         """Every data row as untouched text, with one cell per header."""
-        padded = "concat(cells, array_repeat('', size(headers) - size(cells)))"
-        return self.blocks.selectExpr("*", "posexplode(rows) AS (offset, cells)").selectExpr(
-            "file_id", "first_row_no + offset AS row_no", "headers", f"slice({padded}, 1, size(headers)) AS cells"
-        )
+        rows = self.blocks.selectExpr("*", "posexplode(rows) AS (offset, cells)")
+        return rows.selectExpr("file_id", "first_row_no + offset AS row_no", "headers", "cells")
 
     def columns(self, fields: Fields = FIELDS) -> DataFrame:
         """Every header with the field that it names. Of several for one field, the rightmost is used."""
@@ -91,10 +89,7 @@ class Documents:
         rows = placed.selectExpr("file_id", "first_row_no", "at", "posexplode(rows) AS (offset, cells)").selectExpr(
             "file_id",
             "first_row_no + offset AS row_no",
-            *(
-                f"if(at[{index}] IS NULL, NULL, coalesce(get(cells, at[{index}]), '')) AS {field.name}"
-                for index, field in enumerate(fields)
-            ),
+            *(f"get(cells, get(at, {index})) AS {field.name}" for index, field in enumerate(fields)),
         )
         return Feed(self.with_names(files), rows, scanned_rows=rows)
 

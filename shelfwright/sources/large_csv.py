@@ -99,7 +99,8 @@ def _whole_records(chunks: DataFrame) -> DataFrame:
 def _as_blocks(segments: DataFrame) -> DataFrame:
     """Number the rows across segments, and give each segment its file's header."""
     before = "OVER (PARTITION BY file_id ORDER BY segment_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    offsets = segments.selectExpr("file_id", "segment_no", f"coalesce(sum(n_records) {before}, 0) AS n_before")
+    offsets = segments.selectExpr("*", f"coalesce(sum(n_records) {before}, 0) AS n_before")
+    with_rows = offsets.where("n_records > if(n_before = 0, 1, 0)").selectExpr("file_id", "segment_no", "n_before")
     files = aggregate(
         segments,
         ["file_id"],
@@ -107,18 +108,19 @@ def _as_blocks(segments: DataFrame) -> DataFrame:
         headers="min_by(first_record, if(n_records > 0, segment_no, NULL))",
         has_rows="bool_and(n_records IS NOT NULL) AND sum(n_records) > 1",
     )
-    places = materialize(lookup(offsets, files.where("has_rows"), "file_id", "inner"))
+    places = materialize(lookup(with_rows, files.where("has_rows"), "file_id", "inner"))
+    fitted = "slice(concat(cells, array_repeat('', size(headers) - size(cells))), 1, size(headers))"
     filled = segments.join(places, ["file_id", "segment_no"]).selectExpr(
         "file_id",
         "problem",
         "headers",
         "greatest(n_before - 1, 0) AS first_row_no",
-        "if(n_before = 0, slice(records, 2, n_records), records) AS rows",
+        f"transform(if(n_before = 0, slice(records, 2, n_records), records), cells -> {fitted}) AS rows",
     )
     unfilled = files.where("NOT has_rows").selectExpr(
         "file_id", "problem", "if(problem IS NULL, coalesce(headers, array()), array())", "0", "array()"
     )
-    return filled.where("size(rows) > 0").union(unfilled)
+    return filled.union(unfilled)
 
 
 def _scan_quoting(chunks: pa.Array) -> pa.Array:

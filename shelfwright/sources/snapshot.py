@@ -6,6 +6,7 @@ ever overwritten or deleted.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
@@ -19,6 +20,8 @@ from shelfwright.schemas import SCHEMAS
 from shelfwright.sources.filesystem import Location
 from shelfwright.sources.workspace import in_parallel, new_folder, schema_text, shared_folder, write_parquet
 
+_log = logging.getLogger(__name__)
+
 # Readers apply upserts on the fly, so a table is rewritten once it has collected this many.
 MAX_PENDING_UPSERTS = 8
 
@@ -69,7 +72,10 @@ class Snapshot:
         Changes go to ``output_dir``, which may be ``data_dir`` itself. Without one they go to a new folder
         below ``spark.checkpoint.dir``.
         """
-        source = Location(spark, str(data_dir)).qualified()
+        location = Location(spark, str(data_dir))
+        source = location.qualified()
+        if not location.exists():
+            raise FileNotFoundError(f"there is no catalog at {source}; a new one starts as an empty folder")
         version = _latest_version(spark, source)
         if output_dir is None:
             target, target_version = new_folder(shared_folder(spark), "output"), 0
@@ -120,6 +126,7 @@ class Snapshot:
         draft = Location(self.spark, new_folder(f"{self.output_dir}/_commits", "draft"))
         draft.create_text(json.dumps(manifest, indent=1))
         draft.move_to(_manifest_path(self.output_dir, published.version))
+        _log.info("published version %d in %s", published.version, self.output_dir)
         return published
 
     def publish(self, **changes: DataFrame | Append | Upsert) -> Self:

@@ -41,8 +41,13 @@ def new_folder(parent: str, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared one. It is removed when the application ends."""
+    return _own_folder(spark, shared_folder(spark))
+
+
 @functools.cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
+def _own_folder(spark: SparkSession, parent: str) -> str:
     folder = new_folder(parent, "scratch")
     Location(spark, folder).create_temporary_folder()
     return folder
@@ -65,7 +70,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, bulky: bool
     if a single row may run to megabytes.
     """
     spark = spark or rows.sparkSession
-    path = new_folder(_scratch_folder(spark, shared_folder(spark)), "table")
+    path = new_folder(scratch_folder(spark), "table")
     write_parquet(rows, path, _BULKY_PARQUET_OPTIONS if bulky else _PARQUET_OPTIONS)
     return spark.read.schema(rows.schema).parquet(path)
 

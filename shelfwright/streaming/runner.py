@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shelfwright.operators.relational import empty_table
 from shelfwright.schemas import SCHEMAS
 from shelfwright.sources.catalog import Catalog
+from shelfwright.sources.filesystem import Location
 from shelfwright.sources.workspace import materialize, schema_text
 
 
@@ -37,6 +38,8 @@ def drain(
     checkpoint = f"{catalog.output_dir}/_streams/{name}"
     if checkpoint not in catalog.notes:
         catalog = catalog.without(*own_tables)
+    elif not Location(catalog.spark, checkpoint).exists():
+        raise FileNotFoundError(f"the checkpoint {checkpoint} is gone; start the stream in a new output folder")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal catalog

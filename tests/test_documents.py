@@ -321,6 +321,13 @@ def test_a_folder_reaches_the_catalog_through_the_inbox(spark, tmp_path):
     products = catalog["products"]
     assert rows_of(products, "name", "list_price", "active") == [("Flask", 10, True), ("Hand-made", None, True)]
 
+    documents.inbox_dismiss(spark, data_dir, "3,4", data_dir)
+    imports.import_resume(spark, data_dir, data_dir)
+    catalog = Catalog.open(spark, data_dir)
+    assert rows_of(catalog["products"], "name", "active") == [("Flask", True), ("Hand-made", False)]
+    assert rows_of(catalog["product_variants"], "default_code", "active") == [("P11", True)]
+    assert catalog.files_in("inbox").isEmpty()
+
 
 def test_large_csv_files_read_in_splits_equal_whole_ones(spark, tmp_path):
     rng = random.Random(5)

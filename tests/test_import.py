@@ -72,7 +72,9 @@ def test_replay_matches_importing_each_run_in_turn(spark, data_dirs, tmp_path):
         run = {file["file_id"] for file in tables["feed_files"] if file["run_date"] == run_date}
         model.import_rows([row for row in tables["feed_rows"] if row["file_id"] in run])
         model.sweep(run, "archive")
-    assert_matches_model(Catalog.open(spark, tmp_path), model, {})
+    published = Catalog.open(spark, tmp_path)
+    assert_matches_model(published, model, {})
+    assert all(str(tmp_path) in folder for name in published.tables for folder in published.folders(name))
 
     expected = []
     for variant in model.tables["product_variants"]:

@@ -22,6 +22,11 @@ def test_tables_appear_together_at_the_commit(spark, tmp_path):
     assert "a" not in Snapshot.open(spark, data_dir)
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_catalog(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Snapshot.open(spark, tmp_path / "missing")
+
+
 def test_the_later_of_two_concurrent_jobs_is_refused(spark, tmp_path):
     first, second = (Snapshot.open(spark, tmp_path, tmp_path) for _ in range(2))
     first.publish(stock=stock(spark, x=1))

@@ -78,3 +78,10 @@ def test_a_stream_follows_files_that_are_received_into_the_inbox(spark, tmp_path
         documents.inbox_receive(spark, data_dir, str(tmp_path / code), data_dir)
         report = streams.inbox_stream_import(spark, data_dir, tmp_path / "out")
     assert rows_of(report, "product_code", "active") == [("P1", True), ("P2", True)]
+
+
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, data_dirs, tmp_path):
+    catalog = Catalog.open(spark, data_dirs["messy"], tmp_path)
+    catalog.commit(**{f"{catalog.output_dir}/_streams/price_changes": 7})
+    with pytest.raises(FileNotFoundError):
+        streams.stream_price_changes(spark, data_dirs["messy"], tmp_path)
