@@ -71,7 +71,7 @@ def feed_folder_scan(
 def inbox_receive(
     spark: SparkSession, data_dir: str, folder: str, output_dir: str | None = None, run_date: str | None = None
 ) -> DataFrame:
-    """Put a folder's files into the inbox as the run of ``run_date`` (YYYY-MM-DD), today by default."""
+    """Put a folder's new files into the inbox as the run of ``run_date`` (YYYY-MM-DD), today by default."""
     day = datetime.date.fromisoformat(run_date) if run_date else datetime.date.today()
     received = receive_files(Catalog.open(spark, data_dir, output_dir), folder, day)
     return received.written["feed_files"].selectExpr("file_id", "file_name", "run_date", "_problem AS problem")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.learning.labels import predict_labels, train_label_model, with_label
 from shelfwright.learning.prices import estimate_prices
+from shelfwright.operators.relational import spread
 from shelfwright.sources.catalog import Catalog
 
 
@@ -26,6 +27,6 @@ def list_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _learn_and_predict(catalog: Catalog, label: str, model_table: str) -> DataFrame:
-    products = with_label(catalog["products"], label)
+    products = with_label(spread(catalog["products"], ["product_id"]), label)
     trained = catalog.publish(**{model_table: train_label_model(products.where("role = 'training'"))})
     return predict_labels(products.where("role <> 'training'"), trained[model_table])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwright.fields import CODE, FIELDS, Field, Fields
 from shelfwright.functions.basics import is_blank
 from shelfwright.functions.cells import CellType
-from shelfwright.operators.relational import lookup
+from shelfwright.operators.relational import lookup, spread
 
 ROW_KEY = ("file_id", "row_no")
 
@@ -37,7 +37,7 @@ class Feed:
     def select(cls, files: DataFrame, all_rows: DataFrame) -> Self:
         """The given stored files, with their share of ``all_rows``."""
         # File ids rise over time, so this bound lets the scan skip the row groups of all earlier runs.
-        scanned = all_rows.where(F.expr("file_id") >= files.selectExpr("min(file_id)").scalar())
+        scanned = spread(all_rows, ROW_KEY, F.expr("file_id") >= files.selectExpr("min(file_id)").scalar())
         cursors = files.selectExpr("file_id", "file_name", "batches_done", "CAST(NULL AS string) AS problem")
         return cls(cursors, lookup(scanned, cursors, "file_id", "left_semi"), scanned)
 

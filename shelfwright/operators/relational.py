@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_AMPLE_SPLITS_PER_CORE = 8
+
 
 def assign(rows: DataFrame, /, **values: str | Column) -> DataFrame:
     """Add or replace columns, given as SQL or as ``Column``. All of them see the row as it was."""
@@ -52,14 +54,17 @@ def _pick(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return picked.selectExpr(*keys, "_row.*")
 
 
-def spread(scan: DataFrame, keys: Sequence[str], share_used: float = 1) -> DataFrame:
-    """Repartition a plain file scan if the share of it that is used would leave over half the cores idle.
+def spread(scan: DataFrame, keys: Sequence[str], wanted: str | Column = "true") -> DataFrame:
+    """The ``wanted`` rows of a file scan, repartitioned if they lie in too few splits to use half the cores.
 
-    This pays before costly per-row work. A large table has splits enough and is not shuffled.
+    This pays before costly per-row work. A large table has splits enough, and is neither probed nor shuffled.
     """
+    rows = scan.where(wanted)
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy_cores = scan.selectExpr(*keys).rdd.getNumPartitions() * share_used
-    return scan.repartition(cores, *keys) if 2 * busy_cores < cores else scan
+    n_splits = scan.selectExpr(*keys).rdd.getNumPartitions()
+    if cores / 2 <= n_splits < cores * _AMPLE_SPLITS_PER_CORE:
+        n_splits = rows.selectExpr("spark_partition_id()").distinct().count()
+    return rows.repartition(cores, *keys) if n_splits < cores / 2 else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

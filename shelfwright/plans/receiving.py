@@ -9,23 +9,22 @@ from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.folders import list_folder
 from shelfwright.sources.snapshot import Append
+from shelfwright.sources.workspace import materialize
 
 
 def receive_files(catalog: Catalog, folder: str, run_date: datetime.date) -> Catalog:
-    """Add every file of a folder to the inbox, with its rows.
+    """Add a folder's new files to the inbox, with their rows.
 
-    A file that cannot be read is added too, without rows. It then fails the import, which keeps the sweep
-    from retiring the products that it should have listed.
+    A file is new unless the catalog has one with its name and modification time, so a drop folder can be
+    polled. A file that cannot be read is added too, without rows. It then fails the import, which keeps the
+    sweep from retiring the products that it should have listed.
     """
-    files = list_folder(catalog.spark, folder, catalog.last_ids("file_id")["file_id"])
+    listed = list_folder(catalog.spark, folder, catalog.last_ids("file_id")["file_id"])
+    known = catalog.get("feed_files").selectExpr("file_name", "uploaded_at").distinct()
+    files = materialize(listed.join(known, ["file_name", "uploaded_at"], "left_anti"))
     feed = Documents.from_folder(files, folder).feed()
     received = assign(
-        files,
-        folder="'inbox'",
-        run_date=F.lit(run_date),
-        uploaded_at="current_timestamp()",
-        batches_done="0L",
-        content="CAST(NULL AS binary)",
+        files, folder="'inbox'", run_date=F.lit(run_date), batches_done="0L", content="CAST(NULL AS binary)"
     )
     described = received.join(feed.files.selectExpr("file_id", "problem AS _problem"), "file_id")
     return catalog.publish(feed_files=Append(described), feed_rows=Append(feed.rows))

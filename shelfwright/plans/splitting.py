@@ -80,14 +80,14 @@ def split_uploads(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_RO
         "first_row_no",
         f"least(n_rows, first_row_no + {piece_rows}) - 1 AS last_row_no",
     )
-    records = lookup(documents.records(), pieces.where("piece_no = 1").selectExpr("file_id"), "file_id", "left_semi")
+    records = _in_pieces(documents.records(), "row_no", piece_rows).join(pieces, ["file_id", "piece_no"])
     folder = catalog.new_table_folder("pieces")
     staged, _ = in_parallel(
         catalog.spark,
         lambda: catalog.write(piece_manifest=_manifest(pieces, folder), unreadable_files=documents.unreadable()),
-        lambda: write_pieces(_in_pieces(records, "row_no", piece_rows), folder),
+        lambda: write_pieces(records, folder),
     )
-    with_bytes = staged["piece_manifest"].join(read_pieces(catalog.spark, folder), ["file_id", "piece_no"])
+    with_bytes = staged["piece_manifest"].join(read_pieces(catalog.spark, folder), "piece_file_id")
     return staged.publish(feed_files=_replace_originals(files, with_bytes))
 
 
@@ -103,7 +103,7 @@ def _manifest(pieces: DataFrame, folder: str) -> DataFrame:
     return assign(
         pieces,
         piece_name=piece_name("file_name", "piece_no"),
-        path=f"format_string('%s/file_id=%d/piece_no=%d', {literal(folder)}, file_id, piece_no)",
+        path=f"format_string('%s/piece_file_id=%d', {literal(folder)}, piece_file_id)",
     ).drop("file_name")
 
 

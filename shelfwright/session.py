@@ -30,6 +30,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen["spark.sql.files.openCostInBytes"] = "1m"
         # Every sort and broadcast takes at least one memory page, and a large heap makes these 64 MB.
         chosen["spark.buffer.pageSize"] = "2m"
+        # With isolation, compiling generated code looks up every class through a remote call.
+        chosen["spark.sql.artifact.isolation.enabled"] = "false"
     else:
         chosen["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_STATE_STORE
     chosen.update(settings or {})

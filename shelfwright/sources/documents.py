@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shelfwright.fields import CODE, FIELDS, Fields
 from shelfwright.functions.sheets import field_named_by
 from shelfwright.operators.feeds import Feed, is_good_row
-from shelfwright.operators.relational import aggregate, lookup
+from shelfwright.operators.relational import aggregate, lookup, spread
 from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.folders import decode_folder
 from shelfwright.sources.large_csv import chunk_contents, decode_chunks
@@ -34,7 +34,7 @@ class Documents:
     def from_bytes(cls, files: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
         """Decode rows of (``file_id``, ``file_name``, ``mimetype``, ``content``)."""
         names = files.selectExpr("file_id", "file_name")
-        blocks = materialize(decode_files(files, large_csv_bytes), bulky=True)
+        blocks = materialize(decode_files(spread(files, ["file_id"]), large_csv_bytes), bulky=True)
         postponed = blocks.where("problem = 'too_large'")
         if postponed.isEmpty():
             return cls(blocks, names)

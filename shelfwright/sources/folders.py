@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.functions.basics import bigint
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
 from shelfwright.operators.relational import lookup
 from shelfwright.sources.decoding import decode_files
@@ -20,26 +21,32 @@ _SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_na
 
 
 def list_folder(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame:
-    """The folder's files, empty ones included, as (``file_id``, ``file_name``, ``mimetype``).
+    """The folder's files as (``file_id``, ``file_name``, ``mimetype``, ``uploaded_at``).
 
     Ids follow the natural order of the names, so that piece 2 of a split file comes before piece 10. Like any
-    Spark source, this passes over names that start with a dot or an underscore.
+    Spark source, this passes over names that start with a dot or an underscore. Empty files are listed, but a
+    scan does not report their time, so it is given as the epoch.
     """
-    paths = spark.read.format("binaryFile").load(folder).inputFiles()
-    names = sorted((unquote(path.rpartition("/")[2]) for path in paths), key=_natural_order)
+    scan = spark.read.format("binaryFile").load(folder)
+    names = sorted((unquote(path.rpartition("/")[2]) for path in scan.inputFiles()), key=_natural_order)
     ids = pa.array(range(last_id + 1, last_id + 1 + len(names)), pa.int64())
     listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": pa.array(names, pa.string())}))
-    return materialize(listing.selectExpr("*", f"{_MIMETYPE} AS mimetype"))
+    timed = listing.join(scan.selectExpr(_SCANNED_NAME, "modificationTime"), "file_name", "left")
+    uploaded_at = "coalesce(modificationTime, timestamp_seconds(0)) AS uploaded_at"
+    return materialize(timed.selectExpr("file_id", "file_name", f"{_MIMETYPE} AS mimetype", uploaded_at))
 
 
 def decode_folder(files: DataFrame, folder: str, large_csv_bytes: int) -> DataFrame:
     """Decode the listed ``files`` of a folder into blocks. Large CSV files are read in splits.
 
-    The conditions are on ``_metadata``, so Spark applies them to its listing and opens no other files.
+    The conditions are on ``_metadata``, so Spark applies them to its listing and never opens files that are
+    older than these or of another type.
     """
     spark = files.sparkSession
     is_csv, is_large = "_metadata.file_name ILIKE '%.csv'", f"_metadata.file_size > {large_csv_bytes}"
-    stored = spark.read.format("binaryFile").load(folder)
+    oldest = files.selectExpr("min(nullif(unix_micros(uploaded_at), 0))").first()[0]
+    is_recent = f"_metadata.file_modification_time >= timestamp_micros({bigint(oldest)})"
+    stored = spark.read.format("binaryFile").load(folder).where(is_recent)
     large = files.join(stored.where(f"{is_csv} AND {is_large}").selectExpr(_SCANNED_NAME), "file_name")
     whole = stored.where(f"({is_csv} AND NOT {is_large}) OR _metadata.file_name ILIKE '%.xlsx'")
     contents = whole.selectExpr(_SCANNED_NAME, "content")
@@ -47,7 +54,7 @@ def decode_folder(files: DataFrame, folder: str, large_csv_bytes: int) -> DataFr
     blocks = decode_files(others.selectExpr("file_id", "mimetype", "coalesce(content, X'') AS content"))
     if large.isEmpty():
         return blocks
-    lines = spark.read.text(folder, lineSep="\n").where(f"{is_csv} AND {is_large}")
+    lines = spark.read.text(folder, lineSep="\n").where(f"{is_recent} AND {is_csv} AND {is_large}")
     chunks = chunk_lines(lines.selectExpr(_SCANNED_NAME, "_metadata.file_block_start", "binary(value) AS line"))
     return blocks.union(decode_chunks(lookup(chunks, files, "file_name", "inner")))
 

@@ -1,4 +1,4 @@
-"""CSV pieces of vendor files: one file per piece, in the folder ``file_id=<id>/piece_no=<n>``.
+"""CSV pieces of vendor files. Each has a file id of its own, and lies in the folder ``piece_file_id=<id>``.
 
 Paths hold only numbers, so pieces with equal or unusual names cannot clash.
 """
@@ -8,25 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.functions.sheets import csv_line
 from shelfwright.operators.relational import empty_table
 
-_PIECE_KEY = ("file_id", "piece_no")
-
 
 def write_pieces(records: DataFrame, folder: str) -> None:
-    """Write rows of (``file_id``, ``piece_no``, ``row_in_piece``, ``headers``, ``cells``) to a new folder.
+    """Write rows of (``piece_file_id``, ``row_in_piece``, ``headers``, ``cells``) to a new folder.
 
     Files differ in their columns, which Spark's CSV writer cannot do in one job, so lines are built as text.
     """
     header = f"if(row_in_piece = 0, {csv_line('headers')}, NULL)"
-    lines = records.selectExpr(*_PIECE_KEY, "row_in_piece", f"concat_ws('\\n', {header}, {csv_line('cells')}) AS line")
+    line = rf"concat_ws('\n', {header}, {csv_line('cells')})"
+    lines = records.selectExpr("piece_file_id", "row_in_piece", f"{line} AS line")
     # Creating a file takes time however small it is, so adaptive execution must not merge these tasks.
     n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = lines.repartition(n_tasks, *_PIECE_KEY).sortWithinPartitions(*_PIECE_KEY, "row_in_piece")
-    in_order.drop("row_in_piece").write.partitionBy(*_PIECE_KEY).text(folder)
+    in_order = lines.repartition(n_tasks, "piece_file_id").sortWithinPartitions("piece_file_id", "row_in_piece")
+    in_order.drop("row_in_piece").write.partitionBy("piece_file_id").text(folder)
 
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The written pieces as (``file_id``, ``piece_no``, ``content``)."""
+    """The written pieces as (``piece_file_id``, ``content``)."""
     files = spark.read.format("binaryFile").load(folder)
-    if "piece_no" not in files.columns:
-        return empty_table(spark, "file_id bigint, piece_no bigint, content binary")
-    return files.selectExpr(*(f"bigint({key}) AS {key}" for key in _PIECE_KEY), "content")
+    if "piece_file_id" not in files.columns:
+        return empty_table(spark, "piece_file_id bigint, content binary")
+    return files.selectExpr("bigint(piece_file_id) AS piece_file_id", "content")

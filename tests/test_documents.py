@@ -280,7 +280,7 @@ def test_feed_split_writes_ordered_pieces_that_replace_their_files(spark, tmp_pa
     ]
     catalog = Catalog.open(spark, data_dir)
     pieces = []
-    for (path,) in rows_of(catalog["piece_manifest"], "path"):
+    for _, path in sorted(rows_of(catalog["piece_manifest"], "piece_file_id", "path")):
         (part,) = Path(path.removeprefix("file:")).glob("part-*")
         with part.open(encoding="utf-8", newline="") as text:
             pieces.append(list(csv.reader(text)))
@@ -312,6 +312,7 @@ def test_a_folder_reaches_the_catalog_through_the_inbox(spark, tmp_path):
         (3, "empty.csv", "no_rows"),
         (4, "notes.txt", "unsupported_type"),
     ]
+    assert documents.inbox_receive(spark, data_dir, str(folder), data_dir).isEmpty()
     verdicts = documents.upload_validation(spark, data_dir, str(folder)).where("verdict <> 'ok'")
     assert rows_of(verdicts, "file_name", "verdict") == [("empty.csv", "no_rows"), ("notes.txt", "unsupported_type")]
 

@@ -7,7 +7,7 @@ import pytest
 from shelfwright.jobs import search
 from shelfwright.operators.components import connected_components
 from shelfwright.operators.numbering import with_new_ids, with_positions
-from shelfwright.operators.relational import aggregate, lookup
+from shelfwright.operators.relational import aggregate, lookup, spread
 from shelfwright.operators.search import find_products
 from shelfwright.sources.catalog import Catalog
 from tests.builders import add_rows, frame, rows_of, vendor_file, write_tables
@@ -37,6 +37,13 @@ def test_lookup_splits_a_frequent_key_between_two_aggregations(cluster):
     assert "skew=true" in final_plan(aggregate(joined, ["key"], n_later="count_if(value > first)"))
 
 
+def test_only_rows_that_lie_in_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scan = spark.range(0, 100 * cores, 1, cores)
+    assert "Exchange" not in final_plan(spread(scan, ["id"]))
+    assert ("Exchange" in final_plan(spread(scan, ["id"], "id < 100"))) == (cores > 2)
+
+
 def test_positions_are_dense_across_partitions(cluster):
     rows = cluster.range(3000).selectExpr("if(id % 3 = 0, NULL, string(id % 7)) AS code", "id")
     ranked = sorted(rows_of(with_positions(rows, "code", "id"), "position", "coalesce(code, '')", "id"))

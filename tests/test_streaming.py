@@ -72,10 +72,12 @@ def test_a_url_is_fetched_once_across_restarts(spark, tmp_path):
 
 def test_a_stream_follows_files_that_are_received_into_the_inbox(spark, tmp_path):
     data_dir = write_tables(tmp_path / "catalog")
+    folder = tmp_path / "drop"
+    folder.mkdir()
     for code in ("P1", "P2"):
-        (tmp_path / code).mkdir()
-        (tmp_path / code / "list.csv").write_bytes(csv_bytes([["CATNO", "name"], [code, "Flask"]]))
-        documents.inbox_receive(spark, data_dir, str(tmp_path / code), data_dir)
+        (folder / f"{code}.csv").write_bytes(csv_bytes([["CATNO", "name"], [code, "Flask"]]))
+        received = documents.inbox_receive(spark, data_dir, str(folder), data_dir)
+        assert rows_of(received, "file_name") == [(f"{code}.csv",)]
         report = streams.inbox_stream_import(spark, data_dir, tmp_path / "out")
     assert rows_of(report, "product_code", "active") == [("P1", True), ("P2", True)]
 
