@@ -1,46 +1,34 @@
 """The command line: ``python -m shelfwright JOB DATA_DIR [options]``."""
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfwright.jobs import (
-    documents,
-    feeds,
-    history,
-    images,
-    imports,
-    models,
-    prices,
-    products,
-    retirement,
-    search,
-    shop,
-    streams,
-    variants,
-)
+from shelfwright import jobs
 from shelfwright.session import build_session
 
-_AREAS = (
-    imports, documents, feeds, products, variants, prices, retirement, history, images, shop, search, streams, models
-)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for area in _AREAS
-    for name, job in vars(area).items()
-    if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
-}
+def _public_jobs() -> Iterator[Callable[..., DataFrame]]:
+    for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
+        if not found.name.endswith("_sql"):
+            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            yield from (job for name, job in functions if job.__module__ == found.name and not name.startswith("_"))
+
+
+JOBS = {job.__name__: job for job in _public_jobs()}
 
 _PARAMETER_HELP = {
     "data_dir": "the catalog to read",
     "output_dir": "where to publish changes; give data_dir to update in place (default: a new folder)",
     "folder": "a folder of CSV and XLSX files",
     "run_date": "YYYY-MM-DD (default: today)",
+    "table": "the name of a table, such as products or import_ledger",
     "file_ids": "ids separated by commas",
     "stale_policy": "archive, flag or none (default: %(default)s)",
     "files_per_batch": "Parquet files per micro-batch (default: all that have arrived)",

@@ -3,6 +3,7 @@
 import pytest
 
 from shelfwright.cli import JOBS, main
+from shelfwright.sources.catalog import Catalog
 from tests.builders import rows_of, write_tables
 
 
@@ -17,3 +18,14 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert JOBS.keys() <= set(capsys.readouterr().out.split())
+
+
+def test_a_compacted_table_shows_the_same_rows(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, products=[{"product_id": 1, "name": "Flask", "file_id": 1}])
+    main(["dropship_route", data_dir, "--output-dir", data_dir])
+    main(["table_compact", data_dir, "products", "--output-dir", data_dir])
+    assert not Catalog.open(spark, data_dir).tables["products"].upserts
+    capsys.readouterr()
+    main(["table_show", data_dir, "products"])
+    (line,) = (line for line in capsys.readouterr().out.splitlines() if "Flask" in line)
+    assert "[dropship]" in line
