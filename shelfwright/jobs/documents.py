@@ -14,7 +14,6 @@ from shelfwright.functions.cells import DECIMAL
 from shelfwright.functions.sheets import FILE_FORMAT
 from shelfwright.operators.ledger import withdraw_files
 from shelfwright.operators.products import ProductRules
-from shelfwright.operators.relational import assign, lookup
 from shelfwright.plans.catalog_import import ImportOptions, run_import
 from shelfwright.plans.product_import import import_products
 from shelfwright.plans.receiving import receive_files
@@ -23,6 +22,7 @@ from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.folders import list_folder
 from shelfwright.sources.snapshot import Upsert
+from shelfwright.toolkit.relational import assign, lookup
 
 SHIPPING_FIELDS = (Field("hazard_class", "HAZARD CLASS"), Field("weight", "WEIGHT", DECIMAL))
 

@@ -7,10 +7,10 @@ from shelfwright.operators.feeds import good_rows, quarantined_rows, rejected_ce
 from shelfwright.operators.history import entries_by_run, rows_by_run
 from shelfwright.operators.ledger import BATCH_ROWS, batch_tallies, file_ledger, run_verdicts
 from shelfwright.operators.quality import column_profiles, price_quantiles, vendor_scores
-from shelfwright.operators.relational import assign, lookup
 from shelfwright.plans.splitting import PIECE_ROWS, split_staged_files
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Upsert
+from shelfwright.toolkit.relational import assign, lookup
 
 
 def feed_row_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,13 +18,13 @@ from shelfwright.operators.images import (
     requested_products,
     urls_in_use,
 )
-from shelfwright.operators.relational import aggregate
 from shelfwright.plans.image_import import download_images, drain_queue
 from shelfwright.plans.product_import import import_products
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
 from shelfwright.sources.image_web import WebSource
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate
+from shelfwright.toolkit.workspace import materialize
 
 
 def image_import(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.basics import flags
-from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.operators.suppliers import describe_prices
 from shelfwright.operators.variants import count_variants
 from shelfwright.plans.catalog_import import ImportOptions, run_import
 from shelfwright.plans.replay import first_load
 from shelfwright.sources.catalog import Catalog
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 # Reports name a record by the id that it had before the import, so new records have none.
 _KNOWN_PRODUCT_ID = "if(_outcome = 'new', NULL, product_id) AS product_id"

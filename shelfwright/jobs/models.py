@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.learning.labels import predict_labels, train_label_model, with_label
 from shelfwright.learning.prices import estimate_prices
-from shelfwright.operators.relational import spread
 from shelfwright.sources.catalog import Catalog
+from shelfwright.toolkit.relational import spread
 
 
 def shop_category_suggest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.fields import code_and
 from shelfwright.operators.entries import form_entries
 from shelfwright.operators.pricing import effective_prices, margins_by_vendor, set_list_prices, sync_shown_prices
-from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.operators.suppliers import cheapest_sources, describe_prices, missing_vendors, with_sourcing
 from shelfwright.plans.supplier_refresh import refresh_supplier_prices
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append
+from shelfwright.toolkit.relational import aggregate, lookup
 
 # Products without a file were made by hand, and keep the prices that staff gave them.
 _IS_IMPORTED = "file_id IS NOT NULL"

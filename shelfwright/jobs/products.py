@@ -21,11 +21,11 @@ from shelfwright.operators.products import (
     split_rejected,
     update_products,
 )
-from shelfwright.operators.relational import aggregate
 from shelfwright.operators.same_goods import group_same_goods
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append, Upsert
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate
+from shelfwright.toolkit.workspace import materialize
 
 _FIELD_NAMES = [field.name for field in FIELDS]
 

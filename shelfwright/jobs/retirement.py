@@ -7,7 +7,7 @@ from shelfwright.operators.entries import form_entries
 from shelfwright.operators.storefront import wishlist_effects
 from shelfwright.operators.sweep import compare_policies, flagged_products, retirement_by_vendor, sweep
 from shelfwright.sources.catalog import Catalog
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.workspace import materialize
 
 
 def stale_sweep(

@@ -7,7 +7,7 @@ from shelfwright.operators.categories import category_ancestors, count_facets, p
 from shelfwright.operators.phrases import count_hits
 from shelfwright.operators.search import PAGE_SIZE, answer_searches, distinct_searches, first_pages
 from shelfwright.sources.catalog import Catalog
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.workspace import materialize
 
 
 def shop_search(spark: SparkSession, data_dir: str) -> DataFrame:

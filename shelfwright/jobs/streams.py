@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.basics import flags
 from shelfwright.operators.images import ImageSource
-from shelfwright.operators.relational import aggregate
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
 from shelfwright.streaming.feeds import track_arriving_quotes, validate_arriving_rows
 from shelfwright.streaming.imports import import_arriving_files, import_arriving_rows
 from shelfwright.streaming.requests import count_hidden_carts, fetch_requested_images
 from shelfwright.streaming.runner import arriving
+from shelfwright.toolkit.relational import aggregate
 
 
 def inbox_stream_import(

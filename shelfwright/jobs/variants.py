@@ -7,13 +7,13 @@ from shelfwright.functions.basics import flags
 from shelfwright.operators.costs import upsert_costs
 from shelfwright.operators.entries import form_entries
 from shelfwright.operators.options import LINE_KEY, OPTION_KEY, extend_sizes, missing_options, upsert_lines
-from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.operators.slots import colliding_slots, distinct_slots, winning_slots
 from shelfwright.operators.variants import IS_REFRESHED, combination_keys
 from shelfwright.plans.variant_refresh import refresh_variants
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append
-from shelfwright.sources.workspace import in_parallel
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import in_parallel
 
 # Reports name a variant by the id that it had before the job, so new variants have none.
 _KNOWN_VARIANT_ID = "if(_action = 'inserted', NULL, variant_id) AS variant_id"

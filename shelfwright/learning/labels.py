@@ -8,8 +8,8 @@ unlike a dense weight matrix it stays distributed with tens of thousands of labe
 from pyspark.sql import DataFrame
 
 from shelfwright.learning.features import DESCRIBING_TEXTS, IS_HELD_OUT, words_and_pairs
-from shelfwright.operators.relational import aggregate, lookup
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import materialize
 
 # Smaller shares are noise and get no weight. This also leaves a feature with at most 20 labels.
 _MIN_SHARE = 0.05

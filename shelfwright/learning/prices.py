@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfwright.functions.slots import slot_exists
 from shelfwright.learning.features import DESCRIBING_TEXTS, IS_HELD_OUT, tagged_values, words
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.workspace import materialize
 
 # A price is suspect when it is off by more than this factor, as after a slipped decimal point.
 SUSPECT_FACTOR = 10

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from shelfwright.functions.shop import IS_SALEABLE
 from shelfwright.operators.options import OPTION_KEY
 from shelfwright.operators.quality import approx_distinct
-from shelfwright.operators.relational import aggregate, lookup
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import materialize
 
 # Paths grow sixteenfold between two checks for completion, so most trees need only one.
 _DOUBLINGS_PER_PASS = 4

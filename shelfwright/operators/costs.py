@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import bigint, flag
-from shelfwright.operators.numbering import with_new_ids
-from shelfwright.operators.relational import aggregate, assign, lookup
+from shelfwright.toolkit.numbering import with_new_ids
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 
 def with_costs(variants: DataFrame, costs: DataFrame, company_id: int | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfwright.fields import FIELDS, Fields, value_names
 from shelfwright.operators.feeds import good_rows
-from shelfwright.operators.relational import aggregate
+from shelfwright.toolkit.relational import aggregate
 
 
 def form_entries(rows: DataFrame, fields: Fields = FIELDS, per: Sequence[str] = (), **measures: str) -> DataFrame:

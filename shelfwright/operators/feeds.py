@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwright.fields import CODE, FIELDS, Field, Fields
 from shelfwright.functions.basics import is_blank
 from shelfwright.functions.cells import CellType
-from shelfwright.operators.relational import lookup, spread
+from shelfwright.toolkit.relational import lookup, spread
 
 ROW_KEY = ("file_id", "row_no")
 

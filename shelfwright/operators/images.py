@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import batch_of, bigint, flag, is_blank, literal
 from shelfwright.functions.urls import FETCH_ERROR, host_of, is_web_url
-from shelfwright.operators.numbering import with_positions
-from shelfwright.operators.relational import aggregate, assign, lookup
+from shelfwright.toolkit.numbering import with_positions
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 # Takes rows with distinct values of ``url``; returns them with ``http_status``, ``content_type`` and ``content``.
 ImageSource = Callable[[DataFrame], DataFrame]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfwright.fields import FIELDS, Fields
 from shelfwright.functions.basics import batch_of
 from shelfwright.operators.feeds import SHEET_ROW_OFFSET, Feed, is_good_row, rows_between
-from shelfwright.operators.relational import aggregate, assign, lookup
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 BATCH_ROWS = 1000
 

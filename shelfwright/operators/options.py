@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from shelfwright.functions.basics import flag
 from shelfwright.functions.shop import SIZE
 from shelfwright.functions.slots import SLOT_SIZES, any_slot
-from shelfwright.operators.numbering import with_new_ids
-from shelfwright.operators.relational import aggregate, assign, lookup
+from shelfwright.toolkit.numbering import with_new_ids
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 LINE_KEY = ["product_id", "attribute_name"]
 OPTION_KEY = [*LINE_KEY, "value_name"]

@@ -8,8 +8,8 @@ only those products are tested. Grams are cut from the vocabulary, which is far
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.phrases import phrase_occurs, phrase_pattern, required_grams, word_grams, words_of
-from shelfwright.operators.relational import aggregate, lookup
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import materialize
 
 SEARCHED_TEXTS = ("name", "description", "description_sale")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.fields import CODE, FIELDS, Fields, value_names
 from shelfwright.functions.basics import batch_of, flag, is_blank, literal
-from shelfwright.operators.numbering import with_new_ids
-from shelfwright.operators.relational import aggregate, assign, first_by, lookup
+from shelfwright.toolkit.numbering import with_new_ids
+from shelfwright.toolkit.relational import aggregate, assign, first_by, lookup
 
 # Over merged products: those whose variants, costs and prices must be derived again.
 IS_TOUCHED = "_outcome IN ('new', 'changed')"

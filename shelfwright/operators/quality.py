@@ -6,8 +6,8 @@ from shelfwright.fields import FIELDS, Fields, code_and
 from shelfwright.functions.basics import is_blank
 from shelfwright.functions.slots import any_slot
 from shelfwright.operators.feeds import clean_cells, good_rows, is_good_row
-from shelfwright.operators.relational import aggregate, assign
 from shelfwright.operators.slots import unpivot_slots
+from shelfwright.toolkit.relational import aggregate, assign
 
 # Quantiles are within 1/2000 of the true rank.
 _QUANTILE_ACCURACY = 2000

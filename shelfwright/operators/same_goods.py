@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shelfwright.operators.components import connected_components
-from shelfwright.operators.relational import aggregate, lookup
+from shelfwright.toolkit.components import connected_components
+from shelfwright.toolkit.relational import aggregate, lookup
 
 # '0' is what vendors type when they have no barcode. A barcode has no maker, so the two never coincide.
 _BARCODE = "if(upc_code NOT IN ('', '0'), struct('' AS maker, upc_code AS number), NULL)"

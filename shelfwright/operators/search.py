@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from shelfwright.functions.shop import IS_SALEABLE
 from shelfwright.operators.categories import category_ancestors, category_routes
 from shelfwright.operators.phrases import phrase_hits
-from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.schemas import OPTION_LINKS
-from shelfwright.sources.workspace import in_parallel, materialize
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import in_parallel, materialize
 
 PAGE_SIZE = 20
 

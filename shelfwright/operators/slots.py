@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfwright.fields import SLOT_NUMBERS
 from shelfwright.functions.slots import differs_from_earlier_slots, sku, slot_exists
-from shelfwright.operators.relational import aggregate, first_by, lookup
+from shelfwright.toolkit.relational import aggregate, first_by, lookup
 
 # Of the slots that share a SKU, the first in this order provides the variant.
 _PRECEDENCE = ("product_code", "product_id", "slot_no")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from shelfwright.functions.prices import effective_price, price_in_unit
 from shelfwright.functions.shop import CAN_BUY, IS_SALEABLE, IS_SAVE_REQUEST, SIZE
 from shelfwright.operators.options import selectable_options
-from shelfwright.operators.relational import aggregate, assign, last_by, lookup
 from shelfwright.operators.slots import winning_slots
+from shelfwright.toolkit.relational import aggregate, assign, last_by, lookup
 
 # Product details that a page shows only when they are not blank.
 DETAILS = ("mfr_name", "mfr_num", "vendor_name", "product_code")

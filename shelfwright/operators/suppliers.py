@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import bigint, flag, literal
-from shelfwright.operators.numbering import with_new_ids
-from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.operators.variants import count_variants
+from shelfwright.toolkit.numbering import with_new_ids
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 
 def missing_vendors(partners: DataFrame, products: DataFrame, last_id: int) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import flag, flags
 from shelfwright.operators.products import matchable_ids
-from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.operators.variants import count_variants
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 # What each policy makes of a stale record's flags, as SQL: (active, to_remove).
 POLICIES = {

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from shelfwright.functions.basics import flag
 from shelfwright.functions.shop import LINKED_SIZES, SIZE
 from shelfwright.functions.slots import SLOT_SKUS
-from shelfwright.operators.numbering import with_new_ids
 from shelfwright.operators.options import OPTION_KEY, variant_links
 from shelfwright.operators.products import IS_TOUCHED
-from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.operators.slots import winning_slots
+from shelfwright.toolkit.numbering import with_new_ids
+from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 # Over upserted variants: those that a slot has just updated or created.
 IS_REFRESHED = "_action <> 'kept'"

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.images import IS_PENDING, ImageSource, apply_fetches, fetch_images, urls_in_use
-from shelfwright.operators.relational import lookup
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append, Upsert
-from shelfwright.sources.workspace import in_parallel, materialize
+from shelfwright.toolkit.relational import lookup
+from shelfwright.toolkit.workspace import in_parallel, materialize
 
 
 def download_images(catalog: Catalog, products: DataFrame, source: ImageSource) -> Catalog:

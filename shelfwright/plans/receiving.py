@@ -4,12 +4,12 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from shelfwright.operators.relational import assign
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.folders import list_folder
 from shelfwright.sources.snapshot import Append
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import assign
+from shelfwright.toolkit.workspace import materialize
 
 
 def receive_files(catalog: Catalog, folder: str, run_date: datetime.date) -> Catalog:

@@ -10,13 +10,13 @@ from shelfwright.fields import FIELDS
 from shelfwright.functions.basics import batch_of, literal
 from shelfwright.functions.sheets import CSV_MIMETYPE, needs_split, piece_name
 from shelfwright.operators.ledger import withdraw_files
-from shelfwright.operators.numbering import with_positions
-from shelfwright.operators.relational import aggregate, assign, lookup
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.pieces import read_pieces, write_pieces
 from shelfwright.sources.snapshot import Append, Upsert
-from shelfwright.sources.workspace import in_parallel, materialize
+from shelfwright.toolkit.numbering import with_positions
+from shelfwright.toolkit.relational import aggregate, assign, lookup
+from shelfwright.toolkit.workspace import in_parallel, materialize
 
 PIECE_ROWS = 100_000
 

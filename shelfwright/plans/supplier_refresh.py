@@ -6,7 +6,7 @@ from shelfwright.operators.costs import with_costs
 from shelfwright.operators.suppliers import missing_vendors, rebuild_supplier_prices
 from shelfwright.sources.catalog import Catalog, Company
 from shelfwright.sources.snapshot import Append
-from shelfwright.sources.workspace import in_parallel
+from shelfwright.toolkit.workspace import in_parallel
 
 
 def refresh_supplier_prices(catalog: Catalog, products: DataFrame, company: Company | None = None) -> Catalog:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.feeds import ROW_KEY, Feed
-from shelfwright.operators.relational import aggregate, spread
 from shelfwright.schemas import ID_HOLDERS
 from shelfwright.sources.snapshot import Snapshot
+from shelfwright.toolkit.relational import aggregate, spread
 
 
 @dataclass(frozen=True)

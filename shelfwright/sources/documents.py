@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from shelfwright.fields import CODE, FIELDS, Fields
 from shelfwright.functions.sheets import field_named_by
 from shelfwright.operators.feeds import Feed, is_good_row
-from shelfwright.operators.relational import aggregate, lookup, spread
 from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.folders import decode_folder
 from shelfwright.sources.large_csv import chunk_contents, decode_chunks
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, lookup, spread
+from shelfwright.toolkit.workspace import materialize
 
 # A CSV file above this size is parsed by many tasks. A workbook cannot be split, but has at most 2^20 rows.
 LARGE_CSV_BYTES = 32 << 20

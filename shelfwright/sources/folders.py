@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.basics import bigint
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
-from shelfwright.operators.relational import lookup
 from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.large_csv import chunk_lines, decode_chunks
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import lookup
+from shelfwright.toolkit.workspace import materialize
 
 _MIMETYPE = f"""CASE WHEN file_name ILIKE '%.csv' THEN '{CSV_MIMETYPE}'
                      WHEN file_name ILIKE '%.xlsx' THEN '{XLSX_MIMETYPE}' END"""

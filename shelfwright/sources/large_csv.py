@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.sources.decoding import csv_records
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import materialize
 
 _UP_TO_CLOSING_QUOTE = rb'(?:[^"]++|"")*+"'
 _CELL = rb'(?:"%b|(?!"))[^,\r\n]*+' % _UP_TO_CLOSING_QUOTE

@@ -6,7 +6,7 @@ Paths hold only numbers, so pieces with equal or unusual names cannot clash.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.sheets import csv_line
-from shelfwright.operators.relational import empty_table
+from shelfwright.toolkit.relational import empty_table
 
 
 def write_pieces(records: DataFrame, folder: str) -> None:

@@ -15,10 +15,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from shelfwright.operators.relational import empty_table, last_by
 from shelfwright.schemas import SCHEMAS
-from shelfwright.sources.filesystem import Location
-from shelfwright.sources.workspace import in_parallel, new_folder, schema_text, shared_folder, write_parquet
+from shelfwright.toolkit.filesystem import Location
+from shelfwright.toolkit.relational import empty_table, last_by
+from shelfwright.toolkit.workspace import in_parallel, new_folder, schema_text, shared_folder, write_parquet
 
 _log = logging.getLogger(__name__)
 

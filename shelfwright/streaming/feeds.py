@@ -6,11 +6,11 @@ from shelfwright.fields import code_and
 from shelfwright.functions.slots import is_quote
 from shelfwright.operators.feeds import ROW_KEY, good_rows, quarantined_rows
 from shelfwright.operators.ledger import batch_tallies, file_totals
-from shelfwright.operators.relational import aggregate, lookup, spread
 from shelfwright.operators.slots import unpivot_slots
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.streaming.runner import drain
+from shelfwright.toolkit.relational import aggregate, lookup, spread
 
 
 def validate_arriving_rows(catalog: Catalog, rows: DataFrame) -> Catalog:

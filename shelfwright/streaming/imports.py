@@ -10,13 +10,13 @@ from shelfwright.operators.entries import entries_of, latest_cells, merge_cells
 from shelfwright.operators.feeds import ROW_KEY, quarantined_rows
 from shelfwright.operators.ledger import accepted_rows, file_ledger
 from shelfwright.operators.products import merge_products
-from shelfwright.operators.relational import lookup, spread
 from shelfwright.operators.sweep import require_policy, sweep
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.snapshot import Append, Upsert
-from shelfwright.sources.workspace import in_parallel
 from shelfwright.streaming.runner import drain
+from shelfwright.toolkit.relational import lookup, spread
+from shelfwright.toolkit.workspace import in_parallel
 
 
 def import_arriving_rows(catalog: Catalog, rows: DataFrame, files: DataFrame, stale_policy: str = "archive") -> Catalog:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from shelfwright.functions.shop import IS_SAVE_REQUEST
 from shelfwright.operators.images import IS_DUE_ON_REQUEST, ImageSource, fetch_images, requested_products
-from shelfwright.operators.relational import aggregate, lookup
 from shelfwright.operators.storefront import with_cart
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.streaming.runner import drain
+from shelfwright.toolkit.relational import aggregate, lookup
 
 
 def count_hidden_carts(catalog: Catalog, requests: DataFrame) -> Catalog:

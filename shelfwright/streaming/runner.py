@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfwright.operators.relational import empty_table
 from shelfwright.schemas import SCHEMAS
 from shelfwright.sources.catalog import Catalog
-from shelfwright.sources.filesystem import Location
-from shelfwright.sources.workspace import materialize, schema_text
+from shelfwright.toolkit.filesystem import Location
+from shelfwright.toolkit.relational import empty_table
+from shelfwright.toolkit.workspace import materialize, schema_text
 
 
 def arriving(catalog: Catalog, table: str, files_per_batch: int | None = None) -> DataFrame:

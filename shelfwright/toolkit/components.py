@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwright.operators.relational import aggregate, lookup
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

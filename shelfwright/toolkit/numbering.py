@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfwright.operators.relational import aggregate, assign
-from shelfwright.sources.workspace import materialize
+from shelfwright.toolkit.relational import aggregate, assign
+from shelfwright.toolkit.workspace import materialize
 
 _ID_LANES = 65536
 

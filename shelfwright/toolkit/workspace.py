@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from shelfwright.sources.filesystem import Location
+from shelfwright.toolkit.filesystem import Location
 
 _PARQUET_OPTIONS = {
     # Nothing reads a folder before its write has returned, so it needs no marker file.

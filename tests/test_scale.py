@@ -5,11 +5,11 @@ import random
 import pytest
 
 from shelfwright.jobs import search
-from shelfwright.operators.components import connected_components
-from shelfwright.operators.numbering import with_new_ids, with_positions
-from shelfwright.operators.relational import aggregate, lookup, spread
 from shelfwright.operators.search import find_products
 from shelfwright.sources.catalog import Catalog
+from shelfwright.toolkit.components import connected_components
+from shelfwright.toolkit.numbering import with_new_ids, with_positions
+from shelfwright.toolkit.relational import aggregate, lookup, spread
 from tests.builders import add_rows, frame, rows_of, vendor_file, write_tables
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from shelfwright.sources import snapshot as snapshots
 from shelfwright.sources.snapshot import Append, Snapshot, Upsert
-from shelfwright.sources.workspace import materialize, shared_folder
+from shelfwright.toolkit.workspace import materialize, shared_folder
 from tests.builders import rows_of, write_tables
 
 
