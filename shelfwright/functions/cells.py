@@ -8,6 +8,7 @@ _SPACE = r"[ \t\n\r\f]*+"
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _INTEGER = rf"\A{_SPACE}[+-]?{_DIGITS}{_SPACE}\z"
 _DECIMAL = rf"\A{_SPACE}[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?{_SPACE}\z"
+_PLAIN_DECIMAL = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
 _UNLESS_CANONICAL = r"\A(?![1-9][0-9]*+\z)"
 _ZERO_PADDING = r"\A(?:(-?)0*(?=[1-9])|-?0*(?=0))"
 
@@ -30,7 +31,9 @@ def to_decimal(cell: str) -> str:
 
 def is_decimal(cell: str) -> str:
     """True for a finite decimal number. A bare cast would also accept '2f', 'nan' and '1e999'."""
-    return f"({cell} RLIKE r'{_DECIMAL}' AND abs({to_decimal(cell)}) < double('infinity'))"
+    is_finite = f"{cell} RLIKE r'{_DECIMAL}' AND abs({to_decimal(cell)}) < double('infinity')"
+    # Nearly all prices are short and plain, and need not be parsed to know that they are finite.
+    return f"({cell} RLIKE r'{_PLAIN_DECIMAL}' OR ({is_finite}))"
 
 
 def to_integer(cell: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.basics import flags
 from shelfwright.operators.images import ImageSource
+from shelfwright.operators.variants import count_variants
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
 from shelfwright.streaming.feeds import track_arriving_quotes, validate_arriving_rows
@@ -43,6 +44,31 @@ def inbox_stream_import(
     )
 
 
+def inbox_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    stale_policy: str = "archive",
+) -> DataFrame:
+    """Run the complete import on the inbox's rows as they arrive, and sweep products and variants at the end.
+
+    Reports every product's list price and variant count. A contested SKU goes to the product that arrives first.
+    """
+    inputs, catalog = _open(spark, data_dir, output_dir)
+    rows = arriving(inputs, "feed_rows", files_per_batch)
+    imported = import_arriving_rows(catalog, rows, inputs.files_in("inbox"), stale_policy, all_tables=True)
+    products = _with_newness(imported["products"], inputs.get("products"))
+    return products.join(count_variants(imported["product_variants"]), "product_id", "left").selectExpr(
+        "if(is_new, NULL, product_id) AS product_id",
+        "product_code",
+        "file_id",
+        "list_price",
+        "coalesce(n_variants, 0) AS n_variants",
+        *flags("active", "to_remove"),
+    )
+
+
 def document_stream_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The final reports of the streaming jobs in DuckDB SQL, over everything that has arrived."""
 
+from shelfwright.jobs.imports_sql import CATALOG_IMPORT_QUARANTINE_SQL
 from shelfwright.jobs.shared_sql import (
     CHECKED,
     FAILURES,
@@ -19,6 +20,9 @@ SELECT product_id, product_code, name, image_url, cost_1, list_1, file_id,
     if(EXISTS {INBOX}, (file_id IN {INBOX}) IS NOT TRUE, to_remove) AS to_remove
 FROM merged"""
 
+# Rows that arrive in one micro-batch give the catalog of the batch import.
+INBOX_STREAM_SQL = CATALOG_IMPORT_QUARANTINE_SQL
+
 STREAM_FEED_VALIDATION_SQL = f"""
 WITH {CHECKED}, {FAILURES}
 SELECT file_id, count(*) FILTER (good) AS n_good, count(*) FILTER (NOT good) AS n_bad, max(row_no) AS last_row_no,

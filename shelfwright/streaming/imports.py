@@ -1,7 +1,7 @@
-"""Merging feed rows and vendor files into the product table as they arrive.
+"""Merging feed rows and vendor files into the catalog as they arrive.
 
 Arrival order need not be feed order. So each stream keeps a table of the latest cell per catalog number and
-field, with its position. A micro-batch is merged into that table first, and the products follow from it.
+field, with its position. A micro-batch is merged into that table first, and the catalog follows from it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,53 +11,67 @@ from shelfwright.operators.feeds import ROW_KEY, quarantined_rows
 from shelfwright.operators.ledger import accepted_rows, file_ledger
 from shelfwright.operators.products import merge_products
 from shelfwright.operators.sweep import require_policy, sweep
+from shelfwright.plans.catalog_import import NEW_IDS, apply_entries
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.streaming.runner import drain
 from shelfwright.toolkit.relational import lookup, spread
-from shelfwright.toolkit.workspace import in_parallel
 
 
-def import_arriving_rows(catalog: Catalog, rows: DataFrame, files: DataFrame, stale_policy: str = "archive") -> Catalog:
+def import_arriving_rows(
+    catalog: Catalog, rows: DataFrame, files: DataFrame, stale_policy: str = "archive", all_tables: bool = False
+) -> Catalog:
     """Merge a stream of feed rows, as far as they belong to ``files``, and then sweep.
 
+    A micro-batch upserts only the products that it affects. With ``all_tables`` it runs the complete import
+    instead, which rewrites the catalog and so suits few, large micro-batches.
+
     The sweep waits for the end. Within a micro-batch it would retire the products of rows yet to come.
     """
     require_policy(stale_policy)
     inbox = files.selectExpr("file_id")
+    apply = _import_entries if all_tables else _upsert_products
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
-        bad = Append(quarantined_rows(batch))
-        return _merge_rows(current, spread(batch, ROW_KEY), "inbox_cells", feed_quarantine=bad)
+        staged = current.write(
+            inbox_cells=_updated_cells(current, "inbox_cells", spread(batch, ROW_KEY)),
+            feed_quarantine=Append(quarantined_rows(batch)),
+        )
+        return apply(staged, entries_of(staged.written["inbox_cells"]))
 
     in_inbox = lookup(rows, inbox, "file_id", "left_semi")
     drained = drain(catalog, "inbox_import", in_inbox, apply_batch, ["inbox_cells", "feed_quarantine"])
-    return drained if inbox.isEmpty() else drained.publish(products=sweep(drained["products"], inbox, stale_policy))
+    if inbox.isEmpty():
+        return drained
+    swept_tables = ["products", "product_variants"] if all_tables else ["products"]
+    return drained.publish(**{name: sweep(drained[name], inbox, stale_policy) for name in swept_tables})
 
 
 def import_arriving_files(catalog: Catalog, files: DataFrame) -> Catalog:
-    """Merge a stream of CSV and XLSX files, recording each in ``document_ledger``. Nothing is retired."""
+    """Merge a stream of CSV and XLSX files into the products, recording each in ``document_ledger``."""
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
         feed = Documents.from_bytes(batch).feed()
         staged = current.write(document_ledger=Append(file_ledger(feed)))
-        return _merge_rows(staged, accepted_rows(feed, staged.written["document_ledger"]), "document_cells")
+        rows = accepted_rows(feed, staged.written["document_ledger"])
+        staged = staged.write(document_cells=_updated_cells(staged, "document_cells", rows))
+        return _upsert_products(staged, entries_of(staged.written["document_cells"]))
 
     return drain(catalog, "document_import", files, apply_batch, ["document_cells", "document_ledger"])
 
 
-def _merge_rows(catalog: Catalog, rows: DataFrame, cell_table: str, **side_tables: Append) -> Catalog:
-    """Write the cells and the products that ``rows`` affect, and no others."""
+def _updated_cells(catalog: Catalog, table: str, rows: DataFrame) -> Upsert:
     cells = latest_cells(rows)
-    if cell_table in catalog:
-        cells = merge_cells(catalog[cell_table], cells)
-    staged, last_ids = in_parallel(
-        catalog.spark,
-        lambda: catalog.write(**{cell_table: Upsert(cells, ["product_code"])}, **side_tables),
-        lambda: catalog.last_ids("product_id"),
-    )
-    entries = entries_of(staged.written[cell_table])
-    affected = lookup(staged.get("products"), entries.selectExpr("product_code"), "product_code", "left_semi")
-    merged = merge_products(affected, entries, last_ids["product_id"])
-    return staged.write(products=Upsert(merged.where("_outcome NOT IN ('unlisted', 'rejected')"), ["product_id"]))
+    return Upsert(merge_cells(catalog[table], cells) if table in catalog else cells, ["product_code"])
+
+
+def _upsert_products(catalog: Catalog, entries: DataFrame) -> Catalog:
+    affected = lookup(catalog.get("products"), entries.selectExpr("product_code"), "product_code", "left_semi")
+    merged = merge_products(affected, entries, catalog.last_ids("product_id")["product_id"])
+    return catalog.write(products=Upsert(merged.where("_outcome NOT IN ('unlisted', 'rejected')"), ["product_id"]))
+
+
+def _import_entries(catalog: Catalog, entries: DataFrame) -> Catalog:
+    staged, tables = apply_entries(catalog, entries, catalog.main_company(), catalog.last_ids(*NEW_IDS))
+    return staged.write(**tables)

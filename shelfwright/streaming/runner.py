@@ -15,7 +15,8 @@ from shelfwright.toolkit.workspace import materialize, schema_text
 
 def arriving(catalog: Catalog, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of one of the catalog's input tables, as a stream with the declared schema."""
-    reader = catalog.spark.readStream.schema(SCHEMAS[table])
+    # By default Spark ignores a file whose time is a week behind the newest, as that of a restored file may be.
+    reader = catalog.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(_pattern_for(catalog.folders(table)))

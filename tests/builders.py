@@ -4,7 +4,9 @@ import csv
 import datetime
 import functools
 import io
+import os
 import re
+import time
 import uuid
 import zipfile
 from pathlib import Path
@@ -51,11 +53,13 @@ def frame(spark, table: str, rows: list[dict]):
     return spark.createDataFrame(arrow_table(table, rows))
 
 
-def add_rows(folder: str | Path, table: str, rows: list[dict]) -> None:
+def add_rows(folder: str | Path, table: str, rows: list[dict], days_old: int = 0) -> None:
     """Let one more Parquet file arrive in a table."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"{uuid.uuid4().hex}.parquet")
+    file = path / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    os.utime(file, (time.time() - days_old * 86400,) * 2)
 
 
 def write_tables(folder: str | Path, **tables: list[dict]) -> str:

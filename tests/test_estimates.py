@@ -62,3 +62,7 @@ def test_distinct_estimates_ignore_order_repeats_and_partitioning(spark):
     in_one_task = spark.range(0, 50_000, numPartitions=1)
     arrangements = [in_one_task, spark.range(49_999, -1, -1, 1), in_one_task.union(in_one_task).repartition(5)]
     assert len({rows.selectExpr(approx_distinct("id")).first()[0] for rows in arrangements}) == 1
+
+
+def test_no_values_give_an_estimate_of_zero(spark):
+    assert spark.range(9).selectExpr(approx_distinct("if(id < 0, 'x', NULL)")).first()[0] == 0

@@ -2,14 +2,14 @@
 
 import pytest
 
-from shelfwright.jobs import history, imports, products, retirement
+from shelfwright.jobs import history, imports, products, retirement, streams
 from shelfwright.plans import catalog_import as import_plan
 from shelfwright.plans.catalog_import import ImportOptions, run_import
 from shelfwright.schemas import IMPORTED_TABLES
 from shelfwright.sources.catalog import Catalog
-from tests.builders import link, read_tables, rows_of, vendor_file, write_tables
+from tests.builders import add_rows, link, read_tables, rows_of, vendor_file, write_tables
 from tests.comparison import assert_same_rows
-from tests.import_model import TABLES, CatalogModel, before_failures, readable_tables
+from tests.import_model import TABLES, CatalogModel, before_failures, clean_text, entries_of, readable_tables
 
 COMPANY = {"company_id": 1, "name": "Shop", "currency": "USD", "stale_policy": "archive"}
 
@@ -98,6 +98,23 @@ def test_replay_matches_importing_each_run_in_turn(spark, data_dirs, tmp_path):
     assert_same_rows(rows_of(report), expected)
 
 
+def test_a_stream_imports_each_portion_and_sweeps_only_at_the_end(spark, data_dirs, tmp_path):
+    tables = read_tables(data_dirs["messy"])
+    inbox, rows = inbox_of(tables)
+    portions = [rows[::2], rows[1::2]]
+    data_dir = write_tables(tmp_path / "in", **tables | {"feed_rows": []})
+    add_rows(data_dir, "feed_rows", portions[0], days_old=1)
+    add_rows(data_dir, "feed_rows", portions[1])
+    streams.inbox_stream(spark, data_dir, tmp_path / "out", files_per_batch=1)
+
+    model = CatalogModel(tables)
+    model.import_rows(portions[0])
+    late_codes = entries_of(portions[1]).keys()
+    model.import_rows([row for row in rows if clean_text(row["product_code"]) in late_codes])
+    model.sweep(inbox, "archive")
+    assert_matches_model(Catalog.open(spark, tmp_path / "out"), model, tables)
+
+
 def test_loading_the_same_feed_again_changes_nothing(spark, data_dirs):
     once = import_inbox(Catalog.open(spark, data_dirs["messy"]).emptied(*IMPORTED_TABLES))
     assert_same_tables(import_inbox(once), once)

@@ -31,7 +31,7 @@ def test_shuffled_portions_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     job(spark, data_dir, output_dir)
 
     add_rows(data_dir, table, rows[1::3])
-    add_rows(data_dir, table, rows[2::3])
+    add_rows(data_dir, table, rows[2::3], days_old=30)
     commit = Catalog.commit
 
     def commit_then_crash(catalog, **notes):
