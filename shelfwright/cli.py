@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import types
 import typing
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,13 +24,15 @@ def _public_jobs() -> Iterator[Callable[..., DataFrame]]:
 
 JOBS = {job.__name__: job for job in _public_jobs()}
 
+_ARGUMENT_TYPES = {str: {"type": str}, int: {"type": int}, Sequence[int]: {"type": int, "nargs": "+"}}
+
 _PARAMETER_HELP = {
     "data_dir": "the catalog to read",
     "output_dir": "where to publish changes; give data_dir to update in place (default: a new folder)",
     "folder": "a folder of CSV and XLSX files",
-    "run_date": "YYYY-MM-DD (default: today)",
+    "run_date": "YYYY-MM-DD (default: that of the run in the inbox, or else today)",
     "table": "the name of a table, such as products or import_ledger",
-    "file_ids": "ids separated by commas",
+    "file_ids": "ids from the table feed_files",
     "stale_policy": "archive, flag or none (default: %(default)s)",
     "files_per_batch": "Parquet files per micro-batch (default: all that have arrived)",
 }
@@ -63,12 +66,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a job's parameter as an argument if it can be text or a number. The others need Python."""
-    accepted = typing.get_args(parameter.annotation) or (parameter.annotation,)
-    kind = next((kind for kind in (str, int) if kind in accepted), None)
+    """Offer a job's parameter as an argument if it can be text or numbers. The others need Python."""
+    annotation = parameter.annotation
+    accepted = typing.get_args(annotation) if isinstance(annotation, types.UnionType) else (annotation,)
+    parsing = next((parsing for kind, parsing in _ARGUMENT_TYPES.items() if kind in accepted), None)
     description = _PARAMETER_HELP.get(parameter.name, "default: %(default)s")
-    if kind and parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=kind, help=description)
-    elif kind:
+    if parsing and parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **parsing, help=description)
+    elif parsing:
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, type=kind, default=parameter.default, help=description)
+        command.add_argument(option, **parsing, default=parameter.default, help=description)

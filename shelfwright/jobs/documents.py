@@ -5,7 +5,7 @@ folder, so reports on them have a ``file_name`` column as well.
 """
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -71,30 +71,34 @@ def feed_folder_scan(
 def inbox_receive(
     spark: SparkSession, data_dir: str, folder: str, output_dir: str | None = None, run_date: str | None = None
 ) -> DataFrame:
-    """Put a folder's new files into the inbox as the run of ``run_date`` (YYYY-MM-DD), today by default."""
-    day = datetime.date.fromisoformat(run_date) if run_date else datetime.date.today()
+    """Put a folder's new files into the inbox, as part of the run in progress or of that of ``run_date``."""
+    day = datetime.date.fromisoformat(run_date) if run_date else None
     received = receive_files(Catalog.open(spark, data_dir, output_dir), folder, day)
     return received.written["feed_files"].selectExpr("file_id", "file_name", "run_date", "_problem AS problem")
 
 
-def inbox_dismiss(spark: SparkSession, data_dir: str, file_ids: str, output_dir: str | None = None) -> DataFrame:
+def inbox_dismiss(
+    spark: SparkSession, data_dir: str, file_ids: Sequence[int], output_dir: str | None = None
+) -> DataFrame:
     """Take broken files out of the inbox and their run, so that the import can finish.
 
     Receive their replacements first, or the sweep will retire the products that only they listed.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
-    inbox = catalog.files_in("inbox")
-    chosen = inbox.where(inbox.file_id.isin([int(file_id) for file_id in file_ids.split(",")]))
-    dismissed = catalog.publish(feed_files=Upsert(withdraw_files(chosen), ["file_id"]))
+    dismissed = catalog.publish(feed_files=Upsert(withdraw_files(catalog.files_in("inbox", file_ids)), ["file_id"]))
     return dismissed.written["feed_files"].selectExpr("file_id", "file_name", "folder")
 
 
 def document_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, piece_rows: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    piece_rows: int = 100,
+    file_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Convert the uploads into CSV pieces, and report every row as it reads back from them."""
+    """Convert all or the chosen uploads into CSV pieces, and report every row as it reads back from them."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    split = split_uploads(catalog, catalog.files_in("upload"), piece_rows)
+    split = split_uploads(catalog, catalog.files_in("upload", file_ids), piece_rows)
     records = Documents.from_bytes(split.written["feed_files"].where("folder = 'upload'")).records()
     in_pieces = records.selectExpr("file_id AS piece_file_id", "row_no AS row_in_piece", "headers", "cells")
     return lookup(in_pieces, split["piece_manifest"], "piece_file_id", "inner").selectExpr(
@@ -103,11 +107,20 @@ def document_split(
 
 
 def document_import(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    file_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Import files as partial feeds, which retire nothing. Reports what became of each catalog number."""
+    """Import a folder, the chosen uploads or all of them, and report what became of each catalog number.
+
+    The files count as partial feeds, so nothing is retired.
+    """
+    if folder is not None and file_ids is not None:
+        raise ValueError("give either a folder or the ids of uploads, not both")
     catalog = Catalog.open(spark, data_dir, output_dir)
-    feed = _documents(catalog, folder).feed()
+    feed = _documents(catalog, folder, file_ids=file_ids).feed()
     imported = run_import(catalog, feed, ImportOptions(partial=True, track_files=False))
     if "products" in imported.written:
         rejected = assign(imported["rejected_entries"], _outcome="'rejected'")
@@ -152,9 +165,11 @@ def custom_field_import(
     return listed.selectExpr("product_code", "if(_outcome = 'new', NULL, product_id) AS product_id", *added)
 
 
-def _documents(catalog: Catalog, folder: str | None, condition: str = "true") -> Documents:
+def _documents(
+    catalog: Catalog, folder: str | None, condition: str = "true", file_ids: Sequence[int] | None = None
+) -> Documents:
     if folder is None:
-        return Documents.from_bytes(catalog.files_in("upload").where(condition))
+        return Documents.from_bytes(catalog.files_in("upload", file_ids).where(condition))
     files = list_folder(catalog.spark, folder, catalog.last_ids("file_id")["file_id"])
     return Documents.from_folder(files.where(condition), folder)
 

@@ -1,11 +1,14 @@
 """The complete import, from the vendor files in the inbox to every catalog table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.functions.basics import flags
 from shelfwright.operators.suppliers import describe_prices
 from shelfwright.operators.variants import count_variants
 from shelfwright.plans.catalog_import import ImportOptions, run_import
+from shelfwright.plans.receiving import receive_files
 from shelfwright.plans.replay import first_load
 from shelfwright.sources.catalog import Catalog
 from shelfwright.toolkit.relational import aggregate, assign, lookup
@@ -15,14 +18,21 @@ _KNOWN_PRODUCT_ID = "if(_outcome = 'new', NULL, product_id) AS product_id"
 
 
 def catalog_import(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stale_policy: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    folder: str | None = None,
 ) -> DataFrame:
     """The scheduled import. Reports every product as 'new', 'changed', 'unchanged' or 'unlisted'.
 
-    A file counts up to its first batch with a bad row. Unlisted products are retired, and the files moved to
-    'done', only if every file went through; an incomplete feed must not empty the shop.
+    It imports the inbox, after adding the new files of ``folder`` if one is given. A file counts up to its first
+    batch with a bad row. Unlisted products are retired, and the files moved to 'done', only if every file went
+    through; an incomplete feed must not empty the shop.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
+    if folder is not None:
+        catalog = receive_files(catalog, folder)
     imported = run_import(catalog, catalog.inbox(), ImportOptions(stale_policy))
     return _products(imported).selectExpr(
         _KNOWN_PRODUCT_ID,
@@ -103,14 +113,14 @@ def catalog_reimport(
     data_dir: str,
     output_dir: str | None = None,
     stale_policy: str = "flag",
-    files: DataFrame | None = None,
+    file_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Restore an earlier snapshot by importing its files again, and flag what it does not list.
 
-    ``files`` has a ``file_id`` column. By default they are those of the last run that was filed away.
+    ``file_ids`` chooses among the files in 'done'. By default they are those of the most recent run.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
-    chosen = catalog.last_done_files() if files is None else catalog["feed_files"].join(files, "file_id", "left_semi")
+    chosen = catalog.last_done_files() if file_ids is None else catalog.files_in("done", file_ids)
     imported = run_import(catalog, catalog.feed(chosen), ImportOptions(stale_policy))
     return _products(imported).selectExpr(
         _KNOWN_PRODUCT_ID, "product_code", "name", "list_1", "file_id", *flags("active", "to_remove")

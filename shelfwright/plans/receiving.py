@@ -12,19 +12,27 @@ from shelfwright.toolkit.relational import assign
 from shelfwright.toolkit.workspace import materialize
 
 
-def receive_files(catalog: Catalog, folder: str, run_date: datetime.date) -> Catalog:
+def receive_files(catalog: Catalog, folder: str, run_date: datetime.date | None = None) -> Catalog:
     """Add a folder's new files to the inbox, with their rows.
 
     A file is new unless the catalog has one with its name and modification time, so a drop folder can be
     polled. A file that cannot be read is added too, without rows. It then fails the import, which keeps the
     sweep from retiring the products that it should have listed.
+
+    Without a ``run_date`` the files join the run that is in the inbox, or else start one dated today.
     """
     listed = list_folder(catalog.spark, folder, catalog.last_ids("file_id")["file_id"])
-    known = catalog.get("feed_files").selectExpr("file_name", "uploaded_at").distinct()
+    stored = catalog.get("feed_files")
+    current_run = stored.where("folder = 'inbox'").selectExpr("coalesce(max(run_date), current_date())").scalar()
+    known = stored.selectExpr("file_name", "uploaded_at").distinct()
     files = materialize(listed.join(known, ["file_name", "uploaded_at"], "left_anti"))
     feed = Documents.from_folder(files, folder).feed()
     received = assign(
-        files, folder="'inbox'", run_date=F.lit(run_date), batches_done="0L", content="CAST(NULL AS binary)"
+        files,
+        folder="'inbox'",
+        run_date=F.lit(run_date) if run_date else current_run,
+        batches_done="0L",
+        content="CAST(NULL AS binary)",
     )
     described = received.join(feed.files.selectExpr("file_id", "problem AS _problem"), "file_id")
     return catalog.publish(feed_files=Append(described), feed_rows=Append(feed.rows))

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a frequent key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One import compiles several hundred classes, and the default cache holds 100.

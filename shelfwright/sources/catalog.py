@@ -1,11 +1,13 @@
 """The catalog's tables, with the selections and settings that many jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.basics import literal
 from shelfwright.operators.feeds import ROW_KEY, Feed
 from shelfwright.schemas import ID_HOLDERS
 from shelfwright.sources.snapshot import Snapshot
@@ -25,9 +27,10 @@ class Company:
 class Catalog(Snapshot):
     """A snapshot of the product catalog, its vendor feeds and the shop's log."""
 
-    def files_in(self, folder: str) -> DataFrame:
-        """The vendor files that are in 'inbox', 'done' or 'upload'."""
-        return self["feed_files"].where(F.col("folder") == folder)
+    def files_in(self, folder: str, file_ids: Sequence[int] | None = None) -> DataFrame:
+        """The vendor files that are in 'inbox', 'done' or 'upload': all of them, or those with the given ids."""
+        files = self["feed_files"].where(f"folder = {literal(folder)}")
+        return files if file_ids is None else files.where(F.col("file_id").isin(list(file_ids)))
 
     def last_done_files(self) -> DataFrame:
         """The files of the most recent run that has been filed away."""

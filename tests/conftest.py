@@ -7,10 +7,17 @@ from shelfwright.session import build_session
 from tests.builders import write_tables
 from tests.messy_catalog import messy_tables
 
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    # A join that loses its key then fails, in whichever job it may hide.
+    "spark.sql.crossJoin.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(os.cpu_count(), {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session(os.cpu_count(), SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfwright.cli import main
 from shelfwright.fields import FIELDS
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
 from shelfwright.jobs import documents, feeds, imports, streams
@@ -229,6 +230,10 @@ def test_document_import(spark, data_dir, tables, sheets, tmp_path):
         assert_same_rows(written[name], model.tables[name])
 
 
+def test_only_the_chosen_uploads_are_imported(spark, data_dir):
+    assert set(rows_of(documents.document_import(spark, data_dir, file_ids=[101, 102]), "file_id")) == {(101,), (102,)}
+
+
 def test_custom_field_import(spark, data_dir, tables, sheets, tmp_path):
     expected = []
     for code, entry in entries_of(feed_rows(sheets, ALL_FIELDS), ALL_FIELDS).items():
@@ -322,7 +327,7 @@ def test_a_folder_reaches_the_catalog_through_the_inbox(spark, tmp_path):
     products = catalog["products"]
     assert rows_of(products, "name", "list_price", "active") == [("Flask", 10, True), ("Hand-made", None, True)]
 
-    documents.inbox_dismiss(spark, data_dir, "3,4", data_dir)
+    main(["inbox_dismiss", data_dir, "3", "4", "--output-dir", data_dir])
     imports.import_resume(spark, data_dir, data_dir)
     catalog = Catalog.open(spark, data_dir)
     assert rows_of(catalog["products"], "name", "active") == [("Flask", True), ("Hand-made", False)]
@@ -330,6 +335,16 @@ def test_a_folder_reaches_the_catalog_through_the_inbox(spark, tmp_path):
     assert catalog.files_in("inbox").isEmpty()
 
 
+def test_an_empty_folder_becomes_a_catalog_in_one_job(spark, tmp_path):
+    data_dir, folder = tmp_path / "catalog", tmp_path / "drop"
+    data_dir.mkdir()
+    folder.mkdir()
+    (folder / "list.csv").write_bytes(csv_bytes([["CATNO", "name"], ["P1", "Flask"]]))
+    report = imports.catalog_import(spark, data_dir, data_dir, folder=str(folder))
+    assert rows_of(report, "name", "outcome") == [("Flask", "new")]
+    assert rows_of(Catalog.open(spark, data_dir)["feed_files"], "folder", "run_date IS NULL") == [("done", False)]
+
+
 def test_large_csv_files_read_in_splits_equal_whole_ones(spark, tmp_path):
     rng = random.Random(5)
     tokens = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "é", " ", "long cell " * 3]

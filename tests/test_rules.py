@@ -57,7 +57,7 @@ def test_a_dropped_variant_stays_flagged_and_sets_the_price_until_archived_and_r
     add_rows(data_dir, "feed_rows", [{**kept, "file_id": n, "unitqty_2": "" if n else "2"} for n in range(4)])
 
     def after_importing(file_id, policy):
-        imports.catalog_reimport(spark, data_dir, data_dir, policy, frame(spark, "feed_files", [vendor_file(file_id)]))
+        imports.catalog_reimport(spark, data_dir, data_dir, policy, [file_id])
         catalog = Catalog.open(spark, data_dir)
         (flags,) = rows_of(catalog["product_variants"].where("default_code = 'P2'"), "active", "to_remove")
         return *flags, catalog["products"].first().list_price
