@@ -2,6 +2,7 @@
 
 The pieces are written as CSV files and listed in the table ``piece_manifest``. In ``feed_files`` they take
 the place of their originals, which move to 'done' and leave their run, so no row is imported or counted twice.
+Pieces get new file ids: they keep their order among themselves, and follow all files that were not split.
 """
 
 from pyspark.sql import DataFrame
