@@ -101,8 +101,10 @@ def document_split(
     split = split_uploads(catalog, catalog.files_in("upload", file_ids), piece_rows)
     records = Documents.from_bytes(split.written["feed_files"].where("folder = 'upload'")).records()
     in_pieces = records.selectExpr("file_id AS piece_file_id", "row_no AS row_in_piece", "headers", "cells")
+    # CSV cannot hold a row without cells, which a sheet with an empty first row has. It reads back as one cell.
+    fitted = (f"slice({column}, 1, n_columns) AS {column}" for column in ("headers", "cells"))
     return lookup(in_pieces, split["piece_manifest"], "piece_file_id", "inner").selectExpr(
-        "file_id", "piece_no", "row_in_piece", "piece_name", "headers", "cells"
+        "file_id", "piece_no", "row_in_piece", "piece_name", *fitted
     )
 
 

@@ -32,7 +32,8 @@ def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIE
     present = ", ".join(f"count({field.name}) > 0" for field in FIELDS)
     shapes = aggregate(ordered, ["file_id"], n_rows="count(*)", start="min(position)", present=f"array({present})")
     described = files.selectExpr("file_id", "file_name", "mimetype").join(shapes, "file_id")
-    chosen = materialize(described.where(needs_split(piece_rows)))
+    n_columns = "size(array_remove(present, false)) AS n_columns"
+    chosen = materialize(described.where(needs_split(piece_rows)).selectExpr("*", n_columns))
     rows = _in_pieces(lookup(ordered, chosen, "file_id", "inner"), "position - start", piece_rows).selectExpr(
         "*", f"{last_ids['file_id']} + 1 + position - row_in_piece AS piece_file_id"
     )
@@ -46,6 +47,7 @@ def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIE
     pieces = aggregate(
         rows,
         ["file_id", "piece_no", "piece_file_id", "file_name"],
+        n_columns="max(n_columns)",
         n_rows="count(*)",
         first_row_no="min(row_no)",
         last_row_no="max(row_no)",
@@ -68,7 +70,7 @@ def split_uploads(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_RO
     documents, last_ids = in_parallel(
         catalog.spark, lambda: Documents.from_bytes(files), lambda: catalog.last_ids("file_id")
     )
-    counted = files.selectExpr("file_id", "file_name", "mimetype").join(documents.row_counts(), "file_id")
+    counted = files.selectExpr("file_id", "file_name", "mimetype").join(documents.shapes(), "file_id")
     starts = counted.where(needs_split(piece_rows)).selectExpr(
         "*", f"explode(sequence(0, greatest(n_rows - 1, 0), {piece_rows})) AS first_row_no"
     )
@@ -77,6 +79,7 @@ def split_uploads(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_RO
         "piece_no",
         f"{last_ids['file_id']} + 1 + position AS piece_file_id",
         "file_name",
+        "n_columns",
         f"least(n_rows - first_row_no, {piece_rows}) AS n_rows",
         "first_row_no",
         f"least(n_rows, first_row_no + {piece_rows}) - 1 AS last_row_no",

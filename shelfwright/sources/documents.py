@@ -56,9 +56,10 @@ class Documents:
         """The files that could not be decoded, and why."""
         return self.with_names(self.blocks.where("problem IS NOT NULL").selectExpr("file_id", "problem"))
 
-    def row_counts(self) -> DataFrame:
-        """The number of data rows of each readable file."""
-        return aggregate(self.blocks.where("problem IS NULL"), ["file_id"], n_rows="sum(size(rows))")
+    def shapes(self) -> DataFrame:
+        """The numbers of data rows and columns of each readable file."""
+        readable = self.blocks.where("problem IS NULL")
+        return aggregate(readable, ["file_id"], n_rows="sum(size(rows))", n_columns="max(size(headers))")
 
     def records(self) -> DataFrame:
         """Every data row as untouched text, with one cell per header."""
@@ -98,7 +99,7 @@ class Documents:
         feed = self.feed(fields)
         marked = feed.rows.selectExpr("file_id", f"if({is_good_row(fields)}, NULL, row_no) AS bad_row_no")
         faults = aggregate(marked, ["file_id"], n_bad_rows="count(bad_row_no)", first_bad_row="min(bad_row_no)")
-        return feed.files.join(self.row_counts(), "file_id", "left").join(faults, "file_id", "left").selectExpr(
+        return feed.files.join(self.shapes(), "file_id", "left").join(faults, "file_id", "left").selectExpr(
             "file_id",
             "coalesce(problem, if(n_bad_rows > 0, 'bad_rows', 'ok')) AS verdict",
             "n_rows",

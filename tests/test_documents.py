@@ -209,6 +209,13 @@ def test_document_split_reads_back_every_row(spark, data_dir, sheets, tmp_path):
     assert documents.document_split(spark, tmp_path).isEmpty()
 
 
+def test_a_sheet_without_a_header_splits_into_rows_without_cells(spark, tmp_path):
+    content = workbook_from_xml('<row r="3"><c><v>1</v></c></row>')
+    data_dir = write_tables(tmp_path, feed_files=[vendor_file(1, "upload", mimetype=XLSX_MIMETYPE, content=content)])
+    report = documents.document_split(spark, data_dir)
+    assert rows_of(report, "row_in_piece", "headers", "cells") == [(0, [], []), (1, [], [])]
+
+
 def test_document_import(spark, data_dir, tables, sheets, tmp_path):
     model = CatalogModel(tables)
     rows = before_failures(feed_rows(sheets))
@@ -373,3 +380,20 @@ def test_large_csv_files_read_in_splits_equal_whole_ones(spark, tmp_path):
         assert split.blocks.count() > 10 * whole.blocks.count()
         for view in (Documents.records, Documents.columns, Documents.verdicts):
             assert_same_rows(rows_of(view(split)), rows_of(view(whole)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        documents.csv_feed_scan,
+        documents.header_mapping,
+        documents.upload_validation,
+        documents.feed_folder_scan,
+        documents.document_import,
+        documents.custom_field_import,
+        streams.document_stream_import,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_no_uploads_give_an_empty_report(spark, data_dirs, job):
+    assert job(spark, data_dirs["messy"]).isEmpty()

@@ -98,6 +98,10 @@ def test_replay_matches_importing_each_run_in_turn(spark, data_dirs, tmp_path):
     assert_same_rows(rows_of(report), expected)
 
 
+def test_a_replay_without_runs_gives_an_empty_catalog(spark, data_dirs):
+    assert history.catalog_replay_all_tables(spark, data_dirs["empty"]).isEmpty()
+
+
 def test_a_stream_imports_each_portion_and_sweeps_only_at_the_end(spark, data_dirs, tmp_path):
     tables = read_tables(data_dirs["messy"])
     inbox, rows = inbox_of(tables)
