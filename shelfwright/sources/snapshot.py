@@ -64,6 +64,7 @@ class Snapshot:
     tables: Mapping[str, _Table] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     written: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Self:
@@ -92,7 +93,10 @@ class Snapshot:
         return name in self.tables or Location(self.spark, self._table(name).folders[0]).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self._table(name))
+        """A table. Its files are listed once per view, which takes long for a large one."""
+        if name not in self._opened:
+            self._opened[name] = self._read(self._table(name))
+        return self._opened[name]
 
     def get(self, name: str) -> DataFrame:
         """A declared table, empty if it does not exist yet."""
@@ -170,7 +174,7 @@ class Snapshot:
 
     def _extended(self, name: str, folder: str, columns: list[StructField], key: Sequence[str]) -> _Table:
         old = self._table(name)
-        old_columns = self._scan(old.schema, *old.folders[:1]).schema.fields
+        old_columns = (empty_table(self.spark, old.schema) if old.schema else self[name]).schema.fields
         schema = schema_text(list({column.name: column for column in old_columns + columns}.values()))
         if not key:
             return replace(old, schema=schema, folders=[*old.folders, folder])
