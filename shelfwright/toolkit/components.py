@@ -54,11 +54,16 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     ids, ends = np.unique(np.hstack(parts), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(ids))
+    root = lowest_reachable(*ends.reshape(2, -1), len(ids))
+    is_member = root != np.arange(len(ids))
+    yield pa.record_batch({"node": ids[is_member], "root": ids[root[is_member]]})
+
+
+def lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node of a graph that one task holds, numbered from 0, the lowest node in its component."""
+    root = np.arange(n_nodes)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root[root] != root).any():
             root = root[root]
-    is_member = root != np.arange(len(ids))
-    yield pa.record_batch({"node": ids[is_member], "root": ids[root[is_member]]})
+    return root
