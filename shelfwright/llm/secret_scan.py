@@ -91,19 +91,22 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, markers: Mapping[str, st
     """Replace in ``text`` the secrets that ``scan_secrets`` found in these documents by their verdict's marker.
 
     Secrets whose verdict has no marker stay. Overlapping ones share the marker of the first. All rows, their
-    other columns, and texts without secrets, null included, are returned as they are.
+    other columns, and texts without secrets, null included, are returned as they are. Only the texts that may
+    hold a secret are shuffled.
     """
 
     def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), secrets.to_pylist())
         return pa.array([spans and "".join(_redacted(text, spans, markers)) for text, spans in pairs], pa.string())
 
+    spark = docs.sparkSession
+    is_suspect = batch_function(spark, _may_hold_secret, "boolean")(F.expr(TEXT))
+    rows = docs.selectExpr(WHOLE_ROW, "doc_id", "text").withColumn("is_suspect", is_suspect)
     affected = scanned.where("size(secrets) > 0").select("row_key", "secrets").dropDuplicates(["row_key"])
-    rows = lookup(docs.selectExpr(WHOLE_ROW, f"{row_key()} AS row_key"), affected, "row_key")
-    only_affected = F.expr("if(secrets IS NULL, NULL, make_valid_utf8(row.text))")
-    redacted = batch_function(docs.sparkSession, redact, "string")(only_affected, "secrets")
-    rows = rows.withColumn("text", F.coalesce(redacted, "row.text"))
-    return unwrap(rows.select(F.col("row").withField("text", F.col("text")).alias("row")))
+    suspects = lookup(assign(rows.where("is_suspect"), row_key=row_key()), affected, "row_key")
+    redacted = F.coalesce(batch_function(spark, redact, "string")(F.expr(TEXT), "secrets"), "text")
+    changed = suspects.withColumn("text", redacted).withColumn("row", F.col("row").withField("text", F.col("text")))
+    return unwrap(rows.where("NOT is_suspect")).union(unwrap(changed))
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
@@ -113,8 +116,12 @@ def _ownership(candidates: DataFrame) -> DataFrame:
     return aggregate(owners, ["value_hash"], n_repositories="sum(n_repositories)", n_owners="count(*)")
 
 
+def _may_hold_secret(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, _MAY_HOLD_SECRET)
+
+
 def _scan(texts: pa.Array) -> pa.Array:
-    worth_reading = pc.match_substring_regex(texts, _MAY_HOLD_SECRET).to_pylist()
+    worth_reading = _may_hold_secret(texts).to_pylist()
     found = [_candidates(text.as_py()) if wanted else [] for text, wanted in zip(texts, worth_reading)]
     return pa.array(found, _ARROW_CANDIDATES)
 
