@@ -62,7 +62,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = 10_000
         ids = sequences * n_lanes + lane["lane"].to_numpy()
         return pa.table({"position": lane["position"], "sequence_id": ids, "offset": offsets})
 
-    lanes = ranked.selectExpr(f"position % {n_lanes} AS lane", "position", "room").repartition(n_lanes, "lane")
+    lanes = ranked.selectExpr(f"position % {n_lanes} AS lane", "position", "room")
     places = lanes.groupBy("lane").applyInArrow(pack_lane, "position bigint, sequence_id bigint, offset bigint")
     return unwrap(ranked.join(places, "position"), "sequence_id", "offset")
 
