@@ -47,7 +47,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_n
     spark = docs.sparkSession
     tokenize = per_worker(spark, _tokenizer)
     known = aggregate(labels.select("doc_id", "toxic").dropna(), ["doc_id"], toxic="max(bigint(int(toxic) <> 0))")
-    sample = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    sample = _sample(known, "doc_id", max_examples)
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text")
 
     originals = _originals(texts.join(F.broadcast(sample), "doc_id"), tokenize)
@@ -61,8 +61,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_n
 
     classes = estimate(examples.mapInArrow(count, BIGRAM_COUNTS), class_sizes, max_ngrams)
     rated = examples.select("toxic", _log_likelihoods(spark, classes)("text").alias("mean"))
-    ratios = rated.selectExpr("mean.toxic - mean.ordinary AS ratio", "toxic")
-    ratios = materialize(ratios).orderBy(F.xxhash64("ratio"), "toxic").limit(max_examples).toArrow()
+    ratios = _sample(rated.selectExpr("mean.toxic - mean.ordinary AS ratio", "toxic"), "ratio", max_examples).toArrow()
     return ToxicityModel(classes, *_calibrate(ratios["ratio"].to_numpy(), ratios["toxic"].to_numpy()))
 
 
@@ -85,6 +84,13 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unwrap(assign(docs.select(F.expr(WHOLE_ROW), means.alias("mean")), **results), *results)
 
 
+def _sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``key``. Not many more than that reach the task that cuts."""
+    rows = materialize(rows)
+    lot = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return materialize(rows.where(lot < limit).orderBy(lot, *rows.columns).limit(limit))
+
+
 def _tokenizer() -> ChunkCache:
     def tokens_of(chunk: str) -> Iterator[bytes]:
         for word in folded_words(chunk):
