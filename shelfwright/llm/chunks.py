@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfwright.llm.batches import binary_values, flat_values
 
 _MAX_CACHED_CHUNKS = 1_000_000
 _MAX_CACHED_LENGTH = 32
+_CHUNKS_PER_CALL = 8192
 
 _SPACE, _PUNCTUATION, _LETTER, _OTHER_START = 1, 2, 3, 4
 
@@ -20,7 +22,7 @@ _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 def _byte_kinds() -> np.ndarray:
     kinds = np.zeros(256, np.uint8)
     kinds[list(b" \n")] = _SPACE
-    kinds[list(b",.;:!?")] = _PUNCTUATION
+    kinds[list(b",.;:!?#$%&*")] = _PUNCTUATION
     kinds[list(string.ascii_letters.encode())] = _LETTER
     kinds[[*string.digits.encode(), *(lead for lead in range(0xC2, 0xF5) if lead not in _SPACE_LEADS)]] = _OTHER_START
     return kinds
@@ -60,22 +62,30 @@ class ChunkCache:
     def __init__(self, convert: Callable[[list[str]], Sequence[bytes]], cut: bool = True) -> None:
         self._convert = convert
         self._cut = cut
-        self._known: dict[bytes, bytes] = {}
+        self._chunks = self._values = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         offsets, data = flat_values(texts)
         cuts = cut_points(offsets, data) if self._cut else np.unique(offsets)
         chunks = binary_values(cuts, data).dictionary_encode()
-        conversions = self._conversions(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        starts, converted = flat_values(pa.array(conversions, pa.large_binary()).take(chunks.indices))
+        starts, converted = flat_values(self._conversions(chunks.dictionary).take(chunks.indices))
         return binary_values(starts[np.searchsorted(cuts, offsets)], converted)
 
-    def _conversions(self, chunks: list[bytes]) -> list[bytes]:
-        known = self._known
-        values = list(map(known.get, chunks))
-        missing = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(missing, self._convert([chunks[index].decode() for index in missing])):
-            values[index] = value
-            if len(known) < _MAX_CACHED_CHUNKS and len(chunks[index]) <= _MAX_CACHED_LENGTH:
-                known[chunks[index]] = value
+    def _conversions(self, chunks: pa.Array) -> pa.Array:
+        """The cache is two flat arrays, a fifth the size of a dict. It is probed against the batch's chunks."""
+        places = pc.index_in(self._chunks, value_set=chunks)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), known)
+        values = pa.concat_arrays([self._values.filter(places.is_valid()), self._learn(chunks.take(missing))])
+        return values.take(np.argsort(np.concatenate([known, missing])))
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.cast(pa.string())
+        calls = (texts.slice(start, _CHUNKS_PER_CALL) for start in range(0, len(texts), _CHUNKS_PER_CALL))
+        parts = [pa.array(self._convert(part.to_numpy(zero_copy_only=False).tolist()), pa.binary()) for part in calls]
+        values = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        if room := _MAX_CACHED_CHUNKS - len(self._chunks):
+            is_short = pc.less_equal(pc.binary_length(chunks), _MAX_CACHED_LENGTH)
+            self._chunks = pa.concat_arrays([self._chunks, chunks.filter(is_short)[:room]])
+            self._values = pa.concat_arrays([self._values, values.filter(is_short)[:room]])
         return values
