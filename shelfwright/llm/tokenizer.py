@@ -4,7 +4,10 @@ Throughout this package, ids travel as one binary value of little-endian unsigne
 ``numpy.frombuffer(ids, TOKEN)`` reads it without a copy.
 """
 
+import functools
 import os
+import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,7 +22,10 @@ from shelfwright.llm.chunks import ChunkCache, stays_whole
 
 TOKEN = np.dtype("<u4")
 
-_PROBE = " It's one,  two... and\n\nthree;\t4,5 6 \n été!?  The end.) "
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_LATIN_WORD = re.compile(f" [{_LATIN}]+")
+
+_PROBE = f" It's one,  two... and\n\nthree;\t4,5 6 \n été!?  The# {_LATIN[::-1]} end.) "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,13 +54,43 @@ def library_encoder(definition: str) -> ChunkCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(chunks: list[str]) -> np.ndarray:
-        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        return binary_values(offsets_of(lengths), np.array(encoding.ids, TOKEN)).to_numpy(zero_copy_only=False)
-
+    by_text = ChunkCache(functools.partial(_encode_each, tokenizer), cut=False)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or not all(map(stays_whole, added)):
+        return by_text
+    by_word = ChunkCache(_word_encoder(tokenizer))
     probe = pa.array([_PROBE, *(f"a  {token} b.{token}." for token in added)])
-    by_word, by_text = ChunkCache(encode), ChunkCache(encode, cut=False)
-    splits_words = tokenizer.pre_tokenizer is not None and all(map(stays_whole, added))
-    return by_word if splits_words and by_word(probe) == by_text(probe) else by_text
+    return by_word if by_word(probe) == by_text(probe) else by_text
+
+
+def _encode_each(tokenizer: Tokenizer, chunks: list[str]) -> np.ndarray:
+    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
+    return binary_values(offsets_of(lengths), np.array(encoding.ids, TOKEN)).to_numpy(zero_copy_only=False)
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Like ``_encode_each``, but words of Latin letters go straight to the model.
+
+    Normalizing and splitting take three quarters of the library's time. What they make of a space and of each
+    such letter is therefore looked up once.
+    """
+
+    def prepared(text: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+
+    symbols = {ord(letter): prepared(f" a{letter}").removeprefix(prepared(" a")) for letter in _LATIN}
+    symbols[ord(" ")] = prepared(" a").removesuffix(symbols[ord("a")])
+    tokenize = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> bytes:
+        tokens = tokenize(word.translate(symbols))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        words = list(map(_LATIN_WORD.fullmatch, chunks))
+        others = iter(_encode_each(tokenizer, [chunk for chunk, word in zip(chunks, words) if not word]))
+        return [encode_word(word[0]) if word else next(others) for word in words]
+
+    return encode
