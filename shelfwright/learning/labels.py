@@ -1,18 +1,14 @@
 """Predicting a label, such as a shop category or a commodity code, from a product's text.
 
-Each word and word pair votes for the labels that it was seen with, by the square of their share. The model is
-an ordinary table of (``feature``, ``label``, ``weight``). It is trained by counting and applied by a join, so
-unlike a dense weight matrix it stays distributed with tens of thousands of labels and any vocabulary.
+Each word and word pair votes for the label that it was seen with most often, by the square of that label's share.
+The model is an ordinary table of (``feature``, ``label``, ``weight``) with one row per feature. It is trained by
+counting and applied by a join, so its cost does not grow with the number of labels.
 """
 
 from pyspark.sql import DataFrame
 
 from shelfwright.learning.features import DESCRIBING_TEXTS, IS_HELD_OUT, words_and_pairs
 from shelfwright.toolkit.relational import aggregate, lookup
-from shelfwright.toolkit.workspace import materialize
-
-# Smaller shares are noise and get no weight. This also leaves a feature with at most 20 labels.
-_MIN_SHARE = 0.05
 
 # All products have the empty feature. It votes faintly for the commonest label, in case nothing else does.
 _FALLBACK_WEIGHT = 1e-6
@@ -28,13 +24,12 @@ def with_label(products: DataFrame, label: str) -> DataFrame:
 def train_label_model(examples: DataFrame) -> DataFrame:
     """Learn the model from products with a ``label``."""
     seen = examples.selectExpr("label", f"explode({words_and_pairs(DESCRIBING_TEXTS)}) AS feature")
-    counts = materialize(aggregate(seen, ["feature", "label"], n="count(*)"))
+    counts = aggregate(seen, ["feature", "label"], n="count(*)")
     # The extra 1 keeps a feature that was seen once from being certain.
-    totals = aggregate(counts, ["feature"], total="sum(n) + 1")
-    votes = lookup(counts, totals, "feature", "inner").where(f"n / total >= {_MIN_SHARE}")
+    votes = aggregate(counts, ["feature"], label="min(struct(-n, label)).label", weight="pow(max(n) / (sum(n) + 1), 2)")
     commonest = aggregate(examples, ["label"], rarity="-count(*)").orderBy("rarity", "label").limit(1)
     fallback = commonest.selectExpr("''", "label", f"double({_FALLBACK_WEIGHT})")
-    return votes.selectExpr("feature", "label", "pow(n / total, 2) AS weight").union(fallback)
+    return votes.union(fallback)
 
 
 def predict_labels(products: DataFrame, model: DataFrame) -> DataFrame:
