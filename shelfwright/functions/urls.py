@@ -12,8 +12,10 @@ def host_of(url: str) -> str:
 
 
 # For a URL with its answer: why it gave no image, or null if it did.
-FETCH_ERROR = """CASE
+FETCH_ERROR = f"""CASE
+    WHEN http_status = 200 AND startswith(content_type, 'image/') AND length(content) > 0 THEN NULL
+    WHEN NOT {is_web_url("url")} THEN 'bad_scheme'
     WHEN http_status IS NULL THEN 'no_answer'
     WHEN http_status <> 200 THEN 'http_error'
-    WHEN NOT coalesce(startswith(content_type, 'image/') AND length(content) > 0, false) THEN 'not_an_image'
+    ELSE 'not_an_image'
 END"""

@@ -12,7 +12,7 @@ from shelfwright.operators.images import (
     IS_PENDING,
     ImageSource,
     backlog,
-    fetch_web_images,
+    fetch_images,
     host_health,
     queue_batches,
     requested_products,
@@ -47,9 +47,12 @@ def image_download_live(
     data_dir: str,
     output_dir: str | None = None,
     source: WebSource = WebSource(),
-    commits: int = 1,
+    commits: int | None = None,
 ) -> DataFrame:
-    """The scheduled image job against the vendors' real hosts, within the limits of ``source``."""
+    """The scheduled image job against the vendors' real hosts, within the limits of ``source``.
+
+    It commits in shares, so a job that is stopped keeps most of its downloads.
+    """
     return image_import(spark, data_dir, output_dir, source, commits)
 
 
@@ -123,7 +126,7 @@ def image_fetch(
 ) -> DataFrame:
     """Fill ``image_cache`` with the bytes or the error of every image URL in the catalog."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    fetched = fetch_web_images(urls_in_use(catalog["products"]), _or_stored(source, catalog))
+    fetched = fetch_images(urls_in_use(catalog["products"]), _or_stored(source, catalog))
     return catalog.publish(image_cache=fetched)["image_cache"].drop("content")
 
 

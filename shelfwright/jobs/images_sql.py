@@ -46,10 +46,11 @@ FROM fetched WHERE {_PENDING}"""
 IMAGE_FETCH_SQL = f"""
 WITH used AS (SELECT image_url, count(*) AS n_products FROM products WHERE image_url <> '' GROUP BY 1)
 SELECT image_url AS url, n_products,
-    CASE WHEN NOT {_IS_WEB_URL} THEN 'bad_scheme'
+    CASE WHEN http_status = 200 AND starts_with(content_type, 'image/') AND octet_length(content) > 0 THEN NULL
+         WHEN NOT {_IS_WEB_URL} THEN 'bad_scheme'
          WHEN http_status IS NULL THEN 'no_answer'
          WHEN http_status <> 200 THEN 'http_error'
-         WHEN (starts_with(content_type, 'image/') AND octet_length(content) > 0) IS NOT TRUE THEN 'not_an_image'
+         ELSE 'not_an_image'
     END AS error,
     if(error IS NULL, octet_length(content), NULL) AS n_bytes, if(error IS NULL, md5(content), NULL) AS image_md5
 FROM used LEFT JOIN image_sources s ON s.url = image_url"""

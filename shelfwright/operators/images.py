@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.basics import batch_of, bigint, flag, is_blank, literal
-from shelfwright.functions.urls import FETCH_ERROR, host_of, is_web_url
+from shelfwright.functions.urls import FETCH_ERROR, host_of
 from shelfwright.toolkit.numbering import with_positions
 from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 # Takes rows with distinct values of ``url``; returns them with ``http_status``, ``content_type`` and ``content``.
+# A source that withholds some content may say why in a further column, ``refusal``.
 ImageSource = Callable[[DataFrame], DataFrame]
 
 BATCH_IMAGES = 80
@@ -28,25 +29,21 @@ def urls_in_use(products: DataFrame) -> DataFrame:
 
 def fetch_images(urls: DataFrame, source: ImageSource) -> DataFrame:
     """Add to each URL either its ``error``, or its ``content`` with ``n_bytes`` and ``image_md5``."""
-    judged = source(urls).selectExpr(
-        *urls.columns, f"{FETCH_ERROR} AS error", f"if({FETCH_ERROR} IS NULL, content, NULL) AS content"
-    )
+    answers = source(urls)
+    error = f"coalesce(refusal, {FETCH_ERROR})" if "refusal" in answers.columns else FETCH_ERROR
+    judged = answers.selectExpr(*urls.columns, f"{error} AS error", f"if({error} IS NULL, content, NULL) AS content")
     return judged.selectExpr("*", "bigint(length(content)) AS n_bytes", "md5(content) AS image_md5")
 
 
-def fetch_web_images(urls: DataFrame, source: ImageSource) -> DataFrame:
-    """Like ``fetch_images``, but anything other than an HTTP or HTTPS URL fails without asking the source."""
-    refused = urls.where(f"NOT {is_web_url('url')}").selectExpr("*", "'bad_scheme' AS error")
-    return fetch_images(urls.where(is_web_url("url")), source).unionByName(refused, allowMissingColumns=True)
-
-
 def apply_fetches(products: DataFrame, fetched: DataFrame, logo_md5: str | None, logo_bytes: int | None) -> DataFrame:
     """Update the image flags of ``products`` from the outcome of their URLs.
 
     Success clears both flags. Failure, also for a blank URL, sets ``image_failed`` and falls back to the
-    logo, if there is one. ``_image`` describes what the product now shows.
+    logo, if there is one. ``_image`` describes what the product now shows, and ``_error`` why.
     """
-    images = fetched.where("error IS NULL").selectExpr("url AS image_url", "struct(image_md5, n_bytes) AS fetched")
+    images = fetched.selectExpr(
+        "url AS image_url", "error AS _error", "if(error IS NULL, struct(image_md5, n_bytes), NULL) AS fetched"
+    )
     image_md5 = f"coalesce(fetched.image_md5, {literal(logo_md5)})"
     n_bytes = f"coalesce(fetched.n_bytes, {bigint(logo_bytes)})"
     return assign(
@@ -55,7 +52,8 @@ def apply_fetches(products: DataFrame, fetched: DataFrame, logo_md5: str | None,
         image_failed="fetched IS NULL",
         has_image=f"{image_md5} IS NOT NULL",
         _image=f"struct({image_md5} AS image_md5, {n_bytes} AS n_bytes)",
-    ).selectExpr(*products.columns, "_image")
+        _error=f"if({is_blank('image_url')}, 'no_url', _error)",
+    ).selectExpr(*products.columns, "_image", "_error")
 
 
 def requested_products(requests: DataFrame, variants: DataFrame) -> DataFrame:

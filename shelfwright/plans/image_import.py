@@ -9,12 +9,15 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.images import IS_PENDING, ImageSource, apply_fetches, fetch_images, urls_in_use
+from shelfwright.operators.images import BATCH_IMAGES, IS_PENDING, ImageSource, apply_fetches, fetch_images, urls_in_use
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.toolkit.relational import lookup
 from shelfwright.toolkit.workspace import in_parallel, materialize
 
+# A long queue is worked off in this many shares, so a stop loses a sixteenth of the downloads at most.
+_MAX_COMMITS = 16
+
 
 def download_images(catalog: Catalog, products: DataFrame, source: ImageSource) -> Catalog:
     """Fetch the images of some rows of the product table, and publish them together with the new flags."""
@@ -30,7 +33,9 @@ def download_images(catalog: Catalog, products: DataFrame, source: ImageSource)
         contents = contents.union(catalog.spark.range(1, numPartitions=1).select(F.lit(logo_md5), F.lit(company.logo)))
     unseen = contents.dropDuplicates(["image_md5"]).join(catalog.get("image_contents"), "image_md5", "left_anti")
     processed = apply_fetches(products, fetched, logo_md5, logo_bytes)
-    shown = processed.selectExpr("product_id", "image_url", "_image.*", "image_failed AS is_fallback")
+    shown = processed.selectExpr(
+        "product_id", "image_url", "_image.*", "image_failed AS is_fallback", "_error AS error"
+    )
     return catalog.publish(
         products=Upsert(processed, ["product_id"]),
         product_images=Upsert(shown, ["product_id"]),
@@ -38,15 +43,20 @@ def download_images(catalog: Catalog, products: DataFrame, source: ImageSource)
     )
 
 
-def drain_queue(catalog: Catalog, source: ImageSource, commits: int = 1) -> list[Catalog]:
+def drain_queue(catalog: Catalog, source: ImageSource, commits: int | None = 1) -> list[Catalog]:
     """Work off all pending images, and return the catalog after each commit.
 
     With several ``commits`` the URLs are divided among them, so a job that is stopped keeps the downloads of
-    its finished shares and the next one starts from what is still pending.
+    its finished shares and the next one starts from what is still pending. With None, the length of the queue
+    decides their number.
     """
+    pending = catalog["products"].where(IS_PENDING)
+    if commits is None:
+        commits = min(pending.count() // BATCH_IMAGES + 1, _MAX_COMMITS)
     if commits < 1:
         raise ValueError(f"the queue needs at least one commit, not {commits}")
-    pending = catalog["products"].where(IS_PENDING)
+    if commits > 1:
+        pending = materialize(pending)
     versions = []
     for share in range(commits):
         in_share = f"pmod(xxhash64(image_url), {commits}) = {share}" if commits > 1 else "true"

@@ -5,7 +5,9 @@ import ipaddress
 import socket
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from urllib.parse import quote, urljoin, urlsplit
 
@@ -45,11 +47,13 @@ def open_url(url: str, timeout: float) -> http.client.HTTPResponse:
 class WebSource:
     """Downloads within limits of time and size, and with bounded load on each host.
 
-    A host's URLs are hashed into ``connections_per_host`` lanes. Each lane lies in one task and a task makes
-    one request at a time, so the bound holds for the whole cluster.
+    A host's URLs are hashed into ``connections_per_host`` lanes. Each lane lies in one task and makes one
+    request at a time, so the bound holds for the whole cluster. A task serves ``lanes_per_task`` lanes side by
+    side, so a slow host does not hold up the others. An image above ``max_bytes`` fails as 'too_large'.
     """
 
     connections_per_host: int = 4
+    lanes_per_task: int = 16
     timeout_seconds: float = 10.0
     max_bytes: int = 10 << 20
     max_redirects: int = 5
@@ -57,7 +61,8 @@ class WebSource:
     open_url: Callable[[str, float], http.client.HTTPResponse] = open_url
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        answers = self.in_lanes(urls).selectExpr("url").mapInArrow(self._answer_all, _ANSWER_SCHEMA)
+        answers = self.in_lanes(urls).mapInArrow(self._answer_all, _ANSWER_SCHEMA)
+        answers = answers.selectExpr("*", "if(http_status = 200 AND content IS NULL, 'too_large', NULL) AS refusal")
         return answers if urls.columns == ["url"] else urls.join(answers, "url")
 
     def in_lanes(self, urls: DataFrame) -> DataFrame:
@@ -82,12 +87,27 @@ class WebSource:
             return NO_ANSWER
         return NO_ANSWER
 
+    def download_lanes(self, lanes: Iterable[list[str]]) -> Iterator[tuple[str, Answer]]:
+        """Work off lists of URLs side by side, each one URL at a time, and yield the answers as they come."""
+        waiting, running, allowed_hosts = deque(lanes), {}, {}
+        with ThreadPoolExecutor(self.lanes_per_task) as pool:
+            while waiting or running:
+                while waiting and len(running) < self.lanes_per_task:
+                    lane = waiting.popleft()
+                    running[pool.submit(self.download, lane[-1], allowed_hosts)] = lane
+                for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                    lane = running.pop(finished)
+                    yield lane.pop(), finished.result()
+                    if lane:
+                        waiting.append(lane)
+
     def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed_hosts = {}
         for batch in batches:
-            for url in batch["url"].to_pylist():
-                status, content_type, content = self.download(url, allowed_hosts)
-                yield pa.record_batch([[url], [status], [content_type], [content]], schema=_ARROW_ANSWER)
+            lanes = defaultdict(list)
+            for url, host, lane in zip(*batch.to_pydict().values()):
+                lanes[host, lane].append(url)
+            for url, answer in self.download_lanes(lanes.values()):
+                yield pa.record_batch([[value] for value in (url, *answer)], schema=_ARROW_ANSWER)
 
     def _is_allowed(self, url: str, allowed_hosts: dict[str, bool]) -> bool:
         host = urlsplit(url).hostname if url.startswith(("http://", "https://")) else None

@@ -2,6 +2,7 @@
 
 import io
 import sys
+import threading
 import time
 
 import pytest
@@ -121,9 +122,8 @@ def test_a_stopped_image_job_continues_with_what_is_pending(spark, data_dirs, tm
 
     catalog = Catalog.open(spark, tmp_path)
     flags = catalog["products"].selectExpr("product_id", "image_updated", "image_failed")
-    assert_same_rows(
-        rows_of(catalog["product_images"].join(flags, "product_id")), run_sql(data_dirs["messy"], IMAGE_IMPORT_SQL)
-    )
+    shown = catalog["product_images"].drop("error").join(flags, "product_id")
+    assert_same_rows(rows_of(shown), run_sql(data_dirs["messy"], IMAGE_IMPORT_SQL))
     assert images.image_import(spark, tmp_path).isEmpty()
 
 
@@ -132,3 +132,50 @@ def test_a_selection_can_be_a_table_of_ids(spark, data_dirs):
     assert rows_of(images.image_import_selected(spark, data_dirs["messy"], selection=chosen), "product_id") == [
         (0,), (3,)
     ]
+
+
+def pending_products(urls) -> list[dict]:
+    return [{"product_id": n, "name": "", "image_url": url, "image_updated": True} for n, url in enumerate(urls)]
+
+
+def test_the_reason_for_each_fallback_is_stored(spark, tmp_path):
+    urls = ["https://a.example/ok", "https://a.example/huge", "https://a.example/gone", "file://a.example/ok", ""]
+    data_dir = write_tables(tmp_path, products=pending_products(urls))
+    images.image_download_live(spark, data_dir, data_dir, WEB)
+    errors = rows_of(Catalog.open(spark, data_dir)["product_images"], "product_id", "error")
+    assert errors == list(enumerate([None, "too_large", "http_error", "bad_scheme", "no_url"]))
+
+
+def test_a_mirror_may_answer_for_any_scheme(spark, tmp_path):
+    mirrored = {"url": "ftp://a.example/ok", "http_status": 200, "content_type": "image/png", "content": b"picture"}
+    data_dir = write_tables(tmp_path, products=pending_products([mirrored["url"], "ftp://b"]), image_sources=[mirrored])
+    assert rows_of(images.image_fetch(spark, data_dir), "error", "n_bytes") == [("bad_scheme", None), (None, 7)]
+
+
+def test_a_stopped_live_download_keeps_its_finished_shares(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, products=pending_products(f"https://a.example/{n}" for n in range(100)))
+    commit = Catalog.commit
+
+    def commit_then_stop(catalog):
+        commit(catalog)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Catalog, "commit", commit_then_stop)
+        images.image_download_live(spark, data_dir, data_dir, WEB)
+    n_kept = Catalog.open(spark, data_dir)["product_images"].count()
+    assert 0 < n_kept < 100 == n_kept + images.image_download_live(spark, data_dir, data_dir, WEB).count()
+
+
+def test_a_slow_host_does_not_hold_up_the_others():
+    released = threading.Event()
+
+    def open_when_released(url, timeout):
+        assert "slow" not in url or released.wait(timeout)
+        return open_page(url, timeout)
+
+    source = WebSource(allows_host=bool, open_url=open_when_released)
+    answers = source.download_lanes([["https://slow.example/"], ["https://a.example/ok"] * 3])
+    assert [next(answers)[0] for _ in range(3)] == ["https://a.example/ok"] * 3
+    released.set()
+    assert list(answers) == [("https://slow.example/", NO_ANSWER)]
