@@ -6,13 +6,20 @@ from shelfwright.fields import code_and
 from shelfwright.functions.basics import flags
 from shelfwright.operators.costs import upsert_costs
 from shelfwright.operators.entries import form_entries
-from shelfwright.operators.options import LINE_KEY, OPTION_KEY, extend_sizes, missing_options, upsert_lines
+from shelfwright.operators.options import (
+    LINE_KEY,
+    OPTION_KEY,
+    extend_sizes,
+    missing_options,
+    refresh_options,
+    upserted_lines,
+)
 from shelfwright.operators.slots import colliding_slots, distinct_slots, winning_slots
 from shelfwright.operators.variants import IS_REFRESHED, combination_keys
 from shelfwright.plans.variant_refresh import refresh_variants
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.snapshot import Append
-from shelfwright.toolkit.relational import aggregate, lookup
+from shelfwright.toolkit.relational import lookup
 from shelfwright.toolkit.workspace import in_parallel
 
 # Reports name a variant by the id that it had before the job, so new variants have none.
@@ -56,14 +63,11 @@ def size_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def attribute_line_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each product with sizes one active size line. Writes ``attribute_lines`` and ``line_values``."""
+    """Give each product with sizes one active size line in ``product_options``. Reports every line."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    lines, values = upsert_lines(catalog["product_options"], catalog["products"])
-    published = catalog.publish(attribute_lines=lines, line_values=values)
-    names = aggregate(published["line_values"], LINE_KEY, value_names="sort_array(collect_list(value_name))")
-    return published.written["attribute_lines"].join(names, LINE_KEY).selectExpr(
-        *LINE_KEY, "active", "value_names", "_action AS action"
-    )
+    options, products = catalog["product_options"], catalog["products"]
+    catalog.publish(product_options=refresh_options(options, products, catalog.last_ids("option_id")["option_id"]))
+    return upserted_lines(options, products)
 
 
 def product_option_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -51,22 +51,22 @@ def refresh_options(options: DataFrame, products: DataFrame, last_id: int) -> Da
     return reactivated.selectExpr(*options.columns).unionByName(added, allowMissingColumns=True)
 
 
-def upsert_lines(options: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All lines and their values, once every product with sizes has an active size line that holds them.
+def upserted_lines(options: DataFrame, products: DataFrame) -> DataFrame:
+    """All lines as ``refresh_options`` leaves them, with their ``value_names``.
 
-    A line's ``_action`` is 'inserted', 'reactivated' or 'kept'. Values are never removed.
+    A line's ``action`` is 'inserted', 'reactivated' or 'kept'. Values are never removed.
     """
     stored = options.selectExpr(*OPTION_KEY, f"{flag('line_active')} AS was_active", "false AS wanted")
     wanted = size_options(products).selectExpr("*", "CAST(NULL AS boolean) AS was_active", "true AS wanted")
-    values = stored.union(wanted)
-    lines = aggregate(values, LINE_KEY, was_active="bool_or(was_active)", wanted="bool_or(wanted)").selectExpr(
-        *LINE_KEY,
-        "wanted OR was_active AS active",
-        """CASE WHEN was_active IS NULL THEN 'inserted'
-                WHEN wanted AND NOT was_active THEN 'reactivated'
-                ELSE 'kept' END AS _action""",
+    return aggregate(
+        stored.union(wanted),
+        LINE_KEY,
+        active="bool_or(wanted OR was_active)",
+        value_names="sort_array(collect_set(value_name))",
+        action="""CASE WHEN count(was_active) = 0 THEN 'inserted'
+                       WHEN bool_or(wanted) AND NOT bool_or(was_active) THEN 'reactivated'
+                       ELSE 'kept' END""",
     )
-    return lines, values.selectExpr(*OPTION_KEY).distinct()
 
 
 def variant_links(variants: DataFrame) -> DataFrame:

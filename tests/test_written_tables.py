@@ -20,7 +20,7 @@ CHANGES = {
     },
     variants.size_dictionary: {"sizes": "size"},
     variants.product_option_insert: {"product_options": "option_id"},
-    variants.attribute_line_upsert: {"attribute_lines": "concat(product_id, attribute_name)"},
+    variants.attribute_line_upsert: {"product_options": "option_id"},
     variants.variant_cost_upsert: {"variant_costs": "cost_id"},
     prices.vendor_insert: {"partners": "partner_id"},
     prices.list_price_refresh: {"products": "product_id", "product_variants": "variant_id"},
