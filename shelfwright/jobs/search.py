@@ -7,21 +7,18 @@ from shelfwright.operators.categories import category_ancestors, count_facets, p
 from shelfwright.operators.phrases import count_hits
 from shelfwright.operators.search import PAGE_SIZE, answer_searches, distinct_searches, first_pages
 from shelfwright.sources.catalog import Catalog
-from shelfwright.toolkit.workspace import materialize
 
 
 def shop_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every distinct search in the log by phrase, category and facets."""
     catalog = Catalog.open(spark, data_dir)
-    return _results(catalog, distinct_searches(catalog["shop_requests"]), "name", "list_price")
+    return answer_searches(distinct_searches(catalog["shop_requests"]), *_searched(catalog), ["name", "list_price"])
 
 
 def shop_first_page(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Give each search request its number of results and its first page, cheapest first."""
     catalog = Catalog.open(spark, data_dir)
-    searches = distinct_searches(catalog["shop_requests"])
-    results = materialize(_results(catalog, searches, "list_price"))
-    return first_pages(catalog["shop_requests"], searches, results, page_size)
+    return first_pages(catalog["shop_requests"], *_searched(catalog), page_size)
 
 
 def text_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +45,5 @@ def category_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_reach(catalog["shop_requests"], catalog["products"], category_ancestors(catalog["shop_categories"]))
 
 
-def _results(catalog: Catalog, searches: DataFrame, *keep: str) -> DataFrame:
-    return answer_searches(searches, catalog["products"], catalog["product_options"], catalog["shop_categories"], keep)
+def _searched(catalog: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return catalog["products"], catalog["product_options"], catalog["shop_categories"]

@@ -46,14 +46,9 @@ def answer_searches(
 
     Searches of a single term find the most. Their results come from one join and are not shuffled again.
     """
-    terms = _search_terms(searches)
-    saleable = products.where(IS_SALEABLE)
-    held = _product_terms(terms, saleable, options, categories)
-    shown = saleable.selectExpr("product_id", *keep)
-    postings = materialize(lookup(held, shown, "product_id", "inner"))
-    simple = lookup(postings, terms.where("n_terms = 1"), _TERM_KEY, "inner")
-    combined = lookup(_intersect(terms.where("n_terms > 1"), postings), shown, "product_id", "inner")
-    return simple.selectExpr("search_id", "product_id", *keep).unionByName(combined)
+    simple, postings, combined = _evaluate(searches, products, options, categories, keep)
+    found = lookup(postings, simple, _TERM_KEY, "inner")
+    return found.selectExpr("search_id", "product_id", *keep).unionByName(combined)
 
 
 def find_products(
@@ -72,23 +67,48 @@ def find_products(
 
 
 def first_pages(
-    requests: DataFrame, searches: DataFrame, results: DataFrame, page_size: int = PAGE_SIZE
+    requests: DataFrame, products: DataFrame, options: DataFrame, categories: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Per search request: the number of ``results`` of its search, and the cheapest of them in order.
+    """Per search request: the number of products that its search finds, and the cheapest of them in order.
 
-    Spark applies the rank limit in every map task before the shuffle, so a search that finds the whole
-    catalog sends only one page per task to its window.
+    A search of a single term takes both from that term's products, so its matches are never listed. Those of
+    the other searches are reduced as they are found.
     """
-    rank = "row_number() OVER (PARTITION BY search_id ORDER BY list_price NULLS LAST, product_id)"
-    cheapest = results.selectExpr("search_id", "product_id", f"{rank} AS place").where(f"place <= {page_size}")
-    pages = aggregate(cheapest, ["search_id"], page="sort_array(collect_list(struct(place, product_id))).product_id")
-    totals = aggregate(results, ["search_id"], n_results="count(*)")
-    answers = searches.join(pages.join(totals, "search_id"), "search_id")
+    searches = distinct_searches(requests)
+    simple, postings, combined = _evaluate(searches, products, options, categories, ["list_price"])
+    by_term = lookup(simple, _pages(postings, _TERM_KEY, page_size), _TERM_KEY, "inner")
+    pages = by_term.selectExpr("search_id", "page", "n_results").unionByName(_pages(combined, ["search_id"], page_size))
+    answers = searches.join(pages, "search_id")
     return lookup(search_requests(requests).distinct(), answers, _SEARCH_KEY).selectExpr(
         "request_id", "coalesce(n_results, 0) AS n_results", "coalesce(page, array()) AS first_page"
     )
 
 
+def _evaluate(
+    searches: DataFrame, products: DataFrame, options: DataFrame, categories: DataFrame, keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The searches of a single term, the products that have each term, and the results of all other searches."""
+    terms = _search_terms(searches)
+    saleable = products.where(IS_SALEABLE)
+    held = _product_terms(terms, saleable, options, categories)
+    shown = saleable.selectExpr("product_id", *keep)
+    postings = materialize(lookup(held, shown, "product_id", "inner"))
+    combined = lookup(_intersect(terms.where("n_terms > 1"), postings), shown, "product_id", "inner")
+    return terms.where("n_terms = 1"), postings, combined
+
+
+def _pages(matches: DataFrame, keys: list[str], page_size: int) -> DataFrame:
+    """Per key, ``n_results`` and the ``page`` of its cheapest products.
+
+    Spark applies the rank limit in every map task before the shuffle, so a key that matches the whole catalog
+    sends only one page per task to its window.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY list_price NULLS LAST, product_id)"
+    cheapest = matches.selectExpr(*keys, "product_id", f"{rank} AS place").where(f"place <= {page_size}")
+    pages = aggregate(cheapest, keys, page="sort_array(collect_list(struct(place, product_id))).product_id")
+    return pages.join(aggregate(matches, keys, n_results="count(*)"), keys)
+
+
 def _intersect(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """The products that meet all conditions of a search, starting from the one that the fewest meet."""
     sized = lookup(terms, aggregate(postings, _TERM_KEY, n_products="count(*)"), _TERM_KEY)
