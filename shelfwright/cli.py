@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from shelfwright import jobs
+from shelfwright.fields import Fields, parse_field
 from shelfwright.session import build_session
 
 
@@ -24,7 +25,12 @@ def _public_jobs() -> Iterator[Callable[..., DataFrame]]:
 
 JOBS = {job.__name__: job for job in _public_jobs()}
 
-_ARGUMENT_TYPES = {str: {"type": str}, int: {"type": int}, Sequence[int]: {"type": int, "nargs": "+"}}
+_ARGUMENT_TYPES = {
+    str: {"type": str},
+    int: {"type": int},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Fields: {"type": parse_field, "nargs": "*"},
+}
 
 _PARAMETER_HELP = {
     "data_dir": "the catalog to read",
@@ -33,7 +39,9 @@ _PARAMETER_HELP = {
     "run_date": "YYYY-MM-DD (default: that of the run in the inbox, or else today)",
     "table": "the name of a table, such as products or import_ledger",
     "file_ids": "ids from the table feed_files",
-    "stale_policy": "archive, flag or none (default: %(default)s)",
+    "stale_policy": "archive, flag, none, or company for the company's own setting (default: %(default)s)",
+    "company_id": "the company on whose behalf the job runs",
+    "extra_fields": "columns of your own, each as name:LABEL or name:LABEL:decimal",
     "files_per_batch": "Parquet files per micro-batch (default: all that have arrived)",
 }
 

@@ -4,7 +4,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from shelfwright.functions.cells import DECIMAL, TEXT, CellType
+from shelfwright.functions.cells import DECIMAL, INTEGER, TEXT, VERBATIM, CellType
+
+_TYPES = {"text": TEXT, "verbatim": VERBATIM, "decimal": DECIMAL, "integer": INTEGER}
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,16 @@ FIELDS = (
     *SLOT_FIELDS,
 )
 
+# Extra fields that shops often want.
+SHIPPING_FIELDS = (Field("hazard_class", "HAZARD CLASS"), Field("weight", "WEIGHT", DECIMAL))
+
+
+def parse_field(declaration: str) -> Field:
+    """A field from 'name:LABEL' or 'name:LABEL:type', where the type is text, verbatim, decimal or integer."""
+    name, label = declaration.split(":", 1)
+    bare_label, _, type_name = label.rpartition(":")
+    return Field(name, bare_label, _TYPES[type_name]) if bare_label and type_name in _TYPES else Field(name, label)
+
 
 def code_and(*names: str, slots: bool = False) -> Fields:
     """The catalog number, the named fields and optionally the slots, for jobs that need no others."""

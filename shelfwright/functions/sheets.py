@@ -13,6 +13,9 @@ FILE_FORMAT = f"""CASE WHEN mimetype = '{CSV_MIMETYPE}' THEN 'csv'
 # The mark in a file's name that says it is a piece of a larger file.
 PIECE_MARK = "_Split_"
 
+# For a file: the id of the file that it was cut from, or else its own. This gives its place in feed order.
+ORIGIN_ID = "coalesce(piece_of, file_id)"
+
 
 def field_named_by(header: str, fields: Fields) -> str:
     """The field whose label or name equals a header, ignoring case and outer spaces. Labels go first."""

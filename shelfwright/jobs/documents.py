@@ -9,9 +9,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfwright.fields import FIELDS, Field, Fields
-from shelfwright.functions.cells import DECIMAL
-from shelfwright.functions.sheets import FILE_FORMAT
+from shelfwright.fields import FIELDS, SHIPPING_FIELDS, Fields
+from shelfwright.functions.sheets import FILE_FORMAT, ORIGIN_ID
 from shelfwright.operators.ledger import withdraw_files
 from shelfwright.operators.products import ProductRules
 from shelfwright.plans.catalog_import import ImportOptions, run_import
@@ -24,8 +23,6 @@ from shelfwright.sources.folders import list_folder
 from shelfwright.sources.snapshot import Upsert
 from shelfwright.toolkit.relational import assign, lookup
 
-SHIPPING_FIELDS = (Field("hazard_class", "HAZARD CLASS"), Field("weight", "WEIGHT", DECIMAL))
-
 
 def csv_feed_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
@@ -43,7 +40,7 @@ def xlsx_feed_scan(
 
 def header_mapping(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show which field each column of each file fills, and which columns an import ignores."""
-    documents = _documents(Catalog.open(spark, data_dir), folder)
+    documents = _documents(Catalog.open(spark, data_dir), folder, with_rows=False)
     return _report(documents.columns(), documents, folder)
 
 
@@ -69,11 +66,16 @@ def feed_folder_scan(
 
 
 def inbox_receive(
-    spark: SparkSession, data_dir: str, folder: str, output_dir: str | None = None, run_date: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    output_dir: str | None = None,
+    run_date: str | None = None,
+    extra_fields: Fields = (),
 ) -> DataFrame:
     """Put a folder's new files into the inbox, as part of the run in progress or of that of ``run_date``."""
     day = datetime.date.fromisoformat(run_date) if run_date else None
-    received = receive_files(Catalog.open(spark, data_dir, output_dir), folder, day)
+    received = receive_files(Catalog.open(spark, data_dir, output_dir), folder, day, (*FIELDS, *extra_fields))
     return received.written["feed_files"].selectExpr("file_id", "file_name", "run_date", "_problem AS problem")
 
 
@@ -82,10 +84,13 @@ def inbox_dismiss(
 ) -> DataFrame:
     """Take broken files out of the inbox and their run, so that the import can finish.
 
-    Receive their replacements first, or the sweep will retire the products that only they listed.
+    Receive their replacements first, or the sweep will retire the products that only they listed. The pieces
+    of a split file are dismissed together.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
-    dismissed = catalog.publish(feed_files=Upsert(withdraw_files(catalog.files_in("inbox", file_ids)), ["file_id"]))
+    chosen = catalog.files_in("inbox", file_ids).selectExpr(f"{ORIGIN_ID} AS origin_id")
+    files = assign(catalog["feed_files"], origin_id=ORIGIN_ID).join(chosen, "origin_id", "left_semi").drop("origin_id")
+    dismissed = catalog.publish(feed_files=Upsert(withdraw_files(files), ["file_id"]))
     return dismissed.written["feed_files"].selectExpr("file_id", "file_name", "folder")
 
 
@@ -99,7 +104,7 @@ def document_split(
     """Convert all or the chosen uploads into CSV pieces, and report every row as it reads back from them."""
     catalog = Catalog.open(spark, data_dir, output_dir)
     split = split_uploads(catalog, catalog.files_in("upload", file_ids), piece_rows)
-    records = Documents.from_bytes(split.written["feed_files"].where("folder = 'upload'")).records()
+    records = Documents.from_bytes(split.written["feed_files"]).records()
     in_pieces = records.selectExpr("file_id AS piece_file_id", "row_no AS row_in_piece", "headers", "cells")
     # CSV cannot hold a row without cells, which a sheet with an empty first row has. It reads back as one cell.
     fitted = (f"slice({column}, 1, n_columns) AS {column}" for column in ("headers", "cells"))
@@ -114,6 +119,7 @@ def document_import(
     output_dir: str | None = None,
     folder: str | None = None,
     file_ids: Sequence[int] | None = None,
+    company_id: int | None = None,
 ) -> DataFrame:
     """Import a folder, the chosen uploads or all of them, and report what became of each catalog number.
 
@@ -122,8 +128,8 @@ def document_import(
     if folder is not None and file_ids is not None:
         raise ValueError("give either a folder or the ids of uploads, not both")
     catalog = Catalog.open(spark, data_dir, output_dir)
-    feed = _documents(catalog, folder, file_ids=file_ids).feed()
-    imported = run_import(catalog, feed, ImportOptions(partial=True, track_files=False))
+    feed = _documents(catalog, folder, file_ids=file_ids).ordered_feed()
+    imported = run_import(catalog, feed, ImportOptions(partial=True, track_files=False, company_id=company_id))
     if "products" in imported.written:
         rejected = assign(imported["rejected_entries"], _outcome="'rejected'")
         outcomes = imported.written["products"].unionByName(rejected, allowMissingColumns=True)
@@ -161,19 +167,23 @@ def custom_field_import(
         on_update={"review_state": "'refreshed'"} if on_update is None else on_update,
     )
     catalog = Catalog.open(spark, data_dir, output_dir)
-    imported = import_products(catalog, _documents(catalog, folder).feed(rules.fields), rules)
+    imported = import_products(catalog, _documents(catalog, folder).ordered_feed(rules.fields), rules)
     added = dict.fromkeys([*(field.name for field in extra_fields), *rules.on_create, *rules.on_update])
     listed = imported.written["products"].where("_outcome <> 'unlisted'")
     return listed.selectExpr("product_code", "if(_outcome = 'new', NULL, product_id) AS product_id", *added)
 
 
 def _documents(
-    catalog: Catalog, folder: str | None, condition: str = "true", file_ids: Sequence[int] | None = None
+    catalog: Catalog,
+    folder: str | None,
+    condition: str = "true",
+    file_ids: Sequence[int] | None = None,
+    with_rows: bool = True,
 ) -> Documents:
     if folder is None:
-        return Documents.from_bytes(catalog.files_in("upload", file_ids).where(condition))
+        return Documents.from_bytes(catalog.files_in("upload", file_ids).where(condition), with_rows=with_rows)
     files = list_folder(catalog.spark, folder, catalog.last_ids("file_id")["file_id"])
-    return Documents.from_folder(files.where(condition), folder)
+    return Documents.from_folder(files.where(condition), folder, with_rows=with_rows)
 
 
 def _scan(catalog: Catalog, folder: str | None, file_format: str) -> DataFrame:

@@ -69,7 +69,8 @@ def completion_gate(spark: SparkSession, data_dir: str, output_dir: str | None =
     staged = catalog.write(import_ledger=file_ledger(catalog.feed(files)))
     verdicts = run_verdicts(staged["import_ledger"], files)
     placed = lookup(files, verdicts.selectExpr("run_date", "next_folder"), "run_date")
-    moved = assign(placed.where("NOT folder <=> next_folder"), folder="next_folder").drop("next_folder")
+    misplaced = placed.where("NOT folder <=> next_folder AND is_split IS NOT TRUE")
+    moved = assign(misplaced, folder="next_folder").drop("next_folder")
     return staged.publish(run_verdicts=verdicts, feed_files=Upsert(moved, ["file_id"]))["run_verdicts"]
 
 

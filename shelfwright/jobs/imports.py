@@ -4,17 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.fields import FIELDS, SHIPPING_FIELDS, Fields
 from shelfwright.functions.basics import flags
+from shelfwright.operators.costs import with_costs
+from shelfwright.operators.products import ProductRules
 from shelfwright.operators.suppliers import describe_prices
 from shelfwright.operators.variants import count_variants
 from shelfwright.plans.catalog_import import ImportOptions, run_import
-from shelfwright.plans.receiving import receive_files
+from shelfwright.plans.receiving import receive_files, receive_uploads
 from shelfwright.plans.replay import first_load
 from shelfwright.sources.catalog import Catalog
 from shelfwright.toolkit.relational import aggregate, assign, lookup
 
 # Reports name a record by the id that it had before the import, so new records have none.
 _KNOWN_PRODUCT_ID = "if(_outcome = 'new', NULL, product_id) AS product_id"
+_KNOWN_VARIANT_ID = "if(_action = 'inserted', NULL, variant_id) AS variant_id"
 
 
 def catalog_import(
@@ -23,6 +27,8 @@ def catalog_import(
     output_dir: str | None = None,
     stale_policy: str = "archive",
     folder: str | None = None,
+    company_id: int | None = None,
+    extra_fields: Fields = (),
 ) -> DataFrame:
     """The scheduled import. Reports every product as 'new', 'changed', 'unchanged' or 'unlisted'.
 
@@ -31,9 +37,10 @@ def catalog_import(
     through; an incomplete feed must not empty the shop.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
+    rules = ProductRules(fields=(*FIELDS, *extra_fields))
     if folder is not None:
-        catalog = receive_files(catalog, folder)
-    imported = run_import(catalog, catalog.inbox(), ImportOptions(stale_policy))
+        catalog = receive_files(catalog, folder, fields=rules.fields)
+    imported = run_import(catalog, catalog.inbox(), ImportOptions(stale_policy, rules=rules, company_id=company_id))
     return _products(imported).selectExpr(
         _KNOWN_PRODUCT_ID,
         "product_code",
@@ -45,11 +52,59 @@ def catalog_import(
     )
 
 
+def receive_then_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    folder: str | None = None,
+    company_id: int | None = None,
+    extra_fields: Fields = SHIPPING_FIELDS,
+) -> DataFrame:
+    """Move all uploads, and the new files of ``folder``, into the inbox and run the scheduled import on it.
+
+    The ``extra_fields``, by default a hazard class and a weight, are kept with the feed rows and the products.
+    """
+    catalog = Catalog.open(spark, data_dir, output_dir)
+    rules = ProductRules(fields=(*FIELDS, *extra_fields))
+    if folder is not None:
+        catalog = receive_files(catalog, folder, fields=rules.fields)
+    catalog = receive_uploads(catalog, rules.fields)
+    imported = run_import(catalog, catalog.inbox(), ImportOptions(stale_policy, rules=rules, company_id=company_id))
+    products = _products(imported)
+    unset = {f.name: f"CAST(NULL AS {f.type.sql_type})" for f in extra_fields if f.name not in products.columns}
+    shown = ["product_code", "name", "list_1", *(field.name for field in extra_fields), "file_id"]
+    return assign(products, **unset).selectExpr(_KNOWN_PRODUCT_ID, *shown, *flags("active", "to_remove"))
+
+
+def company_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, company_id: int | None = None
+) -> DataFrame:
+    """Import for another company, by default the first after the main one, under its own stale policy.
+
+    Costs and supplier prices become that company's. Reports every variant with its cost there and at the main one.
+    """
+    catalog = Catalog.open(spark, data_dir, output_dir)
+    lowest = catalog.get("companies").select("company_id").orderBy("company_id").limit(2)
+    main_id, next_id = lowest.selectExpr("min(company_id)", "max(company_id)").first()
+    company_id = next_id if company_id is None else company_id
+    imported = _import_with_quarantine(catalog, "company", company_id)
+    variants = _annotated(imported, "product_variants", _action="'kept'")
+    at_main = with_costs(variants, imported["variant_costs"], main_id).withColumnRenamed("cost", "main_cost")
+    return with_costs(at_main.drop("has_cost"), imported["variant_costs"], company_id).selectExpr(
+        _KNOWN_VARIANT_ID, "default_code", "file_id", "cost", "main_cost", *flags("active", "to_remove")
+    )
+
+
 def catalog_import_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stale_policy: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
     """Import to the end with bad rows set aside. Reports every product's list price and variant count."""
-    imported = _import_with_quarantine(spark, data_dir, output_dir, stale_policy)
+    imported = _import_with_quarantine(Catalog.open(spark, data_dir, output_dir), stale_policy, company_id)
     counted = _products(imported).join(count_variants(imported["product_variants"]), "product_id", "left")
     return counted.selectExpr(
         _KNOWN_PRODUCT_ID,
@@ -62,13 +117,17 @@ def catalog_import_quarantine(
 
 
 def catalog_import_variants(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stale_policy: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
     """Import with bad rows set aside, and report the variant table as it stands after the sweep."""
-    imported = _import_with_quarantine(spark, data_dir, output_dir, stale_policy)
+    imported = _import_with_quarantine(Catalog.open(spark, data_dir, output_dir), stale_policy, company_id)
     variants = _annotated(imported, "product_variants", _action="'kept'")
     return lookup(variants, imported["products"].selectExpr("product_id", "product_code"), "product_id").selectExpr(
-        "if(_action = 'inserted', NULL, variant_id) AS variant_id",
+        _KNOWN_VARIANT_ID,
         "default_code",
         "product_code",
         "size",
@@ -82,11 +141,15 @@ def catalog_import_variants(
 
 
 def catalog_import_supplier_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stale_policy: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
     """Import with bad rows set aside, and report the supplier prices that were rebuilt."""
     known = Catalog.open(spark, data_dir).get("partners").selectExpr("partner_id", "partner_id AS known_id")
-    imported = _import_with_quarantine(spark, data_dir, output_dir, stale_policy)
+    imported = _import_with_quarantine(Catalog.open(spark, data_dir, output_dir), stale_policy, company_id)
     rebuilt = _annotated(imported, "supplier_prices", _origin="'kept'").where("_origin <> 'kept'")
     described = describe_prices(rebuilt, imported["products"], imported["product_variants"], imported["partners"])
     return lookup(described, known, "partner_id").selectExpr(
@@ -114,6 +177,7 @@ def catalog_reimport(
     output_dir: str | None = None,
     stale_policy: str = "flag",
     file_ids: Sequence[int] | None = None,
+    company_id: int | None = None,
 ) -> DataFrame:
     """Restore an earlier snapshot by importing its files again, and flag what it does not list.
 
@@ -121,18 +185,22 @@ def catalog_reimport(
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
     chosen = catalog.last_done_files() if file_ids is None else catalog.files_in("done", file_ids)
-    imported = run_import(catalog, catalog.feed(chosen), ImportOptions(stale_policy))
+    imported = run_import(catalog, catalog.feed(chosen), ImportOptions(stale_policy, company_id=company_id))
     return _products(imported).selectExpr(
         _KNOWN_PRODUCT_ID, "product_code", "name", "list_1", "file_id", *flags("active", "to_remove")
     )
 
 
 def import_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stale_policy: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
     """Continue a stopped import from each file's cursor. Reports what became of every file's rows."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    imported = run_import(catalog, catalog.inbox(), ImportOptions(stale_policy, resume=True))
+    imported = run_import(catalog, catalog.inbox(), ImportOptions(stale_policy, resume=True, company_id=company_id))
     carried = aggregate(imported["products"], ["file_id"], n_products="count(*)")
     return imported["import_ledger"].join(carried, "file_id", "left").selectExpr(
         "file_id",
@@ -145,9 +213,8 @@ def import_resume(
     )
 
 
-def _import_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None, stale_policy: str) -> Catalog:
-    catalog = Catalog.open(spark, data_dir, output_dir)
-    return run_import(catalog, catalog.inbox(), ImportOptions(stale_policy, quarantine=True))
+def _import_with_quarantine(catalog: Catalog, stale_policy: str, company_id: int | None) -> Catalog:
+    return run_import(catalog, catalog.inbox(), ImportOptions(stale_policy, quarantine=True, company_id=company_id))
 
 
 def _products(imported: Catalog) -> DataFrame:

@@ -91,6 +91,18 @@ FROM sourced JOIN upserted u USING (product_key)
     LEFT JOIN (FROM variant_costs SEMI JOIN main_company USING (company_id)) c USING (variant_id)
 WHERE n > 1 AND (quoted OR cost_id IS NOT NULL)"""
 
+COMPANY_IMPORT_SQL = f"""
+WITH {_UPSERTED}, {MAIN_COMPANY},
+importer AS (FROM (FROM companies ORDER BY company_id LIMIT 2) ORDER BY company_id DESC LIMIT 1),
+judged AS (SELECT *, if(EXISTS {INBOX}, (file_id IN {INBOX}) IS TRUE, NULL) AS listed FROM upserted)
+SELECT j.variant_id, default_code, file_id, if(quoted, j.cost, own.cost) AS cost,
+    if(quoted AND i.company_id = m.company_id, j.cost, main.cost) AS main_cost,
+    CASE WHEN listed THEN true WHEN NOT listed AND i.stale_policy = 'archive' THEN false ELSE active END AS active,
+    CASE WHEN listed THEN false WHEN NOT listed AND i.stale_policy <> 'none' THEN true ELSE to_remove END AS to_remove
+FROM judged j CROSS JOIN importer i CROSS JOIN main_company m
+    LEFT JOIN variant_costs own ON own.variant_id = j.variant_id AND own.company_id = i.company_id
+    LEFT JOIN variant_costs main ON main.variant_id = j.variant_id AND main.company_id = m.company_id"""
+
 CATALOG_FIRST_LOAD_SQL = f"""
 WITH {INBOX_ENTRIES}, {winners("entries WHERE name IS NOT NULL", owner="product_code")}
 SELECT product_code, vendor_name, count(*) AS n_variants, min(list) AS list_price FROM winners GROUP BY ALL"""

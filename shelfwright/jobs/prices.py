@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.fields import code_and
 from shelfwright.operators.entries import form_entries
+from shelfwright.operators.lookalikes import respelled_vendors
 from shelfwright.operators.pricing import effective_prices, margins_by_vendor, set_list_prices, sync_shown_prices
 from shelfwright.operators.suppliers import cheapest_sources, describe_prices, missing_vendors, with_sourcing
 from shelfwright.plans.supplier_refresh import refresh_supplier_prices
@@ -25,6 +26,12 @@ def vendor_insert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def vendor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the inbox's vendor names with partners that are spelled slightly differently, to prevent duplicates."""
+    catalog = Catalog.open(spark, data_dir)
+    return respelled_vendors(form_entries(catalog.inbox().rows, code_and("vendor_name")), catalog["partners"])
+
+
 def supplier_price_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the supplier prices of all imported products. New prices and vendors are reported without ids."""
     catalog = Catalog.open(spark, data_dir, output_dir)

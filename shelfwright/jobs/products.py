@@ -12,6 +12,7 @@ from shelfwright.operators.products import (
     NEW_PRODUCT_DEFAULTS,
     ProductRules,
     classify_entries,
+    defer_derivation,
     enable_dropshipping,
     field_changes,
     matchable_products,
@@ -65,15 +66,15 @@ def product_insert(
     last_id = catalog.last_ids("product_id")["product_id"]
     unmatched = materialize(new_products(catalog["products"], form_entries(catalog.inbox().rows), last_id, rules))
     created, rejected = split_rejected(unmatched)
-    catalog.publish(products=Append(created), rejected_entries=rejected)
+    catalog.publish(products=Append(defer_derivation(created)), rejected_entries=rejected)
     return created.selectExpr(*_FIELD_NAMES, "file_id", *NEW_PRODUCT_DEFAULTS)
 
 
 def product_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite known products from the inbox, keeping the columns that a file lacks."""
     catalog = Catalog.open(spark, data_dir, output_dir)
-    updated = catalog.publish(products=update_products(catalog["products"], form_entries(catalog.inbox().rows)))
-    return updated["products"].selectExpr(
+    updated = update_products(catalog["products"], form_entries(catalog.inbox().rows))
+    return catalog.publish(products=defer_derivation(updated))["products"].selectExpr(
         "product_id", *_FIELD_NAMES, "file_id", "active", "is_published", "image_updated", "image_failed"
     )
 

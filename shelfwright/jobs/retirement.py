@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.fields import code_and
 from shelfwright.operators.entries import form_entries
+from shelfwright.operators.feeds import row_holders
+from shelfwright.operators.lookalikes import renumbering_candidates
+from shelfwright.operators.products import matchable_ids
+from shelfwright.operators.purge import PURGED_TABLES, purge
 from shelfwright.operators.storefront import wishlist_effects
-from shelfwright.operators.sweep import compare_policies, flagged_products, retirement_by_vendor, sweep
+from shelfwright.operators.sweep import compare_policies, flagged_products, retirement_by_vendor, sweep, with_retirement
 from shelfwright.sources.catalog import Catalog
 from shelfwright.toolkit.workspace import materialize
 
 
 def stale_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stale_policy: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
     """Retire the products and variants that neither the inbox nor the last finished run has listed.
 
@@ -19,11 +27,11 @@ def stale_sweep(
     so that they can be compared.
     """
     catalog = Catalog.open(spark, data_dir, output_dir)
-    current = materialize(catalog.files_in("inbox").unionByName(catalog.last_done_files()).selectExpr("file_id"))
+    policy = catalog.importing_company(company_id).policy(stale_policy)
+    files = catalog.files_in("inbox").unionByName(catalog.last_done_files())
+    current = materialize(row_holders(files).selectExpr("file_id"))
     products, variants = catalog["products"], catalog["product_variants"]
-    catalog.publish(
-        products=sweep(products, current, stale_policy), product_variants=sweep(variants, current, stale_policy)
-    )
+    catalog.publish(products=sweep(products, current, policy), product_variants=sweep(variants, current, policy))
     state = ("file_id", "active", "to_remove")
     records = products.selectExpr("'product' AS kind", "product_id AS record_id", *state).union(
         variants.selectExpr("'variant'", "variant_id", *state)
@@ -38,12 +46,29 @@ def sweep_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return retirement_by_vendor(catalog["products"], form_entries(inbox.rows, code_and()), inbox.files)
 
 
+def renumbered_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair products that the inbox would retire with its new entries that seem to be the same goods."""
+    catalog = Catalog.open(spark, data_dir)
+    inbox, products = catalog.inbox(), catalog["products"]
+    entries = materialize(form_entries(inbox.rows, code_and("upc_code", "mfr_num", "mfr_name", "vendor_name")))
+    new_entries = entries.join(matchable_ids(products), "product_code", "left_anti")
+    return renumbering_candidates(with_retirement(products, entries, inbox.files).where("retires"), new_entries)
+
+
 def removal_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products that are flagged for removal, for staff to archive or delete."""
     catalog = Catalog.open(spark, data_dir)
     return flagged_products(catalog["products"], catalog["product_variants"], catalog["feed_files"])
 
 
+def removal_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Delete the flagged products and variants with their options, costs and supplier prices. Reports what went."""
+    catalog = Catalog.open(spark, data_dir, output_dir)
+    remaining, deleted = purge({name: catalog.get(name) for name in PURGED_TABLES})
+    catalog.publish(**remaining)
+    return deleted
+
+
 def wishlist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which wishlisted variants the inbox would drop or reprice, and for how many visitors."""
     catalog = Catalog.open(spark, data_dir)

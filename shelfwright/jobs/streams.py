@@ -11,8 +11,8 @@ from shelfwright.operators.images import ImageSource
 from shelfwright.operators.variants import count_variants
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
-from shelfwright.streaming.feeds import track_arriving_quotes, validate_arriving_rows
-from shelfwright.streaming.imports import import_arriving_files, import_arriving_rows
+from shelfwright.streaming.feeds import moved_prices, track_arriving_quotes, validate_arriving_rows
+from shelfwright.streaming.imports import import_arriving_files, import_arriving_rows, merge_arriving_rows
 from shelfwright.streaming.requests import count_hidden_carts, fetch_requested_images
 from shelfwright.streaming.runner import arriving
 from shelfwright.toolkit.relational import aggregate
@@ -24,15 +24,16 @@ def inbox_stream_import(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
     """Merge the inbox's rows into the products as they arrive, and sweep at the end.
 
-    Reports every product. Those that ``data_dir`` does not have are shown without an id.
+    Reports every product. Those created since the stream first started are shown without an id.
     """
     inputs, catalog = _open(spark, data_dir, output_dir)
     rows = arriving(inputs, "feed_rows", files_per_batch)
-    imported = import_arriving_rows(catalog, rows, inputs.files_in("inbox"), stale_policy)
-    return _with_newness(imported["products"], inputs.get("products")).selectExpr(
+    policy = catalog.importing_company(company_id).policy(stale_policy)
+    return merge_arriving_rows(catalog, rows, inputs.files_in("inbox"), policy).products().selectExpr(
         "if(is_new, NULL, product_id) AS product_id",
         "product_code",
         "name",
@@ -50,16 +51,18 @@ def inbox_stream(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     stale_policy: str = "archive",
+    company_id: int | None = None,
 ) -> DataFrame:
-    """Run the complete import on the inbox's rows as they arrive, and sweep products and variants at the end.
+    """Take in the inbox's rows as they arrive, complete the import when none is left, and file the inbox away.
 
-    Reports every product's list price and variant count. A contested SKU goes to the product that arrives first.
+    Reports every product's list price and variant count. Neither depends on the order or portions of arrival.
     """
     inputs, catalog = _open(spark, data_dir, output_dir)
     rows = arriving(inputs, "feed_rows", files_per_batch)
-    imported = import_arriving_rows(catalog, rows, inputs.files_in("inbox"), stale_policy, all_tables=True)
-    products = _with_newness(imported["products"], inputs.get("products"))
-    return products.join(count_variants(imported["product_variants"]), "product_id", "left").selectExpr(
+    company = catalog.importing_company(company_id)
+    imported = import_arriving_rows(catalog, rows, inputs.files_in("inbox"), company, company.policy(stale_policy))
+    n_variants = count_variants(imported.catalog["product_variants"])
+    return imported.products().join(n_variants, "product_id", "left").selectExpr(
         "if(is_new, NULL, product_id) AS product_id",
         "product_code",
         "file_id",
@@ -74,11 +77,11 @@ def document_stream_import(
 ) -> DataFrame:
     """Import each uploaded CSV or XLSX file once, as it arrives. Reports its status and its products."""
     inputs, catalog = _open(spark, data_dir, output_dir)
-    uploads = arriving(inputs, "feed_files", files_per_batch).where("folder = 'upload'")
-    imported = import_arriving_files(catalog, uploads)
-    products = _with_newness(imported["products"], inputs.get("products"))
-    carried = aggregate(products, ["file_id"], n_products="count(*)", n_new="count_if(is_new)")
-    return imported["document_ledger"].join(carried, "file_id", "left").selectExpr(
+    uploads = inputs.files_in("upload")
+    imported = import_arriving_files(catalog, arriving(inputs, "feed_files", files_per_batch), uploads)
+    carried = aggregate(imported.products(), ["file_id"], n_products="count(*)", n_new="count_if(is_new)")
+    ledger = imported.catalog["document_ledger"].join(uploads, "file_id", "left_semi")
+    return ledger.join(carried, "file_id", "left").selectExpr(
         "file_id", "status", "rows_imported", "coalesce(n_products, 0) AS n_products", "coalesce(n_new, 0) AS n_new"
     )
 
@@ -96,7 +99,8 @@ def stream_price_changes(
 ) -> DataFrame:
     """Follow the quotes in arriving feed rows, and report the SKUs whose latest one moved the list price."""
     inputs, catalog = _open(spark, data_dir, output_dir)
-    return track_arriving_quotes(catalog, arriving(inputs, "feed_rows", files_per_batch))["price_changes"]
+    tracked = track_arriving_quotes(catalog, arriving(inputs, "feed_rows", files_per_batch))
+    return moved_prices(tracked["latest_quotes"])
 
 
 def stream_hidden_cart_hourly(
@@ -125,9 +129,3 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[C
     """The catalog where input arrives, and the one to continue from: the latest in ``output_dir``, if any."""
     inputs = Catalog.open(spark, data_dir, output_dir)
     return inputs, Catalog.open(spark, output_dir, output_dir) if inputs.version else inputs
-
-
-def _with_newness(products: DataFrame, before: DataFrame) -> DataFrame:
-    """Add ``is_new``. New products have ids above all earlier ones."""
-    marked = products.withColumn("last_id", before.selectExpr("max(product_id)").scalar())
-    return marked.selectExpr("*", "coalesce(product_id > last_id, true) AS is_new")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfwright.fields import FIELDS, Fields, value_names
-from shelfwright.operators.feeds import good_rows
+from shelfwright.operators.feeds import ORIGIN_KEY, ROW_KEY, good_rows
 from shelfwright.toolkit.relational import aggregate
 
 
@@ -25,22 +25,21 @@ def form_entries(rows: DataFrame, fields: Fields = FIELDS, per: Sequence[str] =
 
 def latest_cells(rows: DataFrame, fields: Fields = FIELDS, per: Sequence[str] = (), **measures: str) -> DataFrame:
     """Like ``form_entries``, but each field still has its position, so that more rows can be merged in."""
-    cells = {
-        name: f"max(if({name} IS NULL, NULL, struct(file_id, row_no, {name} AS value)))"
-        for name in value_names(fields)
-    }
-    keys = [*per, "product_code"]
-    return aggregate(good_rows(rows, fields, per), keys, last_row="max(struct(file_id, row_no))", **cells, **measures)
+    origin = [column for column in ORIGIN_KEY if column in rows.columns]
+    position = ", ".join(f"{column} AS {name}" for column, name in zip(origin or ROW_KEY, ORIGIN_KEY))
+    cells = {name: f"max(if({name} IS NULL, NULL, struct({position}, {name} AS value)))" for name in value_names(fields)}
+    good = good_rows(rows, fields, [*per, *origin])
+    last_row = f"max(struct({position}, file_id, row_no))"
+    return aggregate(good, [*per, "product_code"], last_row=last_row, **cells, **measures)
 
 
-def merge_cells(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each catalog number in ``arrived``, the later of its cells there and in ``known``."""
-    both = known.join(arrived, "product_code", "left_semi").unionByName(arrived)
-    latest = {column: f"max({column})" for column in arrived.columns if column != "product_code"}
-    return aggregate(both, ["product_code"], **latest)
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Reduce the ``latest_cells`` of several portions of rows to those of all their rows."""
+    latest = {column: f"max({column})" for column in cells.columns if column != "product_code"}
+    return aggregate(cells, ["product_code"], **latest)
 
 
 def entries_of(cells: DataFrame, fields: Fields = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the positions from ``latest_cells``."""
     values = (f"{name}.value AS {name}" for name in value_names(fields))
-    return cells.selectExpr(*keep, "product_code", *values, "last_row.*")
+    return cells.selectExpr(*keep, "product_code", *values, "last_row.file_id", "last_row.row_no")

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from shelfwright.fields import CODE, FIELDS, Field, Fields
 from shelfwright.functions.basics import is_blank
 from shelfwright.functions.cells import CellType
-from shelfwright.toolkit.relational import lookup, spread
+from shelfwright.functions.sheets import ORIGIN_ID
+from shelfwright.toolkit.relational import assign, lookup, spread
 
 ROW_KEY = ("file_id", "row_no")
 
+# Where a row stood before its file was split. Rows without these columns stand where they always did.
+ORIGIN_KEY = ("origin_id", "origin_row_no")
+
 # Data rows count from 0, sheet rows from 1, and the header takes the first.
 SHEET_ROW_OFFSET = 2
 
@@ -36,12 +40,22 @@ class Feed:
     @classmethod
     def select(cls, files: DataFrame, all_rows: DataFrame) -> Self:
         """The given stored files, with their share of ``all_rows``."""
+        files = row_holders(files)
         # File ids rise over time, so this bound lets the scan skip the row groups of all earlier runs.
         scanned = spread(all_rows, ROW_KEY, F.expr("file_id") >= files.selectExpr("min(file_id)").scalar())
         cursors = files.selectExpr("file_id", "file_name", "batches_done", "CAST(NULL AS string) AS problem")
         return cls(cursors, lookup(scanned, cursors, "file_id", "left_semi"), scanned)
 
 
+def row_holders(files: DataFrame) -> DataFrame:
+    """Stored files under the ids that their rows have.
+
+    Splitting a file leaves its rows where they are. Its pieces move between folders together and share its
+    cursor, so the first piece stands for the whole file.
+    """
+    return assign(files.where("is_split IS NOT TRUE AND coalesce(piece_start, 0) = 0"), file_id=ORIGIN_ID)
+
+
 def require_fields(rows: DataFrame, fields: Fields) -> None:
     """Refuse a feed that lacks a text column for some field."""
     types = dict(rows.dtypes)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from shelfwright.fields import FIELDS, Fields
 from shelfwright.functions.basics import batch_of
+from shelfwright.functions.sheets import ORIGIN_ID
 from shelfwright.operators.feeds import SHEET_ROW_OFFSET, Feed, is_good_row, rows_between
 from shelfwright.toolkit.relational import aggregate, assign, lookup
+from shelfwright.toolkit.workspace import materialize
 
 BATCH_ROWS = 1000
 
@@ -61,7 +63,7 @@ def file_ledger(
     """
     cursor = "coalesce(batches_done, 0)" if resume else "0L"
     files = feed.files.selectExpr("file_id", "file_name", "problem", f"{cursor} AS first_batch")
-    tallies = batch_tallies(feed.rows, fields, batch_rows)
+    tallies = materialize(batch_tallies(feed.rows, fields, batch_rows))
     if resume:
         tallies = lookup(tallies, files, "file_id", "inner")
     totals = file_totals(tallies, "first_batch" if resume else "0", "false" if quarantine else "n_bad > 0")
@@ -93,10 +95,10 @@ def accepted_rows(feed: Feed, ledger: DataFrame, batch_rows: int = BATCH_ROWS) -
 
 
 def advance_files(files: DataFrame, ledger: DataFrame, file_away: bool) -> DataFrame:
-    """The ledger's files with their new cursors, and moved to 'done' if ``file_away``."""
-    cursors = ledger.selectExpr("file_id", "batches_done AS _cursor")
-    moved = assign(files.join(cursors, "file_id"), batches_done="_cursor", folder="'done'" if file_away else "folder")
-    return moved.drop("_cursor")
+    """The ledger's files and their pieces with their new cursors, and moved to 'done' if ``file_away``."""
+    cursors = ledger.selectExpr("file_id AS origin_id", "batches_done AS cursor")
+    imported = assign(files, origin_id=ORIGIN_ID).join(cursors, "origin_id")
+    return assign(imported, batches_done="cursor", folder="'done'" if file_away else "folder").select(files.columns)
 
 
 def withdraw_files(files: DataFrame) -> DataFrame:

@@ -137,6 +137,33 @@ def merge_products(
     return _assign_where(_assign_where(merged, "_outcome = 'new'", defaults), "_outcome = 'new'", rules.on_create)
 
 
+def merge_few_products(
+    products: DataFrame, entries: DataFrame, last_id: int, rules: ProductRules = ProductRules()
+) -> DataFrame:
+    """The result of ``merge_products``. If the entries are few, the products that they don't name are not shuffled."""
+    codes = entries.selectExpr("product_code")
+    named, others = (lookup(products, codes, "product_code", how) for how in ("left_semi", "left_anti"))
+    merged = merge_products(named, entries, last_id, rules)
+    return merged.unionByName(update_products(others, entries.limit(0), rules), allowMissingColumns=True)
+
+
+def defer_derivation(merged: DataFrame) -> DataFrame:
+    """Mark the new and changed products of a merge that leaves their variants and prices to a later import."""
+    earlier = flag("awaits_variants") if "awaits_variants" in merged.columns else "false"
+    return assign(merged, awaits_variants=f"{IS_TOUCHED} OR {earlier}")
+
+
+def resume_derivation(merged: DataFrame) -> DataFrame:
+    """Count the listed products that ``defer_derivation`` has marked as changed, and clear their marks."""
+    if "awaits_variants" not in merged.columns:
+        return merged
+    return assign(
+        merged,
+        _outcome="if(awaits_variants AND _outcome = 'unchanged', 'changed', _outcome)",
+        awaits_variants=flag("awaits_variants AND _outcome = 'unlisted'"),
+    )
+
+
 def update_products(products: DataFrame, entries: DataFrame, rules: ProductRules = ProductRules()) -> DataFrame:
     """Like ``merge_products``, but ignore the entries that match no product."""
     return _apply_entries(products, _packed(entries).join(matchable_ids(products), "product_code"), "left", rules)

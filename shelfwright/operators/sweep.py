@@ -39,13 +39,18 @@ def compare_policies(records: DataFrame, current_files: DataFrame, keep: list[st
     return swept.selectExpr("policy", *keep, "stale", "active", "to_remove")
 
 
-def retirement_by_vendor(products: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Per vendor: the share of its active products that importing ``entries`` from ``files`` would retire."""
+def with_retirement(products: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
+    """The active products, with ``retires`` for those that importing ``entries`` from ``files`` would retire."""
     matched = matchable_ids(products).join(entries, "product_code", "left_semi")
     listed = matched.selectExpr("product_id", "true AS listed")
-    live = products.where("active").selectExpr("product_id", "file_id", "coalesce(vendor_name, '') AS vendor_name")
-    judged = _with_staleness(live, files).join(listed, "product_id", "left")
-    counts = aggregate(judged, ["vendor_name"], n_active="count(*)", n_retired="count_if(stale AND listed IS NULL)")
+    judged = _with_staleness(products.where("active"), files).join(listed, "product_id", "left")
+    return assign(judged, retires="stale AND listed IS NULL")
+
+
+def retirement_by_vendor(products: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Per vendor: the share of its active products that importing ``entries`` from ``files`` would retire."""
+    judged = assign(with_retirement(products, entries, files), vendor_name="coalesce(vendor_name, '')")
+    counts = aggregate(judged, ["vendor_name"], n_active="count(*)", n_retired="count_if(retires)")
     return counts.selectExpr("*", "n_retired / n_active AS retired_share")
 
 

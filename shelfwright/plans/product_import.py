@@ -2,14 +2,16 @@
 
 from shelfwright.operators.entries import form_entries
 from shelfwright.operators.feeds import Feed, quarantined_rows
-from shelfwright.operators.products import ProductRules, merge_products
+from shelfwright.operators.products import ProductRules, defer_derivation, merge_products
 from shelfwright.sources.catalog import Catalog
+from shelfwright.toolkit.workspace import materialize
 
 
 def import_products(catalog: Catalog, feed: Feed, rules: ProductRules = ProductRules()) -> Catalog:
-    """Update and create products. Variants and prices are left to their own refresh jobs."""
+    """Update and create products. Variants and prices are left to the next complete import."""
     last_id = catalog.last_ids("product_id")["product_id"]
-    merged = merge_products(catalog.get("products"), form_entries(feed.rows, rules.fields), last_id, rules)
+    entries = materialize(form_entries(feed.rows, rules.fields))
+    merged = defer_derivation(merge_products(catalog.get("products"), entries, last_id, rules))
     return catalog.publish(
         products=merged.where("_outcome <> 'rejected'"), feed_quarantine=quarantined_rows(feed.rows, rules.fields)
     )

@@ -1,18 +1,24 @@
-"""Bringing a folder of vendor files into the inbox."""
+"""Bringing vendor files into the inbox."""
 
 import datetime
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwright.fields import FIELDS, Fields
+from shelfwright.functions.sheets import ORIGIN_ID
+from shelfwright.operators.feeds import ORIGIN_KEY, ROW_KEY
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.folders import list_folder
-from shelfwright.sources.snapshot import Append
+from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.toolkit.relational import assign
 from shelfwright.toolkit.workspace import materialize
 
 
-def receive_files(catalog: Catalog, folder: str, run_date: datetime.date | None = None) -> Catalog:
+def receive_files(
+    catalog: Catalog, folder: str, run_date: datetime.date | None = None, fields: Fields = FIELDS
+) -> Catalog:
     """Add a folder's new files to the inbox, with their rows.
 
     A file is new unless the catalog has one with its name and modification time, so a drop folder can be
@@ -22,17 +28,35 @@ def receive_files(catalog: Catalog, folder: str, run_date: datetime.date | None
     Without a ``run_date`` the files join the run that is in the inbox, or else start one dated today.
     """
     listed = list_folder(catalog.spark, folder, catalog.last_ids("file_id")["file_id"])
-    stored = catalog.get("feed_files")
-    current_run = stored.where("folder = 'inbox'").selectExpr("coalesce(max(run_date), current_date())").scalar()
-    known = stored.selectExpr("file_name", "uploaded_at").distinct()
+    known = catalog.get("feed_files").selectExpr("file_name", "uploaded_at").distinct()
     files = materialize(listed.join(known, ["file_name", "uploaded_at"], "left_anti"))
-    feed = Documents.from_folder(files, folder).feed()
+    feed = Documents.from_folder(files, folder).feed(fields)
     received = assign(
         files,
         folder="'inbox'",
-        run_date=F.lit(run_date) if run_date else current_run,
+        run_date=F.lit(run_date) if run_date else _current_run(catalog),
         batches_done="0L",
         content="CAST(NULL AS binary)",
     )
     described = received.join(feed.files.selectExpr("file_id", "problem AS _problem"), "file_id")
     return catalog.publish(feed_files=Append(described), feed_rows=Append(feed.rows))
+
+
+def receive_uploads(catalog: Catalog, fields: Fields = FIELDS) -> Catalog:
+    """Move all uploads into the inbox's run and store their rows. Those of pieces are stored as their original's."""
+    uploads = catalog.files_in("upload")
+    rows = Documents.from_bytes(uploads).ordered_feed(fields).rows
+    origins = uploads.selectExpr(f"explode(array(file_id, {ORIGIN_ID})) AS file_id")
+    received = assign(
+        catalog["feed_files"].join(origins, "file_id", "left_semi"),
+        folder="if(is_split, folder, 'inbox')",
+        run_date=_current_run(catalog),
+        batches_done="0L",
+    )
+    stored = assign(rows, **dict(zip(ROW_KEY, ORIGIN_KEY))).drop(*ORIGIN_KEY)
+    return catalog.publish(feed_files=Upsert(received, ["file_id"]), feed_rows=Append(stored))
+
+
+def _current_run(catalog: Catalog) -> Column:
+    inbox = catalog.get("feed_files").where("folder = 'inbox'")
+    return inbox.selectExpr("coalesce(max(run_date), current_date())").scalar()

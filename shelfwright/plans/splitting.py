@@ -1,19 +1,18 @@
 """Splitting vendor files into CSV pieces.
 
 The pieces are written as CSV files and listed in the table ``piece_manifest``. In ``feed_files`` they take
-the place of their originals, which move to 'done' and leave their run, so no row is imported or counted twice.
-Pieces get new file ids: they keep their order among themselves, and follow all files that were not split.
+the place of their originals, which move to 'done'. A piece records where in which file it starts and keeps that
+place in feed order, so splitting does not change which row wins.
 """
 
 from pyspark.sql import DataFrame
 
 from shelfwright.fields import FIELDS
 from shelfwright.functions.basics import batch_of, literal
-from shelfwright.functions.sheets import CSV_MIMETYPE, needs_split, piece_name
-from shelfwright.operators.ledger import withdraw_files
+from shelfwright.functions.sheets import CSV_MIMETYPE, ORIGIN_ID, needs_split, piece_name
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.documents import Documents
-from shelfwright.sources.pieces import read_pieces, write_pieces
+from shelfwright.sources.pieces import STORED_NAME, read_pieces, write_pieces
 from shelfwright.sources.snapshot import Append, Upsert
 from shelfwright.toolkit.numbering import with_positions
 from shelfwright.toolkit.relational import aggregate, assign, lookup
@@ -23,7 +22,11 @@ PIECE_ROWS = 100_000
 
 
 def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_ROWS) -> Catalog:
-    """Split files whose rows are in ``feed_rows``. Each piece is headed by the labels of its file's columns."""
+    """Split files whose rows are in ``feed_rows``. Each piece is headed by the labels of its file's columns.
+
+    The stored rows and the cursor stay those of the original, so a file is cut only once.
+    """
+    files = files.where("piece_of IS NULL")
     ordered, last_ids = in_parallel(
         catalog.spark,
         lambda: with_positions(catalog.feed(files).rows, "file_id", "row_no"),
@@ -34,9 +37,7 @@ def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIE
     described = files.selectExpr("file_id", "file_name", "mimetype").join(shapes, "file_id")
     n_columns = "size(array_remove(present, false)) AS n_columns"
     chosen = materialize(described.where(needs_split(piece_rows)).selectExpr("*", n_columns))
-    rows = _in_pieces(lookup(ordered, chosen, "file_id", "inner"), "position - start", piece_rows).selectExpr(
-        "*", f"{last_ids['file_id']} + 1 + position - row_in_piece AS piece_file_id"
-    )
+    rows = _in_pieces(lookup(ordered, chosen, "file_id", "inner"), "position - start", piece_rows)
     labels = ", ".join(literal(field.label) for field in FIELDS)
     names = [field.name for field in FIELDS]
     records = assign(
@@ -46,7 +47,8 @@ def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIE
     )
     pieces = aggregate(
         rows,
-        ["file_id", "piece_no", "piece_file_id", "file_name"],
+        ["file_id", "piece_no", "file_name"],
+        piece_file_id=f"{last_ids['file_id']} + 1 + min(position)",
         n_columns="max(n_columns)",
         n_rows="count(*)",
         first_row_no="min(row_no)",
@@ -55,14 +57,11 @@ def split_staged_files(catalog: Catalog, files: DataFrame, piece_rows: int = PIE
     folder = catalog.new_table_folder("pieces")
     staged, _ = in_parallel(
         catalog.spark,
-        lambda: catalog.write(
-            piece_manifest=_manifest(pieces, folder),
-            feed_rows=Append(rows.selectExpr("piece_file_id AS file_id", "row_in_piece AS row_no", *names)),
-        ),
+        lambda: catalog.write(piece_manifest=_manifest(pieces, folder)),
         lambda: write_pieces(records, folder),
     )
     without_bytes = staged["piece_manifest"].selectExpr("*", "CAST(NULL AS binary) AS content")
-    return staged.publish(feed_files=_replace_originals(files, without_bytes))
+    return _replace_originals(staged, files, without_bytes, piece_rows)
 
 
 def split_uploads(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_ROWS) -> Catalog:
@@ -91,8 +90,8 @@ def split_uploads(catalog: Catalog, files: DataFrame, piece_rows: int = PIECE_RO
         lambda: catalog.write(piece_manifest=_manifest(pieces, folder), unreadable_files=documents.unreadable()),
         lambda: write_pieces(records, folder),
     )
-    with_bytes = staged["piece_manifest"].join(read_pieces(catalog.spark, folder), "piece_file_id")
-    return staged.publish(feed_files=_replace_originals(files, with_bytes))
+    with_bytes = staged["piece_manifest"].join(read_pieces(catalog.spark, folder), "stored_name")
+    return _replace_originals(staged, files, with_bytes, piece_rows)
 
 
 def _in_pieces(rows: DataFrame, place_in_file: str, piece_rows: int) -> DataFrame:
@@ -107,17 +106,21 @@ def _manifest(pieces: DataFrame, folder: str) -> DataFrame:
     return assign(
         pieces,
         piece_name=piece_name("file_name", "piece_no"),
-        path=f"format_string('%s/piece_file_id=%d', {literal(folder)}, piece_file_id)",
+        stored_name=STORED_NAME,
+        path=f"concat({literal(folder)}, '/', {STORED_NAME})",
     ).drop("file_name")
 
 
-def _replace_originals(files: DataFrame, pieces: DataFrame) -> Upsert:
+def _replace_originals(catalog: Catalog, files: DataFrame, pieces: DataFrame, piece_rows: int) -> Catalog:
+    """Publish the split. The pieces are appended, so that streams see them arrive."""
     originals = files.join(pieces.where("piece_no = 1"), "file_id", "left_semi")
     successors = assign(
         lookup(pieces, files.drop("content"), "file_id", "inner"),
         file_id="piece_file_id",
         file_name="piece_name",
         mimetype=literal(CSV_MIMETYPE),
-        batches_done="0L",
-    ).selectExpr(*files.columns)
-    return Upsert(withdraw_files(originals).unionByName(successors), ["file_id"])
+        piece_of=ORIGIN_ID,
+        piece_start=f"coalesce(piece_start, 0) + (piece_no - 1) * {piece_rows}",
+    )
+    filed = catalog.write(feed_files=Upsert(assign(originals, folder="'done'", is_split="true"), ["file_id"]))
+    return filed.publish(feed_files=Append(successors.selectExpr(*files.columns)))

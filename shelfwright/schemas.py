@@ -10,7 +10,8 @@ _TYPED_FIELDS = ", ".join(f"{field.name} {field.type.sql_type}" for field in FIE
 SCHEMAS = {
     "feed_files": """
         file_id bigint, file_name string, mimetype string, folder string, run_date date,
-        uploaded_at timestamp, batches_done bigint, content binary""",
+        uploaded_at timestamp, batches_done bigint, content binary,
+        is_split boolean, piece_of bigint, piece_start bigint""",
     "feed_rows": f"file_id bigint, row_no bigint, {_RAW_FIELDS}",
     "products": f"""
         product_id bigint, {_TYPED_FIELDS}, default_code string, description_sale string, list_price double,
@@ -32,7 +33,7 @@ SCHEMAS = {
         currency string, price double, min_qty double, delay bigint, sequence_no bigint,
         vendor_product_code string, mfr_name string, mfr_num string""",
     "product_images": """
-        product_id bigint, image_url string, image_md5 string, n_bytes bigint, is_fallback boolean""",
+        product_id bigint, image_url string, image_md5 string, n_bytes bigint, is_fallback boolean, error string""",
     "image_contents": "image_md5 string, content binary",
     "image_sources": "url string, http_status int, content_type string, content binary",
     "shop_requests": f"""

@@ -1,17 +1,18 @@
 """The catalog's tables, with the selections and settings that many jobs start from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.basics import literal
+from shelfwright.functions.basics import bigint, literal
 from shelfwright.operators.feeds import ROW_KEY, Feed
-from shelfwright.schemas import ID_HOLDERS
+from shelfwright.operators.sweep import require_policy
+from shelfwright.schemas import ID_HOLDERS, SCHEMAS
 from shelfwright.sources.snapshot import Snapshot
-from shelfwright.toolkit.relational import aggregate, spread
+from shelfwright.toolkit.relational import aggregate, empty_table, spread
 
 
 @dataclass(frozen=True)
@@ -23,18 +24,33 @@ class Company:
     stale_policy: str = "archive"
     logo: bytes | None = None
 
+    def policy(self, choice: str) -> str:
+        """The stale policy that a choice stands for: this company's own for 'company', or else the one named."""
+        policy = self.stale_policy if choice == "company" else choice
+        require_policy(policy)
+        return policy
+
 
 class Catalog(Snapshot):
     """A snapshot of the product catalog, its vendor feeds and the shop's log."""
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table. ``feed_files`` has all its declared columns, whichever of them have been written."""
+        rows = super().__getitem__(name)
+        if name == "feed_files" and "piece_of" not in rows.columns:
+            return rows.unionByName(empty_table(self.spark, SCHEMAS[name]), allowMissingColumns=True)
+        return rows
+
     def files_in(self, folder: str, file_ids: Sequence[int] | None = None) -> DataFrame:
-        """The vendor files that are in 'inbox', 'done' or 'upload': all of them, or those with the given ids."""
+        """The vendor files in 'inbox', 'done' or 'upload': all, or those with the given ids and their pieces."""
         files = self["feed_files"].where(f"folder = {literal(folder)}")
-        return files if file_ids is None else files.where(F.col("file_id").isin(list(file_ids)))
+        if file_ids is None:
+            return files
+        return files.where(F.col("file_id").isin(list(file_ids)) | F.col("piece_of").isin(list(file_ids)))
 
     def last_done_files(self) -> DataFrame:
         """The files of the most recent run that has been filed away."""
-        done = self.files_in("done")
+        done = self.files_in("done").where("is_split IS NOT TRUE")
         return done.where(F.col("run_date") == done.selectExpr("max(run_date)").scalar())
 
     def feed_rows(self) -> DataFrame:
@@ -51,10 +67,19 @@ class Catalog(Snapshot):
 
     def main_company(self) -> Company:
         """The company with the lowest id."""
-        settings = self.get("companies").selectExpr("company_id", "currency", "stale_policy", "logo")
-        first = settings.orderBy("company_id").first()
+        first = self._companies().orderBy("company_id").first()
         return Company(*first) if first else Company()
 
+    def importing_company(self, company_id: int | None) -> Company:
+        """The company with this id, or else the main one. Vendors always quote in the main company's currency."""
+        main = self.main_company()
+        if company_id is None:
+            return main
+        chosen = self._companies().where(f"company_id = {bigint(company_id)}").first()
+        if not chosen:
+            raise ValueError(f"there is no company {company_id}")
+        return replace(Company(*chosen), currency=main.currency)
+
     def last_ids(self, *columns: str) -> dict[str, int]:
         """The highest id in use for each id column, or 0.
 
@@ -68,3 +93,6 @@ class Catalog(Snapshot):
             highest.append(self.get(table).selectExpr(f"explode(map({pairs})) AS (id_column, id)"))
         overall = aggregate(reduce(DataFrame.union, highest), ["id_column"], id="greatest(max(id), 0)")
         return dict(overall.collect())
+
+    def _companies(self) -> DataFrame:
+        return self.get("companies").selectExpr("company_id", "currency", "stale_policy", "logo")

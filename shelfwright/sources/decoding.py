@@ -2,19 +2,25 @@
 
 import csv
 import io
-import math
+import re
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfwright.functions.basics import bigint
 from shelfwright.functions.sheets import FILE_FORMAT
 from shelfwright.sources.workbook import workbook_records
+from shelfwright.toolkit.relational import assign
 
 # Rows have one cell per header. Every file has exactly one block with first_row_no 0, even if it gave no rows.
 BLOCK_SCHEMA = "file_id bigint, problem string, headers array<string>, first_row_no bigint, rows array<array<string>>"
 
+# The csv module ends a record at any CR. A lone one passes it as a surrogate, which decoded UTF-8 never holds.
+_LONE_CR = re.compile("\r(?!\n)")
+_CR_STAND_IN = "\ud800"
+
 _BLOCK_ROWS = 1000
 _BATCH_BYTES = 8 << 20
 _ARROW_BLOCK = pa.schema(
@@ -28,7 +34,7 @@ _ARROW_BLOCK = pa.schema(
 )
 
 
-def decode_files(files: DataFrame, max_csv_bytes: float = math.inf) -> DataFrame:
+def decode_files(files: DataFrame, max_csv_bytes: int | None = None) -> DataFrame:
     """Decode rows of (``file_id``, ``mimetype``, ``content``) into blocks, each file in one task.
 
     A file that gives nothing has the ``problem`` 'unsupported_type' or 'unreadable'. A CSV file above
@@ -37,15 +43,22 @@ def decode_files(files: DataFrame, max_csv_bytes: float = math.inf) -> DataFrame
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-        return _in_batches(block for file in stored for block in _file_blocks(*file, max_csv_bytes))
+        return _in_batches(block for file in stored for block in _file_blocks(*file))
 
-    return files.selectExpr("file_id", f"{FILE_FORMAT} AS format", "content").mapInArrow(decode, BLOCK_SCHEMA)
+    too_large = f"({FILE_FORMAT} = 'csv' AND length(content) > {bigint(max_csv_bytes)}) IS TRUE"
+    described = files.selectExpr("file_id", f"{FILE_FORMAT} AS format", f"{too_large} AS too_large", "content")
+    return assign(described, content="if(too_large, NULL, content)").mapInArrow(decode, BLOCK_SCHEMA)
 
 
 def csv_records(content: bytes, encoding: str = "utf-8-sig") -> Iterator[list[str]]:
-    """The records of CSV bytes, without empty lines."""
+    """The records of CSV bytes, without empty lines. Lines end in LF or CRLF.
+
+    The last line end belongs to no cell, even if a quote was left open.
+    """
     csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, newline="")))
+    text, n_lone = _LONE_CR.subn(_CR_STAND_IN, content.decode(encoding).removesuffix("\n").removesuffix("\r"))
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return ([cell.replace(_CR_STAND_IN, "\r") for cell in cells] for cells in records) if n_lone else records
 
 
 def _in_batches(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +73,7 @@ def _in_batches(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _file_blocks(
-    file_id: int, file_format: str | None, content: bytes | None, max_csv_bytes: float
-) -> list[pa.RecordBatch]:
+def _file_blocks(file_id: int, file_format: str | None, too_large: bool, content: bytes | None) -> list[pa.RecordBatch]:
     """All blocks of one file. They are held back until its end, because damage anywhere voids the file."""
 
     def block(problem=None, headers=(), first_row_no=0, rows=()):
@@ -70,10 +81,10 @@ def _file_blocks(
 
     if file_format is None:
         return [block("unsupported_type")]
+    if too_large:
+        return [block("too_large")]
     if content is None:
         return [block("unreadable")]
-    if file_format == "csv" and len(content) > max_csv_bytes:
-        return [block("too_large")]
     try:
         records = csv_records(content) if file_format == "csv" else workbook_records(content)
         headers, blocks = next(records, []), []

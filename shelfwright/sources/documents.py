@@ -6,12 +6,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from shelfwright.fields import CODE, FIELDS, Fields
-from shelfwright.functions.sheets import field_named_by
+from shelfwright.functions.sheets import ORIGIN_ID, field_named_by
 from shelfwright.operators.feeds import Feed, is_good_row
 from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.folders import decode_folder
 from shelfwright.sources.large_csv import chunk_contents, decode_chunks
-from shelfwright.toolkit.relational import aggregate, lookup, spread
+from shelfwright.toolkit.relational import aggregate, assign, lookup, spread
 from shelfwright.toolkit.workspace import materialize
 
 # A CSV file above this size is parsed by many tasks. A workbook cannot be split, but has at most 2^20 rows.
@@ -21,7 +21,7 @@ _MIN_CHUNKS = 32
 
 @dataclass(frozen=True)
 class Documents:
-    """Vendor files as ``blocks`` of text rows, and their ``names``.
+    """Vendor files as ``blocks`` of text rows, their ``names``, and the ``origins`` of those that are pieces.
 
     Files are decoded once, into a table that Spark can split, so the rows of a large file spread over many
     tasks. Each block carries its file's header, so placing cells needs neither a join nor per-row matching.
@@ -29,23 +29,27 @@ class Documents:
 
     blocks: DataFrame
     names: DataFrame
+    origins: DataFrame | None = None
 
     @classmethod
-    def from_bytes(cls, files: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
-        """Decode rows of (``file_id``, ``file_name``, ``mimetype``, ``content``)."""
+    def from_bytes(cls, files: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES, with_rows: bool = True) -> Self:
+        """Decode the ``content`` of rows of ``feed_files``. Unless ``with_rows``, only their headers are kept."""
         names = files.selectExpr("file_id", "file_name")
-        blocks = materialize(decode_files(spread(files, ["file_id"]), large_csv_bytes), bulky=True)
+        origins = files.where("piece_of IS NOT NULL").selectExpr("file_id", "piece_of", "piece_start")
+        blocks = _stored(decode_files(spread(files, ["file_id"]), large_csv_bytes), with_rows)
         postponed = blocks.where("problem = 'too_large'")
         if postponed.isEmpty():
-            return cls(blocks, names)
+            return cls(blocks, names, origins)
         chunks = chunk_contents(files.join(postponed, "file_id", "left_semi"), large_csv_bytes // _MIN_CHUNKS)
-        large = materialize(decode_chunks(chunks), bulky=True)
-        return cls(blocks.where("NOT problem <=> 'too_large'").union(large), names)
+        large = _stored(decode_chunks(chunks), with_rows)
+        return cls(blocks.where("NOT problem <=> 'too_large'").union(large), names, origins)
 
     @classmethod
-    def from_folder(cls, files: DataFrame, folder: str, large_csv_bytes: int = LARGE_CSV_BYTES) -> Self:
+    def from_folder(
+        cls, files: DataFrame, folder: str, large_csv_bytes: int = LARGE_CSV_BYTES, with_rows: bool = True
+    ) -> Self:
         """Decode some or all of the files that ``list_folder`` gave."""
-        blocks = materialize(decode_folder(files, folder, large_csv_bytes), bulky=True)
+        blocks = _stored(decode_folder(files, folder, large_csv_bytes), with_rows)
         return cls(blocks, files.selectExpr("file_id", "file_name"))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
@@ -94,6 +98,16 @@ class Documents:
         )
         return Feed(self.with_names(files), rows, scanned_rows=rows)
 
+    def ordered_feed(self, fields: Fields = FIELDS) -> Feed:
+        """Like ``feed``, but the rows of a piece keep the place in feed order that they had before the split."""
+        feed = self.feed(fields)
+        if self.origins is None:
+            return feed
+        placed = lookup(feed.rows, self.origins, "file_id")
+        rows = assign(placed, origin_id=ORIGIN_ID, origin_row_no="coalesce(piece_start, 0) + row_no")
+        rows = rows.drop("piece_of", "piece_start")
+        return Feed(feed.files, rows, scanned_rows=rows)
+
     def verdicts(self, fields: Fields = FIELDS) -> DataFrame:
         """Per file: 'ok' or the first thing that is wrong with it, with its counts of rows and bad rows."""
         feed = self.feed(fields)
@@ -111,6 +125,11 @@ class Documents:
         return self.blocks.selectExpr("*", f"transform(headers, header -> {field_named_by('header', fields)}) AS named")
 
 
+def _stored(blocks: DataFrame, with_rows: bool) -> DataFrame:
+    wanted = blocks if with_rows else assign(blocks.where("first_row_no = 0"), rows="slice(rows, 1, 0)")
+    return materialize(wanted, bulky=True)
+
+
 def _column_of(field_name: str) -> str:
     """The index of the rightmost column that is ``named`` after a field, or null."""
     return f"int(size(named) - nullif(array_position(reverse(named), {field_name}), 0))"

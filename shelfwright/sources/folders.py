@@ -1,8 +1,5 @@
 """A folder of vendor files as a source."""
 
-import re
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +7,10 @@ from shelfwright.functions.basics import bigint
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
 from shelfwright.sources.decoding import decode_files
 from shelfwright.sources.large_csv import chunk_lines, decode_chunks
-from shelfwright.toolkit.relational import lookup
-from shelfwright.toolkit.workspace import materialize
+from shelfwright.toolkit.filesystem import Location
+from shelfwright.toolkit.numbering import with_positions
+from shelfwright.toolkit.relational import assign, lookup
+from shelfwright.toolkit.workspace import materialize, new_folder, scratch_folder
 
 _MIMETYPE = f"""CASE WHEN file_name ILIKE '%.csv' THEN '{CSV_MIMETYPE}'
                      WHEN file_name ILIKE '%.xlsx' THEN '{XLSX_MIMETYPE}' END"""
@@ -19,32 +18,53 @@ _MIMETYPE = f"""CASE WHEN file_name ILIKE '%.csv' THEN '{CSV_MIMETYPE}'
 # Scans report names as they stand in a URI.
 _SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
+# Numbers in a name are padded to the longest possible name, so that they sort by value.
+_NATURAL_ORDER = """transform(
+    regexp_extract_all(file_name, '[0-9]+|[^0-9]+', 0), part -> if(part RLIKE '^[0-9]', lpad(part, 255, '0'), part))"""
+
+# Spark's scans take such names for bookkeeping files and pass over them.
+_IS_HIDDEN = "file_name RLIKE '^[._]' AND mimetype IS NOT NULL"
+
 
 def list_folder(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame:
-    """The folder's files as (``file_id``, ``file_name``, ``mimetype``, ``uploaded_at``).
+    """Every file of the folder as (``file_id``, ``file_name``, ``mimetype``, ``uploaded_at``).
 
-    Ids follow the natural order of the names, so that piece 2 of a split file comes before piece 10. Like any
-    Spark source, this passes over names that start with a dot or an underscore. Empty files are listed, but a
-    scan does not report their time, so it is given as the epoch.
+    Ids follow the natural order of the names, so that piece 2 of a split file comes before piece 10.
     """
-    scan = spark.read.format("binaryFile").load(folder)
-    names = sorted((unquote(path.rpartition("/")[2]) for path in scan.inputFiles()), key=_natural_order)
-    ids = pa.array(range(last_id + 1, last_id + 1 + len(names)), pa.int64())
-    listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": pa.array(names, pa.string())}))
-    timed = listing.join(scan.selectExpr(_SCANNED_NAME, "modificationTime"), "file_name", "left")
-    uploaded_at = "coalesce(modificationTime, timestamp_seconds(0)) AS uploaded_at"
-    return materialize(timed.selectExpr("file_id", "file_name", f"{_MIMETYPE} AS mimetype", uploaded_at))
+    times = Location(spark, folder).file_times()
+    listing = pa.table({"file_name": pa.array(times.keys(), pa.string()), "time": pa.array(times.values(), pa.int64())})
+    keyed = assign(spark.createDataFrame(listing), natural=_NATURAL_ORDER)
+    return with_positions(keyed, "natural", "file_name").selectExpr(
+        f"{last_id} + 1 + position AS file_id",
+        "file_name",
+        f"{_MIMETYPE} AS mimetype",
+        "timestamp_millis(time) AS uploaded_at",
+    )
 
 
 def decode_folder(files: DataFrame, folder: str, large_csv_bytes: int) -> DataFrame:
-    """Decode the listed ``files`` of a folder into blocks. Large CSV files are read in splits.
+    """Decode the listed ``files`` of a folder into blocks. Those that no scan would open are read from copies."""
+    spark = files.sparkSession
+    blocks = _decode_visible(files.where(f"NOT ({_IS_HIDDEN})"), folder, large_csv_bytes)
+    hidden = assign(files.where(_IS_HIDDEN), copy_name="concat(file_id, '.', substring_index(file_name, '.', -1))")
+    if hidden.isEmpty():
+        return blocks
+    copies = new_folder(scratch_folder(spark), "files")
+    for name, copy_name in hidden.select("file_name", "copy_name").toLocalIterator():
+        Location(spark, f"{folder}/{name}").copy_to(f"{copies}/{copy_name}")
+    renamed = assign(hidden, file_name="copy_name", uploaded_at="timestamp_seconds(0)")
+    return blocks.union(_decode_visible(renamed, copies, large_csv_bytes))
+
+
+def _decode_visible(files: DataFrame, folder: str, large_csv_bytes: int) -> DataFrame:
+    """Decode files that a scan can open. Large CSV files are read in splits.
 
     The conditions are on ``_metadata``, so Spark applies them to its listing and never opens files that are
     older than these or of another type.
     """
     spark = files.sparkSession
     is_csv, is_large = "_metadata.file_name ILIKE '%.csv'", f"_metadata.file_size > {large_csv_bytes}"
-    oldest = files.selectExpr("min(nullif(unix_micros(uploaded_at), 0))").first()[0]
+    oldest = files.selectExpr("min(unix_micros(uploaded_at))").first()[0]
     is_recent = f"_metadata.file_modification_time >= timestamp_micros({bigint(oldest)})"
     stored = spark.read.format("binaryFile").load(folder).where(is_recent)
     large = files.join(stored.where(f"{is_csv} AND {is_large}").selectExpr(_SCANNED_NAME), "file_name")
@@ -57,8 +77,3 @@ def decode_folder(files: DataFrame, folder: str, large_csv_bytes: int) -> DataFr
     lines = spark.read.text(folder, lineSep="\n").where(f"{is_recent} AND {is_csv} AND {is_large}")
     chunks = chunk_lines(lines.selectExpr(_SCANNED_NAME, "_metadata.file_block_start", "binary(value) AS line"))
     return blocks.union(decode_chunks(lookup(chunks, files, "file_name", "inner")))
-
-
-def _natural_order(name: str) -> tuple[list, str]:
-    parts = re.split(r"([0-9]+)", name)
-    return [int(part) if index % 2 else part for index, part in enumerate(parts)], name

@@ -19,9 +19,9 @@ from shelfwright.toolkit.relational import aggregate, lookup
 from shelfwright.toolkit.workspace import materialize
 
 _UP_TO_CLOSING_QUOTE = rb'(?:[^"]++|"")*+"'
-_CELL = rb'(?:"%b|(?!"))[^,\r\n]*+' % _UP_TO_CLOSING_QUOTE
-_WHOLE_CELLS = re.compile(rb"(?:%b[,\r\n])*+" % _CELL)
-_REST_OF_RECORD = re.compile(rb"%b[^,\r\n]*+(?:,%b)*+[\r\n]" % (_UP_TO_CLOSING_QUOTE, _CELL))
+_CELL = rb'(?:"%b|(?!"))[^,\n]*+' % _UP_TO_CLOSING_QUOTE
+_WHOLE_CELLS = re.compile(rb"(?:%b[,\n])*+" % _CELL)
+_REST_OF_RECORD = re.compile(rb"%b[^,\n]*+(?:,%b)*+\n" % (_UP_TO_CLOSING_QUOTE, _CELL))
 
 _CHUNK_KEY = ["file_id", "split_start", "chunk_no"]
 _CHUNK_COLUMNS = "split_start bigint, chunk_no bigint, data binary"

@@ -1,31 +1,39 @@
-"""CSV pieces of vendor files. Each has a file id of its own, and lies in the folder ``piece_file_id=<id>``.
+"""CSV pieces of vendor files, side by side in one folder.
 
-Paths hold only numbers, so pieces with equal or unusual names cannot clash.
+A piece's file is named after its original's id, so equal or unusual names cannot clash, and reading the folder
+gives the pieces in feed order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.functions.sheets import csv_line
-from shelfwright.toolkit.relational import empty_table
+from shelfwright.functions.sheets import PIECE_MARK, csv_line
+from shelfwright.toolkit.filesystem import Location
+
+_STEM = f"concat(file_id, '{PIECE_MARK}', piece_no)"
+
+# For a piece with its original's ``file_id`` and its ``piece_no``: the name of its file.
+STORED_NAME = f"concat({_STEM}, '.csv')"
 
 
 def write_pieces(records: DataFrame, folder: str) -> None:
-    """Write rows of (``piece_file_id``, ``row_in_piece``, ``headers``, ``cells``) to a new folder.
+    """Write rows of (``file_id``, ``piece_no``, ``row_in_piece``, ``headers``, ``cells``) to a new folder.
 
-    Files differ in their columns, which Spark's CSV writer cannot do in one job, so lines are built as text.
+    Files differ in their columns, which Spark's CSV writer cannot do in one job. So lines are built as text,
+    and the files get their names afterwards.
     """
+    spark = records.sparkSession
     header = f"if(row_in_piece = 0, {csv_line('headers')}, NULL)"
     line = rf"concat_ws('\n', {header}, {csv_line('cells')})"
-    lines = records.selectExpr("piece_file_id", "row_in_piece", f"{line} AS line")
+    lines = records.selectExpr(f"{_STEM} AS piece", "row_in_piece", f"{line} AS line")
     # Creating a file takes time however small it is, so adaptive execution must not merge these tasks.
-    n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = lines.repartition(n_tasks, "piece_file_id").sortWithinPartitions("piece_file_id", "row_in_piece")
-    in_order.drop("row_in_piece").write.partitionBy("piece_file_id").text(folder)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = lines.repartition(n_tasks, "piece").sortWithinPartitions("piece", "row_in_piece")
+    unnamed = Location(spark, f"{folder}-parts")
+    unnamed.create_temporary_folder()
+    in_order.drop("row_in_piece").write.mode("append").partitionBy("piece").text(unnamed.qualified())
+    unnamed.gather_partitions(folder, ".csv")
 
 
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The written pieces as (``piece_file_id``, ``content``)."""
-    files = spark.read.format("binaryFile").load(folder)
-    if "piece_file_id" not in files.columns:
-        return empty_table(spark, "piece_file_id bigint, content binary")
-    return files.selectExpr("bigint(piece_file_id) AS piece_file_id", "content")
+    """The written pieces as (``stored_name``, ``content``)."""
+    return spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS stored_name", "content")

@@ -9,7 +9,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,6 @@ from shelfwright.toolkit.workspace import in_parallel, new_folder, schema_text,
 
 _log = logging.getLogger(__name__)
 
-# Readers apply upserts on the fly, so a table is rewritten once it has collected this many.
-MAX_PENDING_UPSERTS = 8
-
 
 @dataclass(frozen=True)
 class Append:
@@ -47,6 +44,7 @@ class _Table:
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
+    arrivals: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -102,9 +100,9 @@ class Snapshot:
         """A declared table, empty if it does not exist yet."""
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
 
-    def folders(self, name: str) -> Sequence[str]:
-        """Where a table's original and appended rows lie. Upserts are not among them."""
-        return self._table(name).folders
+    def arrivals(self, name: str) -> Sequence[str]:
+        """The folders in which a table's rows first arrived. Neither upserts nor rewrites change this list."""
+        return self._table(name).arrivals or self._table(name).folders
 
     def emptied(self, *names: str) -> Self:
         """This view with the named tables empty."""
@@ -114,6 +112,10 @@ class Snapshot:
         """This view without the named tables that earlier jobs have written."""
         return replace(self, tables={name: table for name, table in self.tables.items() if name not in names})
 
+    def noting(self, **notes: Any) -> Self:
+        """This view with notes that the next commit will store."""
+        return replace(self, notes={**self.notes, **notes})
+
     def write(self, **changes: DataFrame | Append | Upsert) -> Self:
         """Write tables side by side. A plain DataFrame replaces its table. No reader sees them yet."""
         writes = [partial(self._write, name, change) for name, change in changes.items()]
@@ -124,7 +126,7 @@ class Snapshot:
 
     def commit(self, **notes: Any) -> Self:
         """Publish this view as the next version. Fails if another job has committed in the meantime."""
-        published = replace(self, version=self.version + 1, notes={**self.notes, **notes})
+        published = replace(self.noting(**notes), version=self.version + 1)
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = {"base_dir": self.base_dir, "tables": tables, "notes": published.notes}
         draft = Location(self.spark, new_folder(f"{self.output_dir}/_commits", "draft"))
@@ -154,36 +156,33 @@ class Snapshot:
         rows = self._scan(table.schema, *table.folders)
         if not table.upserts:
             return rows
-        layers = [self._scan(table.schema, folder) for folder in table.upserts]
-        newer = layers[0]
-        if len(layers) > 1:
-            ranked = (layer.selectExpr("*", f"{rank} AS _layer") for rank, layer in enumerate(layers))
-            newer = last_by(reduce(DataFrame.union, ranked), table.key, "_layer").drop("_layer")
+        newer = self._scan(table.schema, *table.upserts)
+        if len(table.upserts) > 1:
+            names = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in table.upserts)
+            layer = f"array_position(array({names}), split_part(_metadata.file_path, '/', -2)) AS _layer"
+            newer = last_by(newer.selectExpr("*", layer), table.key, "_layer").drop("_layer")
         return rows.join(newer, list(table.key), "left_anti").unionByName(newer)
 
     def _write(self, name: str, change: DataFrame | Append | Upsert) -> tuple[_Table, DataFrame]:
         rows = change if isinstance(change, DataFrame) else change.rows
+        old = replace(self._table(name), arrivals=self.arrivals(name)) if name in self else _Table(None)
         folder = self.new_table_folder(name)
         write_parquet(rows, folder)
         columns = [column for column in rows.schema.fields if not column.name.startswith("_")]
         if isinstance(change, DataFrame) or name not in self:
-            table = _Table(schema_text(columns), [folder])
+            table = _Table(schema_text(columns), [folder], arrivals=old.arrivals)
+        elif isinstance(change, Upsert):
+            table = replace(old, schema=self._widened(name, columns), upserts=[*old.upserts, folder], key=change.key)
         else:
-            table = self._extended(name, folder, columns, change.key if isinstance(change, Upsert) else ())
+            grown = {"folders": [*old.folders, folder], "arrivals": [*old.arrivals, folder]}
+            table = replace(old, schema=self._widened(name, columns), **grown)
         return table, self._scan(schema_text(rows.schema.fields), folder)
 
-    def _extended(self, name: str, folder: str, columns: list[StructField], key: Sequence[str]) -> _Table:
-        old = self._table(name)
-        old_columns = (empty_table(self.spark, old.schema) if old.schema else self[name]).schema.fields
-        schema = schema_text(list({column.name: column for column in old_columns + columns}.values()))
-        if not key:
-            return replace(old, schema=schema, folders=[*old.folders, folder])
-        table = replace(old, schema=schema, upserts=[*old.upserts, folder], key=list(key))
-        if len(table.upserts) <= MAX_PENDING_UPSERTS:
-            return table
-        compacted = self.new_table_folder(name)
-        write_parquet(self._read(table), compacted)
-        return _Table(schema, [compacted])
+    def _widened(self, name: str, columns: list[StructField]) -> str:
+        """A table's schema with those of ``columns`` that it lacks."""
+        schema = self._table(name).schema
+        old_columns = (empty_table(self.spark, schema) if schema else self[name]).schema.fields
+        return schema_text(list({column.name: column for column in old_columns + columns}.values()))
 
 
 def _manifest_path(folder: str, version: int) -> str:

@@ -14,7 +14,7 @@ from shelfwright.toolkit.relational import aggregate, lookup, spread
 
 
 def validate_arriving_rows(catalog: Catalog, rows: DataFrame) -> Catalog:
-    """Route rows to ``clean_feed_rows`` or ``feed_quarantine``, and keep ``validation_ledger`` current.
+    """Route rows to ``validated_rows`` or ``validation_quarantine``, and keep ``validation_ledger`` current.
 
     A late bad row can fail a batch that had counted. Tallies are therefore kept per batch, and a file's line
     in the ledger is recomputed from them whenever more of its rows arrive.
@@ -22,12 +22,12 @@ def validate_arriving_rows(catalog: Catalog, rows: DataFrame) -> Catalog:
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
         staged = current.write(
-            clean_feed_rows=Append(good_rows(spread(batch, ROW_KEY))),
-            feed_quarantine=Append(quarantined_rows(batch)),
-            batch_tallies=Append(batch_tallies(batch)),
+            validated_rows=Append(good_rows(spread(batch, ROW_KEY))),
+            validation_quarantine=Append(quarantined_rows(batch)),
+            validation_tallies=Append(batch_tallies(batch)),
         )
-        affected = staged.written["batch_tallies"].selectExpr("file_id").distinct()
-        ledger = file_totals(lookup(staged["batch_tallies"], affected, "file_id", "left_semi")).selectExpr(
+        affected = staged.written["validation_tallies"].selectExpr("file_id").distinct()
+        ledger = file_totals(lookup(staged["validation_tallies"], affected, "file_id", "left_semi")).selectExpr(
             "file_id",
             "n_rows - n_bad AS n_good",
             "n_bad",
@@ -37,12 +37,12 @@ def validate_arriving_rows(catalog: Catalog, rows: DataFrame) -> Catalog:
         )
         return staged.write(validation_ledger=Upsert(ledger, ["file_id"]))
 
-    own_tables = ["clean_feed_rows", "feed_quarantine", "batch_tallies", "validation_ledger"]
+    own_tables = ["validated_rows", "validation_quarantine", "validation_tallies", "validation_ledger"]
     return drain(catalog, "feed_validation", rows, apply_batch, own_tables)
 
 
 def track_arriving_quotes(catalog: Catalog, rows: DataFrame) -> Catalog:
-    """Keep each SKU's last two quotes by feed order in ``latest_quotes``, and any difference in ``price_changes``.
+    """Keep each SKU's last two quotes by feed order in ``latest_quotes``. A micro-batch writes only its own SKUs.
 
     Spark applies the rank limit in every map task, so a SKU that is quoted very often sends two rows per task.
     """
@@ -57,15 +57,14 @@ def track_arriving_quotes(catalog: Catalog, rows: DataFrame) -> Catalog:
             ["sku"],
             quotes="sort_array(collect_list(struct(file_id, row_no, list_price)), false)",
         )
-        staged = current.write(latest_quotes=Upsert(latest, ["sku"]))
-        return staged.write(price_changes=_moved_prices(staged["latest_quotes"]))
+        return current.write(latest_quotes=Upsert(latest, ["sku"]))
 
     slots = unpivot_slots(good_rows(rows, code_and(slots=True)), ["file_id", "row_no"], is_quote)
     quotes = slots.selectExpr("sku", "file_id", "row_no", "list_price")
     return drain(catalog, "price_changes", quotes, apply_batch, ["latest_quotes"])
 
 
-def _moved_prices(latest_quotes: DataFrame) -> DataFrame:
+def moved_prices(latest_quotes: DataFrame) -> DataFrame:
     """The SKUs whose last two quotes differ in list price."""
     pairs = latest_quotes.selectExpr(
         "sku",

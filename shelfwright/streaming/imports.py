@@ -1,77 +1,141 @@
 """Merging feed rows and vendor files into the catalog as they arrive.
 
 Arrival order need not be feed order. So each stream keeps a table of the latest cell per catalog number and
-field, with its position. A micro-batch is merged into that table first, and the catalog follows from it.
+field, with its position. A micro-batch goes into that table first, and the catalog follows from it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from shelfwright.functions.sheets import ORIGIN_ID
 from shelfwright.operators.entries import entries_of, latest_cells, merge_cells
-from shelfwright.operators.feeds import ROW_KEY, quarantined_rows
-from shelfwright.operators.ledger import accepted_rows, file_ledger
-from shelfwright.operators.products import merge_products
-from shelfwright.operators.sweep import require_policy, sweep
-from shelfwright.plans.catalog_import import NEW_IDS, apply_entries
-from shelfwright.sources.catalog import Catalog
+from shelfwright.operators.feeds import ROW_KEY, quarantined_rows, row_holders
+from shelfwright.operators.ledger import accepted_rows, advance_files, batch_tallies, file_ledger
+from shelfwright.operators.products import defer_derivation, merge_products
+from shelfwright.operators.sweep import sweep
+from shelfwright.plans.catalog_import import NEW_IDS, apply_entries, swept
+from shelfwright.sources.catalog import Catalog, Company
 from shelfwright.sources.documents import Documents
 from shelfwright.sources.snapshot import Append, Upsert
-from shelfwright.streaming.runner import drain
-from shelfwright.toolkit.relational import lookup, spread
+from shelfwright.streaming.runner import drain, stream_key
+from shelfwright.toolkit.relational import aggregate, assign, lookup, spread
+from shelfwright.toolkit.workspace import materialize
 
 
-def import_arriving_rows(
-    catalog: Catalog, rows: DataFrame, files: DataFrame, stale_policy: str = "archive", all_tables: bool = False
-) -> Catalog:
-    """Merge a stream of feed rows, as far as they belong to ``files``, and then sweep.
+class Imported(NamedTuple):
+    """The catalog after a stream, and the highest product id at the stream's first start."""
+
+    catalog: Catalog
+    last_old_id: int
+
+    def products(self) -> DataFrame:
+        """All products, with ``is_new`` for those that were created since."""
+        return assign(self.catalog["products"], is_new=f"product_id > {self.last_old_id}")
+
 
-    A micro-batch upserts only the products that it affects. With ``all_tables`` it runs the complete import
-    instead, which rewrites the catalog and so suits few, large micro-batches.
+def merge_arriving_rows(catalog: Catalog, rows: DataFrame, files: DataFrame, stale_policy: str) -> Imported:
+    """Merge a stream of feed rows, as far as they belong to ``files``, into the products, and then sweep these.
 
-    The sweep waits for the end. Within a micro-batch it would retire the products of rows yet to come.
+    A micro-batch upserts only the products that it affects. The sweep waits for the end, because within a
+    micro-batch it would retire the products of rows yet to come.
     """
-    require_policy(stale_policy)
-    inbox = files.selectExpr("file_id")
-    apply = _import_entries if all_tables else _upsert_products
+    inbox = row_holders(files).selectExpr("file_id")
+    writer = _ProductWriter(catalog, "product_stream_cells")
+    catalog, last_old_id = _remember_start(catalog, "product_stream", writer.last_id)
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
-        staged = current.write(
-            inbox_cells=_updated_cells(current, "inbox_cells", spread(batch, ROW_KEY)),
-            feed_quarantine=Append(quarantined_rows(batch)),
+        quarantined = Append(quarantined_rows(batch))
+        return writer.merge(current, spread(batch, ROW_KEY), product_stream_quarantine=quarantined)
+
+    own_tables = ["product_stream_cells", "product_stream_quarantine"]
+    drained = drain(catalog, "product_stream", lookup(rows, inbox, "file_id", "left_semi"), apply_batch, own_tables)
+    if not inbox.isEmpty():
+        drained = drained.publish(products=sweep(drained["products"], inbox, stale_policy))
+    return Imported(drained, last_old_id)
+
+
+def import_arriving_rows(
+    catalog: Catalog, rows: DataFrame, files: DataFrame, company: Company, stale_policy: str
+) -> Imported:
+    """Run the complete import on a stream of feed rows, as far as they belong to ``files``, and file these away.
+
+    A micro-batch only validates its rows and reduces them to cells. Variants and prices depend on all rows, so
+    they are derived once, after the drain. The result is that of the batch import with bad rows set aside.
+    """
+    waiting = files.join(catalog.files_in("done").selectExpr("file_id"), "file_id", "left_anti")
+    inbox = materialize(waiting.selectExpr(f"{ORIGIN_ID} AS file_id").distinct())
+    last_ids = catalog.last_ids(*NEW_IDS)
+    catalog, last_old_id = _remember_start(catalog, "import_stream", last_ids["product_id"])
+
+    def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
+        # Cells are kept per file, in case a file is dismissed before the stream has finished.
+        cells = latest_cells(assign(spread(batch, ROW_KEY), in_file="file_id"), per=["in_file"])
+        return current.write(
+            import_stream_cells=Append(cells.withColumnRenamed("in_file", "file_id")),
+            import_stream_tallies=Append(batch_tallies(batch)),
+            import_stream_quarantine=Append(quarantined_rows(batch)),
         )
-        return apply(staged, entries_of(staged.written["inbox_cells"]))
 
+    state = ["import_stream_cells", "import_stream_tallies"]
     in_inbox = lookup(rows, inbox, "file_id", "left_semi")
-    drained = drain(catalog, "inbox_import", in_inbox, apply_batch, ["inbox_cells", "feed_quarantine"])
-    if inbox.isEmpty():
-        return drained
-    swept_tables = ["products", "product_variants"] if all_tables else ["products"]
-    return drained.publish(**{name: sweep(drained[name], inbox, stale_policy) for name in swept_tables})
+    drained = drain(catalog, "import_stream", in_inbox, apply_batch, [*state, "import_stream_quarantine"])
+    if inbox.isEmpty() or "import_stream_cells" not in drained:
+        return Imported(drained, last_old_id)
 
+    cells = lookup(drained["import_stream_cells"], inbox, "file_id", "left_semi").drop("file_id")
+    staged, tables = apply_entries(drained, materialize(entries_of(merge_cells(cells))), company, last_ids)
+    reached = inbox.join(drained["import_stream_tallies"], "file_id", "left")
+    cursors = aggregate(reached, ["file_id"], batches_done="coalesce(max(batch_no) + 1, 0)")
+    filed = Upsert(advance_files(waiting, cursors, file_away=True), ["file_id"])
+    finished = staged.write(**swept(tables, inbox, stale_policy), feed_files=filed)
+    return Imported(finished.without(*state).commit(), last_old_id)
 
-def import_arriving_files(catalog: Catalog, files: DataFrame) -> Catalog:
-    """Merge a stream of CSV and XLSX files into the products, recording each in ``document_ledger``."""
+
+def import_arriving_files(catalog: Catalog, files: DataFrame, uploads: DataFrame) -> Imported:
+    """Merge a stream of CSV and XLSX files, as far as they are still ``uploads``, into the products.
+
+    Each is recorded in ``document_ledger``, and none that is recorded there is imported again.
+    """
+    writer = _ProductWriter(catalog, "document_cells")
+    catalog, last_old_id = _remember_start(catalog, "document_import", writer.last_id)
 
     def apply_batch(current: Catalog, batch: DataFrame) -> Catalog:
-        feed = Documents.from_bytes(batch).feed()
+        if "document_ledger" in current:
+            batch = materialize(batch.join(current["document_ledger"], "file_id", "left_anti"), bulky=True)
+        feed = Documents.from_bytes(batch).ordered_feed()
         staged = current.write(document_ledger=Append(file_ledger(feed)))
-        rows = accepted_rows(feed, staged.written["document_ledger"])
-        staged = staged.write(document_cells=_updated_cells(staged, "document_cells", rows))
-        return _upsert_products(staged, entries_of(staged.written["document_cells"]))
+        return writer.merge(staged, accepted_rows(feed, staged.written["document_ledger"]))
+
+    waiting = files.join(uploads.selectExpr("file_id"), "file_id", "left_semi")
+    own_tables = ["document_cells", "document_ledger"]
+    return Imported(drain(catalog, "document_import", waiting, apply_batch, own_tables), last_old_id)
 
-    return drain(catalog, "document_import", files, apply_batch, ["document_cells", "document_ledger"])
 
+def _remember_start(catalog: Catalog, stream: str, last_id: int) -> tuple[Catalog, int]:
+    """Keep the highest product id of a stream's first start with its progress."""
+    note = f"{stream_key(catalog, stream)}.last_old_id"
+    last_old_id = catalog.notes.get(note, last_id)
+    return catalog.noting(**{note: last_old_id}), last_old_id
 
-def _updated_cells(catalog: Catalog, table: str, rows: DataFrame) -> Upsert:
-    cells = latest_cells(rows)
-    return Upsert(merge_cells(catalog[table], cells) if table in catalog else cells, ["product_code"])
 
+class _ProductWriter:
+    """Upserts the products of one micro-batch after another, and carries the highest id from each to the next."""
 
-def _upsert_products(catalog: Catalog, entries: DataFrame) -> Catalog:
-    affected = lookup(catalog.get("products"), entries.selectExpr("product_code"), "product_code", "left_semi")
-    merged = merge_products(affected, entries, catalog.last_ids("product_id")["product_id"])
-    return catalog.write(products=Upsert(merged.where("_outcome NOT IN ('unlisted', 'rejected')"), ["product_id"]))
+    def __init__(self, catalog: Catalog, cells_table: str) -> None:
+        self.last_id = catalog.last_ids("product_id")["product_id"]
+        self._cells_table = cells_table
 
+    def merge(self, catalog: Catalog, rows: DataFrame, **other_changes: Append) -> Catalog:
+        if "products" in catalog.written:
+            self.last_id = catalog.written["products"].selectExpr(f"greatest(max(product_id), {self.last_id})").first()[0]
+        cells = latest_cells(rows)
+        if self._cells_table in catalog:
+            known = catalog[self._cells_table].join(cells, "product_code", "left_semi")
+            cells = merge_cells(known.unionByName(cells))
+        staged = catalog.write(**{self._cells_table: Upsert(cells, ["product_code"])}, **other_changes)
 
-def _import_entries(catalog: Catalog, entries: DataFrame) -> Catalog:
-    staged, tables = apply_entries(catalog, entries, catalog.main_company(), catalog.last_ids(*NEW_IDS))
-    return staged.write(**tables)
+        entries = entries_of(staged.written[self._cells_table])
+        affected = lookup(staged.get("products"), entries.selectExpr("product_code"), "product_code", "left_semi")
+        merged = defer_derivation(merge_products(affected, entries, self.last_id))
+        return staged.write(products=Upsert(merged.where("_outcome NOT IN ('unlisted', 'rejected')"), ["product_id"]))

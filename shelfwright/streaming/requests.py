@@ -5,9 +5,6 @@ without a watermark. On a large log that calls for the RocksDB provider, which `
 on a cluster.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwright.functions.shop import IS_SAVE_REQUEST
@@ -25,7 +22,7 @@ def count_hidden_carts(catalog: Catalog, requests: DataFrame) -> Catalog:
         "request_id", "company_id", "kind", "can_buy", "window(requested_at, '1 hour').start AS hour_start"
     )
     hourly = aggregate(
-        _first_deliveries(judged),
+        judged.dropDuplicates(["request_id"]),
         ["company_id", "hour_start"],
         n_requests="count(*)",
         n_hidden="count_if(NOT can_buy)",
@@ -39,9 +36,9 @@ def count_hidden_carts(catalog: Catalog, requests: DataFrame) -> Catalog:
 
 
 def fetch_requested_images(catalog: Catalog, requests: DataFrame, source: ImageSource) -> Catalog:
-    """Count the requests for each missing image in ``image_demand``, and fetch it into ``image_cache``.
+    """Count the requests for each missing image in ``image_demand``, and fetch it into ``requested_images``.
 
-    The cache also records failures, so no URL is asked for twice, whatever the number of restarts.
+    That table also records failures, so no URL is asked for twice, whatever the number of restarts.
     """
     missing = catalog["products"].where(f"{IS_DUE_ON_REQUEST} AND image_url <> ''")
     due = missing.selectExpr("product_id", "image_url AS url")
@@ -56,25 +53,10 @@ def fetch_requested_images(catalog: Catalog, requests: DataFrame, source: ImageS
             )
         staged = current.write(image_demand=Upsert(demand, ["url"]))
         urls = staged.written["image_demand"].selectExpr("url")
-        if "image_cache" in staged:
-            urls = urls.join(staged["image_cache"], "url", "left_anti")
-        return staged.write(image_cache=Append(fetch_images(urls, source)))
+        if "requested_images" in staged:
+            urls = urls.join(staged["requested_images"], "url", "left_anti")
+        return staged.write(requested_images=Append(fetch_images(urls, source)))
 
     narrowed = requests.selectExpr("request_id", "requested_at", "kind", "product_id", "variant_id")
-    asked = _first_deliveries(narrowed.where("kind = 'image'"))
-    return drain(catalog, "image_requests", asked, apply_batch, ["image_demand"])
-
-
-def _first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request of a stream once.
-
-    Streaming deduplication has no map-side step, so a client stuck in a retry loop would flood one task.
-    Copies within a task are therefore dropped before the shuffle.
-    """
-
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    return requests.mapInArrow(drop_copies, requests.schema).dropDuplicates(["request_id"])
+    asked = narrowed.where("kind = 'image'").dropDuplicates(["request_id"])
+    return drain(catalog, "image_requests", asked, apply_batch, ["image_demand", "requested_images"])

@@ -14,12 +14,17 @@ from shelfwright.toolkit.workspace import materialize, schema_text
 
 
 def arriving(catalog: Catalog, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of one of the catalog's input tables, as a stream with the declared schema."""
+    """The rows of an input table as they first arrived, as a stream with the declared schema."""
     # By default Spark ignores a file whose time is a week behind the newest, as that of a restored file may be.
     reader = catalog.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_pattern_for(catalog.folders(table)))
+    return reader.parquet(_pattern_for(catalog.arrivals(table)))
+
+
+def stream_key(catalog: Catalog, name: str) -> str:
+    """What the notes about a stream start with. A stream into another output folder is another stream."""
+    return f"{catalog.output_dir}/_streams/{name}"
 
 
 def drain(
@@ -34,20 +39,22 @@ def drain(
 
     ``apply_batch`` writes the effect of a micro-batch. Its tables are committed together with the batch id,
     so a batch that Spark delivers again after a stop is recognized and skipped. ``own_tables`` accumulate
-    what this stream has seen, and start afresh with its checkpoint.
+    what this stream has seen, and start afresh with its checkpoint. No other job may write them.
     """
-    checkpoint = f"{catalog.output_dir}/_streams/{name}"
-    if checkpoint not in catalog.notes:
-        catalog = catalog.without(*own_tables)
-    elif not Location(catalog.spark, checkpoint).exists():
+    progress = stream_key(catalog, name)
+    if progress not in catalog.notes:
+        # Naming the checkpoint after this version keeps it apart from any whose tables have been replaced since.
+        catalog = catalog.without(*own_tables).noting(**{f"{progress}.since": catalog.version})
+    checkpoint = f"{progress}/{catalog.notes.get(f'{progress}.since', '')}"
+    if progress in catalog.notes and not Location(catalog.spark, checkpoint).exists():
         raise FileNotFoundError(f"the checkpoint {checkpoint} is gone; start the stream in a new output folder")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal catalog
         # A repeated batch must be computed too, or stateful operators would not store their state.
         rows = materialize(batch, catalog.spark)
-        if batch_id > catalog.notes.get(checkpoint, -1):
-            catalog = apply_batch(catalog, rows).commit(**{checkpoint: batch_id})
+        if batch_id > catalog.notes.get(progress, -1):
+            catalog = apply_batch(catalog, rows).commit(**{progress: batch_id})
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(commit_batch).trigger(availableNow=True).start()
@@ -55,7 +62,7 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-    if checkpoint not in catalog.notes:
+    if progress not in catalog.notes:
         catalog = apply_batch(catalog, empty_table(catalog.spark, schema_text(stream.schema.fields))).commit()
     return catalog
 

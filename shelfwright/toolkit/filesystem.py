@@ -23,6 +23,11 @@ class Location:
         statuses = self._fs.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in statuses]
 
+    def file_times(self) -> dict[str, int]:
+        """The modification time in milliseconds of every file in this folder, whatever its name."""
+        files = (status for status in self._fs.listStatus(self._path) if status.isFile())
+        return {status.getPath().getName(): status.getModificationTime() for status in files}
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -44,6 +49,22 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(path)
 
+    def copy_to(self, path: str) -> None:
+        """Copy this file, also to another file system."""
+        target = Location(self._spark, path)
+        file_util = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        file_util.copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
+
+    def gather_partitions(self, folder: str, suffix: str) -> None:
+        """Move the one file of each ``column=value`` below this folder to ``<folder>/<value><suffix>``."""
+        path_class = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs.mkdirs(path_class(folder))
+        for status in self._fs.globStatus(path_class(self._path, "*=*/part-*")):
+            file = status.getPath()
+            target = f"{folder}/{file.toString().split('/')[-2].partition('=')[2]}{suffix}"
+            if not self._fs.rename(file, path_class(target)):
+                raise OSError(f"could not create {target}")
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that is removed when the application ends. Fails if it exists."""
         if self.exists() or not self._fs.mkdirs(self._path):

@@ -7,6 +7,8 @@ from shelfwright.session import build_session
 from tests.builders import write_tables
 from tests.messy_catalog import messy_tables
 
+SAMPLES = {"small": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
+
 SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
@@ -22,15 +24,20 @@ def spark():
     return session
 
 
+class DataDirs(dict):
+    """Catalog folders by name. The sample data is looked up only by the tests that ask for it."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder with the sample data")
+        return str(Path(os.environ["TEST_DATA_DIR"], SAMPLES[name]))
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Catalog folders by name: the sample data, and small catalogs full of odd rows."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(root / "sf0.001"),
-        "sample": str(root / "sf0.01"),
-        "large": str(root / "sf0.1"),
-        "messy": write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
-        "messy_but_valid": write_tables(tmp_path_factory.mktemp("valid"), **messy_tables(seed=2, valid_feed=True)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """The sample data, and small catalogs full of odd rows."""
+    return DataDirs(
+        messy=write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
+        messy_but_valid=write_tables(tmp_path_factory.mktemp("valid"), **messy_tables(seed=2, valid_feed=True)),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )

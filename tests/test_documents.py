@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from shelfwright.cli import main
-from shelfwright.fields import FIELDS
+from shelfwright.fields import FIELDS, SHIPPING_FIELDS
 from shelfwright.functions.sheets import CSV_MIMETYPE, XLSX_MIMETYPE
 from shelfwright.jobs import documents, feeds, imports, streams
 from shelfwright.sources.catalog import Catalog
@@ -29,7 +29,7 @@ from tests.comparison import assert_same_rows
 from tests.import_model import TABLES, CatalogModel, before_failures, clean_row, entries_of, readable_tables
 from tests.messy_catalog import messy_tables, random_cells
 
-ALL_FIELDS = (*FIELDS, *documents.SHIPPING_FIELDS)
+ALL_FIELDS = (*FIELDS, *SHIPPING_FIELDS)
 
 # Deliberately corrupted files, made up for the tests: id, type, content and the expected problem.
 BROKEN_FILES = [
@@ -118,6 +118,10 @@ def test_csv_dialect(spark):
     assert decoded(spark, content) == [([" a", "b"], row) for row in cells]
 
 
+def test_a_lone_carriage_return_ends_no_record(spark):
+    assert decoded(spark, b'a,b,c\r\nA,x\ry,"\r"\n') == [(["a", "b", "c"], ["A", "x\ry", "\r"])]
+
+
 def test_csv_cells_have_no_length_limit(spark):
     assert decoded(spark, b"a\n" + b"x" * 500_000) == [(["a"], ["x" * 500_000])]
 
@@ -255,6 +259,53 @@ def test_custom_field_import(spark, data_dir, tables, sheets, tmp_path):
     assert set(rows_of(unlisted, "hazard_class", "weight")) == {(None, None)}
 
 
+def test_received_uploads_bring_their_extra_fields_once(spark, data_dir, tables, sheets, tmp_path):
+    rows = feed_rows(sheets, ALL_FIELDS)
+    bad = [(row["file_id"], row["row_no"] // 1000) for row in rows if not clean_row(row, ALL_FIELDS)]
+    failed = dict(sorted(bad, reverse=True))
+    counted = [row for row in rows if row["row_no"] // 1000 < failed.get(row["file_id"], 1e9)]
+    shown = ("product_code", "name", "list_1", "hazard_class", "weight", "file_id")
+    expected = [
+        {name: product.get(name) for name in ("product_id", *shown)}
+        | {name: bool(product.get(name)) for name in ("active", "to_remove")}
+        for product in sorted(tables["products"], key=lambda product: product["product_id"])
+    ]
+    for code, entry in entries_of(counted, ALL_FIELDS).items():
+        product = next((product for product in expected if product["product_code"] == code), None)
+        if product:
+            product |= {name: entry[name] for name in shown if entry[name] is not None} | {"active": True}
+        elif entry["name"] is not None:
+            expected.append({name: entry[name] for name in shown} | {"product_id": None, "active": True, "to_remove": False})
+    assert_same_rows(rows_of(imports.receive_then_import(spark, data_dir, tmp_path)), expected)
+    imports.receive_then_import(spark, tmp_path, tmp_path)
+    catalog = Catalog.open(spark, tmp_path)
+    assert_same_rows(rows_of(catalog["feed_rows"]), rows)
+    assert catalog["import_ledger"].count() == len(tables["feed_files"])
+
+
+def test_extra_fields_reach_the_scheduled_import_from_uploads_and_folders(spark, tmp_path):
+    upload = vendor_file(1, "upload", content=csv_bytes([["CATNO", "name", "WEIGHT"], ["P1", "Flask", "2.5"]]))
+    data_dir, folder = write_tables(tmp_path / "catalog", feed_files=[upload]), tmp_path / "drop"
+    for _ in range(2):
+        assert rows_of(imports.receive_then_import(spark, data_dir, data_dir), "name", "weight") == [("Flask", 2.5)]
+    folder.mkdir()
+    (folder / "list.csv").write_bytes(csv_bytes([["CATNO", "Mass: kg"], ["P1", "3"]]))
+    options = ["--folder", str(folder), "--extra-fields", "weight:Mass: kg:decimal"]
+    main(["catalog_import", data_dir, "--output-dir", data_dir, *options])
+    assert rows_of(Catalog.open(spark, data_dir)["products"], "weight", "active") == [(3, True)]
+
+
+def test_files_are_imported_whatever_their_names_start_with(spark, tmp_path):
+    listed = [{"product_id": n, "product_code": f"P{n}", "name": "", "active": True} for n in range(4)]
+    data_dir, folder = write_tables(tmp_path / "catalog", products=listed), tmp_path / "drop"
+    folder.mkdir()
+    for n, name in enumerate(["a.csv", "_b.csv"]):
+        (folder / name).write_bytes(csv_bytes([["CATNO"], [f"P{n}"]]))
+    (folder / ".c.xlsx").write_bytes(workbook_bytes([["CATNO"], ["P2"]]))
+    report = imports.catalog_import(spark, data_dir, data_dir, folder=str(folder))
+    assert rows_of(report, "product_id", "active") == [(0, True), (1, True), (2, True), (3, False)]
+
+
 def test_files_that_arrive_out_of_order_import_as_if_at_once(spark, tables, sheets, tmp_path):
     uploads = sorted(tables["feed_files"], key=lambda file: -file["file_id"])
     data_dir = write_tables(tmp_path / "in", **tables | {"feed_files": uploads[:-3]})
@@ -293,8 +344,7 @@ def test_feed_split_writes_ordered_pieces_that_replace_their_files(spark, tmp_pa
     catalog = Catalog.open(spark, data_dir)
     pieces = []
     for _, path in sorted(rows_of(catalog["piece_manifest"], "piece_file_id", "path")):
-        (part,) = Path(path.removeprefix("file:")).glob("part-*")
-        with part.open(encoding="utf-8", newline="") as text:
+        with Path(path.removeprefix("file:")).open(encoding="utf-8", newline="") as text:
             pieces.append(list(csv.reader(text)))
     header = ["CATNO", "SHORT DESCRIPTION"]
     cells = [[f"P{n}", name or ""] for n, name in enumerate(names)]
@@ -358,9 +408,10 @@ def test_large_csv_files_read_in_splits_equal_whole_ones(spark, tmp_path):
     # Random quoting and the invalid byte are made up to be as awkward as possible.
     for n in range(6):
         (tmp_path / f"random {n}+%.csv").write_bytes(
-            ("\ufeff" * (n % 2) + "".join(rng.choices(tokens, k=1500)) + "\n").encode()
+            ("\ufeff" * (n % 2) + "".join(rng.choices(tokens, k=1500)) + "\n" * (n % 3)).encode()
         )
     (tmp_path / "one cell.csv").write_bytes(b"\n" * 900 + b'a,b\n"' + b"many lines\n" * 400 + b'",end')
+    (tmp_path / "_cut off.csv").write_bytes(b"a\n" * 900 + b'"open')
     (tmp_path / "header only.csv").write_bytes(b"a,b" + b"\n" * 900)
     (tmp_path / "blank.csv").write_bytes(b"\n" * 900)
     (tmp_path / "invalid.csv").write_bytes(b"a\n" * 900 + b"\xff\n")

@@ -1,7 +1,9 @@
 """The complete import: every table against a record-by-record model, and its guarantees."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from shelfwright.cli import main
 from shelfwright.jobs import history, imports, products, retirement, streams
 from shelfwright.plans import catalog_import as import_plan
 from shelfwright.plans.catalog_import import ImportOptions, run_import
@@ -9,7 +11,7 @@ from shelfwright.schemas import IMPORTED_TABLES
 from shelfwright.sources.catalog import Catalog
 from tests.builders import add_rows, link, read_tables, rows_of, vendor_file, write_tables
 from tests.comparison import assert_same_rows
-from tests.import_model import TABLES, CatalogModel, before_failures, clean_text, entries_of, readable_tables
+from tests.import_model import TABLES, CatalogModel, before_failures, readable_tables
 
 COMPANY = {"company_id": 1, "name": "Shop", "currency": "USD", "stale_policy": "archive"}
 
@@ -74,7 +76,7 @@ def test_replay_matches_importing_each_run_in_turn(spark, data_dirs, tmp_path):
         model.sweep(run, "archive")
     published = Catalog.open(spark, tmp_path)
     assert_matches_model(published, model, {})
-    assert all(str(tmp_path) in folder for name in published.tables for folder in published.folders(name))
+    assert all(str(tmp_path) in folder for table in published.tables.values() for folder in table.folders)
 
     expected = []
     for variant in model.tables["product_variants"]:
@@ -98,25 +100,41 @@ def test_replay_matches_importing_each_run_in_turn(spark, data_dirs, tmp_path):
     assert_same_rows(rows_of(report), expected)
 
 
-def test_a_replay_without_runs_gives_an_empty_catalog(spark, data_dirs):
-    assert history.catalog_replay_all_tables(spark, data_dirs["empty"]).isEmpty()
+@pytest.mark.parametrize("job", [history.catalog_replay_all_tables, imports.catalog_first_load])
+def test_a_rebuild_without_files_commits_nothing(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, products=[{"product_id": 1, "name": "Hand-made"}])
+    assert job(spark, data_dir, data_dir).isEmpty()
+    assert Catalog.open(spark, data_dir).version == 0
 
 
-def test_a_stream_imports_each_portion_and_sweeps_only_at_the_end(spark, data_dirs, tmp_path):
+def test_a_stream_in_portions_and_with_a_crash_equals_the_batch_import(spark, data_dirs, tmp_path, monkeypatch):
     tables = read_tables(data_dirs["messy"])
-    inbox, rows = inbox_of(tables)
-    portions = [rows[::2], rows[1::2]]
-    data_dir = write_tables(tmp_path / "in", **tables | {"feed_rows": []})
-    add_rows(data_dir, "feed_rows", portions[0], days_old=1)
-    add_rows(data_dir, "feed_rows", portions[1])
-    streams.inbox_stream(spark, data_dir, tmp_path / "out", files_per_batch=1)
+    data_dir = write_tables(tmp_path / "in", **tables | {"feed_rows": tables["feed_rows"][::3]})
+    add_rows(data_dir, "feed_rows", tables["feed_rows"][1::3])
+    add_rows(data_dir, "feed_rows", tables["feed_rows"][2::3], days_old=1)
+    expected = rows_of(imports.catalog_import_quarantine(spark, data_dir, tmp_path / "batch"))
+    commit = Catalog.commit
+
+    def commit_then_crash(catalog, **notes):
+        commit(catalog, **notes)
+        raise ConnectionError
 
-    model = CatalogModel(tables)
-    model.import_rows(portions[0])
-    late_codes = entries_of(portions[1]).keys()
-    model.import_rows([row for row in rows if clean_text(row["product_code"]) in late_codes])
-    model.sweep(inbox, "archive")
-    assert_matches_model(Catalog.open(spark, tmp_path / "out"), model, tables)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Catalog, "commit", commit_then_crash)
+        streams.inbox_stream(spark, data_dir, data_dir, files_per_batch=1)
+    for _ in range(2):
+        assert_same_rows(rows_of(streams.inbox_stream(spark, data_dir, data_dir, files_per_batch=1)), expected)
+    streamed = Catalog.open(spark, data_dir)
+    assert_same_tables(streamed, Catalog.open(spark, tmp_path / "batch"), [*IMPORTED_TABLES, "feed_files"])
+    assert streamed.files_in("inbox").isEmpty()
+
+
+def test_a_second_first_load_in_place_changes_nothing(spark, data_dirs, tmp_path):
+    imports.catalog_first_load(spark, data_dirs["messy"], tmp_path)
+    once = Catalog.open(spark, tmp_path)
+    imports.catalog_first_load(spark, tmp_path, tmp_path)
+    assert not once["products"].isEmpty()
+    assert_same_tables(Catalog.open(spark, tmp_path), once)
 
 
 def test_loading_the_same_feed_again_changes_nothing(spark, data_dirs):
@@ -227,3 +245,31 @@ def test_an_unknown_policy_is_refused(spark, data_dirs, tmp_path, job):
     with pytest.raises(ValueError, match="unknown stale policy"):
         job(spark, data_dirs["messy"], tmp_path, "delete")
     assert not list(tmp_path.iterdir())
+
+
+@pytest.fixture
+def two_companies(tmp_path) -> str:
+    """A catalog with a hand-made product, one listed product, and a second company that only flags."""
+    return write_tables(
+        tmp_path,
+        companies=[COMPANY, {**COMPANY, "company_id": 7, "currency": "EUR", "stale_policy": "flag"}],
+        products=[{"product_id": 1, "name": "Hand-made", "active": True}],
+        feed_files=[vendor_file(1)],
+        feed_rows=[feed_row(1, 0, "A", vendor_name="Acme", unitqty_1="1", cost_1="4")],
+    )
+
+
+@pytest.mark.parametrize("job", ["catalog_import", "inbox_stream", "inbox_stream_import", "stale_sweep"])
+def test_a_company_can_choose_the_stale_policy(spark, two_companies, job):
+    main([job, two_companies, "--output-dir", two_companies, "--stale-policy", "company", "--company-id", "7"])
+    hand_made = Catalog.open(spark, two_companies)["products"].where("product_id = 1")
+    assert rows_of(hand_made, "active", "to_remove") == [(True, True)]
+
+
+def test_an_import_for_another_company_writes_its_costs_in_the_main_currency(spark, two_companies):
+    with pytest.raises(ValueError, match="no company 9"):
+        imports.company_import(spark, two_companies, two_companies, company_id=9)
+    assert rows_of(imports.company_import(spark, two_companies, two_companies), "cost", "main_cost") == [(4, None)]
+    catalog = Catalog.open(spark, two_companies)
+    assert rows_of(catalog["supplier_prices"], "company_id", "currency", "price") == [(7, "USD", 4)]
+    assert catalog.files_in("inbox").isEmpty()

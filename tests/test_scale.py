@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shelfwright.jobs import search
+from shelfwright.jobs import imports, prices, search, streams
 from shelfwright.operators.search import find_products
 from shelfwright.sources.catalog import Catalog
 from shelfwright.toolkit.components import connected_components
@@ -88,3 +89,54 @@ def test_a_phrase_full_of_wildcards_does_not_backtrack(spark):
         products, frame(spark, "product_options", []), frame(spark, "shop_categories", []), "a%" * 30 + "b"
     )
     assert rows_of(found, "product_id") == [(1,)]
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list:
+    """Every DataFrame that gets written as Parquet, with its path."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        seen.append((writer._df, path))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
+def test_an_import_reads_the_feed_rows_three_times(spark, data_dirs, writes):
+    imports.catalog_import(spark, data_dirs["messy"])
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows, _ in writes]
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("struct<file_id:bigint,row_no:bigint,product_code" in scan for scan in scans) == 3
+
+
+def test_first_pages_write_no_table_of_matches(spark, data_dirs, writes):
+    search.shop_first_page(spark, data_dirs["messy"])
+    assert writes and not any({"search_id", "product_id"} <= set(rows.columns) for rows, _ in writes)
+
+
+def test_a_vendor_with_a_fixed_markup_is_sorted_by_many_tasks(cluster, tmp_path, writes):
+    variants = [{"variant_id": n, "product_id": 1, "base_list_price": 2.0, "active": True} for n in range(4000)]
+    data_dir = write_tables(
+        tmp_path,
+        companies=[{"company_id": 1}],
+        products=[{"product_id": 1, "name": "", "vendor_name": "Acme", "active": True}],
+        product_variants=variants,
+        variant_costs=[{"cost_id": n, "variant_id": n, "company_id": 1, "cost": 1.0} for n in range(4000)],
+    )
+    assert rows_of(prices.vendor_margins(cluster, data_dir), "median_margin") == [(0.5,)]
+    ranges = cluster.read.parquet(writes[-1][1]).groupBy("_range").count()
+    assert max(n_rows for _, n_rows in ranges.collect()) < 1000
+
+
+def test_a_micro_batch_of_quotes_writes_only_its_own_skus(spark, tmp_path, writes):
+    def quote(file_id, n):
+        return {"file_id": file_id, "row_no": n, "product_code": f"P{n}", "unitqty_1": "1", "list_1": str(file_id)}
+
+    data_dir = write_tables(tmp_path, feed_rows=[quote(file_id, n) for file_id in (1, 2) for n in range(20)])
+    streams.stream_price_changes(spark, data_dir, data_dir)
+    add_rows(data_dir, "feed_rows", [quote(3, 0)])
+    writes.clear()
+    assert streams.stream_price_changes(spark, data_dir, data_dir).count() == 20
+    assert {spark.read.parquet(path).count() for _, path in writes} == {1}

@@ -2,7 +2,6 @@
 
 import pytest
 
-from shelfwright.sources import snapshot as snapshots
 from shelfwright.sources.snapshot import Append, Snapshot, Upsert
 from shelfwright.toolkit.workspace import materialize, shared_folder
 from tests.builders import rows_of, write_tables
@@ -35,13 +34,13 @@ def test_the_later_of_two_concurrent_jobs_is_refused(spark, tmp_path):
     assert rows_of(Snapshot.open(spark, tmp_path)["stock"], "*") == [("x", 1)]
 
 
-def test_upserts_win_in_order_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_win_in_order_and_leave_the_arrivals_alone(spark, tmp_path):
     current = first = Snapshot.open(spark, tmp_path, tmp_path).publish(stock=stock(spark, x=9, y=9))
     for n in (3, 2, 1):
         current = current.publish(stock=Upsert(stock(spark, x=n, z=n), ["sku"]))
         assert rows_of(Snapshot.open(spark, tmp_path)["stock"], "*") == [("x", n), ("y", 9), ("z", n)]
-    assert not current.tables["stock"].upserts
+    compacted = current.publish(stock=current["stock"])
+    assert not compacted.tables["stock"].upserts and compacted.arrivals("stock") == first.arrivals("stock")
     assert rows_of(first["stock"], "*") == [("x", 9), ("y", 9)]
 
 

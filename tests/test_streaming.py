@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwright.jobs import documents, streams, streams_sql
+from shelfwright.jobs import documents, feeds, streams, streams_sql
 from shelfwright.sources.catalog import Catalog
 from shelfwright.sources.image_table import table_source
 from tests.builders import add_rows, csv_bytes, rows_of, write_tables
@@ -44,13 +44,15 @@ def test_shuffled_portions_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     assert_same_rows(job(spark, data_dir, output_dir, files_per_batch=1).toArrow(), run_sql(data_dir, statement))
 
 
-def test_validation_routes_every_row_to_one_table(spark, data_dirs, tmp_path):
-    for _ in range(2):
+def test_validation_routes_every_row_to_one_table_whatever_runs_between(spark, data_dirs, tmp_path):
+    streams.stream_feed_validation(spark, data_dirs["messy"], tmp_path)
+    for other_job in (feeds.feed_row_clean, streams.inbox_stream_import):
+        other_job(spark, data_dirs["messy"], tmp_path)
         streams.stream_feed_validation(spark, data_dirs["messy"], tmp_path)
+    feeds.feed_row_clean(spark, tmp_path, tmp_path)
     catalog = Catalog.open(spark, tmp_path)
-    routed = [
-        key for table in ("clean_feed_rows", "feed_quarantine") for key in rows_of(catalog[table], "file_id", "row_no")
-    ]
+    tables = ("validated_rows", "validation_quarantine")
+    routed = [key for table in tables for key in rows_of(catalog[table], "file_id", "row_no")]
     assert Counter(routed) == Counter(rows_of(catalog["feed_rows"], "file_id", "row_no"))
 
 
