@@ -7,7 +7,7 @@ import logging
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -33,7 +33,7 @@ _ARGUMENT_TYPES = {
 }
 
 _PARAMETER_HELP = {
-    "data_dir": "the catalog to read",
+    "data_dir": "the folder of tables to read",
     "output_dir": "where to publish changes; give data_dir to update in place (default: a new folder)",
     "folder": "a folder of CSV and XLSX files",
     "run_date": "YYYY-MM-DD (default: that of the run in the inbox, or else today)",
@@ -46,23 +46,23 @@ _PARAMETER_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print or store its report."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    """Run one of the offered jobs, and print or store its report."""
+    arguments = vars(_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfwright").setLevel(logging.INFO)
     job, report_dir, shown_rows = (arguments.pop(name) for name in ("job", "report_dir", "show"))
-    report = JOBS[job](build_session(arguments.pop("local_cores")), **arguments)
+    report = offered[job](build_session(arguments.pop("local_cores")), **arguments)
     if report_dir:
         report.write.parquet(report_dir)
     else:
         report.show(shown_rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfwright", description="Run a catalog job.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfwright", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n\n")[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
