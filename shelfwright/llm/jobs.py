@@ -149,3 +149,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the lowest id among its exact and near copies, and whether it is the one to keep."""
     return classify_documents(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
+FOLDER_JOBS = (
+    quality_report,
+    toxicity_scores,
+    near_duplicate_classes,
+    embedding_groups,
+    secret_report,
+    bpe_round_trip,
+    packing_report,
+    shard_report,
+    token_file_round_trip,
+)

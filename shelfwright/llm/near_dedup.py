@@ -21,7 +21,7 @@ from shelfwright.llm.chunks import ChunkCache
 from shelfwright.llm.groups import distinct_nodes, with_leaders, with_roots
 from shelfwright.llm.hashing import folded_words, shingle_hashes
 from shelfwright.llm.order_minhash import OrderMinHash, parity_bitmap
-from shelfwright.llm.rows import TEXT, WHOLE_ROW, digest, row_key, unwrap
+from shelfwright.llm.rows import ROW_HASH, TEXT, WHOLE_ROW, digest, row_key, unwrap
 from shelfwright.llm.tiles import Tile, block_among, compare_in_tiles, memberships, n_blocks, shared_buckets
 from shelfwright.toolkit.components import connected_components, lowest_reachable
 from shelfwright.toolkit.relational import aggregate, assign, lookup
@@ -82,11 +82,13 @@ def classify_documents(
 def drop_near_duplicates(docs: DataFrame, classified: DataFrame) -> DataFrame:
     """The one row of each group that ``classify_documents`` keeps, with all its columns unchanged."""
     rows = docs.selectExpr(WHOLE_ROW, f"{row_key()} AS row_key")
-    firsts = rows.withColumn("repeat", F.expr("row_number() OVER (PARTITION BY row_key ORDER BY xxhash64(row))"))
+    firsts = rows.withColumn("repeat", F.expr(f"row_number() OVER (PARTITION BY row_key ORDER BY {ROW_HASH})"))
     return unwrap(firsts.where("repeat = 1").join(classified.where("kept"), "row_key", "left_semi"))
 
 
-def is_near_copy(one: np.ndarray, other: np.ndarray, kmer_words: int, min_similarity: float, min_overlap: float) -> bool:
+def is_near_copy(
+    one: np.ndarray, other: np.ndarray, kmer_words: int, min_similarity: float, min_overlap: float
+) -> bool:
     """Whether two sequences of hashed words are linked."""
     first, second = (np.unique(shingle_hashes(words, kmer_words)) for words in (one, other))
     n_shared = len(np.intersect1d(first, second, assume_unique=True))

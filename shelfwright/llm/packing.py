@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.batches import batch_function
-from shelfwright.llm.rows import TEXT, WHOLE_ROW, unwrap
+from shelfwright.llm.rows import ROW_HASH, TEXT, WHOLE_ROW, unwrap
 from shelfwright.llm.tokenizer import TOKEN, document_encoder
 from shelfwright.toolkit.numbering import with_positions
 from shelfwright.toolkit.relational import aggregate
@@ -50,7 +50,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = 10_000
     placed separately. Any other length is an error, and an empty table stays empty.
     """
     wrapped = materialize(pieces.selectExpr(WHOLE_ROW, f"{capacity} - bigint(length) AS room"))
-    ranked = with_positions(wrapped.withColumn("tie", F.xxhash64("row")), "room", "tie")
+    ranked = with_positions(wrapped.withColumn("tie", F.expr(ROW_HASH)), "room", "tie")
     n_pieces, n_fitting = ranked.selectExpr("count(*)", f"count_if(room >= 0 AND room < {capacity})").first()
     if n_fitting < n_pieces:
         raise ValueError(f"every length must be between 1 and {capacity}")

@@ -9,6 +9,9 @@ TEXT = "coalesce(make_valid_utf8(text), '')"
 WHOLE_ROW = "struct(*) AS row"
 """Wraps the caller's columns, so that none of them can clash with an operator's own."""
 
+ROW_HASH = "xxhash64(string(row))"
+"""Breaks ties between wrapped rows. It goes through text because maps cannot be hashed."""
+
 
 def digest(value: str) -> str:
     """SQL for 16 bytes that identify a string or binary value."""

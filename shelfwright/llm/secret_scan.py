@@ -44,10 +44,8 @@ _FILLER = re.compile(r"example|sample|dummy|placeholder|change_?me|your|redacted
 _SYLLABLE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 _CANDIDATES = "array<struct<start: bigint, end: bigint, kind: string, value_hash: binary, looks_live: boolean>>"
-_ARROW_CANDIDATES = pa.list_(
-    pa.struct(
-        {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "value_hash": pa.binary(), "looks_live": pa.bool_()}
-    )
+_ARROW_CANDIDATE = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "value_hash": pa.binary(), "looks_live": pa.bool_()}
 )
 
 
@@ -123,7 +121,7 @@ def _may_hold_secret(texts: pa.Array) -> pa.Array:
 def _scan(texts: pa.Array) -> pa.Array:
     worth_reading = _may_hold_secret(texts).to_pylist()
     found = [_candidates(text.as_py()) if wanted else [] for text, wanted in zip(texts, worth_reading)]
-    return pa.array(found, _ARROW_CANDIDATES)
+    return pa.array(found, pa.list_(_ARROW_CANDIDATE))
 
 
 def _candidates(text: str) -> list[tuple]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.batches import batch_function
 from shelfwright.llm.hashing import mix
-from shelfwright.llm.rows import WHOLE_ROW, unwrap
+from shelfwright.llm.rows import ROW_HASH, WHOLE_ROW, unwrap
 from shelfwright.toolkit.numbering import with_positions
 
 _N_KEYS = 8
@@ -67,7 +67,7 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0, keys: Sequence[
         raise ValueError("n_shards must be at least 1")
     order = [f"key_{number}" for number in range(len(keys))]
     wrapped = rows.select(F.expr(WHOLE_ROW), *(F.col(key).alias(name) for key, name in zip(keys, order)))
-    numbered = with_positions(wrapped.withColumn("tie", F.xxhash64("row")), *order, "tie")
+    numbered = with_positions(wrapped.withColumn("tie", F.expr(ROW_HASH)), *order, "tie")
     permutation = FeistelPermutation(numbered.count(), seed)
     permute = batch_function(rows.sparkSession, lambda numbers: pa.array(permutation.forward(numbers)), "bigint")
     placed = numbered.withColumn("place", permute("position")).selectExpr(

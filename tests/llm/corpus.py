@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple]:
 
 
 def with_clashing_columns(table):
-    return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+    return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING), "map('a', 1) AS tags")
 
 
 def documents(spark, rows):

@@ -14,7 +14,8 @@ from shelfwright.llm.batches import split_values
 from shelfwright.llm.tokenizer import TOKEN, library_encoder, read_definition, tokenizer_path
 from tests.llm.corpus import documents, in_any_order, odd_rows, write_corpus
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "The", "é", "\u0301", "7", ",", ".", "#", "'s", "'", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003"]
+FRAGMENTS += ["a", "The", "é", "\u0301", "7", ",", ".", "#", "'s", "'", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join), max_size=6)
 
 
@@ -25,7 +26,8 @@ def tokenizer_file():
 
 @pytest.fixture(scope="module", params=["speculative", "by word", "by text"])
 def encoder_and_library(request, tokenizer_file):
-    spec = json.loads(read_definition(tokenizer_path(jobs.WORD_TOKENIZER) if request.param == "by word" else tokenizer_file))
+    path = tokenizer_path(jobs.WORD_TOKENIZER) if request.param == "by word" else tokenizer_file
+    spec = json.loads(read_definition(path))
     if request.param == "by text":
         spec["pre_tokenizer"]["add_prefix_space"] = True
     build = bpe.text_encoder if request.param == "speculative" else library_encoder
@@ -43,7 +45,8 @@ def test_encoders_agree_with_the_library_on_whole_texts(encoder_and_library, tex
 def test_encoders_agree_with_the_library_on_all_pairs_of_latin_characters(encoder_and_library):
     encoder, library = encoder_and_library
     text = "".join(f" {chr(first)}{chr(second)}" for first in range(256) for second in range(256))
-    assert split_values(encoder(pa.array([text])), TOKEN)[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    (ids,) = split_values(encoder(pa.array([text])), TOKEN)
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_pair_check_is_exact(tokenizer_file):

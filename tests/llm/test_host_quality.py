@@ -34,7 +34,8 @@ def test_measures_equal_plain_counting(spark, tmp_path):
 
 def test_a_bad_host_is_rejected_but_an_unlucky_one_is_not(spark):
     hosts = {f"good{n}.example": (40, 2 + n % 4) for n in range(40)}
-    hosts |= {"https://www.Spam.example/a": (30, 27), "user@spam.example:80": (30, 27), "tiny.example": (3, 2), None: (9, 8)}
+    hosts |= {"https://www.Spam.example/a": (30, 27), "user@spam.example:80": (30, 27)}
+    hosts |= {"tiny.example": (3, 2), None: (9, 8)}
     sites = [(host, n < n_failing) for host, (n_docs, n_failing) in hosts.items() for n in range(n_docs)]
     docs = documents(spark, [(n, prose(5 if fails else 40, n), host) for n, (host, fails) in enumerate(sites)])
     judged = judge_documents(docs).collect()
@@ -56,7 +57,8 @@ def test_prior_recovers_the_distribution_of_hosts(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "", "a")], [(1, "", "a"), (2, prose(30, 1), "b")]])
 def test_too_few_hosts_for_a_prior(spark, rows):
-    assert [row.kept for row in judge_documents(documents(spark, rows)).sort("doc_id").collect()] == [False, True][: len(rows)]
+    judged = judge_documents(documents(spark, rows)).sort("doc_id").collect()
+    assert [row.kept for row in judged] == [False, True][: len(rows)]
 
 
 def test_documents_labelled_good_are_kept(spark, data_dirs):

@@ -13,7 +13,8 @@ from shelfwright.llm.near_dedup import classify_documents, drop_near_duplicates
 from shelfwright.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, in_any_order, lowest_connected, prose, words, write_corpus
 
-SEQUENCES = st.lists(st.integers(0, 2), max_size=14) | st.lists(st.sampled_from([0] * 20 + [1]), min_size=60, max_size=90)
+SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
+SEQUENCES |= st.lists(st.sampled_from([0] * 20 + [1]), min_size=60, max_size=90)
 
 
 def edit_distance(first, second) -> int:

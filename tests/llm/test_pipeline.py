@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_rows, prose, write_corpus
+from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, write_corpus
 from tests.llm.test_toxicity import LABELS, rude
 
 # The credential is made up for the test.
@@ -26,7 +26,8 @@ def test_each_stage_takes_effect(spark, folder, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.dtypes == columns
         planted[name] = docs.where("doc_id BETWEEN 40 AND 44").sort("doc_id").collect()
-    assert [[row.doc_id for row in rows] for rows in planted.values()] == [[41, 42, 43, 44], [42, 43, 44], [42, 44], [42, 44]]
+    survivors = [[row.doc_id for row in rows] for rows in planted.values()]
+    assert survivors == [[41, 42, 43, 44], [42, 43, 44], [42, 44], [42, 44]]
     redacted = planted["secret_scan"][-1]
     assert redacted.text.endswith(" password=[SECRET]") and redacted.n_chars == len(redacted.text)
 
@@ -36,6 +37,12 @@ def test_run_packs_the_clean_documents(spark, folder):
     assert packed == [None, 20, 21, 22, 22, 42, 44, *(n for n, _ in LABELLED if n % 5)]
 
 
+@pytest.mark.parametrize("name, n_rows", list(zip(dict(corpus_pipeline.STAGES), [0, 3, 1, 3, 3])))
+def test_each_stage_takes_rows_of_nothing_but_nulls(spark, folder, name, n_rows):
+    nulls = spark.createDataFrame([(None,) * 5] * 3, DOCUMENTS).selectExpr("*", "NULL AS untyped")
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, nulls, folder).collect()) == n_rows
+
+
 def test_empty_tables(spark, tmp_path):
     empty = write_corpus(tmp_path, documents=documents(spark, []), labels=spark.createDataFrame([], LABELS))
     assert corpus_pipeline.run(spark, empty).collect() == []

@@ -9,7 +9,8 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, prose, write_cor
 # All credentials here are made up for the tests.
 COPIED = "q7Zp2Lx9Vb4Nc8Rt1Kd6"
 PRIVATE = "h3Gm8Ws5Yj0Fu7Qa2Ez9"
-PIECES = ["PassWord", "token", "api_key", "ſecret", "to\u212aen", " ", "=", ":", '"', "'", "AKIA", "B2" * 4, "9f" * 8, "😀", "\n"]
+PIECES = ["PassWord", "token", "api_key", "ſecret", "to\u212aen", " ", "=", ":", '"', "'"]
+PIECES += ["AKIA", "B2" * 4, "9f" * 8, "😀", "\n"]
 
 RULES = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
