@@ -32,7 +32,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace each secret by the marker of its verdict, and bring ``n_chars`` up to date. Every row stays."""
     redacted = secret_scan.redact_secrets(docs.selectExpr(WHOLE_ROW, "doc_id", "text"), secret_scan.scan_secrets(docs))
     n_chars = F.expr("if(text <=> row.text, row.n_chars, length(text))")
-    return unwrap(redacted.withColumn("row", F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return unwrap(redacted.withColumn("row", row))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
