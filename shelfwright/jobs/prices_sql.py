@@ -13,7 +13,8 @@ _FOLDED = r"regexp_replace(strip_accents(lower({0})), '[\t-\r\x85\pZ]', '', 'g')
 
 VENDOR_NAME_MATCHES_SQL = f"""
 WITH {INBOX_ENTRIES},
-vendors AS (SELECT vendor_name, count(*) AS n_entries, {_FOLDED.format("vendor_name")} AS folded FROM entries GROUP BY 1)
+vendors AS (
+    SELECT vendor_name, count(*) AS n_entries, {_FOLDED.format("vendor_name")} AS folded FROM entries GROUP BY 1)
 SELECT vendor_name, partner_id, name AS partner_name, n_entries,
     NOT EXISTS (FROM partners exact WHERE exact.name = vendor_name) AS is_new
 FROM vendors JOIN partners ON folded = {_FOLDED.format("name")} WHERE folded <> '' AND name <> vendor_name"""

@@ -6,14 +6,7 @@ from shelfwright.fields import code_and
 from shelfwright.functions.basics import flags
 from shelfwright.operators.costs import upsert_costs
 from shelfwright.operators.entries import form_entries
-from shelfwright.operators.options import (
-    LINE_KEY,
-    OPTION_KEY,
-    extend_sizes,
-    missing_options,
-    refresh_options,
-    upserted_lines,
-)
+from shelfwright.operators.options import OPTION_KEY, extend_sizes, missing_options, refresh_options, upserted_lines
 from shelfwright.operators.slots import colliding_slots, distinct_slots, winning_slots
 from shelfwright.operators.variants import IS_REFRESHED, combination_keys
 from shelfwright.plans.variant_refresh import refresh_variants

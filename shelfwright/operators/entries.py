@@ -27,7 +27,8 @@ def latest_cells(rows: DataFrame, fields: Fields = FIELDS, per: Sequence[str] =
     """Like ``form_entries``, but each field still has its position, so that more rows can be merged in."""
     origin = [column for column in ORIGIN_KEY if column in rows.columns]
     position = ", ".join(f"{column} AS {name}" for column, name in zip(origin or ROW_KEY, ORIGIN_KEY))
-    cells = {name: f"max(if({name} IS NULL, NULL, struct({position}, {name} AS value)))" for name in value_names(fields)}
+    names = value_names(fields)
+    cells = {name: f"max(if({name} IS NULL, NULL, struct({position}, {name} AS value)))" for name in names}
     good = good_rows(rows, fields, [*per, *origin])
     last_row = f"max(struct({position}, file_id, row_no))"
     return aggregate(good, [*per, "product_code"], last_row=last_row, **cells, **measures)

@@ -128,7 +128,8 @@ class _ProductWriter:
 
     def merge(self, catalog: Catalog, rows: DataFrame, **other_changes: Append) -> Catalog:
         if "products" in catalog.written:
-            self.last_id = catalog.written["products"].selectExpr(f"greatest(max(product_id), {self.last_id})").first()[0]
+            highest = catalog.written["products"].selectExpr("max(product_id)").first()[0]
+            self.last_id = max(self.last_id, highest or 0)
         cells = latest_cells(rows)
         if self._cells_table in catalog:
             known = catalog[self._cells_table].join(cells, "product_code", "left_semi")

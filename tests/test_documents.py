@@ -275,7 +275,8 @@ def test_received_uploads_bring_their_extra_fields_once(spark, data_dir, tables,
         if product:
             product |= {name: entry[name] for name in shown if entry[name] is not None} | {"active": True}
         elif entry["name"] is not None:
-            expected.append({name: entry[name] for name in shown} | {"product_id": None, "active": True, "to_remove": False})
+            created = {"product_id": None, "active": True, "to_remove": False}
+            expected.append({name: entry[name] for name in shown} | created)
     assert_same_rows(rows_of(imports.receive_then_import(spark, data_dir, tmp_path)), expected)
     imports.receive_then_import(spark, tmp_path, tmp_path)
     catalog = Catalog.open(spark, tmp_path)

@@ -23,7 +23,8 @@ def quote(file_id, row_no, code, price):
 @pytest.fixture(scope="module")
 def unsplit_and_split(spark, tmp_path_factory) -> tuple[str, str]:
     """A half-imported file, and a later correction that a split skips."""
-    files = [vendor_file(1, batches_done=1, run_date=RUN_DATE), vendor_file(2, file_name="x_Split_1.csv", run_date=RUN_DATE)]
+    files = [vendor_file(1, batches_done=1, run_date=RUN_DATE)]
+    files += [vendor_file(2, file_name="x_Split_1.csv", run_date=RUN_DATE)]
     rows = [quote(1, 0, "EARLY", "1"), quote(1, 1, "BAD", "n/a"), quote(1, 1000, "A", "10"), quote(2, 0, "A", "20")]
     unsplit = write_tables(tmp_path_factory.mktemp("unsplit"), feed_files=files, feed_rows=rows)
     split = str(tmp_path_factory.mktemp("split"))
@@ -51,7 +52,14 @@ def test_splitting_and_then_importing_equals_importing(spark, unsplit_and_split,
 
 
 @pytest.mark.parametrize(
-    "job", [feeds.feed_row_clean, feeds.feed_rejects, feeds.completion_gate, feeds.last_row_wins, streams.stream_price_changes]
+    "job",
+    [
+        feeds.feed_row_clean,
+        feeds.feed_rejects,
+        feeds.completion_gate,
+        feeds.last_row_wins,
+        streams.stream_price_changes,
+    ],
 )
 def test_splitting_changes_no_report_on_rows(spark, unsplit_and_split, job):
     before, after = (rows_of(job(spark, folder)) for folder in unsplit_and_split)
@@ -68,7 +76,9 @@ def test_pieces_read_back_as_a_folder_of_feeds(spark, unsplit_and_split):
     assert feeds.feed_split(spark, split).isEmpty()
 
 
-@pytest.mark.parametrize("job", [documents.document_import, streams.document_stream_import, imports.receive_then_import])
+@pytest.mark.parametrize(
+    "job", [documents.document_import, streams.document_stream_import, imports.receive_then_import]
+)
 def test_a_correction_still_wins_after_an_upload_is_split(spark, uploads, job):
     documents.document_split(spark, uploads, uploads, piece_rows=2)
     job(spark, uploads, uploads)
@@ -90,9 +100,12 @@ def test_the_upload_stream_reports_each_current_upload_once(spark, uploads):
     assert rows_of(report, "file_id", "rows_imported", "n_products") == [(2, 1, 1), (3, 2, 2), (4, 1, 0)]
 
 
-@pytest.mark.parametrize("job", [streams.stream_feed_validation, streams.stream_price_changes, streams.inbox_stream_import])
+@pytest.mark.parametrize(
+    "job", [streams.stream_feed_validation, streams.stream_price_changes, streams.inbox_stream_import]
+)
 def test_a_restart_in_place_after_compaction_gives_the_same_report(spark, tmp_path, job):
-    data_dir = write_tables(tmp_path, feed_files=[vendor_file(1)], feed_rows=[quote(1, n, "A", f"{n + 1}") for n in (0, 1)])
+    rows = [quote(1, 0, "A", "1"), quote(1, 1, "A", "2")]
+    data_dir = write_tables(tmp_path, feed_files=[vendor_file(1)], feed_rows=rows)
     before = rows_of(job(spark, data_dir, data_dir))
     tables.table_compact(spark, data_dir, "feed_rows", data_dir)
     assert rows_of(job(spark, data_dir, data_dir)) == before != []
@@ -128,5 +141,6 @@ def test_a_purge_accounts_for_every_record_and_a_second_deletes_nothing(spark, d
     deleted = rows_of(retirement.removal_purge(spark, data_dirs["messy"], tmp_path), "kind", "record_id")
     before, after = Catalog.open(spark, data_dirs["messy"]), Catalog.open(spark, tmp_path)
     for name, (kind, key) in PURGED_TABLES.items():
-        assert_same_rows(rows_of(after[name]), [row for row in rows_of(before[name]) if (kind, row[key]) not in deleted])
+        spared = [row for row in rows_of(before[name]) if (kind, row[key]) not in deleted]
+        assert_same_rows(rows_of(after[name]), spared)
     assert retirement.removal_purge(spark, tmp_path, tmp_path).isEmpty()

@@ -14,7 +14,7 @@ def test_names_match_apart_from_case_spaces_and_accents(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         feed_files=[vendor_file(1)],
-        feed_rows=[{"file_id": 1, "row_no": n, "product_code": f"P{n}", "vendor_name": v} for n, v in enumerate(vendors)],
+        feed_rows=[{"file_id": 1, "row_no": n, "product_code": v, "vendor_name": v} for n, v in enumerate(vendors)],
         partners=[{"partner_id": n, "name": name} for n, name in enumerate(partners)],
     )
     assert rows_of(prices.vendor_name_matches(spark, data_dir), "vendor_name", "partner_id", "is_new") == [
