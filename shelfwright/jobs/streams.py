@@ -122,7 +122,7 @@ def stream_image_requests(
     inputs, catalog = _open(spark, data_dir, output_dir)
     requests = arriving(inputs, "shop_requests", files_per_batch)
     fetched = fetch_requested_images(catalog, requests, source or table_source(inputs["image_sources"]))
-    return fetched["image_demand"].join(fetched["image_cache"].selectExpr("url", "image_md5"), "url")
+    return fetched["image_demand"].join(fetched["requested_images"].selectExpr("url", "image_md5"), "url")
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Catalog, Catalog]:

@@ -12,7 +12,7 @@ from shelfwright.toolkit.numbering import with_new_ids
 from shelfwright.toolkit.relational import aggregate, assign, first_by, lookup
 
 # Over merged products: those whose variants, costs and prices must be derived again.
-IS_TOUCHED = "_outcome IN ('new', 'changed')"
+IS_TOUCHED = "_outcome IN ('new', 'changed', 'deferred')"
 
 DROPSHIP_ROUTE = "'dropship'"
 
@@ -154,12 +154,12 @@ def defer_derivation(merged: DataFrame) -> DataFrame:
 
 
 def resume_derivation(merged: DataFrame) -> DataFrame:
-    """Count the listed products that ``defer_derivation`` has marked as changed, and clear their marks."""
+    """Clear the marks of ``defer_derivation`` from listed products. Unchanged ones become 'deferred'."""
     if "awaits_variants" not in merged.columns:
         return merged
     return assign(
         merged,
-        _outcome="if(awaits_variants AND _outcome = 'unchanged', 'changed', _outcome)",
+        _outcome="if(awaits_variants AND _outcome = 'unchanged', 'deferred', _outcome)",
         awaits_variants=flag("awaits_variants AND _outcome = 'unlisted'"),
     )
 

@@ -56,9 +56,12 @@ def csv_records(content: bytes, encoding: str = "utf-8-sig") -> Iterator[list[st
     The last line end belongs to no cell, even if a quote was left open.
     """
     csv.field_size_limit(2**31 - 1)
-    text, n_lone = _LONE_CR.subn(_CR_STAND_IN, content.decode(encoding).removesuffix("\n").removesuffix("\r"))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    return ([cell.replace(_CR_STAND_IN, "\r") for cell in cells] for cells in records) if n_lone else records
+    content = content.removesuffix(b"\n").removesuffix(b"\r")
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding, newline="\n")
+    if content.count(b"\r") == content.count(b"\r\n"):
+        return filter(None, csv.reader(lines))
+    records = filter(None, csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in lines))
+    return ([cell.replace(_CR_STAND_IN, "\r") for cell in cells] for cells in records)
 
 
 def _in_batches(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from shelfwright.schemas import SCHEMAS
 from shelfwright.sources.catalog import Catalog
 from shelfwright.toolkit.filesystem import Location
 from shelfwright.toolkit.relational import empty_table
-from shelfwright.toolkit.workspace import materialize, schema_text
+from shelfwright.toolkit.workspace import materialized, schema_text
 
 
 def arriving(catalog: Catalog, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,9 +52,9 @@ def drain(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal catalog
         # A repeated batch must be computed too, or stateful operators would not store their state.
-        rows = materialize(batch, catalog.spark)
-        if batch_id > catalog.notes.get(progress, -1):
-            catalog = apply_batch(catalog, rows).commit(**{progress: batch_id})
+        with materialized(batch, catalog.spark) as rows:
+            if batch_id > catalog.notes.get(progress, -1):
+                catalog = apply_batch(catalog, rows).commit(**{progress: batch_id})
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(commit_batch).trigger(availableNow=True).start()

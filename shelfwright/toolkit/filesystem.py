@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +73,11 @@ class Location:
         if self.exists() or not self._fs.mkdirs(self._path):
             raise FileExistsError(self.qualified())
         self._fs.deleteOnExit(self._path)
+
+    @contextlib.contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Make a new folder that is removed when the block ends. Fails if it exists."""
+        self.create_temporary_folder()
+        yield
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -75,6 +76,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, bulky: bool
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that nothing needs after the block."""
+    folder = new_folder(scratch_folder(spark), "table")
+    with Location(spark, folder).temporary_folder():
+        write_parquet(rows, f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the last tasks of one don't idle the cluster."""
     if len(actions) < 2:
