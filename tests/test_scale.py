@@ -1,6 +1,7 @@
 """The building blocks must spread their work when one key holds a third of the rows."""
 
 import random
+from collections import namedtuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,6 +14,8 @@ from shelfwright.toolkit.numbering import with_new_ids, with_positions
 from shelfwright.toolkit.relational import aggregate, lookup, spread
 from tests.builders import add_rows, frame, rows_of, vendor_file, write_tables
 
+Write = namedtuple("Write", "rows path n_rows")
+
 
 @pytest.fixture
 def cluster(spark):
@@ -93,12 +96,12 @@ def test_a_phrase_full_of_wildcards_does_not_backtrack(spark):
 
 @pytest.fixture
 def writes(monkeypatch) -> list:
-    """Every DataFrame that gets written as Parquet, with its path."""
+    """Every DataFrame that gets written as Parquet."""
     seen, write = [], DataFrameWriter.parquet
 
     def record(writer, path):
         write(writer, path)
-        seen.append((writer._df, path))
+        seen.append(Write(writer._df, path, writer._spark.read.parquet(path).count()))
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return seen
@@ -106,14 +109,14 @@ def writes(monkeypatch) -> list:
 
 def test_an_import_reads_the_feed_rows_three_times(spark, data_dirs, writes):
     imports.catalog_import(spark, data_dirs["messy"])
-    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows, _ in writes]
+    plans = [write.rows._jdf.queryExecution().sparkPlan().toString() for write in writes]
     scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
     assert sum("struct<file_id:bigint,row_no:bigint,product_code" in scan for scan in scans) == 3
 
 
 def test_first_pages_write_no_table_of_matches(spark, data_dirs, writes):
     search.shop_first_page(spark, data_dirs["messy"])
-    assert writes and not any({"search_id", "product_id"} <= set(rows.columns) for rows, _ in writes)
+    assert writes and not any({"search_id", "product_id"} <= set(write.rows.columns) for write in writes)
 
 
 def test_a_vendor_with_a_fixed_markup_is_sorted_by_many_tasks(cluster, tmp_path, writes):
@@ -126,7 +129,7 @@ def test_a_vendor_with_a_fixed_markup_is_sorted_by_many_tasks(cluster, tmp_path,
         variant_costs=[{"cost_id": n, "variant_id": n, "company_id": 1, "cost": 1.0} for n in range(4000)],
     )
     assert rows_of(prices.vendor_margins(cluster, data_dir), "median_margin") == [(0.5,)]
-    ranges = cluster.read.parquet(writes[-1][1]).groupBy("_range").count()
+    ranges = cluster.read.parquet(writes[-1].path).groupBy("_range").count()
     assert max(n_rows for _, n_rows in ranges.collect()) < 1000
 
 
@@ -139,4 +142,4 @@ def test_a_micro_batch_of_quotes_writes_only_its_own_skus(spark, tmp_path, write
     add_rows(data_dir, "feed_rows", [quote(3, 0)])
     writes.clear()
     assert streams.stream_price_changes(spark, data_dir, data_dir).count() == 20
-    assert {spark.read.parquet(path).count() for _, path in writes} == {1}
+    assert {write.n_rows for write in writes} == {1}
