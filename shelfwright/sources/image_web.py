@@ -1,19 +1,19 @@
 """An image source that downloads from the vendors' web hosts."""
 
 import http.client
-import ipaddress
-import socket
 import time
-import urllib.request
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfwright.sources.connections import Connections, public_addresses
+
 _REDIRECTS = (301, 302, 303, 307, 308)
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 _READ_BYTES = 64 << 10
@@ -27,20 +27,8 @@ NO_ANSWER: Answer = (None, None, None)
 
 
 def is_public_host(host: str) -> bool:
-    """False for a host that is unknown or has a private address: a feed must not reach into our network."""
-    try:
-        addresses = socket.getaddrinfo(host, None)
-    except (OSError, UnicodeError):
-        return False
-    return all(ipaddress.ip_address(address[4][0]).is_global for address in addresses)
-
-
-def open_url(url: str, timeout: float) -> http.client.HTTPResponse:
-    """Send one GET request, and return the response whatever its status."""
-    opener = urllib.request.OpenerDirector()
-    for handler in (urllib.request.ProxyHandler, urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
-        opener.add_handler(handler())
-    return opener.open(url, timeout=timeout)
+    """False for a host that is unknown or has a private address."""
+    return bool(public_addresses(host))
 
 
 @dataclass(frozen=True)
@@ -58,7 +46,7 @@ class WebSource:
     max_bytes: int = 10 << 20
     max_redirects: int = 5
     allows_host: Callable[[str], bool] = is_public_host
-    open_url: Callable[[str, float], http.client.HTTPResponse] = open_url
+    open_url: Callable[[str, float], AbstractContextManager] = field(default_factory=Connections)
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         answers = self.in_lanes(urls).mapInArrow(self._answer_all, _ANSWER_SCHEMA)
