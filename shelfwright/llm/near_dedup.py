@@ -22,7 +22,7 @@ from shelfwright.llm.groups import distinct_nodes, with_leaders, with_roots
 from shelfwright.llm.hashing import folded_words, shingle_hashes
 from shelfwright.llm.order_minhash import OrderMinHash, parity_bitmap
 from shelfwright.llm.rows import ROW_HASH, TEXT, WHOLE_ROW, digest, row_key, unwrap
-from shelfwright.llm.tiles import Tile, block_among, compare_in_tiles, memberships, n_blocks, shared_buckets
+from shelfwright.llm.tiles import Tile, block_among, compare_in_tiles, deal_around_main, memberships, shared_buckets
 from shelfwright.toolkit.components import connected_components, lowest_reachable
 from shelfwright.toolkit.relational import aggregate, assign, lookup
 from shelfwright.toolkit.workspace import materialize
@@ -134,19 +134,14 @@ def _spanning_pairs(suspects: DataFrame, min_overlap: float) -> DataFrame:
 
 
 def _remaining_pairs(suspects: DataFrame, min_overlap: float) -> DataFrame:
-    """All likely pairs whose roots differ. A bucket's largest group gets blocks of its own, which never meet."""
+    """All likely pairs whose roots differ. The members of a bucket's largest group never meet each other."""
     members = memberships(suspects.drop("words"))
     groups = aggregate(members, ["bucket", "root"], n_members="count(*)")
     buckets = aggregate(
         groups, ["bucket"], main="max(struct(n_members, root))", n_others="sum(n_members) - max(n_members)"
     )
-    first_main, is_main = n_blocks("n_others"), "root = main.root"
-    dealt = assign(
-        lookup(members, buckets.where("n_others > 0"), "bucket", "inner"),
-        block=f"if({is_main}, {first_main} + {block_among('main.n_members')}, {block_among('n_others')})",
-        partners=f"sequence(0L, {first_main} + if({is_main}, 0, {n_blocks('main.n_members')}) - 1)",
-    )
-    return compare_in_tiles(dealt.drop("main"), functools.partial(_pairs_apart, min_overlap), _PAIRS)
+    dealt = deal_around_main(lookup(members, buckets, "bucket", "inner"), "n_others")
+    return compare_in_tiles(dealt, functools.partial(_pairs_apart, min_overlap), _PAIRS)
 
 
 def _verified(

@@ -47,6 +47,21 @@ def block_among(n_members: str) -> str:
     return f"pmod(xxhash64(node, bucket), {n_blocks(n_members)})"
 
 
+def deal_around_main(members: DataFrame, n_others: str) -> DataFrame:
+    """Add ``block`` and ``partners``, so that a bucket's main group gets blocks of its own, which never meet.
+
+    A member's group is its ``root``. ``main`` holds the ``root`` and ``n_members`` of the bucket's main group, or is
+    null. ``n_others`` is SQL for the number of other members; a bucket without any needs no tile.
+    """
+    is_main, n_main, first_main = "root = main.root", "coalesce(main.n_members, 0)", n_blocks(n_others)
+    dealt = assign(
+        members.where(f"{n_others} > 0"),
+        block=f"if({is_main}, {first_main} + {block_among(n_main)}, {block_among(n_others)})",
+        partners=f"sequence(0L, {first_main} + if({is_main}, 0, {n_blocks(n_main)}) - 1)",
+    )
+    return dealt.drop("main")
+
+
 class Tile:
     """The ``rows`` of one or two blocks. Matrices have a line per ``left`` row and a column per ``right`` row."""
 
