@@ -1,6 +1,7 @@
 """Groups of nearly equal embeddings: decode each vector to its cap filters, join on filters, verify cosines."""
 
 import functools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from shelfwright.llm.batches import bound_batches, per_worker
 from shelfwright.llm.cap_filters import CapFilters, code_shape, unit
-from shelfwright.llm.groups import distinct_nodes, with_leaders
+from shelfwright.llm.groups import distinct_nodes, with_leaders, with_roots
 from shelfwright.llm.rows import digest
-from shelfwright.llm.tiles import Tile, block_among, compare_in_tiles, memberships, n_blocks, shared_buckets
+from shelfwright.llm.tiles import Tile, compare_in_tiles, deal_around_main, memberships, n_blocks, shared_buckets
 from shelfwright.toolkit.components import connected_components, lowest_reachable
-from shelfwright.toolkit.relational import aggregate, assign, lookup
+from shelfwright.toolkit.relational import aggregate, lookup
 from shelfwright.toolkit.workspace import materialize
 
 _IS_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
@@ -22,6 +23,11 @@ _IS_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
 
 _VECTORS_PER_DECODING = 512
 
+_LINKS = "node bigint, root bigint, n_links bigint"
+
+# A clique's members lie this much further inside its cap than they must, so that rounding makes no false link.
+_CLIQUE_MARGIN = 1e-9
+
 
 def group_embeddings(
     vectors: DataFrame, min_cosine: float = 0.98, miss_rate: float = 1e-4, seed: int = 0
@@ -32,8 +38,9 @@ def group_embeddings(
     ``min_cosine``. A link at that limit is missed at about ``miss_rate``, a closer one less often, and no false
     one is made. ``component_id`` is the lowest id that links lead to, and a row is ``kept`` if that is its own.
 
-    Links are counted where they are found and never listed. Counting them exactly still takes time in the square
-    of a cluster's number of different vectors, which is spread over tasks.
+    Links are counted where they are found and never listed. Those among exact copies, and within the tight core of
+    a large cluster, are counted without any comparison. Each vector outside the core is compared with the whole
+    cluster, which is spread over tasks.
 
     A null label, and a vector that is null, empty, zero or not finite throughout, link with nothing. Every row is
     a vector of its own, so repeated rows link with each other. A row with a null id is never kept. Other columns
@@ -55,10 +62,9 @@ def group_embeddings(
         functools.partial(_decode, filters), "node bigint, space bigint, code bigint, filter bigint"
     )
     postings = materialize(passed.selectExpr("node", "xxhash64(space, code, filter) AS bucket"))
-    members = memberships(nodes.select("node", "space", "n_rows", "embedding").join(shared_buckets(postings), "node"))
-    members = assign(members, block=block_among("size"), partners=f"sequence(0L, {n_blocks('size')} - 1)")
-    verify = functools.partial(_verify, min_cosine)
-    linked = materialize(compare_in_tiles(members, verify, "node bigint, root bigint, n_links bigint", ["space"]))
+    sharing = materialize(nodes.select("node", "space", "n_rows", "embedding").join(shared_buckets(postings), "node"))
+    cliques = _cliques(sharing, min_cosine)
+    linked = materialize(_links_across(sharing, cliques.drop("n_links"), min_cosine)).union(cliques)
 
     led = with_leaders(nodes.drop("space", "embedding"), connected_components(linked.select("node", "root")))
     counted = led.join(aggregate(linked, ["node"], n_links="sum(n_links)"), "node", "left")
@@ -70,6 +76,47 @@ def group_embeddings(
     )
 
 
+def _cliques(sharing: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``_LINKS`` that need no comparison: vectors within half the limit's angle of one center all link.
+
+    Nodes whose largest bucket is the same, and exceeds a block, are a crowd. Its center is their mean direction.
+    Vectors whose squares would overflow or lose precision are left to the comparisons.
+    """
+
+    def inner_product(other: str) -> str:
+        return f"aggregate(zip_with(embedding, {other}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
+
+    crowded = sharing.where(f"{n_blocks('array_max(shared).size')} > 1").selectExpr(
+        "node",
+        "n_rows",
+        "embedding",
+        "struct(space, array_max(shared).bucket) AS crowd",
+        f"sqrt({inner_product('embedding')}) AS norm",
+    )
+    crowded = crowded.where("norm BETWEEN 1e-100 AND 1e100")
+    components = crowded.selectExpr("crowd", "norm", "posexplode(embedding) AS (place, x)")
+    centers = aggregate(
+        aggregate(components, ["crowd", "place"], x="sum(x / norm)"),
+        ["crowd"],
+        center="sort_array(collect_list(struct(place, x))).x",
+        height=f"sqrt(sum(x * x)) * {math.sqrt((1 + min_cosine) / 2) + _CLIQUE_MARGIN}D",
+    )
+    inside = lookup(crowded, centers, "crowd", "inner").where(f"{inner_product('center')} > height * norm")
+    members = materialize(inside.select("node", "n_rows", "crowd"))
+    totals = aggregate(members, ["crowd"], root="min(node)", n_in_clique="sum(n_rows)")
+    counted = lookup(members, totals, "crowd", "inner")
+    return materialize(counted.selectExpr("node", "root", "n_in_clique - n_rows AS n_links"))
+
+
+def _links_across(sharing: DataFrame, cliques: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``_LINKS`` between nodes that share a bucket but no clique."""
+    sizes = aggregate(memberships(sharing.join(cliques, "node")), ["bucket", "root"], n_members="count(*)")
+    mains = materialize(aggregate(sizes, ["bucket"], main="max(struct(n_members, root))"))
+    members = lookup(memberships(with_roots(sharing, cliques)), mains, "bucket")
+    dealt = deal_around_main(members, "size - coalesce(main.n_members, 0)")
+    return compare_in_tiles(dealt, functools.partial(_verify, min_cosine), _LINKS, ["space"])
+
+
 def _filters_by_dimension(*settings: object) -> Callable[[int], CapFilters]:
     return functools.lru_cache(4)(lambda dimension: CapFilters(dimension, *settings))
 
@@ -94,8 +141,8 @@ def _verify(min_cosine: float, tile: Tile) -> dict[str, np.ndarray]:
     """For each node with links in this tile, the number of rows they reach and one node that they lead to."""
     directions = _directions(tile.rows["embedding"])
     is_close = directions[tile.left] @ directions[tile.right].T >= min_cosine
-    left, right = tile.pairs(is_close & tile.first_meetings())
-    nodes, n_rows = tile.rows["node"].to_numpy(), tile.rows["n_rows"].to_numpy()
+    nodes, cliques, n_rows = (tile.rows[name].to_numpy() for name in ("node", "root", "n_rows"))
+    left, right = tile.pairs(is_close & (cliques[tile.left, None] != cliques[tile.right]) & tile.first_meetings())
     n_links = np.bincount(left, n_rows[right], len(nodes)) + np.bincount(right, n_rows[left], len(nodes))
     roots = nodes[lowest_reachable(left, right, len(nodes))]
     has_links = n_links > 0

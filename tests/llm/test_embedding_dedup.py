@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfwright.llm import jobs, tiles
+from shelfwright.llm import embedding_dedup, jobs, tiles
 from shelfwright.llm.cap_filters import CapFilters, ProductCode, code_shape, unit
 from shelfwright.llm.embedding_dedup import group_embeddings
 from tests.llm.corpus import in_any_order, lowest_connected, with_clashing_columns, write_corpus
@@ -45,7 +45,24 @@ def test_groups_equal_brute_force(spark, tmp_path, monkeypatch, block_size):
     assert list(map(tuple, found)) == [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(600)]
 
 
-def test_odd_vectors(spark):
+def test_a_tight_cluster_is_counted_without_comparisons(spark, monkeypatch):
+    n_dealt = []
+
+    def count_and_compare(members, *arguments):
+        n_dealt.append(members.count())
+        return tiles.compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", count_and_compare)
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal(64) + 0.03 * random.standard_normal((3000, 64))
+    found = group_embeddings(spark.createDataFrame([(n, one, 0) for n, one in enumerate(vectors.tolist())], SCHEMA))
+    assert in_any_order(found.groupBy("n_links", "component_id").count().collect()) == [(2999, 0, 3000)]
+    assert n_dealt == [0]
+
+
+@pytest.mark.parametrize("block_size", [1, 1024])
+def test_odd_vectors(spark, monkeypatch, block_size):
+    monkeypatch.setattr(tiles, "BLOCK_SIZE", block_size)
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2 + [[1.0, 2.0, 0.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(loners)] + [(13, [1.0, 2.0], None), (14, [1.0, 2.0], None)]
     rows += [(20, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (None, [1e30, 2e30], 0), (21, [1e-30, 2e-30], 0)]
