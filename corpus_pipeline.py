@@ -14,7 +14,7 @@ from shelfwright.toolkit.workspace import materialize
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, null and empty ones included, and those of rejected hosts."""
-    return host_quality.keep_good_documents(docs)
+    return host_quality.keep_good_documents(jobs.over_all_cores(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

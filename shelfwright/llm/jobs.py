@@ -21,12 +21,33 @@ TOXIC_FROM = 0.7
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 _N_TOKENS = f"length(ids) div {TOKEN.itemsize} AS n_tokens"
 
+# The low 33 bits of this id count the rows of a partition.
+_STARTS_PARTITION = f"monotonically_increasing_id() % {1 << 33} = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's ``documents``, ready for costly work on each row."""
+    return over_all_cores(read_table(spark, data_dir, "documents"))
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """The rows of a file scan, dealt out in turn if they lie in too few row groups to use half the cores.
+
+    One task reads a whole row group, however Spark splits its file. A table of many files is neither probed nor
+    shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < len(scan.inputFiles()) < cores / 2:
+        return scan
+    n_filled_splits = len(scan.select().where(_STARTS_PARTITION).collect())
+    return scan.repartition(cores) if n_filled_splits < cores / 2 else scan
+
+
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Expand conversations into examples, and digest the turns and the trainable text that these hold."""
     examples = chat.expand_prefixes(conversations).select(
@@ -60,7 +81,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"concat_ws(',', transform({secrets}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)))"
 
     patterned = listed("filter(secrets, secret -> secret.kind <> 'bare')")
-    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return scan_secrets(read_corpus(spark, data_dir)).selectExpr(
         "doc_id",
         *(count("kind", kind) for kind in ("assign", "access", "hex")),
         f"sha2({patterned}, 256) AS base_sha256",
@@ -86,7 +107,7 @@ def shard_report(spark: SparkSession, data_dir: str, n_shards: int = 8, seed: in
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest its ids and the text that comes back."""
     tokenizer_file = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file)
+    encoded = bpe.encode_texts(read_corpus(spark, data_dir), tokenizer_file)
     return bpe.decode_ids(encoded.select("doc_id", "ids"), tokenizer_file).selectExpr(
         "doc_id", _N_TOKENS, "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
@@ -107,7 +128,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = f"{' OR '.join(BASE_RULES.values())} AS base_failed"
     reasons = ["concat_ws(',', failed_rules) AS failed_rules", "host", "host_rate", "host_rejected"]
-    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    judged = judge_documents(read_corpus(spark, data_dir))
     return judged.selectExpr("doc_id", *measures, base_failed, "kept", *reasons)
 
 
@@ -119,7 +140,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The plan for packing all documents into sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +151,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Train on the labelled documents, holding a third of them out so that the model can be tested."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({_IS_HELD_OUT})")
-    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.train(read_corpus(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its toxicity score and verdict, and whether its label was hidden from training."""
-    scored = toxicity.score_documents(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scored = toxicity.score_documents(read_corpus(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.selectExpr(
         "doc_id",
         f"{_IS_HELD_OUT} AS held_out",
@@ -148,7 +169,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the lowest id among its exact and near copies, and whether it is the one to keep."""
-    return classify_documents(read_table(spark, data_dir, "documents")).drop("row_key")
+    return classify_documents(read_corpus(spark, data_dir)).drop("row_key")
 
 
 FOLDER_JOBS = (

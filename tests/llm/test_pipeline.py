@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from shelfwright.llm import jobs
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, write_corpus
 from tests.llm.test_toxicity import LABELS, rude
 
@@ -43,6 +44,16 @@ def test_each_stage_takes_rows_of_nothing_but_nulls(spark, folder, name, n_rows)
     assert len(dict(corpus_pipeline.STAGES)[name](spark, nulls, folder).collect()) == n_rows
 
 
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    write_corpus(tmp_path, one=spark.range(1000, numPartitions=1), many=spark.range(1000, numPartitions=cores))
+    one, many = (jobs.read_table(spark, str(tmp_path), name) for name in ("one", "many"))
+    assert jobs.over_all_cores(many) is many
+    dealt = jobs.over_all_cores(one).selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in dealt) == list(range(1000))
+    assert len({row.task for row in dealt}) == (cores if cores > 2 else 1)
+
+
 def test_empty_tables(spark, tmp_path):
     empty = write_corpus(tmp_path, documents=documents(spark, []), labels=spark.createDataFrame([], LABELS))
     assert corpus_pipeline.run(spark, empty).collect() == []
