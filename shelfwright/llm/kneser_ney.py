@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.batches import flat_values
 from shelfwright.toolkit.relational import aggregate, assign
-from shelfwright.toolkit.workspace import materialize
+from shelfwright.toolkit.workspace import in_parallel, materialize
 
 DISCOUNT = 0.75
 
@@ -77,14 +77,15 @@ def estimate(counts: DataFrame, class_sizes: tuple[int, int], max_ngrams: int) -
 
     continuations = {f"k_{c}": f"sum(if(bigram IS NULL, n_{c}, least(n_{c}, 1)))" for c in (0, 1)}
     tokens = materialize(aggregate(pruned, ["token"], n_contexts="sum(n_contexts)", **sums, **continuations))
-    totals = tokens.selectExpr("count(*)", "sum(n_contexts)", "sum(k_0)", "sum(k_1)").first()
     tokens = assign(tokens, evidence=_evidence("token_docs", share, sum(class_sizes)))
     telling = assign(pruned.where("bigram IS NOT NULL"), evidence=evidence)
-    return _smooth(
-        _strongest(tokens, max_ngrams, "token", "n_contexts", "k_0", "k_1"),
-        _strongest(telling, max_ngrams, "bigram"),
-        *totals,
+    model_tokens, model_bigrams, totals = in_parallel(
+        counts.sparkSession,
+        lambda: _strongest(tokens, max_ngrams, "token", "n_contexts", "k_0", "k_1"),
+        lambda: _strongest(telling, max_ngrams, "bigram"),
+        tokens.selectExpr("count(*)", "sum(n_contexts)", "sum(k_0)", "sum(k_1)").first,
     )
+    return _smooth(model_tokens, model_bigrams, *totals)
 
 
 def log_likelihood_function(*tables: np.ndarray) -> Callable[[pa.Array], np.ndarray]:

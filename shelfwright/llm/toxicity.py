@@ -61,7 +61,9 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_n
 
     classes = estimate(examples.mapInArrow(count, BIGRAM_COUNTS), class_sizes, max_ngrams)
     rated = examples.select("toxic", _log_likelihoods(spark, classes)("text").alias("mean"))
-    ratios = _sample(rated.selectExpr("mean.toxic - mean.ordinary AS ratio", "toxic"), "ratio", max_examples).toArrow()
+    ratios = _sample(rated.selectExpr("mean.toxic - mean.ordinary AS ratio", "toxic"), "ratio", max_examples)
+    # A fixed order keeps the rounding of the fit independent of the partitioning.
+    ratios = ratios.toArrow().sort_by([("ratio", "ascending"), ("toxic", "ascending")])
     return ToxicityModel(classes, *_calibrate(ratios["ratio"].to_numpy(), ratios["toxic"].to_numpy()))
 
 
@@ -87,7 +89,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of ``key``. Not many more than that reach the task that cuts."""
     rows = materialize(rows)
-    lot = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    n_rows = rows.count()
+    if n_rows <= limit:
+        return rows
+    lot = F.pmod(F.xxhash64(key), F.lit(n_rows))
     return materialize(rows.where(lot < limit).orderBy(lot, *rows.columns).limit(limit))
 
 

@@ -66,6 +66,14 @@ def test_without_evidence_the_score_is_a_half(spark, labels):
     assert scores(spark, model, [None, rude(50, 1)]) == pytest.approx([0.5, 0.5])
 
 
+def test_a_bounded_sample_gives_one_model_however_the_rows_are_stored(spark):
+    docs = documents(spark, [(n, (rude if n % 5 == 0 else prose)(100, n)) for n in range(100, 400)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    one, other = (toxicity.train(rows, labels, max_examples=150) for rows in (docs, docs.coalesce(1)))
+    assert one.slope > 0 and (one.slope, one.intercept) == (other.slope, other.intercept)
+    assert [score > 0.7 for score in scores(spark, one, [rude(100, 1), prose(100, 2)])] == [True, False]
+
+
 def test_held_out_accuracy(spark, data_dirs):
     labels = jobs.read_table(spark, data_dirs["large"], "labels")
     tested = jobs.toxicity_scores(spark, data_dirs["large"]).where("held_out").join(labels, "doc_id")
