@@ -72,13 +72,18 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, where its secrets are and how many of them look live or are widely copied examples."""
+    """Per document, where its secrets are and how many of them look live or are widely copied examples.
+
+    A span is a pattern's whole match, so that of an assignment starts at its name.
+    """
 
     def count(field: str, value: str) -> str:
         return f"bigint(size(filter(secrets, secret -> secret.{field} = '{value}'))) AS n_{value}"
 
     def listed(secrets: str) -> str:
-        return f"concat_ws(',', transform({secrets}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)))"
+        in_order = f"array_sort({secrets}, (a, b) -> int(sign(a.match_start - b.match_start)))"
+        span = "concat_ws(':', secret.kind, secret.match_start, secret.end)"
+        return f"concat_ws(',', transform({in_order}, secret -> {span}))"
 
     patterned = listed("filter(secrets, secret -> secret.kind <> 'bare')")
     return scan_secrets(read_corpus(spark, data_dir)).selectExpr(

@@ -21,7 +21,7 @@ RULES = [
 
 def plain_scan(doc_id, text) -> tuple:
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -39,6 +39,19 @@ def test_report_equals_a_plain_scan(spark, tmp_path):
     assert all(sum(row[column] for row in report) > 10 for column in ("n_assign", "n_access", "n_hex"))
 
 
+def test_reported_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    expected = {
+        f"😀 Token = '{'9f' * 16}'": "assign:2:43,hex:11:43",
+        f"AKIA{'B2' * 6}TOKEN=changeme": "access:0:21,assign:16:30",
+        f"{'9f' * 16}api_key:changeme": "hex:0:33,assign:32:48",
+        "password = short": "",
+    }
+    docs = documents(spark, list(enumerate(expected)))
+    report = jobs.secret_report(spark, write_corpus(tmp_path, documents=docs)).orderBy("doc_id").collect()
+    assert [row.spans for row in report] == list(expected.values())
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in report)
+
+
 def test_owners_tell_examples_from_live_credentials(spark):
     rows = [(n, f"token={COPIED}", f"owner{n}/docs") for n in range(5)]
     rows += [(10 + n, f"token={PRIVATE}", f"acme/service{n}") for n in range(6)] * 2
