@@ -2,13 +2,16 @@
 
 import random
 from collections import namedtuple
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfwright.jobs import imports, prices, search, streams
 from shelfwright.operators.search import find_products
-from shelfwright.sources.catalog import Catalog
+from shelfwright.plans.replay import replay_runs
+from shelfwright.sources import snapshot
+from shelfwright.sources.catalog import Catalog, Company
 from shelfwright.toolkit.components import connected_components
 from shelfwright.toolkit.numbering import with_new_ids, with_positions
 from shelfwright.toolkit.relational import aggregate, lookup, spread
@@ -114,6 +117,32 @@ def test_an_import_reads_the_feed_rows_three_times(spark, data_dirs, writes):
     assert sum("struct<file_id:bigint,row_no:bigint,product_code" in scan for scan in scans) == 3
 
 
+def test_a_replay_writes_one_table_at_a_time_and_frees_memory_for_each_run(spark, tmp_path, monkeypatch):
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    (full,) = (bean for bean in collectors if "Old" in bean.getName() or "MarkSweep" in bean.getName())
+    running, n_running, n_collections, write = set(), [], [full.getCollectionCount()], snapshot.write_parquet
+
+    def record(rows, path):
+        running.add(path)
+        n_running.append(len(running))
+        if "/products/" in path:
+            n_collections.append(full.getCollectionCount())
+        write(rows, path)
+        running.remove(path)
+
+    monkeypatch.setattr(snapshot, "write_parquet", record)
+    data_dir = write_tables(
+        tmp_path,
+        feed_files=[vendor_file(n, "done", run_date=date(2026, n, 1)) for n in (1, 4)],
+        feed_rows=[{"file_id": n, "row_no": 0, "product_code": f"P{n}", "name": "Flask"} for n in (1, 4)],
+    )
+    replayed = replay_runs(Catalog.open(spark, data_dir), Company())
+    assert sorted(rows_of(replayed["products"], "product_code", "active")) == [("P1", False), ("P4", True)]
+    assert max(n_running) == 1
+    assert n_collections[0] < n_collections[1] < n_collections[2]
+    assert replayed.side_by_side
+
+
 def test_first_pages_write_no_table_of_matches(spark, data_dirs, writes):
     search.shop_first_page(spark, data_dirs["messy"])
     assert writes and not any({"search_id", "product_id"} <= set(write.rows.columns) for write in writes)
